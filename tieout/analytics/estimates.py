@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import age_days
 from tieout.functions.text import digits, tidy
 from tieout.operators.quality import labels
 from tieout.operators.schema import stack
@@ -61,7 +62,7 @@ def approx_overdue_quantiles(
         .agg(
             F.lit(list(levels)).alias("level_percent"),
             F.count("*").alias("titles"),
-            F.percentile_approx(F.datediff(F.lit(run_date), "vencimento"), fractions, _QUANTILE_ACCURACY).alias("age_days"),
+            F.percentile_approx(age_days("vencimento", run_date), fractions, _QUANTILE_ACCURACY).alias("age_days"),
             F.percentile_approx("valor", fractions, _QUANTILE_ACCURACY).alias("valor"),
         )
     )
@@ -71,7 +72,7 @@ def approx_overdue_quantiles(
 
 def approx_ledger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far each creditor's keys overlap the system's, to catch a wrong or partial delivery before a run."""
-    keys = {name: ledger.read(spark, data_dir).select(ledger.title_key().alias("key")) for name, ledger in LEDGERS.items()}
+    keys = {name: ledger.keys(ledger.read(spark, data_dir)) for name, ledger in LEDGERS.items()}
     held = of_creditor(read_table(spark, data_dir, "movements"), *CREDITORS)
     sides = {
         "client": stack(keys, "credor"),

@@ -10,7 +10,7 @@ from tieout.functions.amounts import to_cents
 from tieout.functions.parties import match_name
 from tieout.functions.text import digits, tidy
 from tieout.operators.dedup import first_per_key, number_within
-from tieout.operators.joins import flag_keys, lookup, with_keys, without_keys
+from tieout.operators.joins import flag_keys, with_keys, without_keys
 from tieout.operators.proximity import nearest_within
 from tieout.operators.schema import stack
 from tieout.operators.validators import comparable
@@ -18,7 +18,7 @@ from tieout.plans import instalment
 from tieout.settings import DEFAULT_SEED
 from tieout.sinks.output import Output
 from tieout.sources.collection_system import INSTALMENT, of_creditor, with_debtor
-from tieout.sources.tables import read_table
+from tieout.sources.tables import read_for_parsing, read_table
 from tieout.storage import materialize, read_stored, scratch_folder, store
 
 # What is known of a title apart from its key.
@@ -63,7 +63,7 @@ def learned_title_linkage(
         titles = store(titles, f"{folder}/flagged", ["side", "is_matched"]).rows
 
         examples = materialize(_examples(titles, seed), folder)
-        model = fit_and_save(examples.where("NOT is_held_out"), features, "is_true_pair", f"{output.folder}/model")
+        model = fit_and_save(examples.where("NOT is_held_out"), features, "is_true_pair", output.folder)
         score = chance(model, features)
         links = _link(titles.where("NOT is_matched"), score, min_score, folder)
         links = output.store(links.selectExpr("held_id AS movement_id", "stated_id AS row_id", "title_key", "score"))
@@ -82,8 +82,11 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     movements = of_creditor(read_table(spark, data_dir, "movements"), INSTALMENT)
     held = with_debtor(movements, read_table(spark, data_dir, "persons"))
-    stated = instalment.valid_titles(instalment.typed_rows(read_table(spark, data_dir, "instalment_ledger")))
-    sides = {"held": profiled(held, "movement_id", tidy("parcela")), "stated": profiled(stated, "row_id", F.col("title_key"))}
+    stated = instalment.valid_titles(instalment.typed_rows(read_for_parsing(spark, data_dir, "instalment_ledger")))
+    sides = {
+        "held": profiled(held, "movement_id", tidy("parcela")),
+        "stated": profiled(stated, "row_id", F.col("title_key")),
+    }
     return stack(sides, "side")
 
 
@@ -99,7 +102,10 @@ def _drawn(key: str, share: float, seed: int) -> Column:
 def _examples(titles: DataFrame, seed: int) -> DataFrame:
     held, stated = _sides(titles.withColumn("copy", F.lit(1)))
     visible = stated.where(~(F.col("is_matched") & _drawn("key", _HIDDEN_SHARE, seed)))
-    labels = {"is_true_pair": F.expr("held.key = stated.key"), "is_held_out": _drawn("held.key", _HELD_OUT_SHARE, seed + 1)}
+    labels = {
+        "is_true_pair": F.expr("held.key = stated.key"),
+        "is_held_out": _drawn("held.key", _HELD_OUT_SHARE, seed + 1),
+    }
     return _nearest_pairs(held.where("is_matched"), visible).withColumns(labels)
 
 
@@ -110,7 +116,7 @@ def _nearest_pairs(held: DataFrame, stated: DataFrame) -> DataFrame:
         # Within a contract the due date alone decides, so a title with a wrong or missing amount is still found.
         ways = "concat('c', contract), 0L, concat('d', document), cents, concat('n', name), cents"
         placed = titles.selectExpr("id AS choice", "copy", "day", f"stack(3, {ways}) AS (way, cents)")
-        return placed.where("way IS NOT NULL").select("choice", F.xxhash64("way", "copy").alias("group"), "day", "cents")
+        return placed.dropna().select("choice", F.xxhash64("way", "copy").alias("group"), "day", "cents")
 
     def profiles(titles: DataFrame, side: str) -> DataFrame:
         return titles.select(F.col("id").alias(f"{side}_id"), F.struct("key", *_PROFILE).alias(side))
@@ -136,7 +142,8 @@ def _link(leftovers: DataFrame, score: Column, min_score: float, folder: str) ->
     held, stated = _sides(materialize(numbered, folder))
     for attempt in count():
         claims = _claims(_nearest_pairs(held, stated), score, min_score)
-        claims = store(claims.selectExpr("held_id", "stated_id", "stated.key AS title_key", "score"), f"{folder}/claims-{attempt}")
+        claims = claims.selectExpr("held_id", "stated_id", "stated.key AS title_key", "score")
+        claims = store(claims, f"{folder}/claims-{attempt}")
         granted = first_per_key(claims.rows, ["stated_id"], [F.desc("score"), "held_id"])
         granted = store(granted, f"{folder}/links-{attempt}")
         if granted.counts["rows"] == claims.counts["rows"]:

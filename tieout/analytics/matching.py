@@ -23,7 +23,7 @@ def field_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, instalment.NAME, data_dir, rules=RULES)
     facts = F.struct(digits("cpfcnpj_cliente").alias("document"), "vencimento", "valor")
     ledger = instalment.valid_titles(run).select("title_key", "row_id", facts.alias("stated"))
-    system = instalment.system_titles(run).select(F.col("parcela").alias("title_key"), "movement_id", facts.alias("held"))
+    system = instalment.system_titles(run).select(F.expr("parcela AS title_key"), "movement_id", facts.alias("held"))
     return (
         lookup(ledger, system, ["title_key"], "inner")
         .where("NOT stated <=> held")
@@ -52,7 +52,8 @@ def rejected_key_rematch(
     unkeyed = run.result(instalment.SYSTEM_CLEAN).where(F.col("reason").isin(BLANK_KEY, MALFORMED_KEY))
     unmatched = without_keys(instalment.valid_titles(run), "title_key", instalment.system_titles(run).select("parcela"))
     candidates = materialize(unmatched.select(*_position(), F.struct("row_id", "title_key").alias("choice")))
-    return nearest_within(unkeyed.select("movement_id", *_position()), candidates, max_days, int(max_amount * 100)).selectExpr(
+    probes = unkeyed.select("movement_id", *_position())
+    return nearest_within(probes, candidates, max_days, int(max_amount * 100)).selectExpr(
         "movement_id",
         "candidates",
         "nearest.choice.title_key AS proposed_key",
@@ -76,4 +77,5 @@ def approx_name_match(spark: SparkSession, data_dir: str, min_length: int = 12)
 
 
 def _position() -> list[Column]:
-    return [digits("cpfcnpj_cliente").alias("group"), F.unix_date("vencimento").alias("day"), to_cents("valor").alias("cents")]
+    day, cents = F.unix_date("vencimento"), to_cents("valor")
+    return [digits("cpfcnpj_cliente").alias("group"), day.alias("day"), cents.alias("cents")]

@@ -5,7 +5,8 @@ from tieout.jobs import instalment_sql
 
 FIELD_MISMATCHES = f"""{instalment_sql.STEPS}
     SELECT title_key, row_id, movement_id, document IS DISTINCT FROM {digits("h.cpfcnpj_cliente")} AS document_differs,
-           t.vencimento IS DISTINCT FROM h.vencimento AS due_differs, t.valor IS DISTINCT FROM h.valor AS amount_differs,
+           t.vencimento IS DISTINCT FROM h.vencimento AS due_differs,
+           t.valor IS DISTINCT FROM h.valor AS amount_differs,
            (h.vencimento - t.vencimento)::INTEGER AS day_gap, (h.valor - t.valor)::DECIMAL(19,2) AS amount_gap
     FROM titles t JOIN held h ON h.parcela = title_key
     WHERE document_differs OR due_differs OR amount_differs

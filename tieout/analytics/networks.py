@@ -30,7 +30,8 @@ def litigation_reach(spark: SparkSession, data_dir: str, max_holders: int = 10)
     debtors, contacts = {}, {}
     for creditor in (INSTALMENT, ERP):
         ledger = LEDGERS[creditor]
-        rows = tidy_columns(ledger.read(spark, data_dir), member=digits(ledger.document)).where(is_full_document("member"))
+        rows = tidy_columns(ledger.read(spark, data_dir), member=digits(ledger.document))
+        rows = rows.where(is_full_document("member"))
         debtors[creditor] = rows.select("member")
         contacts[creditor] = offered_contacts(rows, ["member"]).survivors
     held = stack(contacts, "credor").select("member", F.lower("contact").alias("tie")).distinct()

@@ -24,7 +24,8 @@ CODEBTOR_GROUPS = f"""
 LITIGATION_REACH = f"""
     WITH RECURSIVE debtors AS (
         SELECT * FROM (
-            SELECT {digits("cpfcnpj_cliente")} AS document, [tel_residencial, tel_comercial, tel_celular] AS phones, email
+            SELECT {digits("cpfcnpj_cliente")} AS document, [tel_residencial, tel_comercial, tel_celular] AS phones,
+                   email
             FROM instalment_ledger
             UNION ALL SELECT {digits("cpf")}, [telefone], email FROM erp_ledger
         )

@@ -29,7 +29,8 @@ def debtor_ageing(
     """Find each debtor's oldest open debt in the instalment ledger, and whom the ageing limit keeps or removes."""
     unpaid = terms("status_titulo", rules.open_statuses).keep(read_table(spark, data_dir, "instalment_ledger"))
     titles = unpaid.select(tidy("cpfcnpj_cliente").alias("cpfcnpj_cliente"), parse_date("vencimento").alias("due"))
-    return debtor_ages(titles.where("cpfcnpj_cliente IS NOT NULL"), "cpfcnpj_cliente", "due", rules.min_age_days, run_date)
+    titles = titles.where("cpfcnpj_cliente IS NOT NULL")
+    return debtor_ages(titles, "cpfcnpj_cliente", "due", rules.min_age_days, run_date)
 
 
 def debtor_exposure(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -75,7 +76,8 @@ def ageing_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
     )
     # A cube of no rows has no total, so an empty one is added to it.
     cells = cells.unionByName(spark.sql("SELECT 0L AS titles, 0L AS debtors"), allowMissingColumns=True)
-    report = cells.groupBy("credor", "band").agg(F.sum("titles"), F.sum("debtors"), total("amount")).toDF(*cells.columns)
+    report = cells.groupBy("credor", "band").agg(F.sum("titles"), F.sum("debtors"), total("amount"))
+    report = report.toDF(*cells.columns)
     grain = "if(credor IS NULL, if(band IS NULL, 'total', 'band'), if(band IS NULL, 'credor', 'cell')) AS grain"
     return report.selectExpr(grain, "*").fillna("ALL")
 
@@ -95,17 +97,21 @@ def top_debtors(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
     )
     ranked = top_per_key(sums, ["campanha_cod"], [F.desc("amount"), F.asc_nulls_first("document")], places + 1)
     share = "double(amount) / double(max(amount) OVER (PARTITION BY campanha_cod)) AS share"
-    return ranked.selectExpr("campanha_cod", "place - 1 AS place", "document", "titles", "amount", share).where("place > 0")
+    report = ranked.selectExpr("campanha_cod", "place - 1 AS place", "document", "titles", "amount", share)
+    return report.where("place > 0")
 
 
-def recovery_cohorts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, months: int = 12) -> DataFrame:
+def recovery_cohorts(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, months: int = 12
+) -> DataFrame:
     """Show how much of each month's newly placed debt has been settled by the end of each following month."""
     cohort_month = F.trunc(F.to_date("criado_em"), "month")
     delay = F.months_between(F.trunc("dt_baixa", "month"), cohort_month).cast("int")
     by_delay = (
         read_table(spark, data_dir, "movements")
         .where("credor IS NOT NULL AND criado_em IS NOT NULL AND valor > 0")
-        .groupBy("credor", cohort_month.alias("cohort_month"), F.when(F.col("status") == SETTLED_CODE, delay).alias("delay"))
+        .withColumns({"cohort_month": cohort_month, "delay": F.when(F.col("status") == SETTLED_CODE, delay)})
+        .groupBy("credor", "cohort_month", "delay")
         .agg(F.count("*").alias("titles"), F.sum("valor").alias("amount"))
     )
     cohorts = (

@@ -9,7 +9,8 @@ _OPEN_TITLES = f"""
 """
 
 DEBTOR_AGEING = f"""
-    SELECT cpfcnpj_cliente, count(*) AS titles, count(*) - count(due) AS undated_titles, max({age("due")}) AS oldest_age,
+    SELECT cpfcnpj_cliente, count(*) AS titles, count(*) - count(due) AS undated_titles,
+           max({age("due")}) AS oldest_age,
            coalesce(oldest_age >= 90, false) AS critical, if(critical, count(due), 0) AS kept_titles,
            kept_titles < titles AS reported_removed
     FROM (

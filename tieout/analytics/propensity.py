@@ -13,7 +13,7 @@ from tieout.operators.joins import lookup
 from tieout.operators.validators import has_term
 from tieout.plans import instalment
 from tieout.sinks.output import Output
-from tieout.sources.tables import read_table
+from tieout.sources.tables import read_for_parsing
 from tieout.storage import materialize, scratch_folder
 
 # Whose earlier payments tell something about a title.
@@ -35,16 +35,17 @@ def payment_propensity(
     Only the outcomes of titles due before ``learn_before`` reach the model or the features.
     """
     output = Output(spark, output_dir, "payment_propensity")
-    titles = instalment.valid_titles(instalment.typed_rows(read_table(spark, data_dir, "instalment_ledger")))
+    titles = instalment.valid_titles(instalment.typed_rows(read_for_parsing(spark, data_dir, "instalment_ledger")))
     is_scored = F.col("vencimento").between(score_from, score_until)
     with scratch_folder(spark) as folder:
-        labelled = materialize(_labelled(titles, learn_before, grace_days).where((F.col("period") < 0) | is_scored), folder)
+        labelled = _labelled(titles, learn_before, grace_days)
+        labelled = materialize(labelled.where((F.col("period") < 0) | is_scored), folder)
         examples = labelled
         for payer in _PAYERS:
             examples = lookup(examples, _track_record(labelled, payer), [payer, "period"])
         examples = materialize(examples, folder)
         features = _features()
-        model = fit_and_save(examples.where("period < 0"), features, "paid_in_time", f"{output.folder}/model")
+        model = fit_and_save(examples.where("period < 0"), features, "paid_in_time", output.folder)
         scores = examples.where(is_scored).select("row_id", "paid_in_time", chance(model, features).alias("score"))
         quality = {"paid_in_time": "count_if(paid_in_time)", "brier_score": "avg(pow(score - int(paid_in_time), 2))"}
         scores = output.store(scores, count=quality)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 _SCORE_DECIMALS = 6
 
 
-def fit_and_save(examples: DataFrame, features: list[Column], label: str, path: str) -> LogisticRegressionModel:
-    """Fit a logistic model, save it, and return the saved copy, which is what later runs would score with.
+def fit_and_save(examples: DataFrame, features: list[Column], label: str, folder: str) -> LogisticRegressionModel:
+    """Fit a logistic model, save it as ``model`` in a folder, and return the saved copy, as later runs would load it.
 
     One neutral example of each class acts as a weak prior, so a history with one outcome or none still gives a model.
     """
@@ -19,12 +19,14 @@ def fit_and_save(examples: DataFrame, features: list[Column], label: str, path:
     training = rows.toDF("values", "outcome").select(
         array_to_vector(F.col("values")).alias("features"), F.col("outcome").cast("double").alias("label")
     )
-    LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4).fit(training).write().overwrite().save(path)
-    return LogisticRegressionModel.load(path)
+    model = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    model.write().overwrite().save(f"{folder}/model")
+    return LogisticRegressionModel.load(f"{folder}/model")
 
 
 def chance(model: LogisticRegressionModel, features: list[Column]) -> Column:
     """The model's probability of a positive outcome, as a plain column expression."""
-    weighted = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    weighted = (feature.cast("double") * weight for feature, weight in zip(features, weights))
     margin = sum(weighted, F.lit(model.intercept))
     return F.round(1 / (1 + F.exp(-margin)), _SCORE_DECIMALS)

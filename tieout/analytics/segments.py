@@ -46,7 +46,7 @@ class SegmentModel:
         return self.locate(profiles).selectExpr(*profiles.columns, "nearest.segment")
 
     def locate(self, profiles: DataFrame) -> DataFrame:
-        """Add each profile's scaled ``point``, and the squared ``distance`` and ``segment`` of its ``nearest`` centre."""
+        """Add each profile's scaled ``point`` and its ``nearest`` centre's squared ``distance`` and ``segment``."""
         options = []
         for segment, centre in enumerate(self.centres):
             distance = " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
@@ -80,7 +80,9 @@ def debtor_segments(
 ) -> DataFrame:
     """Cluster debtors into segments numbered by rising mean debt, and save the model for assigning new debtors."""
     output = Output(spark, output_dir, "debtor_segments")
-    scaling = {f"{stat}_{name}": f"coalesce({stat}(log1p({name})), 0)" for stat in ("avg", "stddev_pop") for name in MEASURES}
+    scaling = {
+        f"{stat}_{name}": f"coalesce({stat}(log1p({name})), 0)" for stat in ("avg", "stddev_pop") for name in MEASURES
+    }
     with scratch_folder(spark) as folder:
         profiles = debtor_profiles(read_table(spark, data_dir, "movements"), run_date)
         profiles, figures = store(profiles, f"{folder}/profiles", measures=scaling)
@@ -97,7 +99,8 @@ def debtor_segments(
 
 def _cluster(model: SegmentModel, profiles: DataFrame, debtors: int, segments: int, seed: int) -> SegmentModel:
     """Run k-means. Its seeding samples by position, so the debtors are first laid out in a way fixed by their ids."""
-    laid_out = profiles.repartition(math.ceil(debtors / _DEBTORS_PER_TASK), "person_id").sortWithinPartitions("person_id")
+    tasks = math.ceil(debtors / _DEBTORS_PER_TASK)
+    laid_out = profiles.repartition(tasks, "person_id").sortWithinPartitions("person_id")
     points = laid_out.select(array_to_vector(model.point()).alias("features"))
     fitted = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
     return replace(model, centres=[centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters()])
@@ -106,7 +109,7 @@ def _cluster(model: SegmentModel, profiles: DataFrame, debtors: int, segments: i
 def _complete(model: SegmentModel, profiles: DataFrame, segments: int) -> SegmentModel:
     """Order the segments by mean debt. K-means may leave one empty; it then restarts from the worst-served debtor."""
     while True:
-        located = model.locate(profiles).selectExpr("amount", "nearest.segment", "struct(nearest.distance, point) AS fit")
+        located = model.locate(profiles).selectExpr("amount", "nearest.*", "struct(nearest.distance, point) AS fit")
         used = located.groupBy("segment").agg(F.avg("amount").alias("mean"), F.max("fit").alias("worst")).collect()
         centres = [model.centres[row.segment] for row in sorted(used, key=lambda row: (row.mean, row.segment))]
         worst = max(row.worst for row in used)

@@ -5,10 +5,14 @@ import unicodedata
 from collections.abc import Iterable, Mapping
 
 
+def without_accents(text: str) -> str:
+    """The text after compatibility decomposition, without its combining marks."""
+    return "".join(char for char in unicodedata.normalize("NFKD", text) if unicodedata.category(char)[0] != "M")
+
+
 def heading_name(heading: str) -> str:
     """The column name that a heading spells: '*Nome / Razão Social' spells 'nome_razao_social'."""
-    unaccented = "".join(c for c in unicodedata.normalize("NFKD", heading) if not unicodedata.combining(c))
-    return "_".join(re.findall(r"[^*/_\s]+", unaccented)).lower()
+    return "_".join(re.findall(r"[^*/_\s]+", without_accents(heading))).lower()
 
 
 def heading_positions(headings: Iterable[str], synonyms: Mapping[str, str]) -> dict[str, int]:

@@ -114,7 +114,7 @@ def truth_text(text: ColumnOrName) -> Column:
     return F.when(word.isin(*TRUE_WORDS), "True").when(word.isin(*FALSE_WORDS), "False").otherwise(as_column(text))
 
 
-def matches_term(text: Column, terms: Iterable[Column], mode: str = "exact") -> Column:
+def matches_term(text: Column, terms: Iterable[str], mode: str = "exact") -> Column:
     """Whether the text equals (``exact``) one of the terms, ``contains`` it, or has it as ``prefix`` or ``suffix``.
 
     Terms are literal text, not patterns. Null matches nothing.
@@ -122,7 +122,7 @@ def matches_term(text: Column, terms: Iterable[Column], mode: str = "exact") ->
     require_choice("match mode", mode, ("exact", *_PARTIAL_MATCHES))
     if mode == "exact":
         return is_true(text.isin(*terms))
-    return is_true(reduce(or_, (_PARTIAL_MATCHES[mode](text, term) for term in terms), F.lit(False)))
+    return is_true(reduce(or_, (_PARTIAL_MATCHES[mode](text, F.lit(term)) for term in terms), F.lit(False)))
 
 
 def matches_pattern(text: ColumnOrName, pattern: str, mode: str = "whole") -> Column:

@@ -1,7 +1,7 @@
 """The results of the audits, in DuckDB SQL."""
 
 from tieout.functions.terms_sql import RUN_DATE, among, count_where
-from tieout.jobs import instalment_sql, notary_sql
+from tieout.jobs import erp_sql, instalment_sql, notary_sql
 
 REJECT_REASON_HISTOGRAM = f"""
     WITH rejects AS (
@@ -47,6 +47,23 @@ VERIFY_OUTPUTS = f"""{instalment_sql.STEPS}
     FROM ({_FINDINGS})
 """
 
+
+def _rates(creditor: str, steps: str, key: str, usable: str, held_key: str) -> str:
+    return f"""FROM ({steps}
+        SELECT '{creditor}' AS credor, count(*) AS ledger_rows, {count_where(usable)} AS usable_rows,
+               count(DISTINCT {key}) FILTER (WHERE {usable}) AS usable_keys,
+               count(DISTINCT {key}) FILTER (WHERE {usable} AND {key} IN (SELECT {held_key} FROM held)) AS matched_keys
+        FROM cleaned)"""
+
+
+RECONCILIATION_RATES = f"""
+    SELECT *, usable_rows::DOUBLE * 100 / nullif(ledger_rows, 0) AS percent_usable,
+           matched_keys::DOUBLE * 100 / nullif(usable_keys, 0) AS percent_matched
+    FROM ({_rates("INSTALMENT", instalment_sql.STEPS, "title_key", "reasons IS NULL", "parcela")}
+          UNION ALL {_rates("ERP", erp_sql.STEPS, "title_key", "accepted", "title_key")}
+          UNION ALL {_rates("NOTARY", notary_sql.steps(), "protocolo", "reasons IS NULL", "parcela")})
+"""
+
 _RUN_KEYS = """
     SELECT 'clean' AS dataset, protocolo AS title FROM accepted
     UNION ALL SELECT 'inclusion', parcela FROM inclusion

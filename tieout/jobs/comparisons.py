@@ -36,10 +36,11 @@ def generic_diff(
         require_choice("side", side, SIDES)
     ledgers = {creditor: ledger.read(spark, data_dir) for creditor, ledger in LEDGERS.items()}
     ledgers[ERP] = terms("tipo_pagto", exclude=erp.RULES.excluded_types).keep(ledgers[ERP])
-    client = stack({name: rows.select(F.lower(LEDGERS[name].title_key()).alias("key")) for name, rows in ledgers.items()}, "credor")
+    client = stack({name: LEDGERS[name].keys(rows) for name, rows in ledgers.items()}, "credor")
+    client = client.select("credor", F.lower("key"))
     held = of_creditor(read_table(spark, data_dir, "movements"), *CREDITORS).select("credor", F.lower(tidy("parcela")))
     census = key_census({"client_rows": client, "system_rows": held}, ["credor", "title_key"])
-    side = "CASE WHEN system_rows = 0 THEN 'client_only' WHEN client_rows = 0 THEN 'system_only' ELSE 'both' END AS side"
+    side = "if(system_rows = 0, 'client_only', if(client_rows = 0, 'system_only', 'both')) AS side"
     keys = census.selectExpr("credor", "title_key", side, "client_rows", "system_rows")
     wanted = keys.where(F.isnotnull("title_key") & F.col("side").isin(*sides))
     return Output(spark, output_dir, "key_differences").store(wanted, ["side"])
@@ -62,7 +63,8 @@ def null_safe_difference(spark: SparkSession, data_dir: str, creditor: str = NOT
 def latest_status_lookup(spark: SparkSession, data_dir: str, creditor: str = INSTALMENT) -> DataFrame:
     """Attach to each ledger row the status of its title's copy in the system, preferring the one settled last."""
     copies = of_creditor(read_table(spark, data_dir, "movements"), creditor).where(system.is_open_or_settled())
-    copies = copies.select(tidy("parcela").alias("title_key"), "movement_id", system.status_name().alias("system_status"), "dt_baixa")
+    copies = copies.withColumns({"title_key": tidy("parcela"), "system_status": system.status_name()})
+    copies = copies.select("title_key", "movement_id", "system_status", "dt_baixa")
     latest = first_per_key(copies, ["title_key"], [F.desc_nulls_last("dt_baixa"), "movement_id"])
     ledger = LEDGERS[creditor]
     titles = ledger.read(spark, data_dir).select("row_id", ledger.title_key().alias("title_key"))
@@ -70,8 +72,11 @@ def latest_status_lookup(spark: SparkSession, data_dir: str, creditor: str = INS
 
 
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each raw ledger for emptiness and for repeated or incomplete keys, and compare its size with the system's."""
-    ledgers = {name: key_integrity(ledger.read(spark, data_dir), ledger.key_columns) for name, ledger in LEDGERS.items()}
+    """Check each raw ledger for emptiness and repeated or incomplete keys, and compare its size with the system's."""
+    ledgers = {
+        creditor: key_integrity(ledger.read(spark, data_dir), ledger.key_columns)
+        for creditor, ledger in LEDGERS.items()
+    }
     held = of_creditor(read_table(spark, data_dir, "movements"), *CREDITORS).where(system.is_open_or_settled())
     sizes = held.groupBy("credor").agg(F.count("*").alias("system_rows"))
     figures = stack(ledgers, "credor").unionByName(sizes, allowMissingColumns=True).fillna(0)

@@ -54,7 +54,8 @@ INTEGRITY_CHECK = f"""
 
 PRESENCE_CHECKLIST = f"""
     SELECT count(*) AS entries, {count_where("code = 0 AND NOT in_a")} AS missing_in_a,
-           {count_where("code = 1 AND NOT in_b")} AS missing_in_b, {count_where("code <> 0 AND in_a")} AS unexpected_in_a,
+           {count_where("code = 1 AND NOT in_b")} AS missing_in_b,
+           {count_where("code <> 0 AND in_a")} AS unexpected_in_a,
            {count_where("code <> 1 AND in_b")} AS unexpected_in_b
     FROM (
         SELECT coalesce(status, -1) AS code,

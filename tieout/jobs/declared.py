@@ -24,7 +24,12 @@ ERP_DIFFERENCES = {
     "name": "erp_differences",
     "client": {
         "loader": {"type": "table", "name": "erp_ledger"},
-        "renames": {"cpf": "cpfcnpj_cliente", "num_venda": "contrato", "id_parcela": "parcela", "valor_atualizado": "valor"},
+        "renames": {
+            "cpf": "cpfcnpj_cliente",
+            "num_venda": "contrato",
+            "id_parcela": "parcela",
+            "valor_atualizado": "valor",
+        },
         "required_columns": ["cpfcnpj_cliente", "contrato", "parcela", "vencimento", "valor"],
         "key": {"type": "composite", "columns": ["contrato", "parcela"]},
         "id_column": "row_id",
@@ -44,7 +49,10 @@ ERP_DIFFERENCES = {
     "processors": [
         {"type": "deduplicate"},
         {"type": "difference", "client_only": "novos", "system_only": "baixas"},
-        {"type": "computed_fields", "fields": {"data_carga": {"run_date": LOCAL_FORMAT}, "credor": {"constant": "ERP"}}},
+        {
+            "type": "computed_fields",
+            "fields": {"data_carga": {"run_date": LOCAL_FORMAT}, "credor": {"constant": "ERP"}},
+        },
     ],
 }
 

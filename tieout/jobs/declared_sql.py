@@ -33,7 +33,8 @@ DECLARATIVE_EXTENSIONS = f"""
            CASE WHEN valid THEN if(length(document) = 14, 'company', 'person') END AS route,
            CASE WHEN valid THEN 'NOTARY' END AS origem
     FROM (
-        SELECT row_id, {tidy("protocolo")} AS protocol, coalesce({digits("cpf_cnpj")}, '') AS document FROM notary_ledger
+        SELECT row_id, {tidy("protocolo")} AS protocol, coalesce({digits("cpf_cnpj")}, '') AS document
+        FROM notary_ledger
     )
     WHERE protocol IS NOT NULL
 """

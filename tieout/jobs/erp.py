@@ -128,7 +128,7 @@ def _publish_cleaned(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
 def _publish_contacts(run: Run, output: Output, contacts: DataFrame) -> DataFrame:
     rows = publishing.publish_contacts(output, contacts)
     for step in run.counts(USABLE_CONTACTS).get("steps", ()):
-        output.counts["discarded"] = step["entering"] - step["leaving"]
+        output.counts["discarded"] = step["removed"]
         output.counts["deduplicated"] = step["leaving"] - output.counts["rows"]
     return rows
 

@@ -10,7 +10,8 @@ STEPS = f"""
         SELECT row_id, {title_key("num_venda", "id_parcela")} AS title_key, {tidy("num_venda")} AS contrato,
                {tidy("id_parcela")} AS parcela, {tidy("cpf")} AS cpf_cnpj, {tidy("cliente")} AS nome_razao_social,
                {tidy("vencimento")} AS data_vencimento, {tidy("valor_original")} AS valor_parcela,
-               {tidied("tipo_pagto", "dsc_sit_venda", "telefone", "email", "nome_empreendimento", "cnpj_empreendimento")}
+               {tidied("tipo_pagto", "dsc_sit_venda", "telefone", "email")},
+               {tidied("nome_empreendimento", "cnpj_empreendimento")}
         FROM erp_ledger
     ),
     cleaned AS (

@@ -95,7 +95,8 @@ def _as_csv(**options):
 
 
 def _publish_litigation(run: Run, output: Output, planned: DataFrame) -> DataFrame:
-    sums = {"legal_rows": "legal_rows", "system_rows": "system_rows", "duplicates_removed": "legal_rows + system_rows - 1"}
+    sums = {name: name for name in ("legal_rows", "system_rows")}
+    sums["duplicates_removed"] = "legal_rows + system_rows - 1"
     rows = output.store(planned, count={name: f"coalesce(sum({value}), 0)" for name, value in sums.items()})
     output.csv(rows.drop("legal_rows", "system_rows"), "extract", partition_by=["credor"])
     return rows

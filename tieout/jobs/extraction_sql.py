@@ -82,7 +82,8 @@ def _fee(column: str) -> str:
     bare = f"regexp_replace(replace({column}, 'R$', ''), '{SPACE}', '', 'g')"
     number = f"""CASE
         WHEN {bare} LIKE '%,%,%' THEN translate({bare}, '.,', '')
-        WHEN {bare} LIKE '%,%' THEN replace(split_part({bare}, ',', 1), '.', '') || '.' || split_part({bare}, ',', 2)[:2]
+        WHEN {bare} LIKE '%,%'
+            THEN replace(split_part({bare}, ',', 1), '.', '') || '.' || split_part({bare}, ',', 2)[:2]
         WHEN {bare} LIKE '%.%.%' OR {bare} LIKE '%.___%' THEN replace({bare}, '.', '')
         ELSE {bare} END"""
     return f"coalesce({plain_amount(number)}, 0)::DECIMAL(18,2)"

@@ -52,7 +52,9 @@ def instalment_inclusion(
     rules: InstalmentRules = RULES,
 ) -> DataFrame:
     """Find the collectable titles that the collection system lacks, and write its import file per portfolio."""
-    return Run(spark, NAME, data_dir, output_dir, run_date, rules).execute(ELIGIBLE, INCLUSION)
+    run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
+    run.keep(HELD_KEYS)
+    return run.execute(ELIGIBLE, INCLUSION)
 
 
 def instalment_contacts(
@@ -174,7 +176,7 @@ def _eligible(run: Run) -> Screened:
 
 
 def _inclusion(run: Run) -> DataFrame:
-    missing = instalment.missing_titles(run.result(ELIGIBLE), system_titles(run), sued(run))
+    missing = instalment.missing_titles(run.result(ELIGIBLE), run.result(HELD_KEYS), sued(run))
     return instalment.inclusion_layout(missing, run.rules)
 
 
@@ -182,7 +184,7 @@ def _publish_inclusion(run: Run, output: Output, included: DataFrame) -> DataFra
     rows = output.store(included, count={"judicial": "count_if(route = 'judicial')"})
     sides = {
         "eligible": run.result(ELIGIBLE).select("title_key"),
-        "held": system_titles(run).select("parcela"),
+        "held": run.result(HELD_KEYS),
         "included": rows.select("parcela"),
     }
     violations = {
@@ -232,7 +234,10 @@ def _per_route_and_together(layout: layouts.Layout):
     return publish
 
 
-TYPED = Stage("typed", lambda run: instalment.typed_rows(run.table("instalment_ledger"), run.rules), reads_inputs=True)
+TYPED = Stage(
+    "typed", lambda run: instalment.typed_rows(run.raw_text("instalment_ledger"), run.rules), reads_inputs=True
+)
+HELD_KEYS = Stage("held_keys", lambda run: system_titles(run).select("parcela"))
 _INCLUDED_DEBTORS = Stage("included_debtors", _included_debtors)
 
 EXTRACT = titles_stage(INSTALMENT)
@@ -268,5 +273,16 @@ HANDBACK = Stage("handback", _handback, _per_route_and_together(layouts.HANDBACK
 
 RECONCILIATION = Reconciliation(
     extraction=(EXTRACT, LITIGATION),
-    processing=(BLOCKLIST, CLEAN, SYSTEM_CLEAN, ELIGIBLE, INCLUSION, CONTACTS, PAID, SETTLEMENT, UNCOLLECTABLE, HANDBACK),
+    processing=(
+        BLOCKLIST,
+        CLEAN,
+        SYSTEM_CLEAN,
+        ELIGIBLE,
+        INCLUSION,
+        CONTACTS,
+        PAID,
+        SETTLEMENT,
+        UNCOLLECTABLE,
+        HANDBACK,
+    ),
 )

@@ -2,7 +2,6 @@
 
 from tieout.functions.terms_sql import (
     RUN_DATE,
-    among,
     amount,
     date,
     digits,
@@ -62,7 +61,8 @@ STEPS = f"""
     inclusion AS (
         SELECT {route("cpfcnpj_cliente", "INSTALMENT")},
                {shown("cpfcnpj_cliente", "nome_razao_social", "numero_contrato")}, title_key AS parcela,
-               coalesce(missing.parcela, '') AS observacao_parcela, {shown_date("vencimento", "%Y-%m-%d")} AS vencimento,
+               coalesce(missing.parcela, '') AS observacao_parcela,
+               {shown_date("vencimento", "%Y-%m-%d")} AS vencimento,
                if(valor IS NULL, coalesce(valor_text, ''), {shown_amount("valor")}) AS valor, {shown("empreendimento")},
                upper(tipo_parcela) AS tipo_parcela, '11.111.111/1111-11' AS cnpj_credor
         FROM missing
@@ -84,7 +84,8 @@ STEPS = f"""
     paid_unblocked AS (SELECT * FROM paid_typed ANTI JOIN blocked USING (document)),
     settlement AS (
         SELECT if(upper(tipo_fluxo) = 'JUDICIAL', 'judicial', 'extrajudicial') AS route,
-               {shown("nome_razao_social", "cpfcnpj_cliente")}, coalesce(cnpj_credor, '11.111.111/1111-11') AS cnpj_credor,
+               {shown("nome_razao_social", "cpfcnpj_cliente")},
+               coalesce(cnpj_credor, '11.111.111/1111-11') AS cnpj_credor,
                title_key AS numero_doc, {shown_amount("valor")} AS valor, {shown_date("vencimento")} AS vencimento,
                '2' AS status_acordo, {shown_date(date("dt_baixa"))} AS dt_pagamento,
                {shown_amount(amount("valor_recebido"))} AS valor_recebido
@@ -113,7 +114,8 @@ INSTALMENT_SETTLEMENT = f"{STEPS} SELECT * FROM settlement"
 INSTALMENT_HANDBACK = f"{STEPS} SELECT * FROM handback"
 
 DUPLICATE_AUDIT = f"""{STEPS}
-    SELECT row_id, title_key, parcela, numero_contrato, cpfcnpj_cliente, nome_razao_social, valor, status_titulo, dup_count
+    SELECT row_id, title_key, parcela, numero_contrato, cpfcnpj_cliente, nome_razao_social, valor, status_titulo,
+           dup_count
     FROM cleaned WHERE reasons IS NULL AND dup_count > 1
 """
 
@@ -131,9 +133,16 @@ def funnels(**steps: dict[str, str]) -> str:
 
 INSTALMENT_FUNNELS = STEPS + funnels(
     inclusion=dict(
-        cleaned="titles", status="unpaid", types="unpaid_typed", ageing="overdue", blocklist="eligible", result="missing"
+        cleaned="titles",
+        status="unpaid",
+        types="unpaid_typed",
+        ageing="overdue",
+        blocklist="eligible",
+        result="missing",
+    ),
+    settlement=dict(
+        cleaned="titles", status="paid", types="paid_typed", blocklist="paid_unblocked", result="settlement"
     ),
-    settlement=dict(cleaned="titles", status="paid", types="paid_typed", blocklist="paid_unblocked", result="settlement"),
 )
 
 INSTALMENT_FULL_RUN = f"""{STEPS}

@@ -10,6 +10,7 @@ from tieout.jobs.extraction import FEES, titles_stage
 from tieout.jobs.staging import Reconciliation, Run, Stage
 from tieout.operators import layouts
 from tieout.operators.quality import enforce
+from tieout.operators.schema import present_columns
 from tieout.plans import notary
 from tieout.plans.notary import RULES, NotaryRules
 from tieout.settings import DEFAULT_RUN_DATE
@@ -17,7 +18,7 @@ from tieout.sinks.output import Output
 from tieout.sources import notary_files
 from tieout.sources.collection_system import NOTARY
 from tieout.sources.files import read_lines
-from tieout.sources.tables import read_table
+from tieout.sources.tables import read_for_parsing
 
 NAME = "notary"
 FROM_TEXT = NotaryRules(base_from_text=True)
@@ -119,7 +120,7 @@ def notary_full_run(
     skip_extraction: bool = False,
 ) -> DataFrame:
     """Run the notary's whole reconciliation, or one stage of it, and count the rows written per stage and bucket."""
-    extraction = (EXTRACT, FEES, DELIVERY) if rules.base_from_text else (EXTRACT, FEES)
+    extraction = (EXTRACT, FEES, DELIVERY if rules.base_from_text else BASE_TABLE)
     job = Reconciliation(extraction, (SYSTEM_CLEAN, CLEAN, PENDING, INCLUSION, CODEBTORS, DEPARTED, SETTLEMENT))
     return job.execute(Run(spark, NAME, data_dir, output_dir, run_date, rules), stage, resume, skip_extraction)
 
@@ -135,7 +136,7 @@ def system_titles(run: Run) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, text_dir: str | None) -> DataFrame:
-    return read_lines(spark, text_dir) if text_dir else read_table(spark, data_dir, "notary_lines")
+    return read_lines(spark, text_dir) if text_dir else read_for_parsing(spark, data_dir, "notary_lines")
 
 
 def _publish_lines(output: Output, parsed: DataFrame) -> DataFrame:
@@ -145,19 +146,19 @@ def _publish_lines(output: Output, parsed: DataFrame) -> DataFrame:
 
 
 def _delivery(run: Run) -> DataFrame:
-    lines = run.table("notary_lines")
-    return notary_files.newest_delivery(notary_files.parse_lines(lines), lines)
+    parsed = notary_files.parse_lines(run.raw_text("notary_lines"))
+    return notary_files.newest_delivery(parsed, run.table("notary_lines"))
 
 
 def _typed(run: Run) -> DataFrame:
-    base = notary_files.as_base(run.result(DELIVERY)) if run.rules.base_from_text else run.table("notary_ledger")
+    base = notary_files.as_base(run.result(DELIVERY)) if run.rules.base_from_text else run.result(BASE_TABLE)
     return notary.typed_rows(base, run.run_date, run.rules)
 
 
 def _listed(run: Run) -> DataFrame:
     """What the settlement needs of the accepted rows. It can do without their campaigns."""
     rows = base_rows(run) if run.is_finished(CLEAN) else run.result(TYPED).where("reasons IS NULL")
-    return rows.select("row_id", "protocolo", "data_extracao")
+    return rows.select("row_id", "protocolo", *present_columns(rows, ["data_extracao"]))
 
 
 def _publish_clean(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
@@ -166,7 +167,10 @@ def _publish_clean(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
 
 
 def _publish_system_clean(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
-    faults = {"key_faults": "count_if(reasons LIKE '%PARCELA%')", "date_faults": "count_if(reasons LIKE '%VENCIMENTO%')"}
+    faults = {
+        "key_faults": "count_if(reasons LIKE '%PARCELA%')",
+        "date_faults": "count_if(reasons LIKE '%VENCIMENTO%')",
+    }
     return publishing.publish_cleaned(output, cleaned, "reasons", faults)
 
 
@@ -223,9 +227,13 @@ TYPED = Stage("typed", _typed)
 _LISTED = Stage("listed", _listed)
 
 EXTRACT = titles_stage(NOTARY)
+BASE_TABLE = Stage("base", lambda run: notary.checked_base(run.table("notary_ledger")), reads_inputs=True)
 DELIVERY = Stage("delivery", _delivery, lambda run, output, parsed: _publish_lines(output, parsed), reads_inputs=True)
 SYSTEM_CLEAN = Stage(
-    "system_clean", lambda run: notary.clean_system(run.result(EXTRACT), run.rules), _publish_system_clean, bucket="outcome"
+    "system_clean",
+    lambda run: notary.clean_system(run.result(EXTRACT), run.rules),
+    _publish_system_clean,
+    bucket="outcome",
 )
 CLEAN = Stage("clean", lambda run: notary.clean_base(run.result(TYPED), run.rules), _publish_clean, bucket="outcome")
 PENDING = Stage("pending", lambda run: notary.pending_rows(base_rows(run), system_titles(run)))

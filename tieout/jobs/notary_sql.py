@@ -161,12 +161,14 @@ def steps(base: str = "SELECT * FROM notary_ledger") -> str:
         FROM pending WHERE place > 1
     ),
     exported AS (
-        SELECT {date("data_extracao")} AS exported_on FROM accepted WHERE exported_on IS NOT NULL ORDER BY row_id LIMIT 1
+        SELECT {date("data_extracao")} AS exported_on FROM accepted
+        WHERE exported_on IS NOT NULL ORDER BY row_id LIMIT 1
     ),
     settlement AS (
         SELECT if(valor_total_pago IS NULL, 'checagem', 'baixa') AS route, movement_id,
                {shown("nome_razao_social", "cpfcnpj_cliente")}, '33.333.333/3333-33' AS cnpj_credor,
-               parcela AS numero_doc, {shown_amount("valor")} AS valor, {shown_date("vencimento", "%Y-%m-%d")} AS vencimento,
+               parcela AS numero_doc, {shown_amount("valor")} AS valor,
+               {shown_date("vencimento", "%Y-%m-%d")} AS vencimento,
                '2' AS status_acordo, (SELECT exported_on::VARCHAR FROM exported) AS dt_pagamento,
                {shown_amount("valor_total_pago")} AS valor_recebido
         FROM held LEFT JOIN ({NOTARY_FEES_INGEST}) ON protocolo = parcela

@@ -22,7 +22,7 @@ from tieout.operators.schema import stack
 from tieout.operators.screening import Screened
 from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.output import Output
-from tieout.sources.tables import read_table
+from tieout.sources.tables import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +68,7 @@ class Run:
         self._finished: dict[str, dict] = {}
         self._tables: dict[str, DataFrame] = {}
         self._results: dict[str, DataFrame] = {}
+        self._plans: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -75,17 +76,22 @@ class Run:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def raw_text(self, name: str) -> DataFrame:
+        """An input table that is about to be parsed in all its columns."""
+        return read_for_parsing(self.spark, self.data_dir, name)
+
     def result(self, stage: Stage) -> DataFrame:
         """A stage's rows: as stored if it has finished, else as a plan."""
         if stage.name in self._results:
             return self._results[stage.name]
         if self.is_finished(stage):
-            schema = StructType.fromDDL(self._finished[stage.name]["schema"])
-            return storage.read_stored(self.spark, self.path(stage, "rows"), schema)
-        planned = stage.plan(self)
-        if stage.reads_inputs:
-            self._results[stage.name] = planned
-        return planned.survivors if isinstance(planned, Screened) else planned
+            return _stored_rows(self.spark, self.folder, stage.name, self._finished[stage.name])
+        # A plan over other stages only holds until one of those is stored.
+        memory = self._results if stage.reads_inputs else self._plans
+        if stage.name not in memory:
+            planned = stage.plan(self)
+            memory[stage.name] = planned.survivors if isinstance(planned, Screened) else planned
+        return memory[stage.name]
 
     def is_finished(self, stage: Stage) -> bool:
         """Whether a stage's result and files are on hand."""
@@ -102,7 +108,7 @@ class Run:
     def keep(self, *stages: Stage) -> None:
         """Compute stages that will be read several times just once, without publishing them."""
         for stage in stages:
-            self._results[stage.name] = storage.materialize(self.result(stage))
+            self._use(stage, storage.store(self.result(stage), f"{self.folder}/work/{stage.name}").rows)
 
     def execute(self, *stages: Stage) -> DataFrame:
         """Run the stages in order, stopping at the first that fails. Returns the rows of the last.
@@ -121,7 +127,7 @@ class Run:
             else:
                 rows = stage.publish(self, output, planned) if stage.publish else output.store(planned)
             log.info("%s: %s", stage.name, output.counts)
-            self._results[stage.name] = rows
+            self._use(stage, rows)
             self._finished[stage.name] = {"counts": output.counts, "schema": rows.schema.toDDL()}
             self._save_progress()
         return self.result(stages[-1])
@@ -135,6 +141,10 @@ class Run:
         """Take over stages from ``earlier_stages`` as finished."""
         self._finished.update(stages)
 
+    def _use(self, stage: Stage, stored: DataFrame) -> None:
+        self._results[stage.name] = stored
+        self._plans.clear()
+
     def _save_progress(self) -> None:
         progress = {"run_date": self.run_date, "settings": self._settings, "stages": self._finished}
         storage.write_json(self.spark, f"{self.folder}/run.json", progress)
@@ -186,3 +196,13 @@ class Reconciliation:
             return run.spark.createDataFrame([], "stage string, bucket string, row_count long")
         buckets = {stage.name: run.result(stage).selectExpr(f"{stage.bucket} AS bucket") for stage in counted}
         return stack(buckets, "stage").groupBy("stage", "bucket").agg(F.count("*").alias("row_count"))
+
+
+def stored_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The rows of each stage that a run has finished in its folder."""
+    progress = storage.read_json(spark, f"{folder}/run.json") or {}
+    return {name: _stored_rows(spark, folder, name, entry) for name, entry in progress.get("stages", {}).items()}
+
+
+def _stored_rows(spark: SparkSession, folder: str, stage: str, entry: Mapping[str, Any]) -> DataFrame:
+    return storage.read_stored(spark, f"{folder}/{stage}/rows", StructType.fromDDL(entry["schema"]))

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, parse_amount, render_amount
 from tieout.functions.dates import age_days, parse_date, render_date
 from tieout.functions.keys import column_key, composite_key, plain_key
-from tieout.functions.parties import display_name, mask_document, match_name
-from tieout.functions.text import digits, tidy
+from tieout.functions.parties import PHONE_DIGITS, display_name, mask_document, match_name, national_phone
+from tieout.functions.text import digits, is_true, quoted, tidy
+from tieout.operators.contacts import first_phone, phone_columns
 from tieout.operators.layouts import as_text
 from tieout.operators.schema import fallback_key, present_columns, stack
 from tieout.settings import DEFAULT_RUN_DATE
@@ -53,9 +55,18 @@ def normalise_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_contact_columns(spark: SparkSession, data_dir: str, table: str = "instalment_ledger") -> DataFrame:
+    """Find a ledger's phone columns by name, and give each row their digits and the first phone to dial."""
+    ledger = read_table(spark, data_dir, table)
+    cleaned = [digits(quoted(name)).alias(name) for name in phone_columns(ledger)]
+    phones = ledger.select("row_id", *cleaned, first_phone(ledger).alias("first_phone"))
+    return phones.withColumn("dialable", is_true(F.length(national_phone("first_phone")).isin(*PHONE_DIGITS)))
+
+
 def union_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the three creditors' ledgers in one schema, tagged by creditor, although their columns differ."""
-    return stack({name: _in_common_schema(ledger, ledger.read(spark, data_dir)) for name, ledger in LEDGERS.items()}, "credor")
+    ledgers = {name: _in_common_schema(ledger, ledger.read(spark, data_dir)) for name, ledger in LEDGERS.items()}
+    return stack(ledgers, "credor")
 
 
 def _in_common_schema(ledger: Ledger, rows: DataFrame) -> DataFrame:

@@ -41,6 +41,21 @@ NORMALISE_DEBTORS = f"""
     FROM persons
 """
 
+CLEAN_CONTACT_COLUMNS = f"""
+    WITH phones AS (
+        SELECT row_id, {digits("tel_residencial")} AS tel_residencial, {digits("tel_comercial")} AS tel_comercial,
+               {digits("tel_celular")} AS tel_celular
+        FROM instalment_ledger
+    ),
+    chosen AS (
+        SELECT *, coalesce(tel_residencial, tel_comercial, tel_celular) AS first_phone,
+               if(length(first_phone) > 11 AND first_phone LIKE '55%', first_phone[3:], first_phone) AS domestic
+        FROM phones
+    )
+    SELECT * EXCLUDE (domestic), coalesce(length(regexp_replace(domestic, '^0', '')) IN (10, 11), false) AS dialable
+    FROM chosen
+"""
+
 UNION_LEDGERS = f"""
     SELECT 'INSTALMENT' AS credor, row_id, {title_key("numero_contrato", "parcela")} AS title_key,
            {digits("cpfcnpj_cliente")} AS document, {tidy("nome_razao_social")} AS nome,

@@ -41,7 +41,8 @@ VALIDATE_LISTS = f"""
 
 VALIDATE_PATTERNS = rf"""
     SELECT movement_id, regexp_matches(written, '^\d\d\d+-\d\d+') AS starts_ok,
-           regexp_full_match(written, '\d\d\d+-\d\d+') AS whole_ok, regexp_matches(written, '\d\d\d-\d\d') AS contains_ok,
+           regexp_full_match(written, '\d\d\d+-\d\d+') AS whole_ok,
+           regexp_matches(written, '\d\d\d-\d\d') AS contains_ok,
            length(written) >= 2 AND NOT regexp_matches(written, ',|-|^\d\d/\d\d/\d\d\d\d') AS protocol_ok,
            coalesce(length({digits("cpfcnpj_cliente")}) IN (11, 14), false) AS document_ok
     FROM (SELECT *, coalesce(parcela, '') AS written FROM movements) LEFT JOIN persons USING (person_id)
@@ -49,7 +50,8 @@ VALIDATE_PATTERNS = rf"""
 
 VALIDATE_CAMPAIGNS = rf"""
     SELECT movement_id,
-           regexp_matches(title, 'COB\.|COBRANCA|ERP') AND NOT regexp_matches(title, 'RECUPERA|000041-') AS passes_terms,
+           regexp_matches(title, 'COB\.|COBRANCA|ERP') AND NOT regexp_matches(title, 'RECUPERA|000041-')
+           AS passes_terms,
            {fold("title")} LIKE '%COBRANCA%' AS has_term, title IN ('000041 - ERP', '000041-ERP', 'ERP 41') AS in_set
     FROM (
         SELECT movement_id, coalesce(upper({tidy("campanha")}), '') AS title
@@ -65,7 +67,8 @@ VALIDATE_STATUS_AND_TYPE = f"""
            kind LIKE '%MEN%' AND kind NOT LIKE '%FIXO%' AS type_contains,
            kind LIKE 'ENT%' OR kind LIKE 'INTER%' AS type_starts
     FROM (
-        SELECT row_id, coalesce({tidy("dsc_sit_venda")}, '') AS status, coalesce(upper({tidy("tipo_pagto")}), '') AS kind
+        SELECT row_id, coalesce({tidy("dsc_sit_venda")}, '') AS status,
+               coalesce(upper({tidy("tipo_pagto")}), '') AS kind
         FROM erp_ledger
     )
 """

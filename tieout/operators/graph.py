@@ -37,7 +37,9 @@ def _contract(edges: DataFrame, folder: str) -> DataFrame:
         lifted = lookup(edges, _least_neighbours(edges).toDF("low", "least"), ["low"])
         lifted = lifted.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
         merged = lookup(lifted, _least_neighbours(lifted), ["high"])
-        merged = merged.selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low > least AS moved")
+        merged = merged.selectExpr(
+            "if(low = least, high, low) AS high", "least AS low", "moved OR low > least AS moved"
+        )
         merged = merged.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         stored = store(merged, f"{folder}/edges-{step}", measures={"moved": "count_if(moved)"})
         edges = stored.rows.drop("moved")

@@ -72,6 +72,26 @@ def compare_datasets(current: DataFrame, previous: DataFrame, datasets: Sequence
     return labels(current.sparkSession, "dataset", datasets).join(figures, "dataset", "left").fillna(0)
 
 
+def match_rates(ledger: DataFrame, held: DataFrame, by: str) -> DataFrame:
+    """Per group, the share of ledger rows that are ``usable``, and the share of their keys that are ``held``."""
+    keys = (
+        ledger.unionByName(held, allowMissingColumns=True)
+        .groupBy(by, "key")
+        .agg(F.expr("count(usable) AS listed"), F.expr("count_if(usable) AS good"), F.count("*").alias("seen"))
+    )
+    counts = keys.groupBy(by).agg(
+        F.expr("sum(listed) AS ledger_rows"),
+        F.expr("sum(good) AS usable_rows"),
+        F.expr("count(key) FILTER (WHERE good > 0) AS usable_keys"),
+        F.expr("count(key) FILTER (WHERE good > 0 AND seen > listed) AS matched_keys"),
+    )
+    return counts.selectExpr(
+        "*",
+        "try_divide(100D * usable_rows, ledger_rows) AS percent_usable",
+        "try_divide(100D * matched_keys, usable_keys) AS percent_matched",
+    )
+
+
 def key_integrity(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: the ``row_count``, the surplus ``duplicate_rows`` and the ``null_key_rows`` of a dataset."""
     incomplete = " OR ".join(f"{key} IS NULL" for key in keys)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,10 +82,11 @@ class Screened:
         return {f"left_{step}": f"count_if(valid OR failed_step > {step})" for step in range(len(self.steps) + 1)}
 
     def step_counts(self, measured: Mapping[str, int]) -> list[dict]:
-        """Turn the values of ``measures`` into the rows entering and leaving each step."""
+        """Turn the values of ``measures`` into the rows entering, removed by and leaving each step."""
+        left = [measured[name] for name in self.measures()]
         return [
-            {"step": name, "entering": measured[f"left_{number}"], "leaving": measured[f"left_{number + 1}"]}
-            for number, name in enumerate(self.steps)
+            {"step": step, "entering": entering, "removed": entering - leaving, "leaving": leaving}
+            for step, (entering, leaving) in zip(self.steps, pairwise(left))
         ]
 
     def funnel(self, start: str) -> DataFrame:

@@ -5,6 +5,7 @@ one declaration serves deliveries whose optional columns differ.
 """
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tieout.errors import require_choice
 from tieout.functions import text
 from tieout.functions.dates import LOCAL_DATE_SHAPE, age_days, parse_date, resolve_day
+from tieout.functions.headings import without_accents
 from tieout.functions.text import quoted, tidy
 from tieout.operators.joins import flag_keys
 from tieout.operators.schema import find_column, present_columns, require_columns, text_columns
@@ -25,12 +27,12 @@ log = logging.getLogger(__name__)
 
 Terms = str | Sequence[str]
 
-# How tidied values are brought to one form before they are compared.
-_COMPARISONS: dict[str, Callable[[Column], Column]] = {
-    "exact_case": lambda value: value,
-    "any_case": F.upper,
-    "folded": text.fold,
-    "digits": text.digits,
+# How a tidied value, and a term from the settings, are brought to one form before they are compared.
+_COMPARISONS: dict[str, tuple[Callable[[Column], Column], Callable[[str], str]]] = {
+    "exact_case": (lambda value: value, lambda term: term),
+    "any_case": (F.upper, str.upper),
+    "folded": (text.fold, lambda term: without_accents(term).upper()),
+    "digits": (text.digits, lambda term: re.sub("[^0-9]", "", term)),
 }
 
 
@@ -174,14 +176,16 @@ def line_breaks(columns: Sequence[str] | None = None, action: str = "exclude") -
 def comparable(value: text.ColumnOrName, compare: str = "any_case") -> Column:
     """The tidied value in the form in which it is compared: exact_case, any_case, folded or digits."""
     require_choice("comparison", compare, _COMPARISONS)
-    return _COMPARISONS[compare](tidy(value))
+    shape_value, _ = _COMPARISONS[compare]
+    return shape_value(tidy(value))
 
 
 def has_term(value: text.ColumnOrName, wanted: Terms, mode: str = "exact", compare: str = "any_case") -> Column:
     """Whether the tidied value matches one of the terms when both are brought to the same form; false for null."""
     subject = comparable(value, compare)
+    _, shape_term = _COMPARISONS[compare]
     wanted = [wanted] if isinstance(wanted, str) else wanted
-    return text.matches_term(subject, [_COMPARISONS[compare](F.lit(str(term))) for term in wanted], mode)
+    return text.matches_term(subject, [shape_term(str(term).strip()) for term in wanted], mode)
 
 
 def _on_column(

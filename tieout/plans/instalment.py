@@ -83,7 +83,8 @@ def typed_rows(ledger: DataFrame, rules: InstalmentRules = RULES) -> DataFrame:
 
     A due date or amount that cannot be read becomes null, and its text is kept in ``<column>_unreadable``.
     """
-    named = require_columns(canonical_headings(ledger, SNAPSHOT_FORMAT.synonyms), SNAPSHOT_FORMAT.required, "the ledger")
+    named = canonical_headings(ledger, SNAPSHOT_FORMAT.synonyms)
+    require_columns(named, SNAPSHOT_FORMAT.required, "the ledger")
     due, amount = parse_date("vencimento"), parse_amount("valor")
     rows = tidy_columns(
         with_blank_columns(named, _OPTIONAL_COLUMNS),
@@ -95,7 +96,8 @@ def typed_rows(ledger: DataFrame, rules: InstalmentRules = RULES) -> DataFrame:
         phone=contacts.first_phone(named, rules.contacts),
     )
     faults = {BAD_DUE_DATE: F.isnull("vencimento"), NO_DOCUMENT: F.isnull("cpfcnpj_cliente")}
-    return rows.withColumns({"title_key": join_key(["numero_contrato", "parcela"]), "reasons": all_reasons(faults, ";")})
+    title_key = join_key(["numero_contrato", "parcela"])
+    return rows.withColumns({"title_key": title_key, "reasons": all_reasons(faults, ";")})
 
 
 def clean_ledger(typed: DataFrame, run_date: date) -> DataFrame:
@@ -197,7 +199,9 @@ def inclusion_layout(missing: DataFrame, rules: InstalmentRules = RULES) -> Data
     )
 
 
-def debtor_contacts(included: DataFrame, titles: DataFrame, run_date: date, rules: InstalmentRules = RULES) -> DataFrame:
+def debtor_contacts(
+    included: DataFrame, titles: DataFrame, run_date: date, rules: InstalmentRules = RULES
+) -> DataFrame:
     """Each phone and mail that any valid title gives for a debtor who is being included, once."""
     spellings = included.select("cpfcnpj_cliente").distinct().withColumn("document", digits("cpfcnpj_cliente"))
     theirs = with_keys(titles, "document", key_set(spellings, "document"))
@@ -243,7 +247,9 @@ def screen_uncollectable(
     system: DataFrame, eligible: DataFrame, settlement: DataFrame, rules: InstalmentRules = RULES
 ) -> Screened:
     """Screen the system's titles for hand-back: open, but neither eligible any more nor being settled."""
-    known = flag_keys(system, "parcela", is_eligible=eligible.select("title_key"), is_settled=settlement.select("numero_doc"))
+    known = flag_keys(
+        system, "parcela", is_eligible=eligible.select("title_key"), is_settled=settlement.select("numero_doc")
+    )
     steps = [terms("status_titulo", rules.system_open_statuses, name="open")]
     if rules.handback_campaign_terms:
         steps.append(terms("campanha", rules.handback_campaign_terms, (), "contains", "folded", "campaign"))

@@ -54,12 +54,16 @@ class NotaryRules:
 RULES = NotaryRules()
 
 
+def checked_base(base: DataFrame) -> DataFrame:
+    """Return the base, or fail if it lacks a column that cleaning needs."""
+    return require_columns(base, ("row_id", "protocolo", "dt_anuencia", "cpf_cnpj"), "the notary's base")
+
+
 def typed_rows(base: DataFrame, run_date: date, rules: NotaryRules = RULES) -> DataFrame:
     """Every row of the base, tidied and typed, with the ``reasons`` to reject it or else its ``aging``.
 
     No row depends on another, so this works on a stream too.
     """
-    require_columns(base, ("row_id", "protocolo", "dt_anuencia", "cpf_cnpj"), "the notary's base")
     consent, written = parse_date("dt_anuencia"), tidy("dt_anuencia")
     faults = {
         "DtAnuencia vazia/nula": F.isnull(written),
@@ -68,7 +72,7 @@ def typed_rows(base: DataFrame, run_date: date, rules: NotaryRules = RULES) -> D
         **{f"Quebra de linha na coluna '{name}'": has_inner_line_break(quoted(name)) for name in text_columns(base)},
     }
     rows = tidy_columns(
-        base,
+        checked_base(base),
         dt_anuencia=consent,
         dt_anuencia_unreadable=F.when(F.isnull(consent), written),
         cpf_cnpj=mask_document(tidy("cpf_cnpj")),
@@ -142,7 +146,8 @@ def principals(pending: DataFrame, extract: DataFrame, rules: NotaryRules = RULE
     )
     document = digits("cpfcnpj_cliente")
     special = extract.where(is_special & is_full_document(document)).select(document)
-    chosen = flag_keys(first_per_key(pending, ["protocolo"], [principal_order()]), digits("cpf_cnpj"), is_special=special)
+    chosen = first_per_key(pending, ["protocolo"], [principal_order()])
+    chosen = flag_keys(chosen, digits("cpf_cnpj"), is_special=special)
     return chosen.withColumn("campanha", F.when(F.col("is_special"), SPECIAL_CAMPAIGN).otherwise(F.col("campanha")))
 
 

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Outputs have a handful of routes, so a task can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Cleaning a wide row generates more code than the JVM will compile in one method; have Spark split it up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never drop late data, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -118,7 +118,8 @@ def newest_deliveries(archives: DataFrame, min_bytes: int, member_format: Member
     delivery = F.struct("sent_at", "archive_id", "size_bytes", "records", "sound")
     return (
         judged.groupBy("feed")
-        .agg(F.max(delivery).alias("newest"), F.max(F.when(F.col("sound"), delivery))["archive_id"].alias("last_sound_id"))
+        .agg(F.max(delivery).alias("newest"), F.max(F.when(F.col("sound"), delivery)).alias("last_sound"))
+        .withColumn("last_sound_id", F.col("last_sound.archive_id"))
         .select("feed", "newest.*", "last_sound_id")
         .drop("sent_at")
     )

@@ -29,10 +29,19 @@ class Ledger:
         """The key under which the collection system holds a title. A key of a single column can be null."""
         return plain_key(self.key_columns) if len(self.key_columns) > 1 else tidy(self.key_columns[0])
 
+    def keys(self, rows: DataFrame) -> DataFrame:
+        """The title ``key`` of each of the ledger's rows."""
+        return rows.select(self.title_key().alias("key"))
+
 
 LEDGERS = {
     INSTALMENT: Ledger(
-        "instalment_ledger", ("numero_contrato", "parcela"), "cpfcnpj_cliente", "nome_razao_social", "vencimento", "valor"
+        "instalment_ledger",
+        ("numero_contrato", "parcela"),
+        "cpfcnpj_cliente",
+        "nome_razao_social",
+        "vencimento",
+        "valor",
     ),
     ERP: Ledger("erp_ledger", ("num_venda", "id_parcela"), "cpf", "cliente", "vencimento", "valor_original"),
     NOTARY: Ledger("notary_ledger", ("protocolo",), "cpf_cnpj", "devedor", "dt_anuencia", "custas"),

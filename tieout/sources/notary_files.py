@@ -65,9 +65,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     fixed_width = F.transform("spans", lambda span: F.substring(line, span["start"], span["width"]))
     cells = (
-        F.when(~line.contains(";"), fixed_width).when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, ";"))
+        F.when(~line.contains(";"), fixed_width)
+        .when(line.contains('"'), _split_quoted(line))
+        .otherwise(F.split(line, ";"))
     )
-    faults = {UNRECOGNISED: F.isnull("cells"), INCOMPLETE: F.size("cells") != len(FIELDS), NO_PROTOCOL: F.isnull(_cell(0))}
+    faults = {
+        UNRECOGNISED: F.isnull("cells"),
+        INCOMPLETE: F.size("cells") != len(FIELDS),
+        NO_PROTOCOL: F.isnull(_cell(0)),
+    }
     fits = F.isnull("reason")
     return (
         data.withColumn("cells", cells)
@@ -133,16 +139,19 @@ def fees_paid(fees: DataFrame, extraction_date: date | None) -> DataFrame:
         protocol.alias("protocolo"),
         parse_fee(column_with_words(fees, "custas", "pago")).alias("custas_pagas"),
         parse_fee(column_with_words(fees, "cancelamento", "pago")).alias("cancelamento_pago"),
-    ).withColumns({"valor_total_pago": F.expr("custas_pagas + cancelamento_pago"), "data_extracao": F.lit(extraction_date)})
+    ).selectExpr(
+        "*", "custas_pagas + cancelamento_pago AS valor_total_pago", f"DATE '{extraction_date}' AS data_extracao"
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file with a header, its ``header_id`` and, if it is a complete fixed-width one, the ``spans`` of the fields."""
+    """Per file with a header, its ``header_id`` and, if it is a whole fixed-width one, the fields' ``spans``."""
     header = F.col("raw_line")
-    first_lines = lines.groupBy("file_name").agg(F.min(F.struct("line_id", "raw_line")).alias("first"))
     headers = (
-        first_lines.select("file_name", "first.*")
-        .where(header.contains(FIELDS["protocolo"]))
+        lines.withColumn("raw_line", F.when(header.contains(FIELDS["protocolo"]), header))
+        .groupBy("file_name")
+        .agg(F.min("line_id").alias("line_id"), F.min_by("raw_line", "line_id").alias("raw_line"))
+        .where(header.isNotNull())
         .withColumn("starts", F.array(*(F.instr(header, heading) for heading in FIELDS.values())))
     )
 

@@ -89,6 +89,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The size of a file in bytes; 0 for a folder."""
+    filesystem, path = _locate(spark, location)
+    status = filesystem.getFileStatus(path)
+    return status.getLen() if status.isFile() else 0
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Write a small JSON file."""
     filesystem, path = _locate(spark, location)

@@ -41,7 +41,8 @@ def stream_title_upsert(
             refused.write(faults(unpacked), batch_id)
             titles.upsert(first_per_key(stated_titles(records(unpacked)), title, [*newest_first, *RECORD_ORDER]))
 
-    run_stream(unpack(stream_table(spark, data_dir, "mail_archives", pace)).writeStream.foreachBatch(merge), folder, pace)
+    arrivals = unpack(stream_table(spark, data_dir, "mail_archives", pace))
+    run_stream(arrivals.writeStream.foreachBatch(merge), folder, pace)
     return titles.read().drop("sent_at")
 
 
@@ -52,7 +53,7 @@ def stream_delivery_inclusion(
     pace: Pace = Pace(),
     rules: InstalmentRules = RULES,
 ) -> DataFrame:
-    """Run the inclusion on each delivery as it arrives, against the system's titles and lists as they stand at the start.
+    """Run the inclusion on each delivery as it arrives, against the system and the lists as they stood at the start.
 
     Each archive is judged on its own, as of the day it was sent. All archives of a batch share one plan.
     """
@@ -62,7 +63,7 @@ def stream_delivery_inclusion(
     run = Run(spark, instalment_jobs.NAME, data_dir, rules=rules)
 
     with scratch_folder(spark) as standing:
-        held = materialize(instalment_jobs.system_titles(run).select("parcela"), standing)
+        held = materialize(run.result(instalment_jobs.HELD_KEYS), standing)
         blocked = materialize(run.result(instalment_jobs.BLOCKLIST), standing)
         sued = materialize(instalment_jobs.sued(run), standing)
 

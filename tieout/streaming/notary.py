@@ -22,7 +22,8 @@ from tieout.sources.notary_files import (
 from tieout.storage import materialize, scratch_folder
 from tieout.streaming.runner import Pace, run_stream, stream_table
 
-_LINE_SCHEMA = "line_id long, file_name string, received_at timestamp_ntz, " + ", ".join(f"{name} string" for name in FIELDS)
+_FIELD_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+_LINE_SCHEMA = f"line_id long, file_name string, received_at timestamp_ntz, {_FIELD_SCHEMA}"
 _QUARANTINE_SCHEMA = "file_name string, line_id long, reason string, raw_line string"
 _LOG_SCHEMA = (
     "file_name string, good_lines long, unrecognised long, incomplete long, no_protocol long, protocols long, "
@@ -59,7 +60,7 @@ def stream_notary_intake(
 
 
 def file_quality(lines: DataFrame, parsed: DataFrame, alert_percent: int) -> DataFrame:
-    """Count each file's good and rejected lines. A file raises an ``alert`` if none is good or too many are rejected."""
+    """Count each file's good and rejected lines, with an ``alert`` if none is good or too many are rejected."""
     counts = parsed.groupBy("file_name").agg(
         F.expr("count_if(reason IS NULL) AS good_lines"),
         F.count_if(F.col("reason") == UNRECOGNISED).alias("unrecognised"),

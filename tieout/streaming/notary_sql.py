@@ -14,6 +14,7 @@ FILE_QUALITY = f"""
 """
 
 PROTOCOL_CAMPAIGNS = f"""{steps()}
-    SELECT protocolo, count(*) OVER (PARTITION BY protocolo) AS row_count, campanha, row_id AS principal_row_id, cpf_cnpj
+    SELECT protocolo, count(*) OVER (PARTITION BY protocolo) AS row_count, campanha, row_id AS principal_row_id,
+           cpf_cnpj
     FROM accepted WHERE protocolo IS NOT NULL QUALIFY place = 1
 """

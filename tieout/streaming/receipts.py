@@ -31,7 +31,8 @@ def stream_receipts_daily(
         )
     )
     days = KeyedTable(spark, f"{folder}/days", totals.schema, ["data_recebimento"])
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: days.upsert(changed)), folder, pace)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: days.upsert(changed))
+    run_stream(writer, folder, pace)
     return days.read()
 
 
@@ -65,7 +66,8 @@ def stream_receipt_matching(
     )
     titles = (
         of_creditor(stream_table(spark, data_dir, "movements", pace), ERP)
-        .select("movement_id", "criado_em", tidy("parcela").alias("title_key"), own_salt("movement_id").alias("title_salt"))
+        .select("movement_id", "criado_em", tidy("parcela").alias("title_key"))
+        .withColumn("title_salt", own_salt("movement_id"))
         .withColumn("period", F.explode(F.array(period("criado_em"), period("criado_em") + 1)))
         .withColumn("receipt_salt", every_salt)
     )
