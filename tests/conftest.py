@@ -4,7 +4,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import TABLES, sample_table
+from tests import scenario
+from tests.helpers import TABLES, sample_table, write_tables
 from tieout.session import build_session
 
 # The columns that are never null. A table's first column is also unique, if it is among them.
@@ -71,3 +72,9 @@ def rough_dir(tmp_path_factory) -> str:
                 table = table.set_column(position, field, holed)
         pq.write_table(table.take(random.permutation(len(table))), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def scenario_dir(tmp_path_factory) -> str:
+    """The tables of ``tests.scenario``."""
+    return write_tables(tmp_path_factory.mktemp("scenario"), **scenario.TABLES)

@@ -61,6 +61,18 @@ def tidy_columns(rows: DataFrame, **derived: Column) -> DataFrame:
     return rows.withColumns({name: tidy(quoted(name)) for name in text_columns(rows) if name not in derived} | derived)
 
 
+def computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
+    """Set columns that later filters will test, so that they are computed just once per row.
+
+    Spark pushes a filter through a plain projection by copying in the expression for every mention of the column. It
+    does not do so through a generator, here one that yields a single row.
+    """
+    interim = {name: f"_once_{name}" for name in costly}
+    values = F.struct(*(value.alias(interim[name]) for name, value in costly.items()))
+    generated = rows.select("*", F.inline(F.array(values)))
+    return generated.withColumns({name: F.col(interim[name]) for name in costly}).drop(*interim.values())
+
+
 def upper_headings(rows: DataFrame) -> DataFrame:
     """Trim the headings and put them in upper case."""
     return rows.toDF(*(heading.strip().upper() for heading in rows.columns))

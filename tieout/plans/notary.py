@@ -17,7 +17,14 @@ from tieout.operators.joins import flag_keys, key_set, lookup, with_payments, wi
 from tieout.operators.quality import first_valid
 from tieout.operators.rejects import all_reasons
 from tieout.operators.routing import either
-from tieout.operators.schema import first_present, require_columns, text_columns, tidy_columns, with_blank_columns
+from tieout.operators.schema import (
+    computed_once,
+    first_present,
+    require_columns,
+    text_columns,
+    tidy_columns,
+    with_blank_columns,
+)
 from tieout.operators.screening import Screened, Validator, screen
 from tieout.operators.validators import has_term, terms
 
@@ -72,11 +79,11 @@ def typed_rows(base: DataFrame, run_date: date, rules: NotaryRules = RULES) -> D
         **{f"Quebra de linha na coluna '{name}'": has_inner_line_break(quoted(name)) for name in text_columns(base)},
     }
     rows = tidy_columns(
-        checked_base(base),
+        computed_once(checked_base(base), reasons=all_reasons(faults)),
         dt_anuencia=consent,
         dt_anuencia_unreadable=F.when(F.isnull(consent), written),
         cpf_cnpj=mask_document(tidy("cpf_cnpj")),
-        reasons=all_reasons(faults),
+        reasons=F.col("reasons"),
     )
     return rows.withColumn("aging", F.when(F.isnull("reasons"), age_days("dt_anuencia", run_date)))
 

@@ -21,7 +21,7 @@ from tieout.functions.text import (
 )
 from tieout.operators.joins import lookup
 from tieout.operators.rejects import first_reason
-from tieout.operators.schema import column_with_words
+from tieout.operators.schema import column_with_words, computed_once
 
 # The eleven fields of a protest in file order, each with its heading.
 FIELDS = {
@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     fits = F.isnull("reason")
     return (
-        data.withColumn("cells", cells)
+        computed_once(data, cells=cells)
         .withColumn("reason", first_reason(faults))
         .withColumns({name: F.when(fits, _cell(index)) for index, name in enumerate(FIELDS)})
         .drop("header_id", "spans", "cells")
@@ -112,12 +112,13 @@ def repair_fields(parsed: DataFrame) -> DataFrame:
     normalised = {
         "dt_anuencia": complete_time("dt_anuencia"),
         "cep": postcode("cep"),
+        "cpf_cnpj": F.col("cpf_cnpj"),
         "intimado": truth_text("intimado"),
         "custas": blank_to_null(strip_currency("custas")),
         "credor": blank_to_null(squeeze("credor")),
         "data_extracao": F.to_date("received_at"),
     }
-    return rows.withColumns(normalised).selectExpr("line_id", *FIELDS, "repaired", "data_extracao")
+    return computed_once(rows, **normalised).selectExpr("line_id", *FIELDS, "repaired", "data_extracao")
 
 
 def newest_delivery(parsed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -145,13 +146,12 @@ def fees_paid(fees: DataFrame, extraction_date: date | None) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file with a header, its ``header_id`` and, if it is a whole fixed-width one, the fields' ``spans``."""
+    """Per file, the ``header_id`` if it has a header, and the fields' ``spans`` if that is a whole fixed-width one."""
     header = F.col("raw_line")
     headers = (
         lines.withColumn("raw_line", F.when(header.contains(FIELDS["protocolo"]), header))
         .groupBy("file_name")
         .agg(F.min("line_id").alias("line_id"), F.min_by("raw_line", "line_id").alias("raw_line"))
-        .where(header.isNotNull())
         .withColumn("starts", F.array(*(F.instr(header, heading) for heading in FIELDS.values())))
     )
 
@@ -159,8 +159,9 @@ def _headers(lines: DataFrame) -> DataFrame:
         end = F.coalesce(F.array_min(F.filter("starts", lambda other: other > start)), F.length(header) + 1)
         return F.struct(start.alias("start"), (end - start).alias("width"))
 
+    header_id = F.when(header.isNotNull(), F.col("line_id"))
     spans = F.when(~header.contains(";") & (F.array_min("starts") > 0), F.transform("starts", span))
-    return headers.select("file_name", F.col("line_id").alias("header_id"), spans.alias("spans"))
+    return headers.select("file_name", header_id.alias("header_id"), spans.alias("spans"))
 
 
 def _split_quoted(line: Column) -> Column:
