@@ -63,7 +63,7 @@ def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Ite
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all input tables in their usual schemas. Unnamed columns are null, ids count up, unnamed tables are empty."""
+    """Write all input tables in their usual schemas. Ids count up; unnamed columns are null, unnamed tables empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         schema = pq.read_schema(sample_dir("sf0.001") / f"{name}.parquet")

@@ -35,7 +35,8 @@ def movement(creditor, key, person=1, status=0, **others):
 
 def receipt(key, amount):
     contract, number = key.split("-")
-    return dict(NUM_VENDA=contract, ID_PARCELA=number, HONORARIO_BAIXADO=1, DATA_BAIXA="2025-03-04", VALOR_RECEBIDO=amount)
+    payment = dict(HONORARIO_BAIXADO=1, DATA_BAIXA="2025-03-04", VALOR_RECEBIDO=amount)
+    return dict(NUM_VENDA=contract, ID_PARCELA=number) | payment
 
 
 PROTESTS = [

@@ -77,7 +77,8 @@ def records(archive: dict) -> list[dict]:
         if set(COLUMNS) - OPTIONAL <= set(names):
             for number, row in enumerate(rows, 1):
                 values = dict(reversed(list(zip(names, row))))
-                found.append(dict(member_name=member, record_no=number) | {name: values.get(name) or None for name in COLUMNS})
+                fields = {name: values.get(name) or None for name in COLUMNS}
+                found.append(dict(member_name=member, record_no=number) | fields)
     return found
 
 

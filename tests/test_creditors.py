@@ -85,7 +85,7 @@ def test_no_instalment_is_both_settled_and_handed_back(output):
     assert removed(stage_counts(output / "instalment")["uncollectable"])["not_settled"] == 1
 
 
-@pytest.mark.parametrize("off, admitted", [("status", "1-3"), ("types", "1-4"), ("ageing", "4-1"), ("blocklist", "3-1")])
+@pytest.mark.parametrize("off, admitted", list(zip(FILTERS, ["1-3", "1-4", "4-1", "3-1"])))
 def test_each_filter_can_be_switched_off(spark, scenario_dir, off, admitted):
     rules = InstalmentRules(filters=tuple(name for name in FILTERS if name != off))
     eligible = Run(spark, "test", scenario_dir, rules=rules).result(instalment.ELIGIBLE)

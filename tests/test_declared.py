@@ -83,7 +83,8 @@ def test_files_are_loaded_deduplicated_and_compared(spark, tmp_path):
     }
     result = run_declared(spark, json.loads(json.dumps(config)), str(tmp_path), str(tmp_path)).raise_if_failed()
     outputs = {name: bag(rows) for name, rows in result.outputs.items()}
-    assert outputs == {"client_only": {("2", None): 1}, "system_only": {("3", None): 1}, "both": {("1", "02/01/2020"): 1}}
+    expected = {"client_only": ("2", None), "system_only": ("3", None), "both": ("1", "02/01/2020")}
+    assert outputs == {name: bag([row]) for name, row in expected.items()}
     assert read_csv(tmp_path / "files/outputs/both")[0] == "NUMERO DOC;DT. PAGAMENTO"
     assert column_of(tmp_path / "files/invalid/client", "failed_validator") == ["required"]
 

@@ -34,7 +34,8 @@ def test_the_sample_archives_are_ingested(spark, tmp_path):
     ]
     assert bag(deliveries.archive_ingest(spark, str(sample_dir()), str(tmp_path))) == bag(expected)
     reasons = column_of(tmp_path / "archive_records/refused", "fault")
-    assert report(tmp_path / "archive_records")["unreadable_archives"] == sum("unreadable" in text for text in reasons) > 0
+    unreadable = sum(reason.startswith("unreadable") for reason in reasons)
+    assert report(tmp_path / "archive_records")["unreadable_archives"] == unreadable > 0
 
 
 def test_feeds_whose_newest_delivery_is_too_small_are_listed(spark, tmp_path):

@@ -67,6 +67,7 @@ def results(spark, output, tmp_path_factory):
     data, sample = tmp_path_factory.mktemp("variants"), str(sample_dir())
     reversed_movements = write_tables(data / "reversed", movements=sample_table("movements").to_pylist()[::-1])
     other_outcomes = write_tables(data / "outcomes", instalment_ledger=with_other_outcomes())
+    lopsided = ["1"] * 300 + ["1.01", "1.02", "9e5", "9e9"]
     return side_by_side(
         {
             "links": partial(run, learned_title_linkage, without_some_keys(data / "keys"), str(output)),
@@ -74,7 +75,7 @@ def results(spark, output, tmp_path_factory):
             "other_scores": partial(run, payment_propensity, other_outcomes),
             "segments": partial(run, debtor_segments, sample, str(output)),
             "other_segments": partial(run, debtor_segments, reversed_movements),
-            "five": partial(run, debtor_segments, few_debtors(data / "five", ["1"] * 300 + ["1.01", "1.02", "9e5", "9e9"])),
+            "five": partial(run, debtor_segments, few_debtors(data / "five", lopsided)),
             "two": partial(run, debtor_segments, few_debtors(data / "two", ["7", "3", "7"])),
         }
     )

@@ -73,7 +73,8 @@ def test_copies_of_a_key(spark):
 
 def test_numbering_continues_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(2000).selectExpr("CASE WHEN id < 1500 THEN 0 WHEN id < 1990 THEN id % 7 END AS k", "hash(id) AS at")
+    key = "CASE WHEN id < 1500 THEN 0 WHEN id < 1990 THEN id % 7 END AS k"
+    rows = spark.range(2000).selectExpr(key, "hash(id) AS at")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY k ORDER BY at)")
     assert bag(dedup.number_within(rows, ["k"], ["at"], "number")) == bag(expected)
 
@@ -115,14 +116,15 @@ def test_a_ledgers_own_flag_precedes_the_litigation_list(spark):
 
 
 def test_contacts_are_listed_once_from_their_first_row(spark):
-    columns = "id int, cpfcnpj_cliente string, nome_razao_social string, tel_a string, `Telefone 2` string, email string"
+    columns = "id int, cpfcnpj_cliente string, nome_razao_social string, tel string, `Telefone 2` string, email string"
     data = [
         (2, "1", "Later", "31 3333-0000", "123", "ana@example.com"),
         (1, "1", None, "(31) 99999-0000", "3133330000", "Ana@Example.com"),
         (3, "1", "Last", "unknown", None, "no mail"),
     ]
     rules = contacts.ContactRules(mails_are_principal=False)
-    offered = contacts.offered_contacts(frame(spark, columns, data), ["id", "cpfcnpj_cliente", "nome_razao_social"], rules)
+    rows = frame(spark, columns, data)
+    offered = contacts.offered_contacts(rows, ["id", "cpfcnpj_cliente", "nome_razao_social"], rules)
     distinct = contacts.distinct_contacts(offered.survivors, "cpfcnpj_cliente", "id")
     assert bag(contacts.contact_layout(distinct, date(2025, 1, 2), rules)) == bag(
         [

@@ -33,7 +33,7 @@ OPERATORS = {
     "number_within": lambda rows: dedup.number_within(rows, ["k"], ["id"], "number"),
     "with_keys": lambda rows: joins.with_keys(rows, "k", joins.key_set(rows, "k")),
     "without_keys": lambda rows: joins.without_keys(rows, "k", joins.key_set(rows.where("k != 'hot'"), "k")),
-    "flag_keys_twice": lambda rows: joins.flag_keys(joins.flag_keys(rows, "k", a=rows[["k"]]), "k", b=rows[["k"]]),
+    "two_joins_on_one_key": lambda rows: joins.flag_keys(dedup.flag_repeats(rows, ["k"]), "k", a=rows[["k"]]),
     "flag_no_keys": lambda rows: joins.flag_keys(rows, "k", a=rows.where("note = ''")[["k"]]),
     "with_payments": lambda rows: joins.with_payments(rows.select("k").distinct(), rows, "k"),
     "parse_lines": lambda rows: parse_lines(rows.toDF("line_id", "file_name", "raw_line")),
@@ -43,7 +43,8 @@ OPERATORS = {
 @pytest.fixture
 def skewed(spark, configure):
     configure(AS_AT_SCALE)
-    return spark.range(ROWS, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS k", "md5(string(id)) AS note")
+    key = "if(id % 3 = 0, 'hot', string(id)) AS k"
+    return spark.range(ROWS, numPartitions=12).selectExpr("id", key, "md5(string(id)) AS note")
 
 
 def plan_of(rows, capsys) -> str:
@@ -60,7 +61,8 @@ def test_a_hot_key_is_spread_over_tasks(skewed, name):
 
 
 def test_the_first_row_is_chosen_before_the_shuffle(skewed, capsys):
-    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(dedup.first_per_key(skewed, ["k"], ["id"]), capsys))
+    plan = plan_of(dedup.first_per_key(skewed, ["k"], ["id"]), capsys)
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
 
 
 def test_an_ordered_file_spreads_a_hot_value(skewed, tmp_path):

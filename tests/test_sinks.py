@@ -19,7 +19,8 @@ def test_any_text_survives_the_trip_through_a_file(spark, tmp_path):
     draw = random.Random(9)
     pieces = ['"', ";", "\r", "\n", " ", "\t", "\\", "#", "NULL", "0", "ã", "\xa0", "﻿", ",", "'", "\x1a"]
     data = [tuple("".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(3)) for _ in range(5000)]
-    path = write_delimited(frame(spark, "a string, b string, c string", [*data, (None, None, None)]), str(tmp_path), "t")
+    rows = frame(spark, "a string, b string, c string", [*data, (None, None, None)])
+    path = write_delimited(rows, str(tmp_path), "t")
     found, expected = bag(read_export(spark, path, ["a", "b", "c"])), bag([*data, ("", "", "")])
     assert (found - expected, expected - found) == ({}, {})
 
@@ -50,7 +51,8 @@ def test_folder_names_are_plain_and_distinct(spark):
 
 def failing(spark):
     """Rows whose write breaks off in one of its tasks."""
-    return spark.range(0, 4, numPartitions=4).selectExpr("string(id) AS k", "int(if(id = 3, raise_error('stop'), 0)) AS v")
+    value = "int(if(id = 3, raise_error('stop'), 0)) AS v"
+    return spark.range(4, numPartitions=4).selectExpr("string(id) AS k", value)
 
 
 def test_upserts_across_compaction_and_a_failed_write(spark, tmp_path):
@@ -79,7 +81,7 @@ def test_a_replayed_batch_is_not_repeated_and_an_unfinished_one_not_seen(spark,
     log = BatchLog(spark, str(tmp_path), "k string")
     for batch, value in [(0, "a"), (1, "first try"), (1, "b")]:
         log.write(frame(spark, "k string", [value]), batch)
-    unmarked = frame(spark, "k string", ["half"]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = frame(spark, "k string", ["x"]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(str(tmp_path / "batch=2"))
     assert bag(log.read()) == bag([("a", 0), ("b", 1)])
 

@@ -49,7 +49,8 @@ def test_archive_members_are_read_as_written(spark):
 def test_a_member_larger_than_a_batch_with_a_huge_value(spark):
     content = zipped({"a.csv": HEADER + "\n1;2;3;4;5;6" * 25_000 + "\n" + "x" * 300_000})
     found = archives.records(archives.unpack(frame(spark, ARCHIVES, [(1, "f", "a.zip", NOON, content)])))
-    assert found.selectExpr("count(*)", "max(record_no)", "max(length(cpfcnpj_cliente))").first() == (25_001, 25_001, 300_000)
+    sizes = found.selectExpr("count(*)", "max(record_no)", "max(length(cpfcnpj_cliente))").first()
+    assert sizes == (25_001, 25_001, 300_000)
 
 
 def test_a_folder_of_zip_and_csv_files(spark, tmp_path):
@@ -58,7 +59,8 @@ def test_a_folder_of_zip_and_csv_files(spark, tmp_path):
     (tmp_path / "north/b.csv").write_text(f"{HEADER}\n7;8;9;4;5;6", encoding="utf-8")
     (tmp_path / "north/notes.txt").write_text("not a delivery")
     found = archives.records(archives.unpack(archives.read_archive_folder(spark, str(tmp_path))))
-    assert bag(found.select("feed", "member_name", "parcela")) == bag([("north", "in.csv", "3"), ("north", "b.csv", "9")])
+    expected = [("north", "in.csv", "3"), ("north", "b.csv", "9")]
+    assert bag(found.select("feed", "member_name", "parcela")) == bag(expected)
 
 
 def test_the_last_sent_delivery_is_the_newest(spark):
@@ -99,7 +101,8 @@ def test_receipts_are_taken_as_written(spark):
 
 def parse(spark, **files_by_name):
     lines = [(name, line) for name, content in files_by_name.items() for line in content]
-    return notary_files.parse_lines(frame(spark, LINES, [(at, name, NOON, line) for at, (name, line) in enumerate(lines)]))
+    numbered = [(at, name, NOON, line) for at, (name, line) in enumerate(lines)]
+    return notary_files.parse_lines(frame(spark, LINES, numbered))
 
 
 def test_each_file_is_cut_by_its_own_header(spark):
@@ -113,7 +116,8 @@ def test_each_file_is_cut_by_its_own_header(spark):
         wide=[padded(headings, 15), padded(values, 15), ";".join(values), "a;b"],
         bare=[";".join(values), padded(values, 11), ";".join(headings)],
     )
-    found = [tuple(row)[1:] for row in sorted(parsed.select("line_id", "reason", "protocolo", "vr_titulo", "credor").collect())]
+    in_order = parsed.orderBy("line_id").select("reason", "protocolo", "vr_titulo", "credor")
+    found = list(map(tuple, in_order.collect()))
     whole, nothing = (None, "1", "São Zé", "Banco"), (None, None, None)
     assert found == [
         whole,
@@ -130,11 +134,13 @@ def test_each_file_is_cut_by_its_own_header(spark):
 
 def test_quotes_are_honoured_as_by_a_csv_reader(spark):
     draw = random.Random(8)
-    lines = list({"1;;;;;;;;" + "".join(draw.choices(['"', '""', ";", "a", " "], k=draw.randint(2, 9))) for _ in range(1500)})
+    tails = {"".join(draw.choices(['"', '""', ";", "a", " "], k=draw.randint(2, 9))) for _ in range(1500)}
+    lines = ["1;;;;;;;;" + tail for tail in tails]
     expected = []
     for line in lines:
         cells = [" ".join(cell.split()) or None for cell in next(csv.reader([line], delimiter=";"))]
-        expected.append((line, None, *cells[8:]) if len(cells) == 11 else (line, "colunas_incompletas", None, None, None))
+        verdict = (None, *cells[8:]) if len(cells) == 11 else ("colunas_incompletas", None, None, None)
+        expected.append((line, *verdict))
     assert bag(parse(spark, only=lines).select("raw_line", "reason", "intimado", "custas", "credor")) == bag(expected)
 
 

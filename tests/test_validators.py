@@ -82,7 +82,8 @@ def test_a_debtors_age_comes_from_surviving_rows_only(spark):
     ]
     chain = [validators.terms("state", "open", name="status"), validators.critical_debtors("who", "due", 90, RUN_DATE)]
     screened = screen(frame(spark, "id int, who string, state string, due string", data), chain)
-    stopped = {row.id: (row.failed_step, row.failed_validator) for row in screened.verdicts.where("NOT valid").collect()}
+    invalid = screened.verdicts.where("NOT valid").collect()
+    stopped = {row.id: (row.failed_step, row.failed_validator) for row in invalid}
     assert stopped == {3: (2, "critical_debtors"), 4: (1, "status"), 5: (2, "critical_debtors")}
     funnel = [(0, "read", 5, None), (1, "status", 4, 80.0), (2, "critical_debtors", 2, 50.0)]
     assert bag(screened.funnel("read")) == bag(funnel)

@@ -20,7 +20,7 @@ from tieout.storage import read_json, scratch_folder, store, write_json
 
 MEASURES = ("titles", "amount", "oldest_age")
 
-_DEBTORS_PER_TASK = 1_000_000
+_DEBTORS_PER_TASK, _MIN_TASKS = 1_000_000, 8
 # Learned figures are cut off here, so that the order in which tasks summed them does not show.
 _DECIMALS = 9
 
@@ -99,7 +99,7 @@ def debtor_segments(
 
 def _cluster(model: SegmentModel, profiles: DataFrame, debtors: int, segments: int, seed: int) -> SegmentModel:
     """Run k-means. Its seeding samples by position, so the debtors are first laid out in a way fixed by their ids."""
-    tasks = math.ceil(debtors / _DEBTORS_PER_TASK)
+    tasks = max(math.ceil(debtors / _DEBTORS_PER_TASK), _MIN_TASKS)
     laid_out = profiles.repartition(tasks, "person_id").sortWithinPartitions("person_id")
     points = laid_out.select(array_to_vector(model.point()).alias("features"))
     fitted = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)

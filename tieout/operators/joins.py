@@ -1,9 +1,9 @@
 """Lookups, differences and intersections that stay balanced when one key holds a large share of the rows.
 
-A join here first reduces its right side to one row per key, and compares with null-safe equality. Spark partitions
-such a join on a rewritten key, which keeps the join in a stage of its own with a plain shuffle on either side.
-That is the shape which adaptive execution needs in order to split a hot key over many tasks: with ordinary
-equality the join would share a stage with the aggregation that built its right side, and would never be split.
+Adaptive execution splits a hot key over many tasks, but only for a join that has a stage of its own, with a plain
+shuffle on either side. A join that inherits its partitioning, from the aggregation that reduced its right side or
+from an earlier join on the same key, is never split. So the joins here compare a copy of the key with null-safe
+equality, which Spark always partitions afresh.
 
 Nothing is hinted for broadcast. Spark broadcasts a right side only when it finds it to be under its size limit.
 """
@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import ColumnOrName, as_column, is_true
+from tieout.functions.text import ColumnOrName, as_column, is_true, quoted
 from tieout.operators.schema import require_columns, stack
 
 _KEY = "_key"
@@ -21,9 +21,10 @@ _KEY = "_key"
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Attach the other columns of ``table`` to the rows with the same values in ``on``. Null matches null."""
-    renamed = {name: f"_matched_{name}" for name in on}
-    condition = [F.equal_null(name, other) for name, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    copies, matched = ([f"_{side}_{at}" for at in range(len(on))] for side in ("left", "right"))
+    left = rows.selectExpr("*", *(f"{quoted(name)} AS {copy}" for name, copy in zip(on, copies)))
+    right = table.withColumnsRenamed(dict(zip(on, matched)))
+    return left.join(right, list(map(F.equal_null, copies, matched)), how).drop(*copies, *matched)
 
 
 def key_set(rows: DataFrame, key: ColumnOrName, *, keep_null: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from tieout.functions.parties import COMPANY_MASK_LENGTH, PERSON_MASK_LENGTH, is
 from tieout.functions.text import digits, has_inner_line_break, matches_pattern, quoted, tidy
 from tieout.operators import layouts
 from tieout.operators.dedup import first_per_key
-from tieout.operators.joins import flag_keys, key_set, lookup, with_payments, without_keys
+from tieout.operators.joins import flag_keys, lookup, with_payments
 from tieout.operators.quality import first_valid
 from tieout.operators.rejects import all_reasons
 from tieout.operators.routing import either
@@ -137,7 +137,8 @@ def clean_system(extract: DataFrame, rules: NotaryRules = RULES) -> DataFrame:
 
 def pending_rows(base: DataFrame, system: DataFrame) -> DataFrame:
     """The accepted rows of the protocols that the system does not hold, open or settled."""
-    return without_keys(base.where("protocolo IS NOT NULL"), "protocolo", key_set(system, "parcela"))
+    # Spark would move an anti-join down into the stage of the cleaning's join on this key, and could split neither.
+    return Validator.absent("pending", "protocolo", system.select("parcela")).keep(base.where("protocolo IS NOT NULL"))
 
 
 def principal_order() -> Column:
