@@ -18,7 +18,7 @@ class Toy:
         extract = self._stage("extract", lambda run: spark.range(self.size, numPartitions=1), reads_inputs=True)
         even = self._stage("even", lambda run: run.result(extract).where("id % 2 = 0"), bucket="'even'")
         last = self._stage("last", lambda run: run.result(even).where("id > 0"), bucket="'positive'")
-        self.job = Reconciliation((extract,), (even, last))
+        self.job = Reconciliation([extract], [[even], [last]])
 
     def __call__(self, run_date=date(2025, 1, 1), **options):
         self.ran = []

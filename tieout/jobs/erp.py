@@ -184,16 +184,10 @@ CONTACTS = Stage(
 
 RECONCILIATION = Reconciliation(
     extraction=(ERP_TITLES, LITIGATION, AGREEMENTS, RECEIPTS),
-    processing=(
-        CLEAN,
-        SYSTEM_CLEAN,
-        MISSING,
-        INCLUSION,
-        DEPARTED,
-        SETTLEMENT,
-        WITHDRAWN,
-        HANDBACK,
-        USABLE_CONTACTS,
-        CONTACTS,
+    phases=(
+        (CLEAN, SYSTEM_CLEAN),
+        (MISSING, DEPARTED, WITHDRAWN),
+        (INCLUSION, SETTLEMENT, HANDBACK, USABLE_CONTACTS),
+        (CONTACTS,),
     ),
 )

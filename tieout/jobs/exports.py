@@ -63,7 +63,8 @@ def route_by_distinct_value(
 ) -> DataFrame:
     """Split the instalment ledger into one group per building project, for the first projects up to a limit."""
     split = by_distinct_value("empreendimento", "row_id", "obra_", max_groups)
-    routed = split(read_table(spark, data_dir, "instalment_ledger"))
+    # Unless a group's rows are brought together, every task writes a small file for each of the many groups.
+    routed = split(read_table(spark, data_dir, "instalment_ledger")).hint("rebalance", "route")
     return Output(spark, output_dir, "titles_by_project").store_routes(routed).select("row_id", "route")
 
 

@@ -273,16 +273,11 @@ HANDBACK = Stage("handback", _handback, _per_route_and_together(layouts.HANDBACK
 
 RECONCILIATION = Reconciliation(
     extraction=(EXTRACT, LITIGATION),
-    processing=(
-        BLOCKLIST,
-        CLEAN,
-        SYSTEM_CLEAN,
-        ELIGIBLE,
-        INCLUSION,
-        CONTACTS,
-        PAID,
-        SETTLEMENT,
-        UNCOLLECTABLE,
-        HANDBACK,
+    phases=(
+        (BLOCKLIST, CLEAN, SYSTEM_CLEAN),
+        (ELIGIBLE, PAID),
+        (INCLUSION, SETTLEMENT),
+        (CONTACTS, UNCOLLECTABLE),
+        (HANDBACK,),
     ),
 )

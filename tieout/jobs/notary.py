@@ -120,8 +120,10 @@ def notary_full_run(
     skip_extraction: bool = False,
 ) -> DataFrame:
     """Run the notary's whole reconciliation, or one stage of it, and count the rows written per stage and bucket."""
-    extraction = (EXTRACT, FEES, DELIVERY if rules.base_from_text else BASE_TABLE)
-    job = Reconciliation(extraction, (SYSTEM_CLEAN, CLEAN, PENDING, INCLUSION, CODEBTORS, DEPARTED, SETTLEMENT))
+    job = Reconciliation(
+        extraction=(EXTRACT, FEES, DELIVERY if rules.base_from_text else BASE_TABLE),
+        phases=((SYSTEM_CLEAN, CLEAN), (PENDING, DEPARTED), (INCLUSION, CODEBTORS, SETTLEMENT)),
+    )
     return job.execute(Run(spark, NAME, data_dir, output_dir, run_date, rules), stage, resume, skip_extraction)
 
 

@@ -6,12 +6,14 @@ lists the finished stages with their counts. A stage is listed only once all of
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,8 +34,9 @@ class Stage:
     """One step of a job.
 
     ``plan`` builds the stage's rows from the run's tables and earlier results. ``publish`` stores them, checks them,
-    writes their files and returns them as stored; without it they are just stored. A stage that ``reads_inputs``
-    depends on nothing else. ``bucket`` is the SQL expression by which the run's summary counts its rows.
+    writes their files and returns them as stored; without it they are just stored. Of screened rows the survivors are
+    stored, and each filter's counts reported. A stage that ``reads_inputs`` depends on no other. ``bucket`` is the SQL
+    expression by which the run's summary counts its rows.
     """
 
     name: str
@@ -111,26 +114,26 @@ class Run:
             self._use(stage, storage.store(self.result(stage), f"{self.folder}/work/{stage.name}").rows)
 
     def execute(self, *stages: Stage) -> DataFrame:
-        """Run the stages in order, stopping at the first that fails. Returns the rows of the last.
+        """Run the stages one after the other, and return the rows of the last."""
+        self.execute_phases([[stage] for stage in stages])
+        return self.result(stages[-1])
+
+    def execute_phases(self, phases: Sequence[Sequence[Stage]]) -> None:
+        """Run the unfinished stages phase by phase, stopping after a phase in which one fails.
 
-        The stages that read inputs are planned first, so a missing table or column fails before anything is written.
+        The stages of a phase do not depend on each other and run at once, so a small one does not leave the cluster
+        idle. Those that read inputs are planned first, so a missing table or column fails before anything is written.
         """
-        for stage in stages:
+        phases = [[stage for stage in phase if not self.is_finished(stage)] for phase in phases]
+        for stage in chain(*phases):
             if stage.reads_inputs:
                 self.result(stage)
         self._save_progress()
-        for stage in stages:
-            output = Output(self.spark, self.folder, stage.name)
-            planned = self.result(stage) if stage.reads_inputs else stage.plan(self)
-            if isinstance(planned, Screened):
-                rows = output.store_survivors(planned)
-            else:
-                rows = stage.publish(self, output, planned) if stage.publish else output.store(planned)
-            log.info("%s: %s", stage.name, output.counts)
-            self._use(stage, rows)
-            self._finished[stage.name] = {"counts": output.counts, "schema": rows.schema.toDDL()}
-            self._save_progress()
-        return self.result(stages[-1])
+        for phase in filter(None, phases):
+            with ThreadPoolExecutor(len(phase)) as pool:
+                running = [pool.submit(inheritable_thread_target(self.spark)(self._produce), stage) for stage in phase]
+                for stage, produced in zip(phase, running):
+                    self._finish(stage, *produced.result())
 
     def earlier_stages(self, same_settings: bool = True) -> dict[str, dict]:
         """The stages that an earlier run finished in this folder; by default only one with the same settings counts."""
@@ -141,9 +144,26 @@ class Run:
         """Take over stages from ``earlier_stages`` as finished."""
         self._finished.update(stages)
 
+    def _produce(self, stage: Stage) -> tuple[DataFrame, dict[str, Any]]:
+        output = Output(self.spark, self.folder, stage.name)
+        planned = self.result(stage) if stage.reads_inputs else stage.plan(self)
+        if isinstance(planned, Screened):
+            rows = output.store_survivors(planned)
+        elif stage.publish:
+            rows = stage.publish(self, output, planned)
+        else:
+            rows = output.store(planned)
+        return rows, output.counts
+
+    def _finish(self, stage: Stage, rows: DataFrame, counts: dict[str, Any]) -> None:
+        log.info("%s: %s", stage.name, counts)
+        self._use(stage, rows)
+        self._finished[stage.name] = {"counts": counts, "schema": rows.schema.toDDL()}
+        self._save_progress()
+
     def _use(self, stage: Stage, stored: DataFrame) -> None:
         self._results[stage.name] = stored
-        self._plans.clear()
+        self._plans = {}
 
     def _save_progress(self) -> None:
         progress = {"run_date": self.run_date, "settings": self._settings, "stages": self._finished}
@@ -152,15 +172,15 @@ class Run:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """A creditor's whole job: the stages that extract its inputs, then those that reconcile them."""
+    """A creditor's whole job: the stages that extract its inputs, then the phases of stages that reconcile them."""
 
-    extraction: tuple[Stage, ...]
-    processing: tuple[Stage, ...]
+    extraction: Sequence[Stage]
+    phases: Sequence[Sequence[Stage]]
 
     @property
-    def stages(self) -> tuple[Stage, ...]:
-        """All stages, in running order."""
-        return (*self.extraction, *self.processing)
+    def stages(self) -> list[Stage]:
+        """All stages, in order."""
+        return list(chain(self.extraction, *self.phases))
 
     def execute(
         self, run: Run, stage: str | None = None, resume: bool = False, skip_extraction: bool = False
@@ -170,23 +190,21 @@ class Reconciliation:
         ``resume`` goes on after the last finished stage of a run with the same settings. ``skip_extraction`` reuses
         the extracts of any earlier run. Running a stage outdates all later ones.
         """
-        names = [each.name for each in self.stages]
-        if skip_extraction:
-            extracts = run.earlier_stages(same_settings=False)
-            if missing := [each.name for each in self.extraction if each.name not in extracts]:
-                raise InputError(f"there is no earlier extract to reuse for {', '.join(missing)}")
-            run.adopt({each.name: extracts[each.name] for each in self.extraction})
-            names = names[len(self.extraction) :]
-        earlier = run.earlier_stages() if stage or resume else {}
         if stage and resume:
             raise ConfigError("either run a single stage or resume the whole run")
+        if skip_extraction:
+            self._reuse_extracts(run)
+        pending = {each.name: each for each in self.stages if not run.is_finished(each)}
         if stage:
-            require_choice("stage", stage, names)
-            run.adopt({name: earlier[name] for name in names[: names.index(stage)] if name in earlier})
+            require_choice("stage", stage, pending)
+            earlier = run.earlier_stages()
+            before = takewhile(lambda name: name != stage, pending)
+            run.adopt({name: earlier[name] for name in before if name in earlier})
+            run.execute(pending[stage])
         else:
-            run.adopt({name: earlier[name] for name in takewhile(earlier.__contains__, names)})
-        if pending := [each for each in self.stages if not run.is_finished(each) and stage in (None, each.name)]:
-            run.execute(*pending)
+            earlier = run.earlier_stages() if resume else {}
+            run.adopt({name: earlier[name] for name in takewhile(lambda name: name in earlier, pending)})
+            run.execute_phases([self.extraction, *self.phases])
         return self.summary(run)
 
     def summary(self, run: Run) -> DataFrame:
@@ -197,6 +215,12 @@ class Reconciliation:
         buckets = {stage.name: run.result(stage).selectExpr(f"{stage.bucket} AS bucket") for stage in counted}
         return stack(buckets, "stage").groupBy("stage", "bucket").agg(F.count("*").alias("row_count"))
 
+    def _reuse_extracts(self, run: Run) -> None:
+        extracts = run.earlier_stages(same_settings=False)
+        if missing := [stage.name for stage in self.extraction if stage.name not in extracts]:
+            raise InputError(f"there is no earlier extract to reuse for {', '.join(missing)}")
+        run.adopt({stage.name: extracts[stage.name] for stage in self.extraction})
+
 
 def stored_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The rows of each stage that a run has finished in its folder."""

@@ -72,7 +72,7 @@ def compare_datasets(current: DataFrame, previous: DataFrame, datasets: Sequence
     return labels(current.sparkSession, "dataset", datasets).join(figures, "dataset", "left").fillna(0)
 
 
-def match_rates(ledger: DataFrame, held: DataFrame, by: str) -> DataFrame:
+def match_rates(ledger: DataFrame, held: DataFrame, by: str, groups: Sequence[str]) -> DataFrame:
     """Per group, the share of ledger rows that are ``usable``, and the share of their keys that are ``held``."""
     keys = (
         ledger.unionByName(held, allowMissingColumns=True)
@@ -85,7 +85,8 @@ def match_rates(ledger: DataFrame, held: DataFrame, by: str) -> DataFrame:
         F.expr("count(key) FILTER (WHERE good > 0) AS usable_keys"),
         F.expr("count(key) FILTER (WHERE good > 0 AND seen > listed) AS matched_keys"),
     )
-    return counts.selectExpr(
+    lines = labels(ledger.sparkSession, by, groups).join(counts, by, "left").fillna(0)
+    return lines.selectExpr(
         "*",
         "try_divide(100D * usable_rows, ledger_rows) AS percent_usable",
         "try_divide(100D * matched_keys, usable_keys) AS percent_matched",

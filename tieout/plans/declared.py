@@ -94,11 +94,11 @@ def check_config(config: Declaration, registry: Registry | None = None) -> None:
     if not re.fullmatch(r"\w[\w-]*", config["name"]):
         raise ConfigError("a run's name must be a plain word, as it names the run's folder")
     check_options("the export", config.get("export", {}), tuple(_EXPORT_OPTIONS))
-    for name in filter(config.__contains__, SIDES):
-        side = config[name]
+    for name, side in _sides(config).items():
         check_options(f"the {name} side", side, _SIDE_OPTIONS, ("loader", "key"))
-        for kind in filter(side.__contains__, ("loader", "key", "splitter")):
-            registry.check(kind, side[kind])
+        for kind in ("loader", "key", "splitter"):
+            if kind in side:
+                registry.check(kind, side[kind])
         for validator in side.get("validators", ()):
             registry.check("validator", validator)
     for processor in config.get("processors", ()):
@@ -123,8 +123,8 @@ def run_declared(
     export = {_EXPORT_OPTIONS[option]: value for option, value in config.get("export", {}).items()}
     datasets, step = {}, "start"
     try:
-        for name in filter(config.__contains__, SIDES):
-            step, side = name, config[name]
+        for name, side in _sides(config).items():
+            step = name
             screened = _screen_side(name, side, registry, hooks, supplied)
             valid, result.invalid[name], result.counts[name] = _store_side(screened, f"{output.folder}/sides/{name}")
             output.csv(reason_first(result.invalid[name], "failed_validator"), f"invalid/{name}", **export)
@@ -147,6 +147,10 @@ def run_declared(
     return result
 
 
+def _sides(config: Declaration) -> dict[str, Declaration]:
+    return {name: config[name] for name in SIDES if name in config}
+
+
 def _screen_side(name: str, side: Declaration, registry: Registry, hooks: Hooks, supplied: dict) -> Screened:
     rows = registry.build("loader", side["loader"], **supplied)
     rows = hooks.before(name, rows.where(side["where"]) if "where" in side else rows)

@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Dropping a join whose lookup side came out empty would leave the other side's hot partition in one task.
     "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+    # Compressed keys grow many times over in a broadcast. Trust a size that was measured more than an estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "4m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Outputs have a handful of routes, so a task can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Cleaning a wide row generates more code than the JVM will compile in one method; have Spark split it up.

@@ -76,7 +76,7 @@ def stream_delivery_inclusion(
                 output.csv(reason_first(typed.where("reasons IS NOT NULL"), "reasons"), f"rejected/batch={batch_id}")
                 files = instalment.inclusion_layout(missing, rules)
                 output.layout(files, layouts.INSTALMENT_INCLUSION, f"import/batch={batch_id}", per="route")
-                included.write(missing.withColumn("parcela", F.col("title_key")), batch_id)
+                included.write(missing.withColumn("parcela", F.col("title_key")), batch_id, partition_by=["route"])
 
         arrivals = unpack(stream_table(spark, data_dir, "mail_archives", pace))
         run_stream(arrivals.writeStream.foreachBatch(reconcile), output.folder, pace)
