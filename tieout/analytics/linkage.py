@@ -145,9 +145,9 @@ def _link(leftovers: DataFrame, score: Column, min_score: float, folder: str) ->
         claims = claims.selectExpr("held_id", "stated_id", "stated.key AS title_key", "score")
         claims = store(claims, f"{folder}/claims-{attempt}")
         granted = first_per_key(claims.rows, ["stated_id"], [F.desc("score"), "held_id"])
-        granted = store(granted, f"{folder}/links-{attempt}")
+        granted = store(granted, f"{folder}/links/attempt={attempt}")
         if granted.counts["rows"] == claims.counts["rows"]:
-            return read_stored(leftovers.sparkSession, f"{folder}/links-*", granted.rows.schema)
+            return read_stored(leftovers.sparkSession, f"{folder}/links", granted.rows.schema)
         turned_away = without_keys(claims.rows, "held_id", granted.rows.select("held_id")).select("held_id")
         left = with_keys(held, "id", turned_away).union(without_keys(stated, "id", granted.rows.select("stated_id")))
         held, stated = _sides(materialize(left, folder))

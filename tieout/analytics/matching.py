@@ -22,7 +22,7 @@ def field_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among the titles that ledger and system both hold, find those whose debtor, due date or amount disagree."""
     run = Run(spark, instalment.NAME, data_dir, rules=RULES)
     facts = F.struct(digits("cpfcnpj_cliente").alias("document"), "vencimento", "valor")
-    ledger = instalment.valid_titles(run).select("title_key", "row_id", facts.alias("stated"))
+    ledger = run.result(instalment.VALID).select("title_key", "row_id", facts.alias("stated"))
     system = instalment.system_titles(run).select(F.expr("parcela AS title_key"), "movement_id", facts.alias("held"))
     return (
         lookup(ledger, system, ["title_key"], "inner")
@@ -48,9 +48,9 @@ def rejected_key_rematch(
     The candidates are the same debtor's ledger titles that the system lacks and that are close in due date and amount.
     """
     run = Run(spark, instalment.NAME, data_dir, rules=RULES)
-    run.keep(instalment.SYSTEM_CLEAN)
+    run.keep(instalment.SYSTEM_CLEAN, ("movement_id", "reason", "parcela", "cpfcnpj_cliente", "vencimento", "valor"))
     unkeyed = run.result(instalment.SYSTEM_CLEAN).where(F.col("reason").isin(BLANK_KEY, MALFORMED_KEY))
-    unmatched = without_keys(instalment.valid_titles(run), "title_key", instalment.system_titles(run).select("parcela"))
+    unmatched = without_keys(run.result(instalment.VALID), "title_key", run.result(instalment.HELD_KEYS))
     candidates = materialize(unmatched.select(*_position(), F.struct("row_id", "title_key").alias("choice")))
     probes = unkeyed.select("movement_id", *_position())
     return nearest_within(probes, candidates, max_days, int(max_amount * 100)).selectExpr(

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.parties import is_full_document, is_plausible_document
 from tieout.functions.text import digits, tidy
-from tieout.operators.contacts import offered_contacts
+from tieout.operators.contacts import offered_contacts, phone_columns
 from tieout.operators.graph import connected_groups, nearest_sources
 from tieout.operators.joins import key_set, with_keys
-from tieout.operators.schema import stack, tidy_columns
+from tieout.operators.schema import computed_once, stack, tidy_columns
 from tieout.sources.collection_system import ERP, INSTALMENT
-from tieout.sources.ledgers import LEDGERS
+from tieout.sources.ledgers import LEDGERS, Ledger
 from tieout.sources.tables import read_table
 from tieout.storage import materialize, scratch_folder
 
@@ -27,18 +27,22 @@ def litigation_reach(spark: SparkSession, data_dir: str, max_holders: int = 10)
 
     A contact that more than ``max_holders`` debtors give is a placeholder, such as a sales office, and ties nobody.
     """
-    debtors, contacts = {}, {}
-    for creditor in (INSTALMENT, ERP):
-        ledger = LEDGERS[creditor]
-        rows = tidy_columns(ledger.read(spark, data_dir), member=digits(ledger.document))
-        rows = rows.where(is_full_document("member"))
-        debtors[creditor] = rows.select("member")
-        contacts[creditor] = offered_contacts(rows, ["member"]).survivors
-    held = stack(contacts, "credor").select("member", F.lower("contact").alias("tie")).distinct()
-    shared = held.groupBy("tie").count().where(F.col("count").between(2, max_holders)).select("tie")
-
-    defendants = key_set(read_table(spark, data_dir, "lawsuits"), digits("cpf_cnpj"))
-    sued = with_keys(stack(debtors, "credor").select("member").distinct(), "member", defendants)
     with scratch_folder(spark) as folder:
+        cards = {name: _contact_cards(spark, data_dir, LEDGERS[name]) for name in (INSTALMENT, ERP)}
+        debtors = materialize(stack(cards, "credor"), folder)
+        usable = offered_contacts(debtors, ["member"]).survivors
+        held = usable.select("member", F.lower("contact").alias("tie")).distinct()
+        shared = held.groupBy("tie").count().where(F.col("count").between(2, max_holders)).select("tie")
+
+        defendants = key_set(read_table(spark, data_dir, "lawsuits"), digits("cpf_cnpj"))
+        sued = with_keys(debtors.select("member").distinct(), "member", defendants)
         reached = nearest_sources(materialize(with_keys(held, "tie", shared), folder), sued)
     return reached.toDF("document", "hops", "nearest_sued")
+
+
+def _contact_cards(spark: SparkSession, data_dir: str, ledger: Ledger) -> DataFrame:
+    """The contact columns of each debtor (``member``). They repeat on every title, so repeats go before the parsing."""
+    rows = ledger.read(spark, data_dir)
+    cards = rows.select(F.col(ledger.document).alias("member"), *phone_columns(rows), "email").distinct()
+    debtors = computed_once(tidy_columns(cards, leave=["member"]), member=digits("member"))
+    return debtors.where(is_full_document("member"))

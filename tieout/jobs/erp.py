@@ -76,7 +76,8 @@ def erp_funnels(spark: SparkSession, data_dir: str, rules: ErpRules = RULES) ->
     """Report how many titles survive each filter of the inclusion, the settlement and the hand-back."""
     run = Run(spark, NAME, data_dir, rules=rules)
     stages = {"inclusion": MISSING, "settlement": DEPARTED, "handback": WITHDRAWN}
-    run.keep(CLEAN, SYSTEM_CLEAN)
+    run.keep(CLEAN, only=("accepted", "title_key", "tipo_pagto", "dsc_sit_venda"))
+    run.keep(SYSTEM_CLEAN, only=("accepted", "title_key", "cpfcnpj_cliente", "status_titulo", "campanha"))
     return stack({name: stage.plan(run).funnel("cleaned") for name, stage in stages.items()}, "funnel")
 
 

@@ -8,6 +8,7 @@ from tieout.jobs import publishing
 from tieout.jobs.extraction import litigation_stage, titles_stage
 from tieout.jobs.staging import Reconciliation, Run, Stage
 from tieout.operators import layouts
+from tieout.operators.contacts import phone_columns
 from tieout.operators.quality import enforce
 from tieout.operators.rejects import reason_first
 from tieout.operators.routing import by_litigation, has_litigation_flag
@@ -66,6 +67,8 @@ def instalment_contacts(
 ) -> DataFrame:
     """List each phone and mail once for the debtors whose titles are about to be included."""
     run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
+    contact_columns = (*phone_columns(run.result(TYPED), rules.contacts), *rules.contacts.mail_columns)
+    run.keep(VALID, only=(*instalment.DECIDING_COLUMNS, "row_id", "nome_razao_social", *contact_columns))
     run.keep(_INCLUDED_DEBTORS)
     return run.execute(CONTACTS)
 
@@ -85,7 +88,10 @@ def instalment_handback(
     rules: InstalmentRules = RULES,
 ) -> DataFrame:
     """Hand back the open titles that are no longer collectable, leaving out those that the settlement closes."""
-    return Run(spark, NAME, data_dir, output_dir, run_date, rules).execute(UNCOLLECTABLE, HANDBACK)
+    run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
+    run.keep(VALID, only=instalment.DECIDING_COLUMNS)
+    run.keep(SYSTEM_CLEAN, only=("reason", "campanha", *instalment.SYSTEM_COLUMNS))
+    return run.execute(UNCOLLECTABLE, HANDBACK)
 
 
 def instalment_funnels(
@@ -93,7 +99,8 @@ def instalment_funnels(
 ) -> DataFrame:
     """Report how many titles survive each filter of the inclusion and of the settlement."""
     run = Run(spark, NAME, data_dir, run_date=run_date, rules=rules)
-    funnels = instalment.funnels(valid_titles(run), system_titles(run), run.result(BLOCKLIST), run_date, rules)
+    run.keep(VALID, only=instalment.DECIDING_COLUMNS)
+    funnels = instalment.funnels(run.result(VALID), system_titles(run), run.result(BLOCKLIST), run_date, rules)
     return stack({name: screened.funnel("cleaned") for name, screened in funnels.items()}, "funnel")
 
 
@@ -121,14 +128,17 @@ def apply_reconciliation(
 ) -> DataFrame:
     """Merge a run's inclusions, settlements and hand-backs into a stored copy of the system's ledger."""
     run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
-    run.keep(SYSTEM_CLEAN, ELIGIBLE, SETTLEMENT)
+    run.keep(VALID, only=(*instalment.DECIDING_COLUMNS, "valor"))
+    run.keep(SYSTEM_CLEAN, only=("reason", "campanha", *instalment.SYSTEM_COLUMNS))
+    run.keep(ELIGIBLE)
+    run.keep(PAID, only=["title_key"])
     ledger = system_titles(run).selectExpr(
         "parcela", "cpfcnpj_cliente", "vencimento", "valor", "status_titulo", "'unchanged' AS action"
     )
     table = KeyedTable(spark, f"{run.folder}/system_ledger", ledger.schema, ["parcela"])
     table.replace(ledger)
     missing = instalment.missing_titles(run.result(ELIGIBLE), ledger, sued=None)
-    table.upsert(instalment.ledger_changes(table.read(), missing, run.result(SETTLEMENT), run.result(UNCOLLECTABLE)))
+    table.upsert(instalment.ledger_changes(table.read(), missing, run.result(PAID), run.result(UNCOLLECTABLE)))
     return table.read()
 
 
@@ -141,13 +151,6 @@ def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return copies
 
 
-def valid_titles(run: Run) -> DataFrame:
-    """The ledger's valid rows: those of the cleaning stage if it has run, else by the shortest way from the export."""
-    if run.is_finished(CLEAN):
-        return run.result(CLEAN).where("outcome = 'valid'")
-    return instalment.valid_titles(run.result(TYPED))
-
-
 def system_titles(run: Run) -> DataFrame:
     """The system's accepted titles."""
     return publishing.accepted(run.result(SYSTEM_CLEAN), "reason IS NULL")
@@ -158,6 +161,13 @@ def sued(run: Run) -> DataFrame:
     return sued_documents(run.result(LITIGATION), INSTALMENT)
 
 
+def _valid(run: Run) -> DataFrame:
+    """The ledger's valid rows: those of the cleaning stage if it has run, else by the shortest way from the export."""
+    if run.is_finished(CLEAN):
+        return run.result(CLEAN).where("outcome = 'valid'")
+    return instalment.valid_titles(run.result(TYPED))
+
+
 def _publish_clean(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
     outcomes = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("valid", "duplicate", "rejected")}
     rows = output.store(cleaned.selectExpr("*", "dup_count IS NOT NULL AS repeated"), ["outcome", "repeated"], outcomes)
@@ -172,7 +182,7 @@ def _write_audit(output: Output, copies: DataFrame) -> None:
 
 
 def _eligible(run: Run) -> Screened:
-    return instalment.screen_eligible(valid_titles(run), run.result(BLOCKLIST), run.run_date, run.rules)
+    return instalment.screen_eligible(run.result(VALID), run.result(BLOCKLIST), run.run_date, run.rules)
 
 
 def _inclusion(run: Run) -> DataFrame:
@@ -203,11 +213,11 @@ def _included_debtors(run: Run) -> DataFrame:
 
 
 def _contacts(run: Run) -> DataFrame:
-    return instalment.debtor_contacts(run.result(_INCLUDED_DEBTORS), valid_titles(run), run.run_date, run.rules)
+    return instalment.debtor_contacts(run.result(_INCLUDED_DEBTORS), run.result(VALID), run.run_date, run.rules)
 
 
 def _paid(run: Run) -> Screened:
-    return instalment.screen_paid(valid_titles(run), system_titles(run), run.result(BLOCKLIST), run.rules)
+    return instalment.screen_paid(run.result(VALID), system_titles(run), run.result(BLOCKLIST), run.rules)
 
 
 def _settlement(run: Run) -> DataFrame:
@@ -216,7 +226,11 @@ def _settlement(run: Run) -> DataFrame:
 
 
 def _uncollectable(run: Run) -> Screened:
-    return instalment.screen_uncollectable(system_titles(run), run.result(ELIGIBLE), run.result(SETTLEMENT), run.rules)
+    if run.is_finished(SETTLEMENT):
+        settled_keys = run.result(SETTLEMENT).select("numero_doc")
+    else:
+        settled_keys = run.result(PAID).select("title_key")
+    return instalment.screen_uncollectable(system_titles(run), run.result(ELIGIBLE), settled_keys, run.rules)
 
 
 def _handback(run: Run) -> DataFrame:
@@ -234,9 +248,11 @@ def _per_route_and_together(layout: layouts.Layout):
     return publish
 
 
+# Steps between the stages, which publish nothing.
 TYPED = Stage(
     "typed", lambda run: instalment.typed_rows(run.raw_text("instalment_ledger"), run.rules), reads_inputs=True
 )
+VALID = Stage("valid", _valid)
 HELD_KEYS = Stage("held_keys", lambda run: system_titles(run).select("parcela"))
 _INCLUDED_DEBTORS = Stage("included_debtors", _included_debtors)
 

@@ -225,6 +225,7 @@ def _publish_settlement(run: Run, output: Output, settlement: DataFrame) -> Data
     return rows
 
 
+# Steps between the stages, which publish nothing.
 TYPED = Stage("typed", _typed)
 _LISTED = Stage("listed", _listed)
 

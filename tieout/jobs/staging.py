@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from tieout import storage
 from tieout.errors import ConfigError, InputError, require_choice
-from tieout.operators.schema import stack
+from tieout.functions.text import quoted
+from tieout.operators.schema import present_columns, stack
 from tieout.operators.screening import Screened
 from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.output import Output
@@ -108,10 +109,12 @@ class Run:
         """Where a stage puts one of its datasets."""
         return f"{self.folder}/{stage.name}/{dataset}"
 
-    def keep(self, *stages: Stage) -> None:
-        """Compute stages that will be read several times just once, without publishing them."""
-        for stage in stages:
-            self._use(stage, storage.store(self.result(stage), f"{self.folder}/work/{stage.name}").rows)
+    def keep(self, stage: Stage, only: Sequence[str] = ()) -> None:
+        """Store a stage that will be read several times, or ``only`` some of its columns, without publishing it."""
+        rows = self.result(stage)
+        if only:
+            rows = rows.selectExpr(*map(quoted, present_columns(rows, only)))
+        self._use(stage, storage.store(rows, f"{self.folder}/work/{stage.name}").rows)
 
     def execute(self, *stages: Stage) -> DataFrame:
         """Run the stages one after the other, and return the rows of the last."""

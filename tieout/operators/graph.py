@@ -60,7 +60,7 @@ def nearest_sources(ties: DataFrame, sources: DataFrame) -> DataFrame:
     spark = ties.sparkSession
     folder = new_folder(spark, "distances")
     start = sources.toDF("member").selectExpr("member", "0 AS hops", "member AS source")
-    frontier = store(start, f"{folder}/step-0")
+    frontier = store(start, f"{folder}/step=0")
     behind = frontier.rows.limit(0)
     hops = 0
     while frontier.counts["rows"]:
@@ -70,5 +70,5 @@ def nearest_sources(ties: DataFrame, sources: DataFrame) -> DataFrame:
         reached = reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
         # Ties work both ways, so a neighbour that is not new was reached in one of the last two steps.
         known = frontier.rows.union(behind).select("member")
-        behind, frontier = frontier.rows, store(without_keys(reached, "member", known), f"{folder}/step-{hops}")
-    return read_stored(spark, f"{folder}/step-*", start.schema)
+        behind, frontier = frontier.rows, store(without_keys(reached, "member", known), f"{folder}/step={hops}")
+    return read_stored(spark, folder, start.schema)

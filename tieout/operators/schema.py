@@ -56,9 +56,9 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def tidy_columns(rows: DataFrame, **derived: Column) -> DataFrame:
-    """Tidy every text column. Derived columns are set in the same step, and so see the text as it was."""
-    return rows.withColumns({name: tidy(quoted(name)) for name in text_columns(rows) if name not in derived} | derived)
+def tidy_columns(rows: DataFrame, leave: Sequence[str] = ()) -> DataFrame:
+    """Tidy every text column but those to leave."""
+    return rows.withColumns({name: tidy(quoted(name)) for name in text_columns(rows) if name not in leave})
 
 
 def computed_once(rows: DataFrame, **costly: Column) -> DataFrame:

@@ -20,6 +20,7 @@ from tieout.operators.rejects import all_reasons, first_reason
 from tieout.operators.routing import by_litigation
 from tieout.operators.schema import (
     canonical_headings,
+    computed_once,
     present_columns,
     require_columns,
     tidy_columns,
@@ -48,8 +49,10 @@ SYSTEM_COLUMNS = (
     "status_titulo",
     "tipo_parcela",
 )
-_SHARED_COLUMNS = ("title_key", "document", *SYSTEM_COLUMNS)
-_INCLUSION_COLUMNS = (*_SHARED_COLUMNS, "numero_contrato", "valor_unreadable", "empreendimento")
+# All that the filters look at in a valid title.
+DECIDING_COLUMNS = ("title_key", "cpfcnpj_cliente", "document", "vencimento", "status_titulo", "tipo_parcela")
+_SHARED_COLUMNS = (*DECIDING_COLUMNS, "parcela", "nome_razao_social", "valor")
+INCLUSION_COLUMNS = (*_SHARED_COLUMNS, "numero_contrato", "valor_unreadable", "empreendimento")
 _SETTLEMENT_COLUMNS = (*_SHARED_COLUMNS, "cnpj_credor", "dt_baixa", "valor_recebido", "is_judicial", "tipo_fluxo")
 
 
@@ -85,19 +88,19 @@ def typed_rows(ledger: DataFrame, rules: InstalmentRules = RULES) -> DataFrame:
     """
     named = canonical_headings(ledger, SNAPSHOT_FORMAT.synonyms)
     require_columns(named, SNAPSHOT_FORMAT.required, "the ledger")
-    due, amount = parse_date("vencimento"), parse_amount("valor")
-    rows = tidy_columns(
-        with_blank_columns(named, _OPTIONAL_COLUMNS),
-        vencimento=due,
-        valor=amount,
-        vencimento_unreadable=F.when(F.isnull(due), tidy("vencimento")),
-        valor_unreadable=F.when(F.isnull(amount), tidy("valor")),
-        document=digits("cpfcnpj_cliente"),
-        phone=contacts.first_phone(named, rules.contacts),
-    )
-    faults = {BAD_DUE_DATE: F.isnull("vencimento"), NO_DOCUMENT: F.isnull("cpfcnpj_cliente")}
-    title_key = join_key(["numero_contrato", "parcela"])
-    return rows.withColumns({"title_key": title_key, "reasons": all_reasons(faults, ";")})
+    rows = tidy_columns(with_blank_columns(named, _OPTIONAL_COLUMNS), leave=("vencimento", "valor"))
+    amount = parse_amount("valor")
+    typed = {
+        "vencimento": F.col("_due"),
+        "valor": amount,
+        "vencimento_unreadable": F.when(F.isnull("_due"), tidy("vencimento")),
+        "valor_unreadable": F.when(F.isnull(amount), tidy("valor")),
+        "document": digits("cpfcnpj_cliente"),
+        "phone": contacts.first_phone(named, rules.contacts),
+        "title_key": join_key(["numero_contrato", "parcela"]),
+        "reasons": all_reasons({BAD_DUE_DATE: F.isnull("_due"), NO_DOCUMENT: F.isnull("cpfcnpj_cliente")}, ";"),
+    }
+    return computed_once(rows, _due=parse_date("vencimento")).withColumns(typed).drop("_due")
 
 
 def clean_ledger(typed: DataFrame, run_date: date) -> DataFrame:
@@ -173,7 +176,7 @@ def screen_eligible(
         Validator("blocklist", lambda rows: ~F.col("is_blocked"), with_debtor_facts),
     ]
     switched_on = [step for step in steps if step.name in rules.filters]
-    return screen(titles.selectExpr(*per, *_INCLUSION_COLUMNS), [*switched_on, *then])
+    return screen(titles.selectExpr(*per, *present_columns(titles, INCLUSION_COLUMNS)), [*switched_on, *then])
 
 
 def missing_titles(eligible: DataFrame, system: DataFrame, sued: DataFrame | None) -> DataFrame:
@@ -244,12 +247,10 @@ def settlement_layout(paid: DataFrame, sued: DataFrame | None, rules: Instalment
 
 
 def screen_uncollectable(
-    system: DataFrame, eligible: DataFrame, settlement: DataFrame, rules: InstalmentRules = RULES
+    system: DataFrame, eligible: DataFrame, settled_keys: DataFrame, rules: InstalmentRules = RULES
 ) -> Screened:
     """Screen the system's titles for hand-back: open, but neither eligible any more nor being settled."""
-    known = flag_keys(
-        system, "parcela", is_eligible=eligible.select("title_key"), is_settled=settlement.select("numero_doc")
-    )
+    known = flag_keys(system, "parcela", is_eligible=eligible.select("title_key"), is_settled=settled_keys)
     steps = [terms("status_titulo", rules.system_open_statuses, name="open")]
     if rules.handback_campaign_terms:
         steps.append(terms("campanha", rules.handback_campaign_terms, (), "contains", "folded", "campaign"))
@@ -270,14 +271,14 @@ def funnels(
     }
 
 
-def ledger_changes(system: DataFrame, missing: DataFrame, settlement: DataFrame, handback: DataFrame) -> DataFrame:
-    """The rows that one run's three outputs update in, or insert into, a copy of the system's ledger."""
+def ledger_changes(system: DataFrame, missing: DataFrame, paid: DataFrame, uncollectable: DataFrame) -> DataFrame:
+    """The rows that a run's inclusion, settlement and hand-back insert or update in the system's ledger."""
 
     def changed(rows: DataFrame, key: str, status: str, action: str, *columns: str) -> DataFrame:
         return rows.selectExpr(f"{key} AS parcela", *columns, f"'{status}' AS status_titulo", f"'{action}' AS action")
 
-    closed = changed(settlement, "numero_doc", SETTLED, "settled").union(
-        changed(handback, "parcela", HANDED_BACK, "handed_back")
+    closed = changed(paid, "title_key", SETTLED, "settled").union(
+        changed(uncollectable, "parcela", HANDED_BACK, "handed_back")
     )
     values = ("cpfcnpj_cliente", "vencimento", "valor")
     updates = system.select("parcela", *values).join(closed, "parcela")

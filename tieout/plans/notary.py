@@ -71,21 +71,22 @@ def typed_rows(base: DataFrame, run_date: date, rules: NotaryRules = RULES) -> D
 
     No row depends on another, so this works on a stream too.
     """
-    consent, written = parse_date("dt_anuencia"), tidy("dt_anuencia")
+    consent, written = F.col("_consent"), tidy("dt_anuencia")
     faults = {
-        "DtAnuencia vazia/nula": F.isnull(written),
+        "DtAnuencia vazia/nula": F.isnull(consent) & F.isnull(written),
         "DtAnuencia com formato invalido": F.isnull(consent) & F.isnotnull(written),
         f"DtAnuencia anterior a {rules.earliest_year}": F.year(consent) < rules.earliest_year,
         **{f"Quebra de linha na coluna '{name}'": has_inner_line_break(quoted(name)) for name in text_columns(base)},
     }
-    rows = tidy_columns(
-        computed_once(checked_base(base), reasons=all_reasons(faults)),
-        dt_anuencia=consent,
-        dt_anuencia_unreadable=F.when(F.isnull(consent), written),
-        cpf_cnpj=mask_document(tidy("cpf_cnpj")),
-        reasons=F.col("reasons"),
-    )
-    return rows.withColumn("aging", F.when(F.isnull("reasons"), age_days("dt_anuencia", run_date)))
+    typed = {
+        "dt_anuencia": consent,
+        "dt_anuencia_unreadable": F.when(F.isnull(consent), written),
+        "cpf_cnpj": mask_document("cpf_cnpj"),
+        "aging": F.when(F.isnull("reasons"), age_days(consent, run_date)),
+    }
+    dated = checked_base(base).withColumn("_consent", parse_date("dt_anuencia"))
+    judged = computed_once(dated, reasons=all_reasons(faults))
+    return tidy_columns(judged, leave=("dt_anuencia", "reasons")).withColumns(typed).drop("_consent")
 
 
 def campaign_for(youngest_age: Column, rules: NotaryRules = RULES) -> Column:

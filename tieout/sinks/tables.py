@@ -40,8 +40,9 @@ class BatchLog:
         """The rows of the given batches, or of all complete ones, with their ``batch`` number."""
         paths = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
         numbered = StructType(list(self.schema)).add("batch", "long")
-        reader = self.spark.read.schema(numbered)
-        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+        if not paths:
+            return self.spark.createDataFrame([], numbered).limit(0)
+        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*paths)
         return rows.selectExpr(*map(quoted, numbered.names))
 
 

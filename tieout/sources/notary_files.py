@@ -72,13 +72,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     faults = {
         UNRECOGNISED: F.isnull("cells"),
         INCOMPLETE: F.size("cells") != len(FIELDS),
-        NO_PROTOCOL: F.isnull(_cell(0)),
+        NO_PROTOCOL: _cell(0) == "",
     }
     fits = F.isnull("reason")
     return (
         computed_once(data, cells=cells)
         .withColumn("reason", first_reason(faults))
-        .withColumns({name: F.when(fits, _cell(index)) for index, name in enumerate(FIELDS)})
+        .withColumns({name: blank_to_null(F.when(fits, _cell(index))) for index, name in enumerate(FIELDS)})
         .drop("header_id", "spans", "cells")
     )
 
@@ -173,4 +173,4 @@ def _split_quoted(line: Column) -> Column:
 
 
 def _cell(index: int) -> Column:
-    return blank_to_null(squeeze(F.get("cells", index)))
+    return squeeze(F.rtrim(F.get("cells", index)))

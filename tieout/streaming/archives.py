@@ -41,8 +41,7 @@ def stream_title_upsert(
             refused.write(faults(unpacked), batch_id)
             titles.upsert(first_per_key(stated_titles(records(unpacked)), title, [*newest_first, *RECORD_ORDER]))
 
-    arrivals = unpack(stream_table(spark, data_dir, "mail_archives", pace))
-    run_stream(arrivals.writeStream.foreachBatch(merge), folder, pace)
+    run_stream(_arrivals(spark, data_dir, pace).writeStream.foreachBatch(merge), folder, pace)
     return titles.read().drop("sent_at")
 
 
@@ -78,11 +77,16 @@ def stream_delivery_inclusion(
                 output.layout(files, layouts.INSTALMENT_INCLUSION, f"import/batch={batch_id}", per="route")
                 included.write(missing.withColumn("parcela", F.col("title_key")), batch_id, partition_by=["route"])
 
-        arrivals = unpack(stream_table(spark, data_dir, "mail_archives", pace))
-        run_stream(arrivals.writeStream.foreachBatch(reconcile), output.folder, pace)
+        run_stream(_arrivals(spark, data_dir, pace).writeStream.foreachBatch(reconcile), output.folder, pace)
     return included.read().drop("batch")
 
 
+def _arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The unpacked stream. A batch is often one file, so its archives are first dealt out to all cores."""
+    archives = stream_table(spark, data_dir, "mail_archives", pace)
+    return unpack(archives.repartition(spark.sparkContext.defaultParallelism, "archive_id"))
+
+
 def _missing_titles(
     typed: DataFrame, held: DataFrame, blocked: DataFrame, sued: DataFrame, rules: InstalmentRules
 ) -> DataFrame:
