@@ -11,8 +11,9 @@ from tests.helpers import bag, column_of, frame, read_csv, report, zipped
 from tieout import cli
 from tieout.errors import ConfigError, InputError
 from tieout.jobs.declared import ERP_DIFFERENCES
-from tieout.plans.declared import Hooks, check_config, load_config, run_declared
+from tieout.plans.declared import Hooks, check_config, run_declared
 from tieout.plans.parts import Registry
+from tieout.settings import load_config
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 

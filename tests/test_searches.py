@@ -49,7 +49,8 @@ def edit_distance(left: str, right: str) -> int:
     return row[-1]
 
 
-def test_no_pair_of_similar_names_is_missed(spark):
+@pytest.mark.parametrize("crowd", [0, 50])
+def test_no_pair_of_similar_names_is_missed(spark, crowd):
     draw, letters = random.Random(4), "ABÇ 𝔸"
 
     def mistype(name):
@@ -59,10 +60,11 @@ def test_no_pair_of_similar_names_is_missed(spark):
         return name
 
     indexed = ["".join(draw.choices(letters, k=length)) for length in list(range(26)) * 2]
-    probes = [mistype(name) for name in indexed * 8]
+    numbered = [f"CONDOMINIO BLOCO {number}" for number in range(0, 9000, 97)]
+    probes, indexed = [mistype(name) for name in indexed * 8 + numbered], indexed + numbered
     close = {(a, b) for a in probes for b in indexed if abs(len(a) - len(b)) <= 2}
     expected = [(a, b, distance) for a, b in close if (distance := edit_distance(a, b)) <= 2]
-    found = similar_names(frame(spark, "name string", [*probes, None]), frame(spark, "name string", [*indexed, None]))
+    found = similar_names(*(frame(spark, "name string", [*names, None]) for names in (probes, indexed)), crowd)
     assert bag(found) == bag(expected)
 
 

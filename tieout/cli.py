@@ -1,15 +1,20 @@
-"""The command line: run a creditor's reconciliation or a declared one, and compare runs."""
+"""The command line: run a creditor's reconciliation, a declared one or a single job, and compare runs."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tieout.catalog import all_jobs
+from tieout.errors import ConfigError, require_choice
 from tieout.jobs import audits, erp, instalment, notary
-from tieout.plans.declared import check_config, load_config, run_declared
+from tieout.plans.declared import check_config, run_declared
 from tieout.session import build_session
+from tieout.settings import load_config, with_changes
+from tieout.storage import store
 
 log = logging.getLogger("tieout")
 
@@ -34,16 +39,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_creditor(arguments: argparse.Namespace) -> None:
-    summary = FULL_RUNS[arguments.creditor](
-        _session(arguments),
-        arguments.data,
-        arguments.output,
-        arguments.run_date,
-        stage=arguments.stage,
-        resume=arguments.resume,
-        skip_extraction=arguments.skip_extraction,
-    )
-    summary.orderBy("stage", "bucket").show(100, truncate=False)
+    part = {"stage": arguments.stage, "resume": arguments.resume, "skip_extraction": arguments.skip_extraction}
+    _call(FULL_RUNS[arguments.creditor], arguments, **part).orderBy("stage", "bucket").show(100, truncate=False)
+
+
+def _run_job(arguments: argparse.Namespace) -> None:
+    jobs = all_jobs()
+    require_choice("job", arguments.name, jobs)
+    path = f"{arguments.output}/results/{arguments.name}"
+    result = store(_call(jobs[arguments.name], arguments), path)
+    log.info("%s rows are in %s", result.counts["rows"], path)
+    result.rows.show()
+
+
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_declared(arguments: argparse.Namespace) -> None:
@@ -52,13 +63,25 @@ def _run_declared(arguments: argparse.Namespace) -> None:
     run_declared(_session(arguments), config, arguments.data, arguments.output, arguments.run_date).raise_if_failed()
 
 
+def _check(arguments: argparse.Namespace) -> None:
+    check_config(load_config(arguments.config))
+    log.info("%s is a valid configuration", arguments.config)
+
+
 def _compare(arguments: argparse.Namespace) -> None:
     audits.compare_written_runs(_session(arguments), arguments.current, arguments.previous).show(truncate=False)
 
 
-def _check(arguments: argparse.Namespace) -> None:
-    check_config(load_config(arguments.config))
-    log.info("%s is a valid configuration", arguments.config)
+def _call(job: Callable[..., DataFrame], arguments: argparse.Namespace, **options) -> DataFrame:
+    """Call a job with those of the common arguments that it takes."""
+    parameters = inspect.signature(job).parameters
+    if arguments.rules:
+        if "rules" not in parameters:
+            raise ConfigError(f"{job.__name__} has no rules to change")
+        options["rules"] = with_changes(parameters["rules"].default, load_config(arguments.rules))
+    common = {"output_dir": arguments.output, "run_date": arguments.run_date}
+    options |= {name: value for name, value in common.items() if name in parameters}
+    return job(_session(arguments), arguments.data, **options)
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -72,11 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--data", required=True, help="the folder of input tables")
     running.add_argument("--output", required=True, help="the folder under which the run writes")
     running.add_argument("--run-date", required=True, type=date.fromisoformat, help="the day ages are measured to")
+    with_rules = argparse.ArgumentParser(add_help=False, parents=[running])
+    with_rules.add_argument("--rules", help="a JSON or YAML file with changes to the creditor's rules")
 
     parser = argparse.ArgumentParser(prog="tieout", description="Reconcile a ledger with the collection system.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[running], help="run a creditor's reconciliation")
+    run = commands.add_parser("run", parents=[with_rules], help="run a creditor's reconciliation")
     run.add_argument("creditor", choices=FULL_RUNS)
     part = run.add_mutually_exclusive_group()
     part.add_argument("--stage", help="run just this stage, on the results of the earlier ones")
@@ -84,16 +109,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--skip-extraction", action="store_true", help="reuse the extracts of an earlier run")
     run.set_defaults(command=_run_creditor)
 
+    job = commands.add_parser("job", parents=[with_rules], help="run any one job and store its result")
+    job.add_argument("name", help="a name from the list of jobs")
+    job.set_defaults(command=_run_job)
+
+    commands.add_parser("jobs", help="list all jobs and what each does").set_defaults(command=_list_jobs)
+
     declared = commands.add_parser("declared", parents=[running], help="run a reconciliation from its configuration")
     declared.add_argument("config", help="a JSON or YAML file")
     declared.set_defaults(command=_run_declared)
 
+    check = commands.add_parser("check", help="check a configuration without running it")
+    check.add_argument("config", help="a JSON or YAML file")
+    check.set_defaults(command=_check)
+
     compare = commands.add_parser("compare", parents=[on_spark], help="compare the outputs of two runs")
     compare.add_argument("current", help="the folder of a creditor's run, which holds its run.json")
     compare.add_argument("previous", help="the folder of an earlier run of the same creditor")
     compare.set_defaults(command=_compare)
-
-    check = commands.add_parser("check", help="check a configuration without running it")
-    check.add_argument("config", help="a JSON or YAML file")
-    check.set_defaults(command=_check)
     return parser

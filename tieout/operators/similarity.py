@@ -5,46 +5,68 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.joins import flag_keys
+from tieout.storage import materialize
+
 MAX_EDITS = 2
 
 _SEGMENTS = 6
 
 
-def similar_names(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+def similar_names(probes: DataFrame, indexed: DataFrame, crowd: int = 50) -> DataFrame:
     """All pairs of a ``probe`` and an ``indexed`` name within two edits, with their exact ``distance``.
 
     Each side is a single column; the larger one should be the indexed one. An indexed name is cut into six segments.
     Two edits spoil at most two of them, so each choice of two segments gives a signature of what lies before, between
-    and after them, and a near-equal probe reproduces at least one signature. No pair is missed, and only names that
-    agree in two thirds of their characters are ever compared. This extends the partition scheme of Pass-Join (Li,
-    Deng, Wang and Feng, 2011), whose single segments are too unselective for names.
+    and after them, and a near-equal probe reproduces at least one signature. This extends the partition scheme of
+    Pass-Join (Li, Deng, Wang and Feng, 2011), whose single segments are too unselective for names.
+
+    Names that differ only in a number or a last word all share a signature. Where more than ``crowd`` of them do, the
+    signature is divided further by what is left of the spoilt segments after deleting up to two characters, of which
+    near-equal names again share one. So no pair is missed, and no crowd is compared with itself.
     """
-    index = _with_spoilt_segments(indexed, "indexed")
-    index = index.select("indexed", _signature("indexed", F.length("indexed"), F.lit(0)).alias("signature"))
+    index = _signed(_with_spoilt_segments(indexed), F.length("name"), F.lit(0))
 
     # Each of the two spoilt segments is one character shorter in the probe, as long, or one longer.
     growth = F.explode(F.lit([-1, 0, 1]))
-    asked = _with_spoilt_segments(probes, "probe").withColumn("shift", growth).withColumn("later_shift", growth)
-    indexed_length = F.expr("length(probe) - shift - later_shift")
-    asked = asked.select("probe", _signature("probe", indexed_length, F.col("shift")).alias("signature"))
+    shifted = _with_spoilt_segments(probes).withColumn("shift", growth).withColumn("later_shift", growth)
+    asked = _signed(shifted, F.expr("length(name) - shift - later_shift"), F.col("shift"))
 
+    crowded = materialize(index.groupBy("signature").count().where(F.col("count") > crowd).select("signature"))
+    candidates = _buckets(asked, crowded, "probe").join(_buckets(index, crowded, "indexed"), "bucket")
     distance = F.levenshtein("probe", "indexed", MAX_EDITS).alias("distance")
-    return asked.join(index, "signature").select("probe", "indexed", distance).where("distance >= 0").distinct()
+    return candidates.select("probe", "indexed", distance).where("distance >= 0").distinct()
 
 
-def _with_spoilt_segments(names: DataFrame, name: str) -> DataFrame:
+def _with_spoilt_segments(names: DataFrame) -> DataFrame:
     choices = ", ".join(f"struct({first}, {second})" for first, second in combinations(range(_SEGMENTS), 2))
-    return names.toDF(name).dropna().distinct().selectExpr(name, f"inline(array({choices})) AS (first, second)")
+    return names.toDF("name").dropna().distinct().selectExpr("name", f"inline(array({choices})) AS (first, second)")
 
 
-def _signature(name: str, length: Column, shift: Column) -> Column:
-    """Hash the three intact stretches of a name, as they would be cut in an indexed name of the given length."""
+def _signed(names: DataFrame, length: Column, shift: Column) -> DataFrame:
+    """Cut each name like an indexed one of the given length, into the ``signature`` and the ``spoilt`` rest."""
 
     def cut(segment: Column) -> Column:
         return (segment * length / _SEGMENTS).cast("int")
 
-    first, second = F.col("first"), F.col("second")
-    before = F.left(name, cut(first))
-    between = F.substring(name, cut(first + 1) + shift + 1, cut(second) - cut(first + 1))
-    after = F.right(name, length - cut(second + 1))
-    return F.xxhash64(length, first, second, before, between, after)
+    def stretch(start: Column, end: Column) -> Column:
+        return F.substring("name", start + 1, end - start)
+
+    first, second, end = F.col("first"), F.col("second"), F.length("name")
+    bounds = [F.lit(0), cut(first), cut(first + 1) + shift, cut(second) + shift, end - length + cut(second + 1), end]
+    # Neighbouring segments are spoilt as one stretch, whichever of them grew.
+    bounds[2:4] = [F.when(second == first + 1, bounds[1]).otherwise(bound) for bound in bounds[2:4]]
+    before, spoilt, between, also_spoilt, after = map(stretch, bounds, bounds[1:])
+    signature = F.xxhash64(length, first, second, before, between, after)
+    return names.select("name", signature.alias("signature"), F.concat(spoilt, also_spoilt).alias("spoilt"))
+
+
+def _buckets(signed: DataFrame, crowded: DataFrame, name: str) -> DataFrame:
+    def shortened(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    remains = F.array_distinct(F.flatten(F.transform(shortened(F.col("spoilt")), shortened)))
+    divided = flag_keys(signed, "signature", crowded=crowded).withColumn(
+        "remainder", F.explode_outer(F.when(F.col("crowded"), remains))
+    )
+    return divided.select(F.col("name").alias(name), F.xxhash64("signature", "remainder").alias("bucket"))

@@ -12,14 +12,11 @@ The processors then run in order on the valid rows, and every dataset that they
 and exported. ``tieout.plans.parts`` describes the parts.
 """
 
-import json
 import logging
-import os
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,18 +72,6 @@ class RunResult:
         return self
 
 
-def load_config(path: str) -> dict:
-    """Read a configuration from a JSON or YAML file. ``${NAME}`` in a value stands for an environment variable."""
-    source = Path(path)
-    if source.suffix not in (".yaml", ".yml"):
-        return _expanded(json.loads(source.read_bytes()))
-    try:
-        import yaml
-    except ImportError:
-        raise ConfigError("reading YAML needs the PyYAML package") from None
-    return _expanded(yaml.safe_load(source.read_bytes()))
-
-
 def check_config(config: Declaration, registry: Registry | None = None) -> None:
     """Refuse a configuration with unknown options or unregistered parts, disabled ones included."""
     registry = registry or Registry()
@@ -178,14 +163,3 @@ def _export(output: Output, name: str, rows: DataFrame, options: Mapping[str, st
     write = output.csv_routes if "route" in rows.columns else output.csv
     write(observed, f"outputs/{name}", **options)
     return observation.get["rows"]
-
-
-def _expanded(value: Any) -> Any:
-    if isinstance(value, dict):
-        return {name: _expanded(item) for name, item in value.items()}
-    if isinstance(value, list):
-        return [_expanded(item) for item in value]
-    try:
-        return re.sub(r"\$\{(\w+)}", lambda name: os.environ[name[1]], value) if isinstance(value, str) else value
-    except KeyError as unset:
-        raise ConfigError(f"the environment variable {unset} is not set") from None

@@ -24,14 +24,21 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_START_UP_SETTINGS = {
     # Recording the Python call site costs a dozen JVM calls for each column expression that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the launcher decides, as under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tieout").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. What ``settings`` or the launcher set takes precedence over the recommendations."""
+    builder = SparkSession.builder.appName("tieout").config(map={**_START_UP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark

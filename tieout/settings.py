@@ -1,9 +1,56 @@
-"""Defaults shared by all jobs."""
+"""Defaults shared by all jobs, and settings that come from files."""
 
+import json
+import os
+import re
+from collections.abc import Mapping
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
+from pathlib import Path
+from typing import Any, get_args
+
+from tieout.errors import ConfigError, require_choice
 
 # The day that ages are measured to when a caller names none. No rule reads the clock, so any run can be repeated.
 DEFAULT_RUN_DATE = date(2025, 12, 31)
 
 # Seeds sampling and learning, so that the same data gives the same result.
 DEFAULT_SEED = 42
+
+
+def load_config(path: str) -> dict:
+    """Read a JSON or YAML file. ``${NAME}`` in a value stands for an environment variable, which suits secrets."""
+    source = Path(path)
+    if source.suffix not in (".yaml", ".yml"):
+        return _expanded(json.loads(source.read_bytes()))
+    try:
+        import yaml
+    except ImportError:
+        raise ConfigError("reading YAML needs the PyYAML package") from None
+    return _expanded(yaml.safe_load(source.read_bytes()))
+
+
+def with_changes[Rules](rules: Rules, changes: Mapping[str, Any]) -> Rules:
+    """A creditor's rules with some fields set from a configuration. Unknown fields are refused."""
+    kinds, values = {field.name: field.type for field in fields(rules)}, {}
+    for name, value in changes.items():
+        require_choice("rule", name, kinds)
+        if is_dataclass(kinds[name]):
+            value = with_changes(getattr(rules, name), value)
+        elif isinstance(value, list):
+            value = tuple(value)
+        elif isinstance(value, str) and date in get_args(kinds[name]):
+            value = date.fromisoformat(value)
+        values[name] = value
+    return replace(rules, **values)
+
+
+def _expanded(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {name: _expanded(item) for name, item in value.items()}
+    if isinstance(value, list):
+        return [_expanded(item) for item in value]
+    try:
+        return re.sub(r"\$\{(\w+)}", lambda name: os.environ[name[1]], value) if isinstance(value, str) else value
+    except KeyError as unset:
+        raise ConfigError(f"the environment variable {unset} is not set") from None
