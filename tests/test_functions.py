@@ -3,12 +3,13 @@
 import random
 import re
 import unicodedata
-from datetime import date, datetime
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import snapshots
 from tests.helpers import bag, evaluate, frame
 from tieout.errors import ConfigError
 from tieout.functions import amounts, dates, keys, parties, text
@@ -80,16 +81,9 @@ def test_dates_are_read_row_by_row(spark):
 
 
 def test_dates_agree_with_python(spark):
-    def read(value):
-        try:
-            day = datetime.strptime(value, "%d/%m/%Y").date()
-        except ValueError:
-            return None
-        return day if 1678 <= day.year <= 2261 else None
-
     draw = random.Random(2)
     values = {f"{draw.randint(0, 32):02}/{draw.randint(0, 13):02}/{year}" for year in range(1500, 2400)}
-    check(spark, dates.parse_date, {value: read(value) for value in values})
+    check(spark, dates.parse_date, {value: snapshots.day(value) for value in values})
 
 
 def test_dates_are_rendered_and_aged(spark):
@@ -118,16 +112,8 @@ def test_amounts_in_mixed_styles(spark):
 
 
 def test_amounts_agree_with_python(spark):
-    def read(value):
-        kept = re.sub("[^0-9,.-]", "", value)
-        if "," in kept and "." in kept:
-            kept = kept.replace("." if kept.rfind(",") > kept.rfind(".") else ",", "")
-        elif kept.count(".") > 1:
-            kept = kept.replace(".", "")
-        return money(kept.replace(",", "."))
-
     values = random_texts(["1", "95", "005", ",", ".", "-", "R$ "], 6)
-    check(spark, amounts.parse_amount, {value: read(value) for value in values})
+    check(spark, amounts.parse_amount, {value: snapshots.amount(value) for value in values})
 
 
 def test_fees_agree_with_python(spark):

@@ -45,9 +45,7 @@ def erp_settlement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ErpRules = RULES
 ) -> DataFrame:
     """Settle the open titles that left the ledger, sparing debtors under an agreement and attaching the receipts."""
-    run = Run(spark, NAME, data_dir, output_dir, rules=rules)
-    run.keep(RECEIPTS)
-    return run.execute(DEPARTED, SETTLEMENT)
+    return Run(spark, NAME, data_dir, output_dir, rules=rules).execute((RECEIPTS, DEPARTED), SETTLEMENT)
 
 
 def erp_handback(

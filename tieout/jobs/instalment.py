@@ -53,9 +53,7 @@ def instalment_inclusion(
     rules: InstalmentRules = RULES,
 ) -> DataFrame:
     """Find the collectable titles that the collection system lacks, and write its import file per portfolio."""
-    run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
-    run.keep(HELD_KEYS)
-    return run.execute(ELIGIBLE, INCLUSION)
+    return Run(spark, NAME, data_dir, output_dir, run_date, rules).execute((ELIGIBLE, HELD_KEYS), INCLUSION)
 
 
 def instalment_contacts(

@@ -116,27 +116,24 @@ class Run:
             rows = rows.selectExpr(*map(quoted, present_columns(rows, only)))
         self._use(stage, storage.store(rows, f"{self.folder}/work/{stage.name}").rows)
 
-    def execute(self, *stages: Stage) -> DataFrame:
-        """Run the stages one after the other, and return the rows of the last."""
-        self.execute_phases([[stage] for stage in stages])
-        return self.result(stages[-1])
+    def execute(self, *steps: Stage | Sequence[Stage]) -> DataFrame:
+        """Run the unfinished stages in order, stopping at a step that fails. Returns the rows of the last stage.
 
-    def execute_phases(self, phases: Sequence[Sequence[Stage]]) -> None:
-        """Run the unfinished stages phase by phase, stopping after a phase in which one fails.
-
-        The stages of a phase do not depend on each other and run at once, so a small one does not leave the cluster
-        idle. Those that read inputs are planned first, so a missing table or column fails before anything is written.
+        A step is a stage or a phase of independent stages, which run at once so that a small one does not leave the
+        cluster idle. Stages that read inputs are planned first, so a missing table or column fails before any write.
         """
-        phases = [[stage for stage in phase if not self.is_finished(stage)] for phase in phases]
-        for stage in chain(*phases):
+        phases = [[step] if isinstance(step, Stage) else step for step in steps]
+        pending = [[stage for stage in phase if not self.is_finished(stage)] for phase in phases]
+        for stage in chain(*pending):
             if stage.reads_inputs:
                 self.result(stage)
         self._save_progress()
-        for phase in filter(None, phases):
+        for phase in filter(None, pending):
             with ThreadPoolExecutor(len(phase)) as pool:
                 running = [pool.submit(inheritable_thread_target(self.spark)(self._produce), stage) for stage in phase]
                 for stage, produced in zip(phase, running):
                     self._finish(stage, *produced.result())
+        return self.result(phases[-1][-1])
 
     def earlier_stages(self, same_settings: bool = True) -> dict[str, dict]:
         """The stages that an earlier run finished in this folder; by default only one with the same settings counts."""
@@ -207,7 +204,7 @@ class Reconciliation:
         else:
             earlier = run.earlier_stages() if resume else {}
             run.adopt({name: earlier[name] for name in takewhile(lambda name: name in earlier, pending)})
-            run.execute_phases([self.extraction, *self.phases])
+            run.execute(self.extraction, *self.phases)
         return self.summary(run)
 
     def summary(self, run: Run) -> DataFrame:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Compressed keys grow many times over in a broadcast. Trust a size that was measured more than an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "4m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Parsing makes even a fraction of a megabyte worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Outputs have a handful of routes, so a task can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Cleaning a wide row generates more code than the JVM will compile in one method; have Spark split it up.
@@ -29,7 +31,12 @@ RECOMMENDED_SETTINGS = {
 _START_UP_SETTINGS = {
     # Recording the Python call site costs a dozen JVM calls for each column expression that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of a run generate much of the same code. Keep it compiled, and shared between planning and tasks.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Nobody watches a scheduled run, so spare it the web page and the long plan descriptions made for that.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
