@@ -75,7 +75,7 @@ def notary_inclusion(
 ) -> DataFrame:
     """Find the protests that the system lacks, choose each one's principal debtor, and write a file per campaign."""
     run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
-    run.keep(TYPED)
+    run.keep(TYPED, only=(*notary.BASE_COLUMNS, *notary.LAYOUT_COLUMNS, "reasons", "aging"))
     return run.execute(INCLUSION)
 
 

@@ -16,6 +16,7 @@ Layout = Mapping[str, str]
 SETTLED_CODE = "2"
 HANDED_BACK_CODE = "98"
 
+# The headings that the system expects in each kind of import file, in file order.
 INSTALMENT_INCLUSION: Layout = {
     "cpfcnpj_cliente": "CPFCNPJ CLIENTE",
     "nome_razao_social": "NOME / RAZAO SOCIAL",

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import ColumnOrName, is_true
 from tieout.operators.joins import flag_keys
+from tieout.storage import materialize, measured, scratch_folder
 
 # The working column that a validator's ``prepare`` step may add for its test to read.
 HELPER = "_helper"
@@ -54,10 +56,27 @@ class Validator:
 
 @dataclass(frozen=True)
 class Screened:
-    """All rows, marked with how far they got through a sequence of validators."""
+    """Rows and a sequence of validators, to be read as survivors, as verdicts or as counts.
 
-    rows: DataFrame
-    steps: tuple[str, ...]
+    ``selective`` tells that the tests before the first join remove most of the rows.
+    """
+
+    source: DataFrame
+    validators: tuple[Validator, ...]
+    selective: bool = False
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows, with a flag per step that tells whether they have passed it and all before it."""
+        rows = self.source
+        for validator, (previous, flag) in zip(self.validators, pairwise([None, *self._flags])):
+            rows = validator.flag(rows, flag, only_if=previous)
+        return rows
+
+    @property
+    def steps(self) -> list[str]:
+        """The names of the validators."""
+        return [validator.name for validator in self.validators]
 
     @property
     def survivors(self) -> DataFrame:
@@ -69,21 +88,33 @@ class Screened:
         """All rows, with ``valid`` and the ``failed_step`` and ``failed_validator`` that stopped them."""
         failures = [F.when(~F.col(flag), number) for number, flag in enumerate(self._flags, 1)]
         step = F.coalesce(*failures, F.lit(None).cast("int"))
-        name = F.try_element_at(F.lit(list(self.steps)).cast("array<string>"), step)
+        name = F.try_element_at(F.lit(self.steps).cast("array<string>"), step)
         verdict = {"valid": step.isNull(), "failed_step": step, "failed_validator": name}
         return self.rows.withColumns(verdict).drop(*self._flags)
 
-    def measures(self) -> dict[str, str]:
-        """The SQL aggregates that count the rows read and the rows left after each step."""
-        return {f"left_{step}": f"count_if({flag})" for step, flag in enumerate(["true", *self._flags])}
+    def tally(self, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[dict]]:
+        """Have ``write`` store the survivors, and count each step in the same pass. Returns its result and the counts.
+
+        Counting keeps failed rows alive up to the write, where a retried task cannot count them twice. So the
+        survivors of selective tests are stored in between, and only they go through the joins.
+        """
+        leading = tuple(takewhile(lambda validator: not validator.prepare, self.validators))
+        joining = self.validators[len(leading) :]
+        if self.selective and leading and joining:
+            with scratch_folder(self.source.sparkSession) as folder:
+                left, first_counts = Screened(self.source, leading).tally(partial(materialize, folder=folder))
+                written, later_counts = Screened(left, joining).tally(write)
+            return written, first_counts + later_counts
+        observed, observation = measured(self.rows, self._measures)
+        return write(still_standing(observed).drop(*self._flags)), self.step_counts(observation.get)
 
     def verdict_measures(self) -> dict[str, str]:
-        """The same aggregates as ``measures``, over the rows of ``verdicts``."""
+        """The SQL aggregates over ``verdicts`` that count the rows read and those left after each step."""
         return {f"left_{step}": f"count_if(valid OR failed_step > {step})" for step in range(len(self.steps) + 1)}
 
-    def step_counts(self, measured: Mapping[str, int]) -> list[dict]:
-        """Turn the values of ``measures`` into the rows entering, removed by and leaving each step."""
-        left = [measured[name] for name in self.measures()]
+    def step_counts(self, totals: Mapping[str, int]) -> list[dict]:
+        """Turn the values of those aggregates into the rows entering, removed by and leaving each step."""
+        left = [totals[name] for name in self._measures]
         return [
             {"step": step, "entering": entering, "removed": entering - leaving, "leaving": leaving}
             for step, (entering, leaving) in zip(self.steps, pairwise(left))
@@ -91,7 +122,7 @@ class Screened:
 
     def funnel(self, start: str) -> DataFrame:
         """One row per step, from a step 0 named ``start``, with the ``titles`` left and the ``percent_kept``."""
-        measures = self.measures()
+        measures = self._measures
         totals = self.rows.agg(*(F.expr(f"{count} AS {name}") for name, count in measures.items()))
         left = [F.col(name) for name in measures]
         before = [F.lit(None).cast("long"), *left]
@@ -105,19 +136,18 @@ class Screened:
         ]
         return totals.select(F.posexplode(F.array(*steps)).alias("step_no", "counts")).select("step_no", "counts.*")
 
+    @property
+    def _measures(self) -> dict[str, str]:
+        return {f"left_{step}": f"count_if({flag})" for step, flag in enumerate(["true", *self._flags])}
+
     @property
     def _flags(self) -> list[str]:
         return [f"{_PASSED}{number}" for number in range(1, len(self.steps) + 1)]
 
 
-def screen(rows: DataFrame, validators: Iterable[Validator]) -> Screened:
-    """Mark how far each row gets through the validators."""
-    steps, previous = [], None
-    for validator in validators:
-        steps.append(validator.name)
-        flag = f"{_PASSED}{len(steps)}"
-        rows, previous = validator.flag(rows, flag, only_if=previous), flag
-    return Screened(rows, tuple(steps))
+def screen(rows: DataFrame, validators: Iterable[Validator], selective: bool = False) -> Screened:
+    """Put rows to the validators in sequence."""
+    return Screened(rows, tuple(validators), selective)
 
 
 def flag_each(rows: DataFrame, **validators: Validator) -> DataFrame:

@@ -176,7 +176,8 @@ def screen_eligible(
         Validator("blocklist", lambda rows: ~F.col("is_blocked"), with_debtor_facts),
     ]
     switched_on = [step for step in steps if step.name in rules.filters]
-    return screen(titles.selectExpr(*per, *present_columns(titles, INCLUSION_COLUMNS)), [*switched_on, *then])
+    needed = titles.selectExpr(*per, *present_columns(titles, INCLUSION_COLUMNS))
+    return screen(needed, [*switched_on, *then], selective=True)
 
 
 def missing_titles(eligible: DataFrame, system: DataFrame, sued: DataFrame | None) -> DataFrame:
@@ -226,7 +227,7 @@ def screen_paid(titles: DataFrame, system: DataFrame, blocked: DataFrame, rules:
         *(step for step in optional if step.name in rules.filters),
         Validator.present("result", "title_key", open_keys),
     ]
-    return screen(titles.selectExpr(*present_columns(titles, _SETTLEMENT_COLUMNS)), steps)
+    return screen(titles.selectExpr(*present_columns(titles, _SETTLEMENT_COLUMNS)), steps, selective=True)
 
 
 def settlement_layout(paid: DataFrame, sued: DataFrame | None, rules: InstalmentRules = RULES) -> DataFrame:

@@ -38,6 +38,10 @@ NO_PAYMENT = "Sem match na base custas"
 # The kinds of further debtor: a company, a person, anything else.
 CODEBTOR_KINDS = ("CNPJ_DUPLICADO", "CPF_ADICIONAL", "DOCUMENTO_ADICIONAL")
 
+# The columns of the base that cleaning needs, and those that the inclusion layout needs besides.
+BASE_COLUMNS = ("row_id", "protocolo", "dt_anuencia", "cpf_cnpj")
+LAYOUT_COLUMNS = ("devedor", "custas", "credor")
+
 SYSTEM_COLUMNS = ("parcela", "cpfcnpj_cliente", "nome_razao_social", "campanha", "vencimento", "valor", "status_titulo")
 
 
@@ -63,7 +67,7 @@ RULES = NotaryRules()
 
 def checked_base(base: DataFrame) -> DataFrame:
     """Return the base, or fail if it lacks a column that cleaning needs."""
-    return require_columns(base, ("row_id", "protocolo", "dt_anuencia", "cpf_cnpj"), "the notary's base")
+    return require_columns(base, BASE_COLUMNS, "the notary's base")
 
 
 def typed_rows(base: DataFrame, run_date: date, rules: NotaryRules = RULES) -> DataFrame:
@@ -163,7 +167,7 @@ def principals(pending: DataFrame, extract: DataFrame, rules: NotaryRules = RULE
 def inclusion_layout(principal_rows: DataFrame, rules: NotaryRules = RULES) -> DataFrame:
     """Principal rows in the system's import layout. The amount to collect is the notary's fees."""
     return layouts.as_text(
-        require_columns(principal_rows, ("devedor", "custas", "credor"), "the notary's base"),
+        require_columns(principal_rows, LAYOUT_COLUMNS, "the notary's base"),
         campanha="campanha",
         cpfcnpj_cliente="cpf_cnpj",
         nome_razao_social="devedor",

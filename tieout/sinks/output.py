@@ -46,9 +46,7 @@ class Output:
 
     def store_survivors(self, screened: Screened) -> DataFrame:
         """Store the rows that passed every step, counting those that each step let through in the same pass."""
-        observed, observation = storage.measured(screened.rows, screened.measures())
-        survivors = self.store(Screened(observed, screened.steps).survivors)
-        self.counts["steps"] = screened.step_counts(observation.get)
+        survivors, self.counts["steps"] = screened.tally(self.store)
         return survivors
 
     def csv(self, rows: DataFrame, name: str, **options) -> str:
