@@ -119,6 +119,11 @@ def test_erp_files_and_counts(output):
     assert counts["contacts"] == {"rows": 2, "phones": 1, "mails": 1, "discarded": 1, "deduplicated": 1}
 
 
+def test_doubtful_erp_handbacks_are_listed(spark, scenario_dir):
+    conflicts = erp.erp_handback_conflicts(spark, scenario_dir).drop("cpfcnpj_cliente", "valor")
+    assert bag(conflicts) == bag([("200-02", True, False, False), ("300-01", False, True, False)])
+
+
 def test_payments_can_be_summed_per_title(spark, scenario_dir):
     sales = Run(spark, "test", scenario_dir, rules=ErpRules(sum_receipts=True)).result(erp.SETTLEMENT)
     assert bag(sales.select("numero_doc", "valor_recebido")) == bag([("200-01", "10,00"), ("200-02", "")])
@@ -153,6 +158,21 @@ def test_notary_files_and_counts(output):
     assert counts["inclusion"]["moved_to_special"] == 1
 
 
+def test_a_single_notary_stage_runs_on_the_base_table(spark, scenario_dir, tmp_path):
+    summary = notary.notary_full_run(spark, scenario_dir, str(tmp_path), rules=NotaryRules(), stage="clean")
+    assert bag(summary) == bag([("clean", "accepted", 6), ("clean", "rejected", 1)])
+    reasons = "DtAnuencia vazia/nula; Quebra de linha na coluna 'devedor'"
+    assert column_of(tmp_path / "notary/clean/rejected", "reasons") == [reasons]
+
+
+def test_a_folder_of_notary_text_files_is_repaired(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/protests.txt").write_text(f"7;1,00;01/02/2020;;;;;;;;Banco {ANA}\r\n\r\nno protest\r\n")
+    assert notary.notary_field_repair(spark, "", str(tmp_path), text_dir=str(tmp_path / "in")).count() == 1
+    header, [record] = read_csv(tmp_path / "notary_repaired/base")
+    assert (header.count(";"), record["CpfCnpj"], record["Credor"]) == (11, ANA, "Banco")
+
+
 def test_the_notarys_system_dates_may_be_text_and_columns_missing(spark):
     extract = frame(spark, "vencimento string", ["01/02/2020", "01/02/0203", "31/02/2020", " "])
     assert [row.reasons.removeprefix("PARCELA vazia") for row in notary_plans.clean_system(extract).collect()] == [

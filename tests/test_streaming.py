@@ -12,7 +12,7 @@ from tests.helpers import TABLES, bag, duck, sample_dir, sample_table, side_by_s
 from tieout.errors import InputError
 from tieout.jobs import extraction_sql, instalment_sql
 from tieout.streaming import archives, notary, notary_sql, receipts, receipts_sql
-from tieout.streaming.runner import stream_table
+from tieout.streaming.runner import Pace, stream_table
 
 
 def by_sql(statement: str):
@@ -105,6 +105,15 @@ def test_unreadable_archives_are_set_aside(spark, results):
     assert 0 < refused.where("fault LIKE 'unreadable%'").count() <= refused.distinct().count() == refused.count()
 
 
+def test_a_backlog_is_worked_off_in_limited_batches(spark, tmp_path):
+    (tmp_path / "notary_ledger.parquet").mkdir()
+    for piece, rows in enumerate(halves("notary_ledger")):
+        pq.write_table(rows, tmp_path / f"notary_ledger.parquet/part-{piece}.parquet")
+    result = notary.stream_protocol_campaigns(spark, str(tmp_path), str(tmp_path), Pace(max_files=1))
+    assert bag(result) == bag(CASES["protocols"][2]())
+    assert len(list(tmp_path.glob("protocol_campaigns/protocols/changes/batch=*"))) == 2
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
     with pytest.raises(InputError):
         stream_table(spark, str(tmp_path), "receipt_pages")

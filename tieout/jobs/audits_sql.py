@@ -1,7 +1,8 @@
 """The results of the audits, in DuckDB SQL."""
 
-from tieout.functions.terms_sql import RUN_DATE, among, count_where
+from tieout.functions.terms_sql import RUN_DATE, among, count_where, total
 from tieout.jobs import erp_sql, instalment_sql, notary_sql
+from tieout.jobs.extraction_sql import NOTARY_FEES_INGEST
 
 REJECT_REASON_HISTOGRAM = f"""
     WITH rejects AS (
@@ -64,6 +65,25 @@ RECONCILIATION_RATES = f"""
           UNION ALL {_rates("NOTARY", notary_sql.steps(), "protocolo", "reasons IS NULL", "parcela")})
 """
 
+
+def _unapplied(creditor: str, steps: str, payments: str, held_key: str, listed: str) -> str:
+    held = f"SELECT {held_key} FROM held"
+    return f"""FROM ({steps}
+        SELECT '{creditor}' AS credor, paid_key AS title_key, CASE
+                   WHEN NOT {among("paid_key", held)} THEN 'unknown_title'
+                   WHEN paid_key IN ({held} WHERE status_titulo = 'Aberto') AND paid_key IN ({listed})
+                   THEN 'still_listed' END AS problem, count(*) AS payments, {total("paid")} AS amount
+        FROM ({payments}) AS payment(paid_key, paid) GROUP BY paid_key) WHERE problem IS NOT NULL"""
+
+
+_RECEIPTS = "SELECT title_key, valor_recebido FROM receipts"
+_FEES = f"SELECT protocolo, valor_total_pago FROM ({NOTARY_FEES_INGEST})"
+
+UNAPPLIED_PAYMENTS = f"""
+    {_unapplied("ERP", erp_sql.STEPS, _RECEIPTS, "title_key", "SELECT title_key FROM titles")}
+    UNION ALL {_unapplied("NOTARY", notary_sql.steps(), _FEES, "parcela", "SELECT protocolo FROM accepted")}
+"""
+
 _RUN_KEYS = """
     SELECT 'clean' AS dataset, protocolo AS title FROM accepted
     UNION ALL SELECT 'inclusion', parcela FROM inclusion

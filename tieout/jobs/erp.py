@@ -72,13 +72,22 @@ def erp_contacts(
 
 def erp_funnels(spark: SparkSession, data_dir: str, rules: ErpRules = RULES) -> DataFrame:
     """Report how many titles survive each filter of the inclusion, the settlement and the hand-back."""
-    run = Run(spark, NAME, data_dir, rules=rules)
+    run = _with_both_sides_cleaned(spark, data_dir, rules)
     stages = {"inclusion": MISSING, "settlement": DEPARTED, "handback": WITHDRAWN}
-    run.keep(CLEAN, only=("accepted", "title_key", "tipo_pagto", "dsc_sit_venda"))
-    run.keep(SYSTEM_CLEAN, only=("accepted", "title_key", "cpfcnpj_cliente", "status_titulo", "campanha"))
     return stack({name: stage.plan(run).funnel("cleaned") for name, stage in stages.items()}, "funnel")
 
 
+def erp_handback_conflicts(spark: SparkSession, data_dir: str, rules: ErpRules = RULES) -> DataFrame:
+    """List the hand-backs to look at before importing them.
+
+    Settlement and hand-back are decided apart, so a title can be in both. A title is also handed back if it left the
+    ledger through an agreement, or if its row in the ledger was merely rejected.
+    """
+    run = _with_both_sides_cleaned(spark, data_dir, rules)
+    rejected = run.result(CLEAN).where("NOT accepted")
+    return erp.handback_conflicts(run.result(WITHDRAWN), run.result(DEPARTED), run.result(AGREEMENTS), rejected)
+
+
 def erp_full_run(
     spark: SparkSession,
     data_dir: str,
@@ -104,6 +113,13 @@ def system_titles(run: Run) -> DataFrame:
     return publishing.accepted(run.result(SYSTEM_CLEAN), "accepted")
 
 
+def _with_both_sides_cleaned(spark: SparkSession, data_dir: str, rules: ErpRules) -> Run:
+    run = Run(spark, NAME, data_dir, rules=rules)
+    run.keep(CLEAN, only=("accepted", "title_key", "tipo_pagto", "dsc_sit_venda"))
+    run.keep(SYSTEM_CLEAN, only=("accepted", "title_key", "cpfcnpj_cliente", "valor", "status_titulo", "campanha"))
+    return run
+
+
 def _sued(run: Run) -> DataFrame:
     return sued_documents(run.result(LITIGATION), ERP)
 

@@ -46,10 +46,8 @@ STEPS = f"""
     ),
     main_campaign AS (SELECT * FROM held_open WHERE upper(campanha) IN ('000041 - ERP', '000041-ERP', 'ERP 41')),
     gone AS (SELECT * FROM main_campaign ANTI JOIN titles USING (title_key)),
-    departed AS (
-        SELECT * FROM gone
-        WHERE NOT {among(digits("cpf_cnpj"), f"SELECT {digits('cpfcnpj_cliente')} FROM ({OPEN_AGREEMENTS})")}
-    ),
+    agreed AS (SELECT {digits("cpfcnpj_cliente")} AS document FROM ({OPEN_AGREEMENTS})),
+    departed AS (SELECT * FROM gone WHERE NOT {among(digits("cpf_cnpj"), "SELECT document FROM agreed")}),
     settlement AS (
         SELECT if(data_recebimento IS NULL OR valor_recebido IS NULL, 'sem_recebimento', 'com_recebimento') AS route,
                '22.222.222/2222-22' AS cnpj_credor, cpf_cnpj AS cpfcnpj_cliente, {shown("nome_razao_social")},
@@ -100,6 +98,17 @@ ERP_FUNNELS = STEPS + funnels(
     handback=dict(cleaned="held", open="held_open", campaign="any_campaign", not_owed="not_owed", not_paid="withdrawn"),
 )
 
+ERP_HANDBACK_CONFLICTS = f"""{STEPS}
+    SELECT * FROM (
+        SELECT title_key, cpf_cnpj AS cpfcnpj_cliente, valor,
+               title_key IN (SELECT title_key FROM departed) AS also_settled,
+               {among(digits("cpf_cnpj"), "SELECT document FROM agreed")} AS under_agreement,
+               title_key IN (SELECT title_key FROM cleaned WHERE NOT accepted) AS rejected_in_ledger
+        FROM withdrawn
+    )
+    WHERE also_settled OR under_agreement OR rejected_in_ledger
+"""
+
 ERP_FULL_RUN = f"""{STEPS}
     SELECT stage, bucket, count(*) AS row_count
     FROM (

@@ -15,8 +15,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1. The order must leave no ties that matter.
 
-    Spark plans this as a group limit on either side of the shuffle, so each task sends on at most ``limit`` rows
-    of a key, however many it read.
+    Up to a limit of 1,000, Spark plans this as a group limit on either side of the shuffle, so each task sends on
+    at most ``limit`` rows of a key, however many it read.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= limit)

@@ -57,7 +57,6 @@ class ErpRules:
     settlement_campaigns: tuple[str, ...] = ("000041 - ERP", "000041-ERP", "ERP 41")
     sum_receipts: bool = False
     handback_campaign_terms: tuple[str, ...] = ("ERP",)
-    handback_excluded_statuses: tuple[str, ...] = ()
     contacts: ContactRules = ContactRules(phone_columns=("telefone",), phone_digits=None)
 
 
@@ -150,7 +149,7 @@ def screen_withdrawn(system: DataFrame, ledger: DataFrame, receipts: DataFrame,
     owed = terms("dsc_sit_venda", rules.open_statuses).keep(ledger)
     known = flag_keys(system, "title_key", is_owed=owed.select("title_key"), is_paid=receipts.select("title_key"))
     steps = [
-        terms("status_titulo", OPEN, rules.handback_excluded_statuses, name="open"),
+        terms("status_titulo", OPEN, name="open"),
         terms("campanha", rules.handback_campaign_terms, mode="contains", compare="folded", name="campaign"),
         Validator.of("not_owed", ~F.col("is_owed")),
         Validator.of("not_paid", ~F.col("is_paid")),
@@ -164,6 +163,18 @@ def handback_layout(withdrawn: DataFrame, sued: DataFrame | None, run_date: date
     return layouts.handback_layout(routed, rules.creditor_document, run_date)
 
 
+def handback_conflicts(
+    withdrawn: DataFrame, departed: DataFrame, agreements: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """The titles due for hand-back that something else speaks for, with each such reason as a flag."""
+    others = {"also_settled": departed.select("title_key"), "rejected_in_ledger": rejected.select("title_key")}
+    flagged = flag_keys(withdrawn, "title_key", **others)
+    document = digits("cpfcnpj_cliente")
+    flagged = flag_keys(flagged, document, under_agreement=agreements.select(document))
+    flags = ("also_settled", "under_agreement", "rejected_in_ledger")
+    return flagged.where(" OR ".join(flags)).select("title_key", "cpfcnpj_cliente", "valor", *flags)
+
+
 def screen_contacts(missing: DataFrame, rules: ErpRules = RULES) -> Screened:
     """Screen the phones and mails on the titles that are being included. A debtor's other titles do not count."""
     return contacts.offered_contacts(missing, ["row_id", "cpf_cnpj", "nome_razao_social"], rules.contacts)
