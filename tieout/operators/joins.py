@@ -2,7 +2,7 @@
 
 Adaptive execution splits a hot key over many tasks, but only for a join that has a stage of its own, with a plain
 shuffle on either side. A join that inherits its partitioning, from the aggregation that reduced its right side or
-from an earlier join on the same key, is never split. So the joins here compare a copy of the key with null-safe
+from an earlier join on the same key, is left whole. So the joins here compare a copy of the key with null-safe
 equality, which Spark always partitions afresh.
 
 Nothing is hinted for broadcast. Spark broadcasts a right side only when it finds it to be under its size limit.

@@ -44,8 +44,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. What ``settings`` or the launcher set takes precedence over the recommendations."""
     builder = SparkSession.builder.appName("tieout").config(map={**_START_UP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in RECOMMENDED_SETTINGS.items():
+    chosen, recommended = spark.conf.getAll, dict(RECOMMENDED_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # A stream keeps a state store per shuffle partition, and Spark's 200 are far too many for one machine.
+        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in recommended.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark

@@ -118,6 +118,7 @@ def repair_fields(parsed: DataFrame) -> DataFrame:
         "credor": blank_to_null(squeeze("credor")),
         "data_extracao": F.to_date("received_at"),
     }
+    # Each repair builds on the one before, so a filter pushed through them all would grow out of bounds.
     return computed_once(rows, **normalised).selectExpr("line_id", *FIELDS, "repaired", "data_extracao")
 
 
