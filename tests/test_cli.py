@@ -33,6 +33,6 @@ def test_a_job_runs_by_name_with_changed_rules(spark, scenario_dir, tmp_path):
     options = ["--data", scenario_dir, "--output", str(tmp_path), "--run-date", "2025-12-31"]
     options += ["--rules", str(tmp_path / "rules.json")]
     assert cli.main(["job", "debtor_ageing", *options]) == 0
-    debtors = spark.read.parquet(str(tmp_path / "results/debtor_ageing"))
+    debtors = spark.read.parquet(str(tmp_path / "results/debtor_ageing/rows"))
     assert bag(debtors.where("oldest_age = 89").select("cpfcnpj_cliente", "critical")) == bag([(DELTA, True)])
     assert cli.main(["job", "ageing_report", *options]) == cli.main(["job", "unheard_of", *options]) == 1

@@ -67,6 +67,15 @@ def test_a_single_stage_reads_the_earlier_ones_and_outdates_the_later(toy):
     assert list(stage_counts(toy.folder / "toy")) == ["extract", "even"]
 
 
+def test_a_folder_with_other_files_is_left_alone(toy):
+    unrelated = toy.folder / "toy/extract/rows/notes.txt"
+    unrelated.parent.mkdir(parents=True)
+    unrelated.write_text("keep me")
+    with pytest.raises(ConfigError, match="no job wrote"):
+        toy()
+    assert unrelated.read_text() == "keep me"
+
+
 def test_impossible_requests_are_refused(toy):
     with pytest.raises(InputError):
         toy(skip_extraction=True)

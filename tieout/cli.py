@@ -14,7 +14,7 @@ from tieout.jobs import audits, erp, instalment, notary
 from tieout.plans.declared import check_config, run_declared
 from tieout.session import build_session
 from tieout.settings import load_config, with_changes
-from tieout.storage import store
+from tieout.sinks.output import Output
 
 log = logging.getLogger("tieout")
 
@@ -46,10 +46,10 @@ def _run_creditor(arguments: argparse.Namespace) -> None:
 def _run_job(arguments: argparse.Namespace) -> None:
     jobs = all_jobs()
     require_choice("job", arguments.name, jobs)
-    path = f"{arguments.output}/results/{arguments.name}"
-    result = store(_call(jobs[arguments.name], arguments), path)
-    log.info("%s rows are in %s", result.counts["rows"], path)
-    result.rows.show()
+    result = _call(jobs[arguments.name], arguments)
+    output = Output(result.sparkSession, f"{arguments.output}/results", arguments.name)
+    output.store(result).show()
+    log.info("%s rows are in %s/rows", output.counts["rows"], output.folder)
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:

@@ -142,9 +142,9 @@ def apply_reconciliation(
 
 def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every copy of each repeated title key in the creditor's export, with the size of its group."""
-    run = Run(spark, NAME, data_dir, output_dir, rules=RULES)
-    output = Output(spark, run.folder, "duplicate_audit")
-    copies = output.store(instalment.duplicate_audit(run.result(TYPED)))
+    typed = Run(spark, NAME, data_dir, rules=RULES).result(TYPED)
+    output = Output(spark, output_dir, "duplicate_audit")
+    copies = output.store(instalment.duplicate_audit(typed))
     _write_audit(output, copies)
     return copies
 

@@ -114,6 +114,7 @@ class Run:
         rows = self.result(stage)
         if only:
             rows = rows.selectExpr(*map(quoted, present_columns(rows, only)))
+        storage.claim_folder(self.spark, self.folder)
         self._use(stage, storage.store(rows, f"{self.folder}/work/{stage.name}").rows)
 
     def execute(self, *steps: Stage | Sequence[Stage]) -> DataFrame:
@@ -127,6 +128,7 @@ class Run:
         for stage in chain(*pending):
             if stage.reads_inputs:
                 self.result(stage)
+        storage.claim_folder(self.spark, self.folder)
         self._save_progress()
         for phase in filter(None, pending):
             with ThreadPoolExecutor(len(phase)) as pool:

@@ -17,13 +17,13 @@ log = logging.getLogger(__name__)
 class Output:
     """Writes the datasets of a job into ``root/name``, each replacing its earlier version, and gathers their counts.
 
-    Without a root, a new folder in shared storage is used.
+    Without a root, a new folder in shared storage is used. A folder that holds anything else is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, name: str):
         self.spark = spark
         self.name = name
-        self.folder = f"{root or storage.new_folder(spark, 'output')}/{name}"
+        self.folder = storage.claim_folder(spark, f"{root or storage.new_folder(spark, 'output')}/{name}")
         self.counts: dict[str, Any] = {}
 
     def store(

@@ -43,6 +43,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tieout/{label}-{uuid.uuid4().hex}"
 
 
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Mark a new or empty folder as a job's own. Reruns replace what is in it, so any other folder is refused."""
+    filesystem, mark = _locate(spark, f"{folder}/_tieout")
+    if not filesystem.exists(mark):
+        if filesystem.exists(mark.getParent()) and len(filesystem.listStatus(mark.getParent())):
+            raise ConfigError(f"{folder} holds files that no job wrote; choose another output folder")
+        filesystem.create(mark).close()
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in shared storage that is removed, with all in it, when the block ends."""
