@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores are cut off here, so that the order in which tasks summed their gradients does not show in them.
-_SCORE_DECIMALS = 6
+# Weights are cut off here, so that the order in which tasks summed their gradients does not show in the scores.
+_WEIGHT_DECIMALS = 4
 
 
 def fit_and_save(examples: DataFrame, features: list[Column], label: str, folder: str) -> LogisticRegressionModel:
@@ -26,7 +26,7 @@ def fit_and_save(examples: DataFrame, features: list[Column], label: str, folder
 
 def chance(model: LogisticRegressionModel, features: list[Column]) -> Column:
     """The model's probability of a positive outcome, as a plain column expression."""
-    weights = model.coefficients.toArray().tolist()
+    weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     weighted = (feature.cast("double") * weight for feature, weight in zip(features, weights))
-    margin = sum(weighted, F.lit(model.intercept))
-    return F.round(1 / (1 + F.exp(-margin)), _SCORE_DECIMALS)
+    margin = sum(weighted, F.lit(round(model.intercept, _WEIGHT_DECIMALS)))
+    return 1 / (1 + F.exp(-margin))

@@ -9,6 +9,8 @@ from tieout.functions.text import ColumnOrName
 from tieout.operators.joins import lookup
 from tieout.storage import materialize
 
+_BLOCK_ROWS = 128
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], limit: int, place: str = "place"
@@ -56,6 +58,8 @@ def number_within(
     )
     slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = slices.select(*keys, "_slice", (rows_so_far - F.col("_last")).alias("_offset"))
-    numbered = lookup(sliced, offsets, [*keys, "_slice"]).withColumn(number, F.expr("_position + _offset"))
-    return numbered.drop("_slice", "_position", "_offset")
+    # Whole slices could hash to the same task, so the offsets are joined back by small blocks of positions.
+    blocks = f"explode(sequence((_last - _size + 1) DIV {_BLOCK_ROWS}, _last DIV {_BLOCK_ROWS})) AS _block"
+    offsets = slices.withColumn("_offset", rows_so_far - F.col("_last")).select(*keys, "_offset", F.expr(blocks))
+    placed = lookup(sliced.selectExpr("*", f"_position DIV {_BLOCK_ROWS} AS _block"), offsets, [*keys, "_block"])
+    return placed.withColumn(number, F.expr("_position + _offset")).drop("_slice", "_position", "_block", "_offset")
