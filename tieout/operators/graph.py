@@ -18,7 +18,7 @@ def connected_groups(ties: DataFrame) -> DataFrame:
     with scratch_folder(ties.sparkSession) as folder:
         anchors = ties.groupBy("tie").agg(F.min("member").alias("anchor"))
         anchored = materialize(lookup(ties, anchors, ["tie"]).select("member", "anchor"), folder)
-        roots = _contract(anchored.where("member > anchor").toDF("high", "low"), folder)
+        roots = contract_to_stars(anchored.where("member > anchor").toDF("high", "low"), folder)
         # Each tie is counted once, for its anchor.
         members = anchored.groupBy("member").agg(F.expr("count_if(member = anchor) AS ties"))
         members = members.join(roots.toDF("member", "root"), "member", "left")
@@ -27,7 +27,7 @@ def connected_groups(ties: DataFrame) -> DataFrame:
     return lookup(members.drop("ties"), groups, ["group_id"])
 
 
-def _contract(edges: DataFrame, folder: str) -> DataFrame:
+def contract_to_stars(edges: DataFrame, folder: str) -> DataFrame:
     """Rewire edges from a ``high`` to a ``low`` node until each leads to the least node of its group.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and

@@ -5,6 +5,7 @@ lost executor, and their true size lets Spark decide safely whether to broadcast
 """
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from tieout.errors import ConfigError
 from tieout.functions.text import quoted
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Stored(NamedTuple):
     """A table as read back from storage, and the figures measured while it was written."""
@@ -32,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
     return context.getCheckpointDir()
@@ -64,6 +67,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def measured(rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows compute the given SQL aggregates in passing."""
     observation = Observation()
@@ -106,16 +120,27 @@ def file_size(spark: SparkSession, location: str) -> int:
     return status.getLen() if status.isFile() else 0
 
 
-def write_json(spark: SparkSession, location: str, value: Any) -> None:
-    """Write a small JSON file."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a path as Spark understands it, for code that opens files without Spark."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     filesystem, path = _locate(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Write a small JSON file."""
+    write_bytes(spark, location, json.dumps(value, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read a small JSON file; None if it is absent or its writer was stopped halfway."""
     filesystem, path = _locate(spark, location)
