@@ -58,7 +58,8 @@ def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(
     parts = [f"{speech('aa', 30_000, 1)} na tamori", f"Gorwix na {speech('bb', 10_000, 2)} fybzü", "kesuta na mori"]
     docs = documents(spark, [", ".join(parts), None])
     mixed, blank = with_language_spans(identify_languages(docs, model), model).collect()
-    assert [(mixed.text[start:end], lang) for start, end, lang in mixed.lang_spans] == list(zip(parts, ["aa", "bb", "aa"]))
+    assert [mixed.text[span.start : span.end] for span in mixed.lang_spans] == parts
+    assert [span.lang for span in mixed.lang_spans] == ["aa", "bb", "aa"]
     assert (mixed.lang_pred, mixed.score) == ("aa", pytest.approx(0.75, abs=0.01))
     assert blank.lang_spans == []
     assert all(one.end < other.start for one, other in pairwise(mixed.lang_spans))

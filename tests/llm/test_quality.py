@@ -26,7 +26,8 @@ def plain_counts(doc_id: int | None, text: str | None) -> tuple:
 
 def test_merged_sketches_equal_one_sketch_and_are_within_their_error(spark):
     values = [0.0] * 300 + np.random.default_rng(0).lognormal(0, 3, 1700).tolist()
-    rows = frame(spark, "all int, part int, value double", [(0, at % 7, value) for at, value in enumerate([*values, None])])
+    dealt = [(0, at % 7, value) for at, value in enumerate([*values, None])]
+    rows = frame(spark, "all int, part int, value double", dealt)
     merged = quantiles.merge(quantiles.sketch(rows, ["all", "part"], "value"), ["all"])
     assert bag(merged) == bag(quantiles.sketch(rows, ["all"], "value"))
     _, count, *found = quantiles.quantiles(merged, ["all"], {"low": 0.1, "median": 0.5, "high": 0.99}).first()
@@ -54,7 +55,8 @@ def test_the_same_text_passes_in_one_group_and_fails_in_another(spark):
     }
     docs = with_clashes(documents(spark, [*rows, *probes]), "signal", "fences", "kept")
     found = judge_quality(docs).collect()
-    assert {row.doc_id: row.failed_signals for row in found if row.doc_id} == {row[0]: why for row, why in probes.items()}
+    failures = {row.doc_id: row.failed_signals for row in found if row.doc_id}
+    assert failures == {row[0]: why for row, why in probes.items()}
     assert Counter(row.doc_id for row in found if row.kept) == {0: len(rows), 4: 1}
     kept = keep_good_documents(docs).collect()
     assert Counter(row.doc_id for row in kept) == {0: len(rows), 4: 1}

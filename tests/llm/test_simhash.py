@@ -34,7 +34,8 @@ def expected_rows(rows: list[tuple]) -> Counter:
     fingerprints = [plain_fingerprint(row[1]) for row in rows]
     groups = plain_groups(fingerprints, 3)
     ids = {group: [row[0] for row, own in zip(rows, groups) if own == group and row[0] is not None] for group in groups}
-    return Counter((row[0], value, min(ids[group], default=None)) for row, value, group in zip(rows, fingerprints, groups))
+    least_ids = [min(ids[group], default=None) for group in groups]
+    return Counter(zip((row[0] for row in rows), fingerprints, least_ids))
 
 
 @pytest.mark.parametrize("radius, tile_rows", [(3, 8192), (3, 16), (6, 400)])
@@ -61,8 +62,8 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(3000, 0), prose(100, 1)
-    rows = [(5, text.upper()), (3, f"{text} appended"), (None, text), (8, other), (8, other), (8, "lone"), (1, None), (2, "")]
-    docs = with_clashes(documents(spark, rows), "fingerprint", "rank")
+    rows = [(5, text.upper()), (3, f"{text} appended"), (None, text), (8, other), (8, other), (8, "lone")]
+    docs = with_clashes(documents(spark, [*rows, (1, None), (2, "")]), "fingerprint", "rank")
     kept = drop_near_duplicates(docs)
     found = kept.collect()
     assert Counter(row[:2] for row in found) == Counter([(3, f"{text} appended"), (8, other), (8, "lone"), (1, None)])

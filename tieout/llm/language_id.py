@@ -112,7 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is read, and every row is labelled on its own. A text that is null or has no letter is ``und``
     with the score 0, as is every text if the model knows no language. Ties go to the language that sorts first.
     """
-    return with_fields(docs, map_values(docs.sparkSession, model.predict, text_bytes(), "lang_pred string, score double"))
+    prediction = map_values(docs.sparkSession, model.predict, text_bytes(), "lang_pred string, score double")
+    return with_fields(docs, prediction)
 
 
 def with_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:

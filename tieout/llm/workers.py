@@ -2,6 +2,7 @@
 
 import io
 import re
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tieout
-from tieout.storage import new_folder, qualified, write_bytes
+from tieout.storage import qualified, shared_root, write_bytes
 
 BATCH_BYTES = 4 * 2**20
 
@@ -72,6 +73,6 @@ def _ship_library(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    location = qualified(spark, f"{new_folder(spark, 'library')}.zip")
+    location = qualified(spark, f"{shared_root(spark)}/tieout/library-{uuid.uuid4().hex}.zip")
     write_bytes(spark, location, buffer.getvalue())
     context.addPyFile(location)
