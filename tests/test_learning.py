@@ -16,6 +16,16 @@ from tieout.analytics.propensity import payment_propensity
 from tieout.analytics.segments import MEASURES, SegmentModel, debtor_segments
 from tieout.jobs.instalment_sql import STEPS
 
+# Made-up pairs by their id on both sides: the contract, and the due dates in the system and in the ledger. The first
+# two are twins in the system.
+HARD_PAIRS = {
+    900_001: ("A", date(2025, 3, 10), "2025-03-10"),
+    900_002: ("A", date(2025, 3, 10), "2025-03-11"),
+    900_003: ("B", date(2025, 3, 10), "2025-03-11"),
+    900_004: ("C", date(2025, 3, 10), "2025-04-28"),
+    900_005: ("D", None, "2025-03-10"),
+}
+
 
 def with_other_outcomes() -> list[dict]:
     """The sample ledger in reverse, with made-up outcomes for everything that the model must not learn from."""
@@ -34,7 +44,7 @@ def lost_keys() -> dict[int, int]:
 
 
 def without_some_keys(folder) -> str:
-    """The sample tables with those titles' keys blanked, and twenty made-up twins that differ only in their key."""
+    """The sample tables with those titles' keys blanked, the hard pairs, and twenty twins that differ only in key."""
     lost, movements = lost_keys(), sample_table("movements").to_pylist()
     for row in movements:
         row["parcela"] = None if row["movement_id"] in lost else row["parcela"]
@@ -46,6 +56,13 @@ def without_some_keys(folder) -> str:
         held = dict(movement_id=number, person_id=10**6, vencimento=date(2025, 1, 2), valor=Decimal(5))
         ledger.append(stated | debtor | dict(numero_contrato="T"))
         movements.append(held | dict(credor="INSTALMENT", numero_contrato="T"))
+    for number, (contract, held_due, stated_due) in HARD_PAIRS.items():
+        debtor = dict(cpfcnpj_cliente=f"999.888.777-{ord(contract)}", nome_razao_social=f"Made Up {contract * 5}")
+        persons.append(dict(person_id=number, **debtor))
+        stated = dict(row_id=number, parcela=str(number), vencimento=stated_due, valor="7")
+        held = dict(movement_id=number, person_id=number, vencimento=held_due, valor=Decimal(7))
+        ledger.append(stated | debtor | dict(numero_contrato=contract))
+        movements.append(held | dict(credor="INSTALMENT", numero_contrato=contract))
     return write_tables(folder, movements=movements, instalment_ledger=ledger, persons=persons)
 
 
@@ -127,3 +144,10 @@ def test_titles_whose_key_was_lost_find_their_partner(results, output):
     assert sum(row.movement_id == row.row_id >= 10**6 for row in links) == 20
     quality = report(output / "title_linkage")
     assert min(quality["precision"], quality["recall"]) >= 0.95
+
+
+def test_no_gap_keeps_a_pair_from_being_scored(spark, results, output):
+    linked = {row.movement_id for row in results["links"].result()}
+    scored = spark.read.parquet(str(output / "title_linkage/candidates")).where("movement_id = row_id")
+    assert HARD_PAIRS.keys() <= {row.movement_id for row in scored.collect()}
+    assert {900_001, 900_002, 900_003} <= linked

@@ -1,5 +1,6 @@
 """Pairing the creditor's and the system's leftover titles, by what is learned from those that match by key."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,24 +11,35 @@ from tieout.functions.amounts import to_cents
 from tieout.functions.parties import match_name
 from tieout.functions.text import digits, tidy
 from tieout.operators.dedup import first_per_key, number_within
-from tieout.operators.joins import flag_keys, with_keys, without_keys
-from tieout.operators.proximity import nearest_within
+from tieout.operators.joins import flag_keys, key_set, lookup, with_keys, without_keys
+from tieout.operators.proximity import sorted_neighbours
 from tieout.operators.schema import stack
 from tieout.operators.validators import comparable
 from tieout.plans import instalment
 from tieout.settings import DEFAULT_SEED
 from tieout.sinks.output import Output
 from tieout.sources.collection_system import INSTALMENT, of_creditor, with_debtor
-from tieout.sources.tables import read_for_parsing, read_table
+from tieout.sources.tables import read_table
 from tieout.storage import materialize, read_stored, scratch_folder, store
 
 # What is known of a title apart from its key.
 _PROFILE = ("document", "name", "contract", "day", "cents", "kind", "project")
 
-# How far a partner's due date and amount may be off.
-_MAX_DAYS, _MAX_CENTS = 45, 50_000
+# The orders in which a title looks for neighbours: what they share with it, and what they are sorted by. A title
+# without a date still has neighbours by amount, and one without an amount by date.
+_ORDERS = (
+    ("contract", "day", "cents"),
+    ("contract", "cents", "day"),
+    ("document", "day", "cents"),
+    ("document", "cents", "day"),
+    ("name", "day", "cents"),
+)
+
+# The most of the key-matched titles that become examples. Among all of them, a title would have more close rivals
+# than it has among the leftovers.
+_EXAMPLE_SHARE = 0.5
 
-# The shares of key-matched titles whose partner is hidden in training, and that are held out to measure quality.
+# The shares of the examples whose partner is hidden in training, and that are held out to measure quality.
 _HIDDEN_SHARE, _HELD_OUT_SHARE = 0.3, 0.2
 
 _FEATURES = (
@@ -35,8 +47,9 @@ _FEATURES = (
     "coalesce(levenshtein(held.name, stated.name, 3) >= 0, false)",
     "coalesce(held.contract = stated.contract, false)",
     "coalesce(held.contract != stated.contract, false)",
-    "held.day = stated.day",
-    "ln(1 + abs(held.day - stated.day))",
+    "coalesce(held.day = stated.day, false)",
+    "ln(1 + coalesce(abs(held.day - stated.day), 0))",
+    "held.day - stated.day IS NULL",
     "coalesce(held.cents = stated.cents, false)",
     "ln(1 + coalesce(abs(held.cents - stated.cents), 0))",
     "coalesce(held.kind != stated.kind, false)",
@@ -45,13 +58,23 @@ _FEATURES = (
 
 
 def learned_title_linkage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_score: float = 0.5, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_score: float = 0.5,
+    neighbours: int = 2,
+    max_examples: int = 10_000,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Link, one to one, the instalment creditor's system titles and ledger titles that no key ties together.
 
-    Titles that match by key show how a true pair agrees in debtor, contract, date and amount. Hiding some of their
-    partners shows what the nearest wrong title looks like. A model trained on both scores the leftovers, and its
-    precision and recall on held-out matched titles are reported.
+    About ``max_examples`` titles that match by key, at most, show how a true pair agrees in debtor, contract, date
+    and amount. Hiding some of their partners shows what the nearest wrong title looks like. A model trained on both
+    scores the leftovers, and its precision and recall on held-out examples are reported.
+
+    Every leftover system title is scored against its ``neighbours`` on either side, by date and by amount, among the
+    ledger titles of its contract, document and name. No gap is too wide for that: the score alone decides. The scored
+    pairs are kept in ``candidates``, for review.
     """
     output = Output(spark, output_dir, "title_linkage")
     features = [F.expr(feature) for feature in _FEATURES]
@@ -60,14 +83,27 @@ def learned_title_linkage(
         held, stated = _sides(titles)
         flagged = flag_keys(titles, "key", is_held=held.select("key"), is_stated=stated.select("key"))
         titles = flagged.selectExpr(*titles.columns, "is_held AND is_stated AS is_matched")
-        titles = store(titles, f"{folder}/flagged", ["side", "is_matched"]).rows
+        measures = {"matched": "count_if(is_matched AND side = 'held')"}
+        titles, counts = store(titles, f"{folder}/flagged", ["side", "is_matched"], measures)
 
-        examples = materialize(_examples(titles, seed), folder)
+        share = min(_EXAMPLE_SHARE, max_examples / max(counts["matched"], 1))
+        held, stated = _sides(titles)
+        sampled = held.where(F.col("is_matched") & _drawn("id", share, seed))
+        examples = materialize(_examples(sampled, stated, neighbours, seed, folder), folder)
         model = fit_and_save(examples.where("NOT is_held_out"), features, "is_true_pair", output.folder)
         score = chance(model, features)
-        links = _link(titles.where("NOT is_matched"), score, min_score, folder)
-        links = output.store(links.selectExpr("held_id AS movement_id", "stated_id AS row_id", "title_key", "score"))
-        output.report(**_quality(titles, _claims(examples.where("is_held_out"), score, min_score), seed))
+
+        def candidates(held: DataFrame, stated: DataFrame) -> DataFrame:
+            numbered = number_within(held, _PROFILE, ["id"], "copy", folder)
+            pairs = _neighbouring_pairs(numbered, stated, neighbours, folder)
+            return pairs.select("held_id", "stated_id", "stated.key", "detour", score.alias("score"))
+
+        columns = ("held_id AS movement_id", "stated_id AS row_id", "key AS title_key", "score")
+        links, scored = _link(titles.where("NOT is_matched"), candidates, min_score, folder)
+        store(scored.selectExpr(*columns).distinct(), f"{output.folder}/candidates")
+        links = output.store(links.selectExpr(*columns))
+        held_out = examples.where("is_held_out").withColumn("score", score).where(F.col("score") >= min_score)
+        output.report(**_quality(sampled, _best(held_out, "held_id"), seed))
     return links
 
 
@@ -82,7 +118,7 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     movements = of_creditor(read_table(spark, data_dir, "movements"), INSTALMENT)
     held = with_debtor(movements, read_table(spark, data_dir, "persons"))
-    stated = instalment.valid_titles(instalment.typed_rows(read_for_parsing(spark, data_dir, "instalment_ledger")))
+    stated = instalment.valid_titles(instalment.typed_rows(read_table(spark, data_dir, "instalment_ledger")))
     sides = {
         "held": profiled(held, "movement_id", tidy("parcela")),
         "stated": profiled(stated, "row_id", F.col("title_key")),
@@ -99,62 +135,70 @@ def _drawn(key: str, share: float, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5 < share
 
 
-def _examples(titles: DataFrame, seed: int) -> DataFrame:
-    held, stated = _sides(titles.withColumn("copy", F.lit(1)))
-    visible = stated.where(~(F.col("is_matched") & _drawn("key", _HIDDEN_SHARE, seed)))
+def _examples(sampled: DataFrame, stated: DataFrame, neighbours: int, seed: int, folder: str) -> DataFrame:
+    """Search for the sampled titles' partners among the ledger's leftovers, as if their keys had been lost."""
+    partners = with_keys(stated, "key", key_set(sampled, "key")).where(~_drawn("key", _HIDDEN_SHARE, seed))
+    visible = partners.unionByName(stated.where("NOT is_matched"))
     labels = {
         "is_true_pair": F.expr("held.key = stated.key"),
         "is_held_out": _drawn("held.key", _HELD_OUT_SHARE, seed + 1),
     }
-    return _nearest_pairs(held.where("is_matched"), visible).withColumns(labels)
+    return _neighbouring_pairs(sampled.withColumn("copy", F.lit(1)), visible, neighbours, folder).withColumns(labels)
 
 
-def _nearest_pairs(held: DataFrame, stated: DataFrame) -> DataFrame:
-    """Pair each system title with the nearest ledger title of its contract, of its document and of its name."""
+def _neighbouring_pairs(held: DataFrame, stated: DataFrame, neighbours: int, folder: str) -> DataFrame:
+    """Pair each system title with its neighbours among the ledger titles, in each of the ``_ORDERS``."""
 
-    def positions(titles: DataFrame) -> DataFrame:
-        # Within a contract the due date alone decides, so a title with a wrong or missing amount is still found.
-        ways = "concat('c', contract), 0L, concat('d', document), cents, concat('n', name), cents"
-        placed = titles.selectExpr("id AS choice", "copy", "day", f"stack(3, {ways}) AS (way, cents)")
-        return placed.dropna().select("choice", F.xxhash64("way", "copy").alias("group"), "day", "cents")
+    def places(titles: DataFrame, *kept: str) -> DataFrame:
+        orders = [
+            F.struct(
+                F.when(F.isnotnull(shared), F.xxhash64(F.lit(number), shared)).alias("group"),
+                F.struct(F.col(first).cast("long").alias("a"), F.col(second).cast("long").alias("b")).alias("place"),
+            )
+            for number, (shared, first, second) in enumerate(_ORDERS)
+        ]
+        return titles.select("id", *kept, F.inline(F.array(*orders))).where("group IS NOT NULL")
 
     def profiles(titles: DataFrame, side: str) -> DataFrame:
         return titles.select(F.col("id").alias(f"{side}_id"), F.struct("key", *_PROFILE).alias(side))
 
-    found = nearest_within(positions(held), positions(stated), _MAX_DAYS, _MAX_CENTS).where("nearest IS NOT NULL")
-    pairs = found.selectExpr("choice AS held_id", "nearest.choice AS stated_id").distinct()
-    return pairs.join(profiles(held, "held"), "held_id").join(profiles(stated, "stated"), "stated_id")
+    held = materialize(held, folder)
+    pairs = sorted_neighbours(places(held, "copy"), places(stated), neighbours, folder)
+    pairs = pairs.toDF("held_id", "stated_id", "detour")
+    return lookup(pairs.join(profiles(held, "held"), "held_id"), profiles(stated, "stated"), ["stated_id"], "inner")
 
 
-def _claims(pairs: DataFrame, score: Column, min_score: float) -> DataFrame:
-    """Each system title's best pair, if it is good enough."""
-    scored = pairs.withColumn("score", score).where(F.col("score") >= min_score)
-    return first_per_key(scored, ["held_id"], [F.desc("score"), "stated_id"])
+def _best(pairs: DataFrame, title: str) -> DataFrame:
+    """Each title's best pair. Among equals, each copy of a title prefers its own neighbour, so all pair off at once."""
+    return first_per_key(pairs, [title], [F.desc("score"), "detour", F.xxhash64("held_id", "stated_id")])
 
 
-def _link(leftovers: DataFrame, score: Column, min_score: float, folder: str) -> DataFrame:
-    """Give each claimed ledger title to its best claimant, and let the others try again until none is turned away.
+def _link(
+    leftovers: DataFrame, candidates: Callable[[DataFrame, DataFrame], DataFrame], min_score: float, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The links, and all pairs that were scored.
 
-    Titles with identical profiles are numbered and only meet the copy with their own number, so a mass of them pairs
-    off at once.
+    Each ledger title goes to its best claimant, and the others claim their next best candidate from the same stored
+    table. Only titles that have lost all their good candidates to others search again, among those still free.
     """
-    numbered = number_within(leftovers, ["side", *_PROFILE], ["id"], "copy", folder)
-    held, stated = _sides(materialize(numbered, folder))
-    for attempt in count():
-        claims = _claims(_nearest_pairs(held, stated), score, min_score)
-        claims = claims.selectExpr("held_id", "stated_id", "stated.key AS title_key", "score")
-        claims = store(claims, f"{folder}/claims-{attempt}")
-        granted = first_per_key(claims.rows, ["stated_id"], [F.desc("score"), "held_id"])
-        granted = store(granted, f"{folder}/links/attempt={attempt}")
-        if granted.counts["rows"] == claims.counts["rows"]:
-            return read_stored(leftovers.sparkSession, f"{folder}/links", granted.rows.schema)
-        turned_away = without_keys(claims.rows, "held_id", granted.rows.select("held_id")).select("held_id")
-        left = with_keys(held, "id", turned_away).union(without_keys(stated, "id", granted.rows.select("stated_id")))
-        held, stated = _sides(materialize(left, folder))
-
-
-def _quality(titles: DataFrame, held_out_claims: DataFrame, seed: int) -> dict[str, float | None]:
+    spark, (held, stated), rounds = leftovers.sparkSession, _sides(leftovers), count()
+    for search in count():
+        scored = store(candidates(held, stated), f"{folder}/scored/search={search}").rows
+        good = free = scored.where(F.col("score") >= min_score)
+        while True:
+            granted = store(_best(_best(free, "held_id"), "stated_id"), f"{folder}/links/round={next(rounds)}").rows
+            for title in ("held_id", "stated_id"):
+                free = without_keys(free, title, granted.select(title))
+            if (free := materialize(free, folder)).isEmpty():
+                break
+        links = read_stored(spark, f"{folder}/links", scored.schema)
+        turned_away = without_keys(with_keys(held, "id", key_set(good, "held_id")), "id", links.select("held_id"))
+        if (held := materialize(turned_away, folder)).isEmpty():
+            return links, read_stored(spark, f"{folder}/scored", scored.schema)
+        stated = without_keys(_sides(leftovers)[1], "id", links.select("stated_id"))
+
+
+def _quality(sampled: DataFrame, held_out_claims: DataFrame, seed: int) -> dict[str, float | None]:
     claimed, right = held_out_claims.agg(F.count("*"), F.count_if("is_true_pair")).first()
-    is_findable = _drawn("key", _HELD_OUT_SHARE, seed + 1) & ~_drawn("key", _HIDDEN_SHARE, seed)
-    findable = _sides(titles)[0].where(F.col("is_matched") & is_findable).count()
+    findable = sampled.where(_drawn("key", _HELD_OUT_SHARE, seed + 1) & ~_drawn("key", _HIDDEN_SHARE, seed)).count()
     return {"precision": right / claimed if claimed else None, "recall": right / findable if findable else None}

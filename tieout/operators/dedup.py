@@ -63,3 +63,16 @@ def number_within(
     offsets = slices.withColumn("_offset", rows_so_far - F.col("_last")).select(*keys, "_offset", F.expr(blocks))
     placed = lookup(sliced.selectExpr("*", f"_position DIV {_BLOCK_ROWS} AS _block"), offsets, [*keys, "_block"])
     return placed.withColumn(number, F.expr("_position + _offset")).drop("_slice", "_position", "_block", "_offset")
+
+
+def running_count(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, count: str, folder: str | None = None
+) -> DataFrame:
+    """Count, for each row, the rows of its key up to it that have a flag set; in slices, as ``number_within`` does."""
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), folder)
+    slices = sliced.groupBy(*keys, "_slice").agg(F.count_if(flag).alias("_size"))
+    earlier = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
+    offsets = slices.select(*keys, "_slice", earlier.alias("_offset")).where("_offset > 0")
+    counted = sliced.withColumn(count, F.count_if(flag).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+    placed = lookup(counted, offsets, [*keys, "_slice"]).fillna({"_offset": 0})
+    return placed.withColumn(count, F.col(count) + F.col("_offset")).drop("_slice", "_offset")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.errors import ConfigError
-from tieout.operators.joins import lookup
+from tieout.operators.dedup import running_count
+from tieout.operators.joins import key_set, lookup, with_keys
+from tieout.storage import materialize
 
 _POINT = ["group", "day", "cents"]
 _CELL = ["group", "day", "band"]
@@ -39,6 +41,27 @@ def nearest_within(probes: DataFrame, candidates: DataFrame, max_days: int, max_
     return lookup(probes, found, _POINT).fillna({"candidates": 0})
 
 
+def sorted_neighbours(probes: DataFrame, candidates: DataFrame, reach: int, folder: str) -> DataFrame:
+    """Pair each ``probe`` with the ``candidate`` rows next to it in the order of its group, however far off they lie.
+
+    Both sides have an ``id``, a ``group`` and a ``place`` that sorts. A probe meets the ``reach`` candidates on either
+    side of it. Probes also have a ``copy`` number, and the n-th copy looks around the n-th candidate on either side
+    instead of the first. So a mass of equal probes spreads over the candidates and is never paired with all of them.
+    ``detour`` tells how many places a candidate is from where its probe looked.
+    """
+    both = probes.unionByName(with_keys(candidates, "group", key_set(probes, "group")), allowMissingColumns=True)
+    both = both.withColumn("is_candidate", F.isnull("copy"))
+    ranked = running_count(both, ["group"], ["place", "is_candidate", "id"], "is_candidate", "rank", folder)
+    ranked = materialize(ranked.select("id", "group", "copy", "rank"), folder)
+    steps = F.sequence(F.greatest(F.col("copy") - reach + 1, F.lit(1)), F.col("copy") + reach - 1)
+    wanted = ranked.where("copy IS NOT NULL").withColumn("step", F.explode(steps))
+    ranks = "explode(array(rank + step, rank + 1 - step)) AS rank"
+    wanted = wanted.selectExpr("id AS probe", "group", ranks, "abs(step - copy) AS detour")
+    offered = ranked.where("copy IS NULL").select(F.col("id").alias("candidate"), "group", "rank")
+    pairs = lookup(wanted, offered, ["group", "rank"], "inner")
+    return pairs.groupBy("probe", "candidate").agg(F.min("detour").alias("detour"))
+
+
 def _floor(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
