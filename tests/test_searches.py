@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 
 from tests.helpers import bag, frame
+from tieout.operators import graph
 from tieout.operators.graph import connected_groups, nearest_sources
-from tieout.operators.proximity import nearest_within
+from tieout.operators.proximity import nearest_within, sorted_neighbours
 from tieout.operators.similarity import similar_names
 
 
@@ -106,14 +107,42 @@ def test_no_ties_make_no_groups(spark):
     assert connected_groups(frame(spark, "member string, tie string", [])).count() == 0
 
 
+def nearest_by_search(ties, sources):
+    linked, best = neighbours(ties), {}
+    for source in sources:
+        for member, hops in distances(linked, source).items():
+            best[member] = min(best.get(member, (hops, source)), (hops, source))
+    return best
+
+
 def test_nearest_sources_agree_with_a_search_from_each(spark):
     draw = random.Random(6)
     ties = chain(["z", "b1", "b2", "b3", "b4", "b5", "a"], "link") | {("apart", "own")}
     ties |= {(f"m{draw.randrange(60)}", f"t{draw.randrange(25)}") for _ in range(110)}
-    sources, linked, best = ["a", "z", "m1", "m2", "m30", "untied"], neighbours(ties), {}
-    for source in sources:
-        for member, hops in distances(linked, source).items():
-            best[member] = min(best.get(member, (hops, source)), (hops, source))
+    # What is left of this chain after four hops is too large for one task.
+    ties |= chain(["a", *"cdefgh"], "tail")
+    sources = ["a", "z", "m1", "m2", "m30", "untied"]
+    best = nearest_by_search(ties, sources)
+    found = nearest_sources(frame(spark, "member string, tie string", ties), frame(spark, "member string", sources), 4)
+    assert bag(found) == bag((member, *nearest) for member, nearest in best.items())
+    assert (best["b3"], best["h"]) == ((3, "a"), (6, "a"))
+
+
+def test_a_chain_of_a_thousand_links_takes_few_steps(spark, monkeypatch):
+    members, steps, store = [f"m{number}" for number in random.Random(7).sample(range(9000), 1102)], [], graph.store
+    ties = chain(members[:1001], "long") | chain(members[1001:], "short")
+    sources = [members[at] for at in (0, 1001, -1)]
+    monkeypatch.setattr(graph, "store", lambda *arguments, **options: steps.append(1) or store(*arguments, **options))
     found = nearest_sources(frame(spark, "member string, tie string", ties), frame(spark, "member string", sources))
+    best = nearest_by_search(ties, sources)
     assert bag(found) == bag((member, *nearest) for member, nearest in best.items())
-    assert best["b3"] == (3, "a")
+    assert best[members[1000]] == (1000, members[0]) and len(steps) < 25
+
+
+def test_sorted_neighbours_lie_at_any_distance_and_copies_spread_out(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    candidates = frame(spark, "id int, group string, place int", [(at, "g", 1000 * at) for at in range(100)])
+    probes = [(1, "g", 50_500, 1), (2, "g", 50_500, 2), (3, "g", -9, 1), (4, "g", 99_000, 1), (5, "none", 0, 1)]
+    probes = frame(spark, "id int, group string, place int, copy int", probes)
+    found = sorted_neighbours(probes, candidates, 1, str(tmp_path))
+    assert bag(found.drop("detour")) == bag([(1, 50), (1, 51), (2, 49), (2, 52), (3, 0), (4, 98), (4, 99)])

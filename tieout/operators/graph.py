@@ -4,10 +4,13 @@ The input is a table of ``member`` and ``tie``, without repeats or nulls. The me
 each other. Every step is stored in shared storage, so a lost executor costs one step at most.
 """
 
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.operators.joins import lookup, without_keys
 from tieout.storage import materialize, new_folder, read_stored, scratch_folder, store
@@ -51,24 +54,66 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def nearest_sources(ties: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(ties: DataFrame, sources: DataFrame, task_ties: int = 1_000_000) -> DataFrame:
     """Each ``member`` that a source reaches, with the fewest ``hops`` and the least ``source`` at that distance.
 
-    ``sources`` is a single column of distinct members. The search spreads from all of them at once, until a step
-    reaches nobody new. It reads ``ties`` in every step, so they should be a stored table.
+    ``sources`` is a single column of distinct members, and ``ties`` should be a stored table. The search spreads from
+    all sources at once, a hop per step, which soon settles the dense part of a network. After 4, 8, 16 ... hops, the
+    rest is split into its connected groups. Those out of reach are dropped, and each with at most ``task_ties`` rows
+    is searched to its end by one task, however long its chains are. Only larger groups go on hop by hop.
     """
     spark = ties.sparkSession
     folder = new_folder(spark, "distances")
     start = sources.toDF("member").selectExpr("member", "0 AS hops", "member AS source")
-    frontier = store(start, f"{folder}/step=0")
-    behind = frontier.rows.limit(0)
-    hops = 0
-    while frontier.counts["rows"]:
-        hops += 1
-        touched = lookup(ties, frontier.rows, ["member"], "inner").groupBy("tie").agg(F.min("source").alias("source"))
-        reached = lookup(ties, touched, ["tie"], "inner").groupBy("member")
-        reached = reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        # Ties work both ways, so a neighbour that is not new was reached in one of the last two steps.
-        known = frontier.rows.union(behind).select("member")
-        behind, frontier = frontier.rows, store(without_keys(reached, "member", known), f"{folder}/step={hops}")
+    stored = store(start, f"{folder}/step=0")
+    frontier, behind, waiting, hops = stored.rows, stored.rows.limit(0), stored.counts["rows"], 0
+    with scratch_folder(spark) as scratch:
+        while waiting:
+            hops += 1
+            stored = store(_next_hop(ties, frontier, behind, hops), f"{folder}/step={hops}")
+            frontier, behind, waiting = stored.rows, frontier, stored.counts["rows"]
+            if waiting and hops >= 4 and hops.bit_count() == 1:
+                settled = read_stored(spark, folder, start.schema).where(F.col("hops") < hops).select("member")
+                rest = _groups_in_reach(materialize(without_keys(ties, "member", settled), scratch), frontier)
+                rest, is_small = materialize(rest, scratch), F.col("group_rows") <= task_ties
+                store(_search_each_group(rest.where(is_small), hops, start.schema), f"{folder}/step={hops}-onward")
+                ties = rest.where(~is_small).select("member", "tie")
+                waiting = not ties.isEmpty()
     return read_stored(spark, folder, start.schema)
+
+
+def _next_hop(ties: DataFrame, frontier: DataFrame, behind: DataFrame, hops: int) -> DataFrame:
+    touched = lookup(ties, frontier, ["member"], "inner").groupBy("tie").agg(F.min("source").alias("source"))
+    reached = lookup(ties, touched, ["tie"], "inner").groupBy("member")
+    reached = reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
+    # Ties work both ways, so a neighbour that is not new was reached in one of the last two steps.
+    return without_keys(reached, "member", frontier.union(behind).select("member"))
+
+
+def _groups_in_reach(ties: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ties of the groups that the frontier touches, with ``group_id``, ``group_rows`` and any ``source``."""
+    members = connected_groups(ties).join(frontier, "member", "left").select("member", "group_id", "source")
+    grouped = lookup(ties, members, ["member"])
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_rows"), F.count("source").alias("entries"))
+    return lookup(grouped, sizes.where("entries > 0").drop("entries"), ["group_id"], "inner")
+
+
+def _search_each_group(groups: DataFrame, hops_so_far: int, schema: StructType) -> DataFrame:
+    def search(group: pa.Table) -> pa.Table:
+        holders, held, frontier = defaultdict(list), defaultdict(list), {}
+        for member, tie, source in zip(*group.select(["member", "tie", "source"]).to_pydict().values()):
+            holders[tie].append(member)
+            held[member].append(tie)
+            if source is not None:
+                frontier[member] = source
+        # With the queue in order of source at first, a member is first reached from its least nearest source.
+        queue = [(member, hops_so_far, frontier[member]) for member in sorted(frontier, key=frontier.get)]
+        seen = set(frontier)
+        for member, hops, source in queue:
+            fresh = {other for tie in held[member] for other in holders.pop(tie, ())} - seen
+            seen |= fresh
+            queue.extend((other, hops + 1, source) for other in fresh)
+        kinds = group["member"].type, pa.int32(), group["source"].type
+        return pa.table(list(map(pa.array, zip(*queue), kinds)), schema.names).slice(len(frontier))
+
+    return groups.groupBy("group_id").applyInArrow(search, schema.toNullable())
