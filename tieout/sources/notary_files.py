@@ -53,13 +53,15 @@ _QUOTED_PART = '"((?:[^"]|"")*+)"?'
 _CSV_FIELD = f";((?:{_QUOTED_PART})?+[^;]*+)"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Add the eleven fields to each data line, or a ``reason`` why it does not fit. Headers and blank lines go.
 
     A line with a ';' is split there. Any other is cut where the headings stand in its file's header, which is the
-    file's first line. Only the offsets are joined to the lines, so a file is never gathered in one task.
+    file's first line. Only the offsets are joined to the lines, so a file is never gathered in one task. If the lines
+    are only part of their files, ``openings`` must hold each file's first line.
     """
-    data = lookup(lines.where(F.col("raw_line").rlike(r"(?U)\S")), _headers(lines), ["file_name"])
+    headers = _headers(lines if openings is None else openings)
+    data = lookup(lines.where(F.col("raw_line").rlike(r"(?U)\S")), headers, ["file_name"])
     data = data.where("NOT line_id <=> header_id")
 
     line = F.col("raw_line")

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.dedup import first_per_key
+from tieout.operators.joins import lookup, with_keys
 from tieout.plans import notary
 from tieout.plans.notary import RULES, NotaryRules
 from tieout.settings import DEFAULT_RUN_DATE
@@ -20,7 +22,7 @@ from tieout.sources.notary_files import (
     without_parsed_text,
 )
 from tieout.storage import materialize, scratch_folder
-from tieout.streaming.runner import Pace, run_stream, stream_table
+from tieout.streaming.runner import SCHEMAS, Pace, run_stream, stream_table
 
 _FIELD_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 _LINE_SCHEMA = f"line_id long, file_name string, received_at timestamp_ntz, {_FIELD_SCHEMA}"
@@ -32,31 +34,44 @@ _LOG_SCHEMA = (
 
 
 def stream_notary_intake(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = Pace(max_bytes=None),
-    alert_percent: int = 2,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), alert_percent: int = 2
 ) -> DataFrame:
     """Ingest the notary's text files as they land, quarantining bad lines and keeping a quality log per file.
 
-    The lines of a text file must arrive in one batch. So batches are only to be limited if no text file is spread
-    over several files of the table.
+    A text file may be spread over several batches, in any order. Each batch's first line of every file is kept, so
+    later lines find their header. If it is the header that comes late, the batches before it are parsed again.
     """
     folder = Output(spark, output_dir, "notary_intake").folder
+    arrived = BatchLog(spark, f"{folder}/arrived", SCHEMAS["notary_lines"])
+    openings = BatchLog(spark, f"{folder}/openings", "file_name string, line_id long, raw_line string")
     good = BatchLog(spark, f"{folder}/lines", _LINE_SCHEMA)
     quarantine = BatchLog(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
-    quality_log = BatchLog(spark, f"{folder}/quality_log", _LOG_SCHEMA)
+    quality_log = KeyedTable(spark, f"{folder}/quality_log", _LOG_SCHEMA, ["file_name"])
 
-    def take_in(lines: DataFrame, batch_id: int) -> None:
+    def sort_out(batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
-            parsed = materialize(without_parsed_text(parse_lines(lines)), scratch)
+            parsed = materialize(without_parsed_text(parse_lines(arrived.read([batch_id]), openings.read())), scratch)
             good.write(parsed.where("reason IS NULL"), batch_id)
             quarantine.write(rejected_lines(parsed), batch_id)
-            quality_log.write(file_quality(lines, parsed, alert_percent), batch_id)
+
+    def take_in(lines: DataFrame, batch_id: int) -> None:
+        arrived.write(lines, batch_id)
+        openings.write(first_per_key(arrived.read([batch_id]), ["file_name"], ["line_id"]), batch_id)
+        files = openings.read([batch_id]).select("file_name")
+        shared = _batches_of_files(with_keys(openings.read(), "file_name", files), batch_id)
+        for batch in sorted({batch_id, *(batch for batch, was_headless in shared.items() if was_headless)}):
+            sort_out(batch)
+        sorted_out = good.read(list(shared)).unionByName(quarantine.read(list(shared)), allowMissingColumns=True)
+        quality_log.upsert(file_quality(files, sorted_out, alert_percent))
 
     run_stream(stream_table(spark, data_dir, "notary_lines", pace).writeStream.foreachBatch(take_in), folder, pace)
-    return quality_log.read().drop("batch")
+    return quality_log.read()
+
+
+def _batches_of_files(openings: DataFrame, newest: int) -> dict[int, bool]:
+    """The batches that these openings are from, and whether each has lines of a file that starts in the newest."""
+    starts = openings.groupBy("file_name").agg((F.min_by("batch", "line_id") == newest).alias("starts_in_newest"))
+    return dict(lookup(openings, starts, ["file_name"]).groupBy("batch").agg(F.bool_or("starts_in_newest")).collect())
 
 
 def file_quality(lines: DataFrame, parsed: DataFrame, alert_percent: int) -> DataFrame:

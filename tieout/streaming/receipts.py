@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import total
 from tieout.functions.text import tidy
+from tieout.operators.joins import lookup
+from tieout.operators.schema import stack
 from tieout.sinks.output import Output
-from tieout.sinks.tables import KeyedTable
+from tieout.sinks.tables import BatchLog, KeyedTable
 from tieout.sources.collection_system import ERP, of_creditor
 from tieout.sources.receipts import parse_pages, receipts
-from tieout.storage import read_stored
 from tieout.streaming.runner import Pace, run_stream, stream_table
 
+_MATCH_SCHEMA = (
+    "page_id long, record_no int, movement_id long, title_key string, days_to_receipt int, valor_recebido decimal(18,2)"
+)
+
 
 def stream_receipts_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), late_after_days: int = 7
@@ -37,45 +42,45 @@ def stream_receipts_daily(
 
 
 def stream_receipt_matching(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = Pace(),
-    window_days: int = 180,
-    salts: int = 2,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), window_days: int = 180
 ) -> DataFrame:
     """Match each receipt with the titles of its key that were placed up to ``window_days`` before it was fetched.
 
-    Either may arrive first. The streams meet on key and period, so a row is only compared with its own time. A key's
-    rows of one period are further spread over a square of ``salts`` by ``salts`` tasks, in which each pair meets once;
-    more salts suit a hotter key, at the price of as many copies in the state.
+    Either may arrive first. Both are appended to a table, once each, and every batch is joined with what is stored.
+    Unlike a join between streams, such a join is planned adaptively, so a hot key is split over many tasks.
     """
     folder = Output(spark, output_dir, "receipt_matches").folder
-    every_salt = F.explode(F.lit(list(range(salts))))
+    payments = receipts(parse_pages(stream_table(spark, data_dir, "receipt_pages", pace))).drop("honorario")
+    titles = of_creditor(stream_table(spark, data_dir, "movements", pace), ERP)
+    titles = titles.select("movement_id", "criado_em", tidy("parcela").alias("title_key")).dropna()
+    both = stack({"receipt": payments, "title": titles}, "kind")
+    arrived = BatchLog(spark, f"{folder}/arrived", both.schema)
+    matches = BatchLog(spark, f"{folder}/matches", _MATCH_SCHEMA)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived.write(batch, batch_id, partition_by=["kind"])
+        stored, is_new = arrived.read(), F.col("batch") == batch_id
+        paid, placed = stored.where("kind = 'receipt'"), stored.where("kind = 'title'")
+        of_new_receipts = match_receipts(paid.where(is_new), placed, window_days)
+        of_new_titles = match_receipts(paid.where(~is_new), placed.where(is_new), window_days)
+        matches.write(of_new_receipts.union(of_new_titles), batch_id)
+
+    run_stream(both.writeStream.foreachBatch(match), folder, pace)
+    return matches.read().drop("batch")
+
+
+def match_receipts(payments: DataFrame, titles: DataFrame, window_days: int) -> DataFrame:
+    """Join receipts and titles on key and period, so that a row is only compared with those of its own time."""
 
     def period(moment: str) -> Column:
         return F.floor(F.unix_date(F.to_date(moment)) / window_days)
 
-    def own_salt(*identity: str) -> Column:
-        return F.pmod(F.hash(*identity), F.lit(salts))
-
-    payments = (
-        receipts(parse_pages(stream_table(spark, data_dir, "receipt_pages", pace)))
-        .withColumns({"period": period("fetched_at"), "receipt_salt": own_salt("page_id", "record_no")})
-        .withColumn("title_salt", every_salt)
-    )
-    titles = (
-        of_creditor(stream_table(spark, data_dir, "movements", pace), ERP)
-        .select("movement_id", "criado_em", tidy("parcela").alias("title_key"))
-        .withColumn("title_salt", own_salt("movement_id"))
-        .withColumn("period", F.explode(F.array(period("criado_em"), period("criado_em") + 1)))
-        .withColumn("receipt_salt", every_salt)
-    )
-    matches = (
-        payments.join(titles, ["title_key", "period", "receipt_salt", "title_salt"])
+    periods = F.explode(F.array(period("criado_em"), period("criado_em") + 1)).alias("period")
+    titles = titles.select("title_key", periods, "movement_id", "criado_em")
+    payments = payments.drop("movement_id", "criado_em").withColumn("period", period("fetched_at"))
+    return (
+        lookup(payments, titles, ["title_key", "period"], "inner")
         .where(f"fetched_at >= criado_em AND fetched_at <= criado_em + INTERVAL {window_days} DAYS")
         .withColumn("days_to_receipt", F.datediff("data_recebimento", F.to_date("criado_em")))
         .select("page_id", "record_no", "movement_id", "title_key", "days_to_receipt", "valor_recebido")
     )
-    run_stream(matches.writeStream.format("parquet").option("path", f"{folder}/matches"), folder, pace)
-    return read_stored(spark, f"{folder}/matches", matches.schema)
