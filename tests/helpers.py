@@ -93,7 +93,7 @@ def read_csv(folder: Path) -> tuple[str, list[dict]]:
     """The header line and the records of a folder's part files, in file order."""
     header, records = None, []
     for path in sorted(folder.glob("part-*")):
-        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", newline="", encoding="utf-8") as file:
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", newline="", encoding="utf-8-sig") as file:
             reader = csv.DictReader(file, delimiter=";")
             records += reader
             header = ";".join(reader.fieldnames)

@@ -1,5 +1,7 @@
 """The creditors' full runs on a small scenario: the files that they write, their reports, switches and checks."""
 
+import codecs
+import shutil
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -116,6 +118,7 @@ def test_erp_files_and_counts(output):
     assert column_of(output / "erp/receipts/unreadable_pages", "page_id") == ["2"]
     counts = stage_counts(output / "erp")
     assert removed(counts["departed"])["no_agreement"] == removed(counts["withdrawn"])["not_paid"] == 1
+    assert counts["settlement"] == {"rows": 3, "receipts_found": 2}
     assert counts["contacts"] == {"rows": 2, "phones": 1, "mails": 1, "discarded": 1, "deduplicated": 1}
 
 
@@ -214,10 +217,50 @@ def test_the_command_line_resumes_and_summarises(spark, scenario_dir, output, ca
     assert sorted(output.glob("erp/*/rows/**/part-*")) == before
 
 
-def test_a_missing_column_fails_the_run_before_anything_is_written(spark, tmp_path):
+def test_import_files_start_with_a_byte_order_mark(output):
+    files = list(output.glob("*/*/import*/**/part-*"))
+    assert len(files) > 10 and all(path.read_bytes().startswith(codecs.BOM_UTF8) for path in files)
+
+
+def test_a_single_job_outdates_only_what_was_computed_from_it(spark, scenario_dir, output, tmp_path):
+    shutil.copytree(output / "instalment", tmp_path / "instalment")
+    instalment.instalment_system_clean(spark, scenario_dir, str(tmp_path))
+    untouched = {"system_extract", "litigation_list", "blocklist", "clean", "eligible"}
+    assert stage_counts(tmp_path / "instalment").keys() == {*untouched, "system_clean"}
+    marked = {path.parent.parent.name for path in tmp_path.glob("instalment/*/import/_OUTDATED")}
+    assert marked == {"inclusion", "contacts", "settlement", "handback"}
+
+
+def rewrite(folder, old, new):
+    """Change a dataset's files by hand, as someone might before they are imported."""
+    for path in folder.glob("**/part-*"):
+        path.write_text(path.read_text().replace(old, new))
+        path.with_name(f".{path.name}.crc").unlink()
+
+
+def test_the_hand_back_leaves_out_the_settlement_as_written(spark, scenario_dir, output, tmp_path):
+    shutil.copytree(output / "instalment", tmp_path / "instalment")
+    rewrite(tmp_path / "instalment/settlement/import", ";1-3;", ";9-9;")
+    handed_back = instalment.instalment_handback(spark, scenario_dir, str(tmp_path))
+    assert bag(handed_back.select("parcela")) == bag(["1-3", "1-4"])
+    assert stage_counts(tmp_path / "instalment").keys() == stage_counts(output / "instalment").keys()
+
+
+def test_the_audit_judges_by_the_inputs_and_fails_the_command(spark, scenario_dir, output, tmp_path):
+    shutil.copytree(output, tmp_path, ignore=shutil.ignore_patterns("eligible", "system_clean"), dirs_exist_ok=True)
+    rewrite(tmp_path / "instalment/handback/import", ";9-9;", ";1-1;")
+    assert cli.main(["verify", "--data", scenario_dir, "--output", str(tmp_path), "--run-date", "2025-12-31"]) == 1
+    audit = spark.read.parquet(str(tmp_path / "results/verify_outputs/rows"))
+    assert audit.where("check_name = 'handback_in_eligible'").first().sample_keys == "1-1"
+    with pytest.raises(InputError):
+        audits.verify_outputs(spark, str(tmp_path / "no tables"), str(tmp_path))
+
+
+@pytest.mark.parametrize("column", ["valor", "tipo_parcela"])
+def test_a_missing_column_fails_the_run_before_anything_is_written(spark, tmp_path, column):
     data_dir = write_tables(tmp_path / "data", **scenario.TABLES)
     ledger = tmp_path / "data/instalment_ledger.parquet"
-    pq.write_table(pq.read_table(ledger).drop(["valor"]), ledger)
+    pq.write_table(pq.read_table(ledger).drop([column]), ledger)
     arguments = ["run", "instalment", "--data", data_dir, "--output", str(tmp_path / "out"), "--run-date", "2025-12-31"]
     assert cli.main(arguments) == 1
     assert not (tmp_path / "out").exists()

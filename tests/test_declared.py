@@ -90,6 +90,34 @@ def test_files_are_loaded_deduplicated_and_compared(spark, tmp_path):
     assert column_of(tmp_path / "files/invalid/client", "failed_validator") == ["required"]
 
 
+def from_files(spark, folder, loader, *processors):
+    config = {"name": "files", "client": {"loader": loader, "key": {"type": "column", "column": "K"}}}
+    return run_declared(spark, config | {"processors": processors}, str(folder), str(folder))
+
+
+@pytest.mark.parametrize("options", [{"columns": ["K", "absent"]}, {"member": "absent.csv"}])
+def test_a_zip_without_a_declared_column_or_member_fails_the_run(spark, tmp_path, options):
+    (tmp_path / "client.zip").write_bytes(zipped({"a.csv": "K;V\n1;x\n"}))
+    result = from_files(spark, tmp_path, {"type": "zip", "path": "*.zip", **options})
+    with pytest.raises(InputError, match="absent"):
+        result.raise_if_failed()
+    assert not (tmp_path / "files/outputs").exists()
+
+
+def test_zip_columns_may_be_declared_as_the_file_spells_them(spark, tmp_path):
+    (tmp_path / "client.zip").write_bytes(zipped({"a.csv": "K;Razão Social\n1;x\n"}))
+    result = from_files(spark, tmp_path, {"type": "zip", "path": "*.zip", "columns": ["K", "Razão Social"]})
+    assert bag(result.raise_if_failed().outputs["client"].select("title_key", "Razão Social")) == bag([("1", "x")])
+
+
+def test_a_folder_of_csv_files_keeps_its_first_row_per_key(spark, tmp_path):
+    (tmp_path / "parts").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / f"parts/{name}.csv").write_text("K;V\n" + "".join(f"{at % 50};{name} {at}\n" for at in range(100)))
+    result = from_files(spark, tmp_path, {"type": "csv", "path": "parts"}, {"type": "deduplicate"})
+    assert bag(result.raise_if_failed().outputs["client"].select("V")) == bag(f"first {at}" for at in range(50))
+
+
 def own_run(spark, tmp_path, processor, **side):
     calls, registry = [], Registry()
     registry.register("loader", "numbers", lambda spark, count: frame(spark, "n int", range(count)))

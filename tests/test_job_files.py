@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import bag, column_of, read_csv, report, sample_dir, stage_counts, write_tables
 from tieout.jobs import comparisons, exports, extraction, instalment, validation
-from tieout.sinks.tables import KeyedTable
+from tieout.sinks.tables import BatchLog, KeyedTable
 
 
 @pytest.mark.parametrize("open_files", ["0", "8"])
@@ -23,8 +23,8 @@ def test_each_creditors_extract_is_in_order_over_all_its_files(spark, tmp_path,
 
 
 def test_a_rerun_replaces_the_extract(spark, tmp_path):
-    unbounded = extraction.erp_system_extract(spark, str(sample_dir()), str(tmp_path), None, None).count()
-    bounded = extraction.erp_system_extract(spark, str(sample_dir()), str(tmp_path)).count()
+    unbounded = extraction.erp_system_extract(spark, str(sample_dir()), str(tmp_path)).count()
+    bounded = extraction.erp_current_extract(spark, str(sample_dir()), str(tmp_path)).count()
     due_dates = column_of(tmp_path / "extraction/erp_system_extract/extract", "vencimento")
     assert len(due_dates) == bounded < unbounded and due_dates == sorted(due_dates)
 
@@ -72,3 +72,26 @@ def test_merging_a_runs_changes_again_changes_nothing(spark, scenario_dir, tmp_p
     table = KeyedTable(spark, str(tmp_path / "instalment/system_ledger"), merged.schema, ["parcela"])
     table.upsert(merged.where("action != 'unchanged'"))
     assert bag(table.read()) == bag(merged)
+
+
+def test_a_stopped_rerun_leaves_the_merged_table_whole(spark, scenario_dir, tmp_path, monkeypatch):
+    merged = instalment.apply_reconciliation(spark, scenario_dir, str(tmp_path))
+    table, seen = KeyedTable(spark, str(tmp_path / "instalment/system_ledger"), merged.schema, ["parcela"]), []
+    write = BatchLog.write
+
+    def write_and_look(log, rows, batch):
+        write(log, rows, batch)
+        seen.append(bag(table.read()))
+
+    monkeypatch.setattr(BatchLog, "write", write_and_look)
+    instalment.apply_reconciliation(spark, scenario_dir, str(tmp_path))
+    assert seen == [bag(merged)]
+
+
+def test_rows_beyond_the_group_limit_are_written_and_counted(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", instalment_ledger=[dict(empreendimento=name) for name in "abcacd"])
+    routed = exports.route_by_distinct_value(spark, data_dir, str(tmp_path), max_groups=2)
+    assert bag(routed) == bag([(1, "obra_A"), (2, "obra_B"), (4, "obra_A")])
+    overflow = spark.read.parquet(str(tmp_path / "titles_by_project/rows/folder=overflow"))
+    assert bag(overflow.select("row_id")) == bag([3, 5, 6])
+    assert report(tmp_path / "titles_by_project") == {"rows": 6, "overflow_rows": 3}

@@ -97,7 +97,9 @@ def test_the_first_matching_rule_wins(spark):
 def test_distinct_values_are_routed_in_order_of_appearance(spark):
     rows = frame(spark, "id int, site string", [(4, "c"), (1, " z"), (2, None), (3, "Z "), (5, "nan")])
     routed = routing.by_distinct_value("site", "id", "obra_", max_groups=2)(rows).select("id", "route")
-    assert bag(routed) == bag([(1, "obra_Z"), (3, "obra_Z"), (2, "obra_NAN"), (5, "obra_NAN")])
+    assert bag(routed) == bag([(1, "obra_Z"), (3, "obra_Z"), (2, "obra_NAN"), (5, "obra_NAN"), (4, "overflow")])
+    many = spark.range(150).selectExpr("id", "string(id) AS site")
+    assert bag(routing.by_distinct_value("site", "id")(many).select("route")) == bag(map(str, range(150)))
 
 
 def test_a_ledgers_own_flag_precedes_the_litigation_list(spark):

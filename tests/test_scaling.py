@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import sample_dir
+from tieout import storage
 from tieout.jobs import erp, instalment, notary
 from tieout.jobs.staging import Run
 from tieout.operators import dedup, joins
@@ -13,7 +14,7 @@ from tieout.plans.erp import ErpRules
 from tieout.plans.instalment import InstalmentRules
 from tieout.sinks.delimited import write_delimited
 from tieout.sources.notary_files import parse_lines
-from tieout.sources.tables import read_for_parsing
+from tieout.streaming.receipts import match_receipts
 
 ROWS = 60_000
 
@@ -38,9 +39,19 @@ OPERATORS = {
     "flag_no_keys": lambda rows: joins.flag_keys(rows, "k", a=rows.where("note = ''")[["k"]]),
     "with_payments": lambda rows: joins.with_payments(rows.select("k").distinct(), rows, "k"),
     "parse_lines": lambda rows: parse_lines(rows.toDF("line_id", "file_name", "raw_line")),
+    "match_receipts": lambda rows: match_receipts(as_receipts(rows), as_titles(rows), 180),
 }
 
 
+def as_receipts(rows):
+    payment = "NULL AS data_recebimento", "note AS valor_recebido", "timestamp_ntz'2025-01-02' AS fetched_at"
+    return rows.selectExpr("id AS page_id", "1 AS record_no", "k AS title_key", *payment)
+
+
+def as_titles(rows):
+    return rows.selectExpr("1 AS movement_id", "k AS title_key", "timestamp_ntz'2025-01-01' AS criado_em").distinct()
+
+
 @pytest.fixture
 def skewed(spark, configure):
     configure(AS_AT_SCALE)
@@ -91,9 +102,17 @@ def test_the_extract_filters_and_prunes_at_the_scan(spark, configure, capsys):
     assert "observacao" not in plan and "nome_razao_social" not in plan
 
 
-def test_only_a_small_single_file_is_dealt_out_for_parsing(spark, tmp_path, capsys):
-    assert "Exchange" not in plan_of(read_for_parsing(spark, str(sample_dir("sf0.001")), "instalment_ledger"), capsys)
-    spark.range(100_000, numPartitions=1).selectExpr("id", "md5(string(id))").write.parquet(str(tmp_path / "t.parquet"))
-    assert "Exchange" not in plan_of(read_for_parsing(spark, str(tmp_path), "t"), capsys)
-    dealt = read_for_parsing(spark, str(sample_dir("sf0.1")), "instalment_ledger")
-    assert "Exchange" in plan_of(dealt, capsys) or spark.sparkContext.defaultParallelism == 1
+def test_a_single_job_extracts_the_system_once(spark, scenario_dir, monkeypatch, capsys):
+    plans, store = [], storage.store
+    monkeypatch.setattr(storage, "store", lambda rows, *rest: plans.append(plan_of(rows, capsys)) or store(rows, *rest))
+    for job in (erp.erp_system_clean, instalment.instalment_system_clean):
+        plans.clear()
+        job(spark, scenario_dir)
+        assert len(re.findall(r"FileScan parquet \[[^]]*origem", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("stage, rules", [(instalment.UNCOLLECTABLE, InstalmentRules()), (erp.WITHDRAWN, ErpRules())])
+def test_only_open_titles_go_through_the_joins_of_a_hand_back(spark, scenario_dir, stage, rules):
+    screened = stage.plan(Run(spark, "test", scenario_dir, rules=rules))
+    assert screened.selective and screened.steps[0] == "open"
+    assert not {"is_eligible", "is_owed"} & set(screened.source.columns)

@@ -93,6 +93,14 @@ def test_scratch_lies_in_shared_storage_and_is_removed(spark):
     assert storage.glob(spark, folder) == []
 
 
+def test_temporary_tables_go_when_their_block_ends(spark):
+    lasting = storage.materialize(spark.range(1))
+    with storage.temporary_tables(spark):
+        passing = storage.materialize(spark.range(1)).inputFiles()
+        assert storage.glob(spark, passing[0])
+    assert not storage.glob(spark, passing[0]) and storage.glob(spark, lasting.inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):

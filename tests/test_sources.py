@@ -63,6 +63,24 @@ def test_a_folder_of_zip_and_csv_files(spark, tmp_path):
     assert bag(found.select("feed", "member_name", "parcela")) == bag(expected)
 
 
+def test_a_damaged_lzma_member_is_set_aside(spark, tmp_path):
+    # The archive is corrupted on purpose.
+    content = bytearray(zipped({"a.csv": "x;y\n" * 500}, zipfile.ZIP_LZMA))
+    content[44:60] = b"\xff" * 16
+    (tmp_path / "damaged.zip").write_bytes(content)
+    [fault] = archives.unpack(archives.read_archive_folder(spark, str(tmp_path))).collect()
+    assert fault.fault.startswith("unreadable archive")
+
+
+def test_a_new_file_under_an_old_name_is_a_new_archive(spark, tmp_path):
+    def delivered(text, seconds):
+        (tmp_path / "snapshot.csv").write_text(text)
+        os.utime(tmp_path / "snapshot.csv", (seconds, seconds))
+        return archives.read_archive_folder(spark, str(tmp_path)).first().archive_id
+
+    assert delivered("a", 1000) == delivered("a", 1000) != delivered("b", 2000)
+
+
 def test_the_last_sent_delivery_is_the_newest(spark):
     sound, empty = zipped({"x.txt": "", "a.csv": 'h\n"two\nlines"\n\nb\n', "b.csv": "h\n1"}), zipped({"a.csv": "h\n"})
     data = [

@@ -1,14 +1,16 @@
 """Each stream gives its batch answer, although its input comes shuffled, in pieces, and with a crash in between."""
 
+import os
 import random
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests import snapshots
-from tests.helpers import TABLES, bag, duck, sample_dir, sample_table, side_by_side
+from tests.helpers import TABLES, bag, column_of, duck, sample_dir, sample_table, side_by_side
 from tieout.errors import InputError
 from tieout.jobs import extraction_sql, instalment_sql
 from tieout.streaming import archives, notary, notary_sql, receipts, receipts_sql
@@ -105,6 +107,28 @@ def test_unreadable_archives_are_set_aside(spark, results):
     assert 0 < refused.where("fault LIKE 'unreadable%'").count() <= refused.distinct().count() == refused.count()
 
 
+def test_each_delivery_has_import_files_of_its_own(results):
+    rows, output_dir = results["inclusion"].result()
+    folders = output_dir.glob("delivery_inclusion/import/batch=*/archive_id=*/route=*")
+    written = [(path.parent.name, key, path.name) for path in folders for key in column_of(path, "PARCELA")]
+    assert bag(written) == bag((f"archive_id={row[0]}", row[1], f"route={row[2]}") for row in rows)
+
+
+def test_the_intake_log_is_the_same_when_batches_cut_through_files(spark, tmp_path):
+    lines = sample_table("notary_lines", "sf0.001").sort_by("line_id")
+    (tmp_path / "notary_lines.parquet").mkdir()
+    is_first = [one != other for one, other in pairwise([None, *lines["file_name"].to_pylist()])]
+    # The headers come in the second batch of three.
+    batches = [1 if first else at % 3 for at, first in enumerate(is_first)]
+    for piece in range(3):
+        path = tmp_path / f"notary_lines.parquet/part-{piece}.parquet"
+        pq.write_table(lines.filter([batch == piece for batch in batches]), path)
+        os.utime(path, (1000 + piece, 1000 + piece))
+    quality_log = bag(notary.stream_notary_intake(spark, str(tmp_path), str(tmp_path), Pace(max_files=1)))
+    assert quality_log == bag(duck(sample_dir("sf0.001")).sql(notary_sql.FILE_QUALITY).fetchall())
+    assert spark.read.parquet(str(tmp_path / "notary_intake/lines")).count() == sum(row[1] for row in quality_log)
+
+
 def test_a_backlog_is_worked_off_in_limited_batches(spark, tmp_path):
     (tmp_path / "notary_ledger.parquet").mkdir()
     for piece, rows in enumerate(halves("notary_ledger")):

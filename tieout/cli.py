@@ -15,6 +15,7 @@ from tieout.plans.declared import check_config, run_declared
 from tieout.session import build_session
 from tieout.settings import load_config, with_changes
 from tieout.sinks.output import Output
+from tieout.storage import temporary_tables
 
 log = logging.getLogger("tieout")
 
@@ -26,7 +27,7 @@ FULL_RUNS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Returns the exit status: 0 if it ran through, 1 if a stage or step failed."""
+    """Run a command. Returns the exit status: 0 if it ran through, 1 if a stage, step or audit failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -40,16 +41,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run_creditor(arguments: argparse.Namespace) -> None:
     part = {"stage": arguments.stage, "resume": arguments.resume, "skip_extraction": arguments.skip_extraction}
-    _call(FULL_RUNS[arguments.creditor], arguments, **part).orderBy("stage", "bucket").show(100, truncate=False)
+    files = {"delivery": {"path": arguments.ledger}} if arguments.ledger else {}
+    with temporary_tables(_session(arguments)):
+        summary = _call(FULL_RUNS[arguments.creditor], arguments, files, **part)
+        summary.orderBy("stage", "bucket").show(100, truncate=False)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    jobs = all_jobs()
+    jobs, spark = all_jobs(), _session(arguments)
     require_choice("job", arguments.name, jobs)
-    result = _call(jobs[arguments.name], arguments)
-    output = Output(result.sparkSession, f"{arguments.output}/results", arguments.name)
-    output.store(result).show()
+    with temporary_tables(spark):
+        result = _call(jobs[arguments.name], arguments, {})
+        output = Output(spark, f"{arguments.output}/results", arguments.name)
+        stored = output.store(result)
+    stored.show()
     log.info("%s rows are in %s/rows", output.counts["rows"], output.folder)
+    if jobs[arguments.name] is audits.verify_outputs:
+        audits.require_importable(stored)
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
@@ -60,7 +68,9 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 def _run_declared(arguments: argparse.Namespace) -> None:
     config = load_config(arguments.config)
     check_config(config)
-    run_declared(_session(arguments), config, arguments.data, arguments.output, arguments.run_date).raise_if_failed()
+    spark = _session(arguments)
+    with temporary_tables(spark):
+        run_declared(spark, config, arguments.data, arguments.output, arguments.run_date).raise_if_failed()
 
 
 def _check(arguments: argparse.Namespace) -> None:
@@ -72,13 +82,14 @@ def _compare(arguments: argparse.Namespace) -> None:
     audits.compare_written_runs(_session(arguments), arguments.current, arguments.previous).show(truncate=False)
 
 
-def _call(job: Callable[..., DataFrame], arguments: argparse.Namespace, **options) -> DataFrame:
-    """Call a job with those of the common arguments that it takes."""
+def _call(job: Callable[..., DataFrame], arguments: argparse.Namespace, changes: dict, **options) -> DataFrame:
+    """Call a job with those of the common arguments that it takes, and with further ``changes`` to its rules."""
     parameters = inspect.signature(job).parameters
-    if arguments.rules:
+    if arguments.rules or changes:
         if "rules" not in parameters:
             raise ConfigError(f"{job.__name__} has no rules to change")
-        options["rules"] = with_changes(parameters["rules"].default, load_config(arguments.rules))
+        rules = with_changes(parameters["rules"].default, load_config(arguments.rules) if arguments.rules else {})
+        options["rules"] = with_changes(rules, changes)
     common = {"output_dir": arguments.output, "run_date": arguments.run_date}
     options |= {name: value for name, value in common.items() if name in parameters}
     return job(_session(arguments), arguments.data, **options)
@@ -103,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[with_rules], help="run a creditor's reconciliation")
     run.add_argument("creditor", choices=FULL_RUNS)
+    run.add_argument("--ledger", help="the delivered CSV file, ZIP or folder of them, in place of the ledger's table")
     part = run.add_mutually_exclusive_group()
     part.add_argument("--stage", help="run just this stage, on the results of the earlier ones")
     part.add_argument("--resume", action="store_true", help="go on after the last finished stage")
@@ -113,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", help="a name from the list of jobs")
     job.set_defaults(command=_run_job)
 
+    verify = commands.add_parser("verify", parents=[with_rules], help="audit written files; fail if they are unsound")
+    verify.set_defaults(command=_run_job, name=audits.verify_outputs.__name__)
+
     commands.add_parser("jobs", help="list all jobs and what each does").set_defaults(command=_list_jobs)
 
     declared = commands.add_parser("declared", parents=[running], help="run a reconciliation from its configuration")

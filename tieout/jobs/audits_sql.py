@@ -60,7 +60,7 @@ def _rates(creditor: str, steps: str, key: str, usable: str, held_key: str) -> s
 RECONCILIATION_RATES = f"""
     SELECT *, usable_rows::DOUBLE * 100 / nullif(ledger_rows, 0) AS percent_usable,
            matched_keys::DOUBLE * 100 / nullif(usable_keys, 0) AS percent_matched
-    FROM ({_rates("INSTALMENT", instalment_sql.STEPS, "title_key", "reasons IS NULL", "parcela")}
+    FROM ({_rates("INSTALMENT", instalment_sql.STEPS, "title_key", "outcome = 'valid'", "parcela")}
           UNION ALL {_rates("ERP", erp_sql.STEPS, "title_key", "accepted", "title_key")}
           UNION ALL {_rates("NOTARY", notary_sql.steps(), "protocolo", "reasons IS NULL", "parcela")})
 """

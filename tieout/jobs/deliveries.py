@@ -10,7 +10,7 @@ from tieout.plans import deliveries
 from tieout.sinks.output import Output
 from tieout.sinks.tables import BatchLog, KeyedTable
 from tieout.sources.archives import faults, newest_deliveries, read_archive_folder, records, unpack
-from tieout.sources.tables import read_for_parsing
+from tieout.sources.tables import read_table
 from tieout.storage import materialize, scratch_folder
 
 
@@ -87,4 +87,4 @@ def title_history(
 def _archives(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
     if archive_dir:
         return read_archive_folder(spark, archive_dir)
-    return read_for_parsing(spark, data_dir, "mail_archives")
+    return read_table(spark, data_dir, "mail_archives")

@@ -29,7 +29,7 @@ def erp_system_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ErpRules = RULES
 ) -> DataFrame:
     """Clean the system's titles of the creditor by key format, repeated keys and required values."""
-    rows = Run(spark, NAME, data_dir, output_dir, rules=rules).execute(SYSTEM_CLEAN)
+    rows = _with_extract(spark, data_dir, output_dir, rules).execute(SYSTEM_CLEAN)
     identity = ("title_key", "numero_contrato", "cpfcnpj_cliente AS cpf_cnpj", "nome_razao_social")
     return rows.selectExpr("accepted", *identity, "campanha", "vencimento", "valor", "status_titulo", "tipo_parcela")
 
@@ -38,14 +38,14 @@ def erp_inclusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ErpRules = RULES
 ) -> DataFrame:
     """Find the creditor's titles that the collection system lacks, and write its import file per portfolio."""
-    return Run(spark, NAME, data_dir, output_dir, rules=rules).execute(MISSING, INCLUSION)
+    return _with_extract(spark, data_dir, output_dir, rules).execute(MISSING, INCLUSION)
 
 
 def erp_settlement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ErpRules = RULES
 ) -> DataFrame:
     """Settle the open titles that left the ledger, sparing debtors under an agreement and attaching the receipts."""
-    return Run(spark, NAME, data_dir, output_dir, rules=rules).execute((RECEIPTS, DEPARTED), SETTLEMENT)
+    return _with_extract(spark, data_dir, output_dir, rules).execute((RECEIPTS, DEPARTED), SETTLEMENT)
 
 
 def erp_handback(
@@ -56,7 +56,7 @@ def erp_handback(
     rules: ErpRules = RULES,
 ) -> DataFrame:
     """Hand back the open titles that are neither open in the creditor's ledger nor paid."""
-    return Run(spark, NAME, data_dir, output_dir, run_date, rules).execute(WITHDRAWN, HANDBACK)
+    return _with_extract(spark, data_dir, output_dir, rules, run_date).execute(WITHDRAWN, HANDBACK)
 
 
 def erp_contacts(
@@ -67,7 +67,7 @@ def erp_contacts(
     rules: ErpRules = RULES,
 ) -> DataFrame:
     """Turn the phones and mails on the newly included titles into one contact row each."""
-    return Run(spark, NAME, data_dir, output_dir, run_date, rules).execute(USABLE_CONTACTS, CONTACTS)
+    return _with_extract(spark, data_dir, output_dir, rules, run_date).execute(USABLE_CONTACTS, CONTACTS)
 
 
 def erp_funnels(spark: SparkSession, data_dir: str, rules: ErpRules = RULES) -> DataFrame:
@@ -113,8 +113,17 @@ def system_titles(run: Run) -> DataFrame:
     return publishing.accepted(run.result(SYSTEM_CLEAN), "accepted")
 
 
+def _with_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None, rules: ErpRules, run_date: date = DEFAULT_RUN_DATE
+) -> Run:
+    """A run with the system's extract stored, so that looking for repeated keys does not extract it a second time."""
+    run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
+    run.keep(ERP_TITLES)
+    return run
+
+
 def _with_both_sides_cleaned(spark: SparkSession, data_dir: str, rules: ErpRules) -> Run:
-    run = Run(spark, NAME, data_dir, rules=rules)
+    run = _with_extract(spark, data_dir, None, rules)
     run.keep(CLEAN, only=("accepted", "title_key", "tipo_pagto", "dsc_sit_venda"))
     run.keep(SYSTEM_CLEAN, only=("accepted", "title_key", "cpfcnpj_cliente", "valor", "status_titulo", "campanha"))
     return run
@@ -151,7 +160,7 @@ def _publish_contacts(run: Run, output: Output, contacts: DataFrame) -> DataFram
 def _per_route(layout: layouts.Layout, **count: str):
     def publish(run: Run, output: Output, routed: DataFrame) -> DataFrame:
         rows = output.store(routed, count=count)
-        output.layout(rows, layout, per="route")
+        output.layout(rows, layout, per=["route"])
         return rows
 
     return publish
@@ -160,7 +169,7 @@ def _per_route(layout: layouts.Layout, **count: str):
 LITIGATION = litigation_stage(ERP)
 CLEAN = Stage(
     "clean",
-    lambda run: erp.clean_ledger(run.table("erp_ledger"), run.rules),
+    lambda run: erp.clean_ledger(run.ledger("erp_ledger"), run.rules),
     _publish_cleaned,
     reads_inputs=True,
     bucket="outcome",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import render_amount
 from tieout.functions.dates import render_date
-from tieout.operators.routing import by_distinct_value, either, first_matching_rule
+from tieout.operators.routing import OVERFLOW, by_distinct_value, either, first_matching_rule
 from tieout.operators.validators import Terms
 from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.delimited import write_dated_export
@@ -59,13 +59,19 @@ def route_by_field(
 
 
 def route_by_distinct_value(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_groups: int = 100
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_groups: int | None = 100
 ) -> DataFrame:
-    """Split the instalment ledger into one group per building project, for the first projects up to a limit."""
+    """Split the instalment ledger into one group per building project, for the first projects up to a limit.
+
+    The rows of later projects are not returned, but written to an overflow folder and counted in the report.
+    """
     split = by_distinct_value("empreendimento", "row_id", "obra_", max_groups)
     # Unless a group's rows are brought together, every task writes a small file for each of the many groups.
     routed = split(read_table(spark, data_dir, "instalment_ledger")).hint("rebalance", "route")
-    return Output(spark, output_dir, "titles_by_project").store_routes(routed).select("row_id", "route")
+    output = Output(spark, output_dir, "titles_by_project")
+    stored = output.store_routes(routed, count={"overflow_rows": f"count_if(route = '{OVERFLOW}')"})
+    output.report()
+    return stored.where(F.col("route") != OVERFLOW).select("row_id", "route")
 
 
 def export_round_trip(

@@ -22,15 +22,18 @@ def system_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def erp_system_extract(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    due_from: date | None = date(2024, 1, 1),
-    due_until: date | None = date(2026, 6, 30),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ErpRules = ErpRules()
+) -> DataFrame:
+    """Extract the ERP creditor's distinct titles: all of them, unless the rules bound their due dates."""
+    return Run(spark, "extraction", data_dir, output_dir, rules=rules).execute(ERP_TITLES)
+
+
+def erp_current_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Extract the ERP creditor's distinct titles that fall due within the bounds. None lifts a bound."""
-    bounds = ErpRules(due_from=due_from, due_until=due_until)
-    return Run(spark, "extraction", data_dir, output_dir, rules=bounds).execute(ERP_TITLES)
+    """Extract the ERP creditor's titles that fall due from the start of last year to the middle of next year."""
+    bounds = ErpRules(due_from=date(run_date.year - 1, 1, 1), due_until=date(run_date.year + 1, 6, 30))
+    return erp_system_extract(spark, data_dir, output_dir, bounds)
 
 
 def litigation_list(

@@ -19,7 +19,7 @@ ERP_TITLES = f"""
     WHERE credor = 'ERP' AND status IN (0, 1) AND origem IN ('C', 'I')
 """
 
-ERP_SYSTEM_EXTRACT = f"SELECT * FROM ({ERP_TITLES}) WHERE vencimento BETWEEN '2024-01-01' AND '2026-06-30'"
+ERP_CURRENT_EXTRACT = f"SELECT * FROM ({ERP_TITLES}) WHERE vencimento BETWEEN '2024-01-01' AND '2026-06-30'"
 
 OPEN_AGREEMENTS = """
     SELECT DISTINCT campanha, cpfcnpj_cliente, nome_razao_social, numero_contrato, observacao,

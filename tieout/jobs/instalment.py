@@ -3,12 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.functions.text import tidy
 from tieout.jobs import publishing
 from tieout.jobs.extraction import litigation_stage, titles_stage
 from tieout.jobs.staging import Reconciliation, Run, Stage
 from tieout.operators import layouts
 from tieout.operators.contacts import phone_columns
+from tieout.operators.dedup import first_per_key
 from tieout.operators.quality import enforce
 from tieout.operators.rejects import reason_first
 from tieout.operators.routing import by_litigation, has_litigation_flag
@@ -41,8 +44,9 @@ def instalment_system_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: InstalmentRules = RULES
 ) -> DataFrame:
     """Clean the system's titles of the creditor: reject blank and malformed keys, and all copies of a repeated one."""
-    rows = Run(spark, NAME, data_dir, output_dir, rules=rules).execute(SYSTEM_CLEAN)
-    return rows.selectExpr("movement_id", "reason", *instalment.SYSTEM_COLUMNS)
+    run = Run(spark, NAME, data_dir, output_dir, rules=rules)
+    run.keep(EXTRACT)
+    return run.execute(SYSTEM_CLEAN).selectExpr("movement_id", "reason", *instalment.SYSTEM_COLUMNS)
 
 
 def instalment_inclusion(
@@ -85,11 +89,17 @@ def instalment_handback(
     run_date: date = DEFAULT_RUN_DATE,
     rules: InstalmentRules = RULES,
 ) -> DataFrame:
-    """Hand back the open titles that are no longer collectable, leaving out those that the settlement closes."""
+    """Hand back the open titles that are no longer collectable, leaving out those that the settlement closes.
+
+    Those are read from the settlement's files in the output folder. If there are none yet, they are written first.
+    """
     run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
-    run.keep(VALID, only=instalment.DECIDING_COLUMNS)
+    written = run.earlier_stages(same_settings=False).get(SETTLEMENT.name)
+    run.keep(VALID, only=instalment.DECIDING_COLUMNS if written else instalment.SETTLEMENT_COLUMNS)
     run.keep(SYSTEM_CLEAN, only=("reason", "campanha", *instalment.SYSTEM_COLUMNS))
-    return run.execute(UNCOLLECTABLE, HANDBACK)
+    if written:
+        run.adopt({SETTLEMENT.name: written})
+    return run.execute(SETTLEMENT, UNCOLLECTABLE, HANDBACK)
 
 
 def instalment_funnels(
@@ -124,7 +134,10 @@ def apply_reconciliation(
     run_date: date = DEFAULT_RUN_DATE,
     rules: InstalmentRules = RULES,
 ) -> DataFrame:
-    """Merge a run's inclusions, settlements and hand-backs into a stored copy of the system's ledger."""
+    """Merge a run's inclusions, settlements and hand-backs into a stored copy of the system's ledger.
+
+    The first run seeds the table. A later one refreshes it and merges in a single commit, and deletes nothing.
+    """
     run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
     run.keep(VALID, only=(*instalment.DECIDING_COLUMNS, "valor"))
     run.keep(SYSTEM_CLEAN, only=("reason", "campanha", *instalment.SYSTEM_COLUMNS))
@@ -134,9 +147,13 @@ def apply_reconciliation(
         "parcela", "cpfcnpj_cliente", "vencimento", "valor", "status_titulo", "'unchanged' AS action"
     )
     table = KeyedTable(spark, f"{run.folder}/system_ledger", ledger.schema, ["parcela"])
-    table.replace(ledger)
     missing = instalment.missing_titles(run.result(ELIGIBLE), ledger, sued=None)
-    table.upsert(instalment.ledger_changes(table.read(), missing, run.result(PAID), run.result(UNCOLLECTABLE)))
+    changes = instalment.ledger_changes(ledger, missing, run.result(PAID), run.result(UNCOLLECTABLE))
+    if table.next_version() == 0:
+        table.replace(ledger)
+    else:
+        changes = first_per_key(changes.unionByName(ledger), ["parcela"], [F.col("action") == "unchanged"])
+    table.upsert(changes)
     return table.read()
 
 
@@ -200,7 +217,7 @@ def _publish_inclusion(run: Run, output: Output, included: DataFrame) -> DataFra
         "the result is not the eligible keys minus the system's": "included != if(held = 0, eligible, 0)",
     }
     enforce(sides, violations)
-    output.layout(rows, layouts.INSTALMENT_INCLUSION, per="route")
+    output.layout(rows, layouts.INSTALMENT_INCLUSION, per=["route"])
     return rows
 
 
@@ -225,7 +242,7 @@ def _settlement(run: Run) -> DataFrame:
 
 def _uncollectable(run: Run) -> Screened:
     if run.is_finished(SETTLEMENT):
-        settled_keys = run.result(SETTLEMENT).select("numero_doc")
+        settled_keys = publishing.written(run, SETTLEMENT, layouts.SETTLEMENT).select(tidy("numero_doc"))
     else:
         settled_keys = run.result(PAID).select("title_key")
     return instalment.screen_uncollectable(system_titles(run), run.result(ELIGIBLE), settled_keys, run.rules)
@@ -239,7 +256,7 @@ def _handback(run: Run) -> DataFrame:
 def _per_route_and_together(layout: layouts.Layout):
     def publish(run: Run, output: Output, routed: DataFrame) -> DataFrame:
         rows = output.store(routed, count={"judicial": "count_if(route = 'judicial')"})
-        output.layout(rows, layout, per="route")
+        output.layout(rows, layout, per=["route"])
         output.layout(rows, layout, "import_all")
         return rows
 
@@ -247,9 +264,7 @@ def _per_route_and_together(layout: layouts.Layout):
 
 
 # Steps between the stages, which publish nothing.
-TYPED = Stage(
-    "typed", lambda run: instalment.typed_rows(run.raw_text("instalment_ledger"), run.rules), reads_inputs=True
-)
+TYPED = Stage("typed", lambda run: instalment.typed_rows(run.ledger("instalment_ledger"), run.rules), reads_inputs=True)
 VALID = Stage("valid", _valid)
 HELD_KEYS = Stage("held_keys", lambda run: system_titles(run).select("parcela"))
 _INCLUDED_DEBTORS = Stage("included_debtors", _included_debtors)

@@ -18,7 +18,7 @@ from tieout.sinks.output import Output
 from tieout.sources import notary_files
 from tieout.sources.collection_system import NOTARY
 from tieout.sources.files import read_lines
-from tieout.sources.tables import read_for_parsing
+from tieout.sources.tables import read_table
 
 NAME = "notary"
 FROM_TEXT = NotaryRules(base_from_text=True)
@@ -121,7 +121,7 @@ def notary_full_run(
 ) -> DataFrame:
     """Run the notary's whole reconciliation, or one stage of it, and count the rows written per stage and bucket."""
     job = Reconciliation(
-        extraction=(EXTRACT, FEES, DELIVERY if rules.base_from_text else BASE_TABLE),
+        extraction=(EXTRACT, FEES, DELIVERY if rules.reads_text else BASE_TABLE),
         phases=((SYSTEM_CLEAN, CLEAN), (PENDING, DEPARTED), (INCLUSION, CODEBTORS, SETTLEMENT)),
     )
     return job.execute(Run(spark, NAME, data_dir, output_dir, run_date, rules), stage, resume, skip_extraction)
@@ -138,7 +138,7 @@ def system_titles(run: Run) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, text_dir: str | None) -> DataFrame:
-    return read_lines(spark, text_dir) if text_dir else read_for_parsing(spark, data_dir, "notary_lines")
+    return read_lines(spark, text_dir) if text_dir else read_table(spark, data_dir, "notary_lines")
 
 
 def _publish_lines(output: Output, parsed: DataFrame) -> DataFrame:
@@ -148,12 +148,12 @@ def _publish_lines(output: Output, parsed: DataFrame) -> DataFrame:
 
 
 def _delivery(run: Run) -> DataFrame:
-    parsed = notary_files.parse_lines(run.raw_text("notary_lines"))
+    parsed = notary_files.parse_lines(run.table("notary_lines"))
     return notary_files.newest_delivery(parsed, run.table("notary_lines"))
 
 
 def _typed(run: Run) -> DataFrame:
-    base = notary_files.as_base(run.result(DELIVERY)) if run.rules.base_from_text else run.result(BASE_TABLE)
+    base = notary_files.as_base(run.result(DELIVERY)) if run.rules.reads_text else run.result(BASE_TABLE)
     return notary.typed_rows(base, run.run_date, run.rules)
 
 
@@ -192,7 +192,7 @@ def _publish_inclusion(run: Run, output: Output, included: DataFrame) -> DataFra
         "included keys are in the system already": "included > 0 AND held > 0",
     }
     enforce(sides, violations)
-    output.layout(rows, layouts.NOTARY_INCLUSION, per="campanha")
+    output.layout(rows, layouts.NOTARY_INCLUSION, per=["campanha"])
     return rows
 
 
@@ -230,7 +230,7 @@ TYPED = Stage("typed", _typed)
 _LISTED = Stage("listed", _listed)
 
 EXTRACT = titles_stage(NOTARY)
-BASE_TABLE = Stage("base", lambda run: notary.checked_base(run.table("notary_ledger")), reads_inputs=True)
+BASE_TABLE = Stage("base", lambda run: notary.checked_base(run.ledger("notary_ledger")), reads_inputs=True)
 DELIVERY = Stage("delivery", _delivery, lambda run, output, parsed: _publish_lines(output, parsed), reads_inputs=True)
 SYSTEM_CLEAN = Stage(
     "system_clean",

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.text import quoted
+from tieout.jobs.staging import Run, Stage
 from tieout.operators import layouts
 from tieout.operators.rejects import reason_first
 from tieout.sinks.output import Output
+from tieout.sources.files import read_export
 
 # The summary bucket of a contact row.
 CONTACT_KIND = "if(email = '', 'phone', 'mail')"
@@ -16,6 +19,12 @@ def accepted(cleaned: DataFrame, condition: str) -> DataFrame:
     return cleaned.where("outcome = 'accepted'" if "outcome" in cleaned.columns else condition).drop("outcome")
 
 
+def written(run: Run, stage: Stage, layout: layouts.Layout, *folders: str) -> DataFrame:
+    """A stage's import files as the collection system will read them, with the columns that name their folders."""
+    rows = read_export(run.spark, run.path(stage, "import"), list(layout.values()), folders)
+    return rows.select(*(F.col(quoted(heading)).alias(name) for name, heading in layout.items()), *folders)
+
+
 def publish_cleaned(
     output: Output, cleaned: DataFrame, reason: str | None = None, count: dict[str, str] | None = None
 ) -> DataFrame:

@@ -2,12 +2,17 @@
 
 Each stage has a folder with its result as a Parquet table (``rows``) next to the files that it publishes. ``run.json``
 lists the finished stages with their counts. A stage is listed only once all of its files are written.
+
+Single jobs and full runs can share a folder. Running a stage again outdates the stages that were computed from it:
+they are struck from the list, and their import files get an ``_OUTDATED`` mark. All other stages stay finished.
 """
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from itertools import chain, takewhile
@@ -21,11 +26,12 @@ from pyspark.sql.types import StructType
 from tieout import storage
 from tieout.errors import ConfigError, InputError, require_choice
 from tieout.functions.text import quoted
-from tieout.operators.schema import present_columns, stack
+from tieout.operators.schema import canonical_headings, present_columns, stack
 from tieout.operators.screening import Screened
 from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.output import Output
-from tieout.sources.tables import read_for_parsing, read_table
+from tieout.sources.delivered import read_delivery
+from tieout.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +76,9 @@ class Run:
         self.rules = rules
         self._settings = hashlib.sha256(repr((str(data_dir), run_date, rules)).encode()).hexdigest()
         self._finished: dict[str, dict] = {}
+        self._untouched: dict[str, dict] = {}
+        self._sources: dict[str, set[str]] = {}
+        self._planning = threading.local()
         self._tables: dict[str, DataFrame] = {}
         self._results: dict[str, DataFrame] = {}
         self._plans: dict[str, DataFrame] = {}
@@ -80,22 +89,27 @@ class Run:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
-    def raw_text(self, name: str) -> DataFrame:
-        """An input table that is about to be parsed in all its columns."""
-        return read_for_parsing(self.spark, self.data_dir, name)
+    def ledger(self, name: str) -> DataFrame:
+        """The creditor's ledger: the delivered files if the rules name any, else the input table."""
+        if self.rules.delivery.path and name not in self._tables:
+            self._tables[name] = canonical_headings(read_delivery(self.spark, self.rules.delivery))
+        return self.table(name)
+
+    def from_inputs(self) -> "Run":
+        """A run on the same inputs that knows none of this run's results."""
+        fresh = Run(self.spark, "inputs", self.data_dir, run_date=self.run_date, rules=self.rules)
+        fresh._tables = self._tables
+        return fresh
 
     def result(self, stage: Stage) -> DataFrame:
         """A stage's rows: as stored if it has finished, else as a plan."""
-        if stage.name in self._results:
-            return self._results[stage.name]
-        if self.is_finished(stage):
-            return _stored_rows(self.spark, self.folder, stage.name, self._finished[stage.name])
-        # A plan over other stages only holds until one of those is stored.
-        memory = self._results if stage.reads_inputs else self._plans
-        if stage.name not in memory:
-            planned = stage.plan(self)
-            memory[stage.name] = planned.survivors if isinstance(planned, Screened) else planned
-        return memory[stage.name]
+        rows = self._rows(stage)
+        self._note_source(stage)
+        return rows
+
+    def was_computed_from(self, stage: Stage, source: Stage) -> bool:
+        """Whether a finished stage read another, directly or not."""
+        return source.name in self._sources.get(stage.name, ())
 
     def is_finished(self, stage: Stage) -> bool:
         """Whether a stage's result and files are on hand."""
@@ -106,7 +120,8 @@ class Run:
         return self._finished.get(stage.name, {}).get("counts", {})
 
     def path(self, stage: Stage, dataset: str) -> str:
-        """Where a stage puts one of its datasets."""
+        """Where to read one of a stage's datasets."""
+        self._note_source(stage)
         return f"{self.folder}/{stage.name}/{dataset}"
 
     def keep(self, stage: Stage, only: Sequence[str] = ()) -> None:
@@ -129,7 +144,7 @@ class Run:
             if stage.reads_inputs:
                 self.result(stage)
         storage.claim_folder(self.spark, self.folder)
-        self._save_progress()
+        self._outdate({stage.name for stage in chain(*pending)})
         for phase in filter(None, pending):
             with ThreadPoolExecutor(len(phase)) as pool:
                 running = [pool.submit(inheritable_thread_target(self.spark)(self._produce), stage) for stage in phase]
@@ -138,17 +153,57 @@ class Run:
         return self.result(phases[-1][-1])
 
     def earlier_stages(self, same_settings: bool = True) -> dict[str, dict]:
-        """The stages that an earlier run finished in this folder; by default only one with the same settings counts."""
-        progress = storage.read_json(self.spark, f"{self.folder}/run.json") or {}
-        return progress.get("stages", {}) if progress.get("settings") == self._settings or not same_settings else {}
+        """The stages that are finished in this folder; by default only those that ran with the same settings."""
+        stages = (storage.read_json(self.spark, f"{self.folder}/run.json") or {}).get("stages", {})
+        own = {name: entry for name, entry in stages.items() if entry.get("settings") == self._settings}
+        return own if same_settings else stages
 
     def adopt(self, stages: Mapping[str, dict]) -> None:
         """Take over stages from ``earlier_stages`` as finished."""
         self._finished.update(stages)
+        self._sources.update({name: set(entry.get("sources", ())) for name, entry in stages.items()})
+
+    def _rows(self, stage: Stage) -> DataFrame:
+        if stage.name in self._results:
+            return self._results[stage.name]
+        if self.is_finished(stage):
+            return _stored_rows(self.spark, self.folder, stage.name, self._finished[stage.name])
+        # A plan over other stages only holds until one of those is stored.
+        memory = self._results if stage.reads_inputs else self._plans
+        if stage.name not in memory:
+            with self._noting_sources(stage):
+                planned = stage.plan(self)
+            memory[stage.name] = planned.survivors if isinstance(planned, Screened) else planned
+        return memory[stage.name]
+
+    @contextmanager
+    def _noting_sources(self, stage: Stage) -> Iterator[None]:
+        """Note the stages whose results this thread asks for within the block."""
+        outer, self._planning.sources = getattr(self._planning, "sources", set()), set()
+        try:
+            yield
+        finally:
+            self._sources[stage.name], self._planning.sources = self._planning.sources, outer
+
+    def _note_source(self, stage: Stage) -> None:
+        getattr(self._planning, "sources", set()).update({stage.name, *self._sources.get(stage.name, ())})
+
+    def _outdate(self, rerun: set[str]) -> None:
+        self._untouched = self.earlier_stages(same_settings=False)
+        for name, entry in list(self._untouched.items()):
+            if name not in self._finished and rerun & {name, *entry.get("sources", ())}:
+                del self._untouched[name]
+                for files in storage.glob(self.spark, f"{self.folder}/{name}/import*"):
+                    storage.write_bytes(self.spark, f"{files}/_OUTDATED", b"")
+        self._save_progress()
 
     def _produce(self, stage: Stage) -> tuple[DataFrame, dict[str, Any]]:
-        output = Output(self.spark, self.folder, stage.name)
-        planned = self.result(stage) if stage.reads_inputs else stage.plan(self)
+        output = Output(self.spark, self.folder, stage.name, getattr(self.rules, "byte_order_mark", True))
+        if stage.reads_inputs:
+            planned = self.result(stage)
+        else:
+            with self._noting_sources(stage):
+                planned = stage.plan(self)
         if isinstance(planned, Screened):
             rows = output.store_survivors(planned)
         elif stage.publish:
@@ -160,7 +215,13 @@ class Run:
     def _finish(self, stage: Stage, rows: DataFrame, counts: dict[str, Any]) -> None:
         log.info("%s: %s", stage.name, counts)
         self._use(stage, rows)
-        self._finished[stage.name] = {"counts": counts, "schema": rows.schema.toDDL()}
+        self._finished[stage.name] = {
+            "run_date": self.run_date,
+            "settings": self._settings,
+            "sources": sorted(self._sources.get(stage.name, ())),
+            "counts": counts,
+            "schema": rows.schema.toDDL(),
+        }
         self._save_progress()
 
     def _use(self, stage: Stage, stored: DataFrame) -> None:
@@ -168,8 +229,7 @@ class Run:
         self._plans = {}
 
     def _save_progress(self) -> None:
-        progress = {"run_date": self.run_date, "settings": self._settings, "stages": self._finished}
-        storage.write_json(self.spark, f"{self.folder}/run.json", progress)
+        storage.write_json(self.spark, f"{self.folder}/run.json", {"stages": self._untouched | self._finished})
 
 
 @dataclass(frozen=True)
@@ -190,7 +250,7 @@ class Reconciliation:
         """Run all stages, or a single ``stage`` on the results of those before it, and summarise what is on hand.
 
         ``resume`` goes on after the last finished stage of a run with the same settings. ``skip_extraction`` reuses
-        the extracts of any earlier run. Running a stage outdates all later ones.
+        the extracts of any earlier run. Running a stage outdates those that were computed from it.
         """
         if stage and resume:
             raise ConfigError("either run a single stage or resume the whole run")

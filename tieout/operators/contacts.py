@@ -1,5 +1,6 @@
 """Turning a ledger's phone and mail columns into one row per debtor and contact."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -61,10 +62,11 @@ def offered_contacts(rows: DataFrame, keep: list[str], rules: ContactRules = Con
     return screen(offered, [Validator.of("usable", F.when(F.col("is_phone"), phone_ok).otherwise(mail_ok))])
 
 
-def distinct_contacts(contacts: DataFrame, debtor: str, order_by: str) -> DataFrame:
+def distinct_contacts(contacts: DataFrame, debtor: str | Sequence[str], order_by: str) -> DataFrame:
     """The first occurrence of each of a debtor's contacts. Mails that differ only in case are one."""
     comparable = contacts.withColumn("_comparable", F.lower("contact"))
-    return first_per_key(comparable, [debtor, "is_phone", "_comparable"], [order_by, "position"]).drop("_comparable")
+    keys = [*([debtor] if isinstance(debtor, str) else debtor), "is_phone", "_comparable"]
+    return first_per_key(comparable, keys, [order_by, "position"]).drop("_comparable")
 
 
 def contact_layout(contacts: DataFrame, run_date: date, rules: ContactRules = ContactRules()) -> DataFrame:

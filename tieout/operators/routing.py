@@ -15,6 +15,9 @@ Splitter = Callable[[DataFrame], DataFrame]
 
 JUDICIAL, EXTRAJUDICIAL = "judicial", "extrajudicial"
 
+# Values are upper-cased for their routes, so none can have this one.
+OVERFLOW = "overflow"
+
 # What a creditor's own litigation column holds for yes.
 _FLAG_WORDS = ("1", "SIM", "TRUE", "JUDICIAL")
 
@@ -50,17 +53,21 @@ def by_list(
     return split
 
 
-def by_distinct_value(column: str, order_by: str, prefix: str = "", max_groups: int = 100) -> Splitter:
-    """Give each value of a column its own route, for the first ``max_groups`` values to appear; null is NAN.
+def by_distinct_value(column: str, order_by: str, prefix: str = "", max_groups: int | None = None) -> Splitter:
+    """Give each value of a column its own route; null is NAN.
 
-    The limit protects the output folder from a column with too many values. Rows with later values are left out.
+    ``max_groups`` protects the output folder from a column with too many values: only so many get their own route,
+    in order of appearance, and the rows of all later ones share the route ``OVERFLOW``.
     """
 
     def split(rows: DataFrame) -> DataFrame:
         routed = rows.withColumn("route", F.concat(F.lit(prefix), F.coalesce(comparable(quoted(column)), F.lit("NAN"))))
+        if max_groups is None:
+            return routed
         first_seen = routed.groupBy("route").agg(F.min(quoted(order_by)).alias("first_seen"))
-        kept = first_seen.orderBy("first_seen", "route").limit(max_groups).select("route")
-        return routed.join(F.broadcast(kept), "route", "left_semi")
+        earliest = first_seen.orderBy("first_seen", "route").limit(max_groups).select("route")
+        own_route = F.when(F.col("_has_own"), F.col("route")).otherwise(OVERFLOW)
+        return flag_keys(routed, "route", _has_own=earliest).withColumn("route", own_route).drop("_has_own")
 
     return split
 

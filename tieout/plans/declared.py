@@ -5,7 +5,7 @@ A side goes through these steps, all optional but for the loader and the key:
 
 1. ``loader``, then the SQL condition ``where``, then the caller's ``before`` hook;
 2. tidying of its text, unless ``tidy`` is false; ``renames``; a check of its ``required_columns``;
-3. ``key`` makes ``title_key``, and ``id_column`` (else a hash of the row) becomes ``source_id``;
+3. ``key`` makes ``title_key``, and ``id_column`` (else a file's record number, else a hash) becomes ``source_id``;
 4. ``validators`` set invalid rows aside, and a ``splitter`` routes the others.
 
 The processors then run in order on the valid rows, and every dataset that they leave is passed to the ``after`` hook
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tieout.errors import ConfigError
 from tieout.functions.text import quoted
 from tieout.operators.rejects import reason_first
-from tieout.operators.schema import require_columns, tidy_columns
+from tieout.operators.schema import find_column, require_columns, tidy_columns
 from tieout.operators.screening import Screened, screen
-from tieout.plans.parts import Declaration, Registry, check_options, enabled
+from tieout.plans.parts import RECORD_NUMBER, Declaration, Registry, check_options, enabled
 from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.output import Output
 from tieout.storage import measured, store
@@ -143,7 +143,8 @@ def _screen_side(name: str, side: Declaration, registry: Registry, hooks: Hooks,
         rows = tidy_columns(rows)
     rows = rows.withColumnsRenamed(dict(side.get("renames", {})))
     require_columns(rows, side.get("required_columns", ()), f"the {name} side")
-    source_id = F.col(quoted(side["id_column"])) if "id_column" in side else F.xxhash64(*map(quoted, rows.columns))
+    id_column = side.get("id_column") or find_column(rows, RECORD_NUMBER)
+    source_id = F.col(quoted(id_column)) if id_column else F.xxhash64(*map(quoted, rows.columns))
     title_key = registry.build("key", side["key"], rows=rows, **supplied)
     validators = registry.build_all("validator", side.get("validators", ()), **supplied)
     return screen(rows.withColumns({"title_key": title_key, "source_id": source_id}), validators)

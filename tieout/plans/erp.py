@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tieout.operators.schema import first_present, require_columns, tidy_columns
 from tieout.operators.screening import Screened, Validator, screen
 from tieout.operators.validators import terms
 from tieout.sources.collection_system import OPEN
+from tieout.sources.delivered import Delivery
 
 WITH_RECEIPT, WITHOUT_RECEIPT = "com_recebimento", "sem_recebimento"
 
@@ -39,7 +41,7 @@ class ErpRules:
     """The shape of the creditor's export and the terms agreed with it.
 
     ``due_from`` and ``due_until`` bound the system's extract. ``sum_receipts`` settles a title once, with the total
-    of its receipts, and not once per receipt.
+    of its receipts, and not once per receipt. A contact is listed once per value of the ``contacts_once_per`` columns.
     """
 
     creditor_document: str = "22.222.222/2222-22"
@@ -58,6 +60,9 @@ class ErpRules:
     sum_receipts: bool = False
     handback_campaign_terms: tuple[str, ...] = ("ERP",)
     contacts: ContactRules = ContactRules(phone_columns=("telefone",), phone_digits=None)
+    contacts_once_per: tuple[str, ...] = ("cpf_cnpj",)
+    delivery: Delivery = Delivery()
+    byte_order_mark: bool = True
 
 
 RULES = ErpRules()
@@ -120,7 +125,7 @@ def screen_departed(system: DataFrame, ledger: DataFrame, agreements: DataFrame,
         Validator.absent("not_in_ledger", "title_key", ledger.select("title_key")),
         Validator.absent("no_agreement", digits("cpfcnpj_cliente"), under_agreement),
     ]
-    return screen(system, steps)
+    return screen(system, steps, selective=True)
 
 
 def settlement_layout(departed: DataFrame, receipts: DataFrame, rules: ErpRules = RULES) -> DataFrame:
@@ -147,14 +152,14 @@ def settlement_layout(departed: DataFrame, receipts: DataFrame, rules: ErpRules
 def screen_withdrawn(system: DataFrame, ledger: DataFrame, receipts: DataFrame, rules: ErpRules = RULES) -> Screened:
     """Screen the system's titles for hand-back: open in one of the creditor's campaigns, but neither owed nor paid."""
     owed = terms("dsc_sit_venda", rules.open_statuses).keep(ledger)
-    known = flag_keys(system, "title_key", is_owed=owed.select("title_key"), is_paid=receipts.select("title_key"))
+    lists = {"is_owed": owed.select("title_key"), "is_paid": receipts.select("title_key")}
     steps = [
         terms("status_titulo", OPEN, name="open"),
         terms("campanha", rules.handback_campaign_terms, mode="contains", compare="folded", name="campaign"),
-        Validator.of("not_owed", ~F.col("is_owed")),
+        Validator("not_owed", lambda rows: ~F.col("is_owed"), partial(flag_keys, key="title_key", **lists)),
         Validator.of("not_paid", ~F.col("is_paid")),
     ]
-    return screen(known, steps)
+    return screen(system, steps, selective=True)
 
 
 def handback_layout(withdrawn: DataFrame, sued: DataFrame | None, run_date: date, rules: ErpRules = RULES) -> DataFrame:
@@ -177,13 +182,14 @@ def handback_conflicts(
 
 def screen_contacts(missing: DataFrame, rules: ErpRules = RULES) -> Screened:
     """Screen the phones and mails on the titles that are being included. A debtor's other titles do not count."""
-    return contacts.offered_contacts(missing, ["row_id", "cpf_cnpj", "nome_razao_social"], rules.contacts)
+    kept = list(dict.fromkeys(["row_id", "cpf_cnpj", "nome_razao_social", *rules.contacts_once_per]))
+    return contacts.offered_contacts(require_columns(missing, kept, "the ledger"), kept, rules.contacts)
 
 
 def contact_layout(usable: DataFrame, run_date: date, rules: ErpRules = RULES) -> DataFrame:
-    """Each usable contact once per spelling of the debtor's document, in the contact layout."""
-    distinct = contacts.distinct_contacts(usable, "cpf_cnpj", "row_id").withColumnRenamed("cpf_cnpj", "cpfcnpj_cliente")
-    return contacts.contact_layout(distinct, run_date, rules.contacts)
+    """Each usable contact once, by default per spelling of the debtor's document, in the contact layout."""
+    distinct = contacts.distinct_contacts(usable, rules.contacts_once_per, "row_id")
+    return contacts.contact_layout(distinct.withColumnRenamed("cpf_cnpj", "cpfcnpj_cliente"), run_date, rules.contacts)
 
 
 def _all_present(columns: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tieout.operators.screening import Screened, Validator, screen, still_standi
 from tieout.operators.validators import terms
 from tieout.sources.archives import SNAPSHOT_FORMAT
 from tieout.sources.collection_system import HANDED_BACK, OPEN, SETTLED
+from tieout.sources.delivered import Delivery
 
 FILTERS = ("status", "types", "ageing", "blocklist")
 
@@ -53,7 +55,7 @@ SYSTEM_COLUMNS = (
 DECIDING_COLUMNS = ("title_key", "cpfcnpj_cliente", "document", "vencimento", "status_titulo", "tipo_parcela")
 _SHARED_COLUMNS = (*DECIDING_COLUMNS, "parcela", "nome_razao_social", "valor")
 INCLUSION_COLUMNS = (*_SHARED_COLUMNS, "numero_contrato", "valor_unreadable", "empreendimento")
-_SETTLEMENT_COLUMNS = (*_SHARED_COLUMNS, "cnpj_credor", "dt_baixa", "valor_recebido", "is_judicial", "tipo_fluxo")
+SETTLEMENT_COLUMNS = (*_SHARED_COLUMNS, "cnpj_credor", "dt_baixa", "valor_recebido", "is_judicial", "tipo_fluxo")
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,8 @@ class InstalmentRules:
     handback_campaign_terms: tuple[str, ...] = ()
     handback_excluded_statuses: tuple[str, ...] = ()
     contacts: ContactRules = ContactRules(phone_columns=("tel_residencial", "tel_comercial", "tel_celular"))
+    delivery: Delivery = Delivery()
+    byte_order_mark: bool = True
 
     def __post_init__(self):
         for name in self.filters:
@@ -84,10 +88,12 @@ RULES = InstalmentRules()
 def typed_rows(ledger: DataFrame, rules: InstalmentRules = RULES) -> DataFrame:
     """Every row of an export under canonical names: tidied, typed, keyed, and with the ``reasons`` to reject it.
 
-    A due date or amount that cannot be read becomes null, and its text is kept in ``<column>_unreadable``.
+    A due date or amount that cannot be read becomes null, and its text is kept in ``<column>_unreadable``. The type
+    column is required while its filter is on, as no title would pass without it and all would be handed back.
     """
     named = canonical_headings(ledger, SNAPSHOT_FORMAT.synonyms)
-    require_columns(named, SNAPSHOT_FORMAT.required, "the ledger")
+    filtered_on = ["tipo_parcela"] if "types" in rules.filters and rules.collectable_types else []
+    require_columns(named, [*SNAPSHOT_FORMAT.required, *filtered_on], "the ledger")
     rows = tidy_columns(with_blank_columns(named, _OPTIONAL_COLUMNS), leave=("vencimento", "valor"))
     amount = parse_amount("valor")
     typed = {
@@ -185,10 +191,11 @@ def missing_titles(eligible: DataFrame, system: DataFrame, sued: DataFrame | Non
     return by_litigation(without_keys(eligible, "title_key", system.select("parcela")), sued)
 
 
-def inclusion_layout(missing: DataFrame, rules: InstalmentRules = RULES) -> DataFrame:
+def inclusion_layout(missing: DataFrame, rules: InstalmentRules = RULES, *kept: str) -> DataFrame:
     """Missing titles in the system's import layout. An unreadable amount is passed on as it was written."""
     return layouts.as_text(
         missing,
+        *kept,
         route="route",
         cpfcnpj_cliente="cpfcnpj_cliente",
         nome_razao_social="nome_razao_social",
@@ -227,7 +234,7 @@ def screen_paid(titles: DataFrame, system: DataFrame, blocked: DataFrame, rules:
         *(step for step in optional if step.name in rules.filters),
         Validator.present("result", "title_key", open_keys),
     ]
-    return screen(titles.selectExpr(*present_columns(titles, _SETTLEMENT_COLUMNS)), steps, selective=True)
+    return screen(titles.selectExpr(*present_columns(titles, SETTLEMENT_COLUMNS)), steps, selective=True)
 
 
 def settlement_layout(paid: DataFrame, sued: DataFrame | None, rules: InstalmentRules = RULES) -> DataFrame:
@@ -251,14 +258,14 @@ def screen_uncollectable(
     system: DataFrame, eligible: DataFrame, settled_keys: DataFrame, rules: InstalmentRules = RULES
 ) -> Screened:
     """Screen the system's titles for hand-back: open, but neither eligible any more nor being settled."""
-    known = flag_keys(system, "parcela", is_eligible=eligible.select("title_key"), is_settled=settled_keys)
+    flagged = partial(flag_keys, key="parcela", is_eligible=eligible.select("title_key"), is_settled=settled_keys)
     steps = [terms("status_titulo", rules.system_open_statuses, name="open")]
     if rules.handback_campaign_terms:
         steps.append(terms("campanha", rules.handback_campaign_terms, (), "contains", "folded", "campaign"))
     if rules.handback_excluded_statuses:
         steps.append(terms("status_titulo", (), rules.handback_excluded_statuses, "exact", "folded", "status"))
-    steps += [Validator.of("not_eligible", ~F.col("is_eligible")), Validator.of("not_settled", ~F.col("is_settled"))]
-    return screen(known, steps)
+    steps.append(Validator("not_eligible", lambda rows: ~F.col("is_eligible"), flagged))
+    return screen(system, [*steps, Validator.of("not_settled", ~F.col("is_settled"))], selective=True)
 
 
 def funnels(

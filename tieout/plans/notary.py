@@ -27,6 +27,7 @@ from tieout.operators.schema import (
 )
 from tieout.operators.screening import Screened, Validator, screen
 from tieout.operators.validators import has_term, terms
+from tieout.sources.delivered import Delivery
 
 # The campaigns for recent protests, for old ones, and for debtors who are already in the special portfolio.
 RECENT_CAMPAIGN, OLD_CAMPAIGN, SPECIAL_CAMPAIGN = "Campanha 58", "Campanha 94", "Campanha 78"
@@ -60,6 +61,13 @@ class NotaryRules:
     special_campaign_term: str = "78"
     system_open_statuses: tuple[str, ...] = ("ABERTO", "EM ABERTO", "A", "0")
     sum_payments: bool = False
+    delivery: Delivery = Delivery()
+    byte_order_mark: bool = True
+
+    @property
+    def reads_text(self) -> bool:
+        """Whether the base comes from the text files. A ``delivery`` of CSV or ZIP files takes precedence."""
+        return self.base_from_text and not self.delivery.path
 
 
 RULES = NotaryRules()

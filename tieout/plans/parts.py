@@ -20,19 +20,25 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tieout.errors import ConfigError, InputError, require_choice
+from tieout.errors import ConfigError, require_choice
 from tieout.functions import keys
+from tieout.functions.headings import heading_name
+from tieout.functions.text import quoted
 from tieout.operators import routing, validators
-from tieout.operators.schema import fallback_key, upper_headings
+from tieout.operators.schema import canonical_headings, fallback_key, require_columns, upper_headings
 from tieout.operators.screening import Validator
 from tieout.plans import processors
-from tieout.sources import archives, files
+from tieout.sources import files
 from tieout.sources.database import read_database
+from tieout.sources.delivered import Delivery, read_delivery
 from tieout.sources.tables import read_table
-from tieout.storage import materialize
+from tieout.storage import is_folder
 
 Declaration = Mapping[str, Any]
 
+# The column in which the loaders of files number their records.
+RECORD_NUMBER = "record_no"
+
 _SUPPLIED = ("spark", "data_dir", "run_date", "rows", "datasets")
 _NESTED = {"source": "loader", "validators": "validator", "splitter": "splitter"}
 
@@ -42,30 +48,40 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def load_csv(spark: SparkSession, data_dir: str, path: str, separator: str = ";", encoding: str = "UTF-8") -> DataFrame:
-    """The newest CSV file that matches a pattern in the run's data folder."""
-    newest = files.newest_file(spark, f"{data_dir}/{path}")
-    return upper_headings(files.read_delimited(spark, newest, sep=separator, encoding=encoding))
+def load_csv(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    separator: str = ";",
+    encoding: str = "UTF-8",
+    multi_line: bool = True,
+) -> DataFrame:
+    """A folder of CSV files in the run's data folder, or the newest file that matches a pattern there."""
+    location = _delivered(spark, data_dir, path)
+    delivery = Delivery(location, separator=separator, encoding=encoding, multi_line=multi_line)
+    return upper_headings(read_delivery(spark, delivery, RECORD_NUMBER))
 
 
 def load_zip(
     spark: SparkSession,
     data_dir: str,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] = (),
     member: str | None = None,
+    preferred_member: str | None = None,
     separator: str = ";",
-    encoding: str = "utf-8-sig",
+    encoding: str = "UTF-8",
     password: str | None = None,
 ) -> DataFrame:
-    """The named columns of one or all CSV members of the newest ZIP that matches a pattern in the data folder."""
-    archive = archives.read_archive_folder(spark, files.newest_file(spark, f"{data_dir}/{path}"))
-    member_format = archives.MemberFormat(tuple(columns), separator=separator, encoding=encoding, password=password)
-    unpacked = materialize(archives.unpack(archive, member_format))
-    if fault := archives.faults(unpacked).first():
-        raise InputError(f"{fault.file_name}: {fault.fault}")
-    wanted = unpacked.where(unpacked.member_name == member) if member else unpacked
-    return wanted.select("member_name", "record_no", *columns)
+    """A folder of ZIP files or the newest that matches, as ``Delivery`` describes. Any ``columns`` must be there."""
+    location = _delivered(spark, data_dir, path)
+    delivery = Delivery(location, member, preferred_member, separator, encoding, password=password)
+    rows = read_delivery(spark, delivery, RECORD_NUMBER)
+    if not columns:
+        return upper_headings(rows)
+    names = [heading_name(column) for column in columns]
+    rows = require_columns(canonical_headings(rows), names, location)
+    return rows.select(RECORD_NUMBER, *map(quoted, names)).toDF(RECORD_NUMBER, *columns)
 
 
 def load_json(spark: SparkSession, data_dir: str, path: str, records_at: str | None = None) -> DataFrame:
@@ -73,6 +89,11 @@ def load_json(spark: SparkSession, data_dir: str, path: str, records_at: str | N
     return files.read_json_records(spark, f"{data_dir}/{path}", records_at)
 
 
+def _delivered(spark: SparkSession, data_dir: str, path: str) -> str:
+    location = f"{data_dir}/{path}"
+    return location if is_folder(spark, location) else files.newest_file(spark, location)
+
+
 _BUILT_IN: dict[str, dict[str, Callable]] = {
     "loader": {"table": load_table, "csv": load_csv, "zip": load_zip, "json": load_json, "database": read_database},
     "key": {

@@ -20,15 +20,19 @@ def write_delimited(
     name: str,
     partition_by: Sequence[str] = (),
     order_by: Sequence[ColumnOrName] = (),
+    byte_order_mark: bool = False,
     **options,
 ) -> str:
     """Write the rows unchanged as the dataset ``name`` in a folder, replacing its earlier version. Returns its path.
 
     With ``order_by`` the part files, taken by name, are in that order. A hash of the row breaks ties, which lets
-    the sort spread a dominant value over many files.
+    the sort spread a dominant value over many files. A ``byte_order_mark`` tells spreadsheets that a file is UTF-8.
     """
     if order_by:
         rows = rows.orderBy(*partition_by, *order_by, F.xxhash64(*map(quoted, rows.columns)))
+    if byte_order_mark:
+        first = next(heading for heading in rows.columns if heading not in partition_by)
+        rows = rows.withColumnRenamed(first, f"\N{BYTE ORDER MARK}{first}")
     path = f"{folder}/{name}"
     writer = rows.write.options(partitionOverwriteMode="static", **(CSV_DIALECT | _VERBATIM | options))
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")

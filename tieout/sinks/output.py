@@ -17,11 +17,13 @@ log = logging.getLogger(__name__)
 class Output:
     """Writes the datasets of a job into ``root/name``, each replacing its earlier version, and gathers their counts.
 
-    Without a root, a new folder in shared storage is used. A folder that holds anything else is refused.
+    Without a root, a new folder in shared storage is used. A folder that holds anything else is refused. Import files
+    start with a byte-order mark unless that is switched off.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None, name: str):
+    def __init__(self, spark: SparkSession, root: str | None, name: str, byte_order_mark: bool = True):
         self.spark = spark
+        self.byte_order_mark = byte_order_mark
         self.name = name
         self.folder = storage.claim_folder(spark, f"{root or storage.new_folder(spark, 'output')}/{name}")
         self.counts: dict[str, Any] = {}
@@ -40,9 +42,11 @@ class Output:
         outcomes = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("accepted", "rejected")}
         return self.store(judged, ["outcome"], outcomes | dict(count or {}))
 
-    def store_routes(self, routed: DataFrame, route: str = "route") -> DataFrame:
+    def store_routes(
+        self, routed: DataFrame, route: str = "route", count: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Store the result with each route's rows in a folder of their own."""
-        return self.store(routed.withColumn("folder", folder_name(route)), ["folder"]).drop("folder")
+        return self.store(routed.withColumn("folder", folder_name(route)), ["folder"], count).drop("folder")
 
     def store_survivors(self, screened: Screened) -> DataFrame:
         """Store the rows that passed every step, counting those that each step let through in the same pass."""
@@ -57,10 +61,11 @@ class Output:
         """Write a dataset as delimited files, with each route's rows in a folder of their own."""
         return self.csv(routed.withColumn("folder", folder_name("route")), name, partition_by=["folder"], **options)
 
-    def layout(self, rows: DataFrame, layout: Layout, name: str = "import", per: str | None = None, **options) -> str:
+    def layout(self, rows: DataFrame, layout: Layout, name: str = "import", per: Sequence[str] = (), **options) -> str:
         """Write import files, in one folder ``per`` route. An empty result gives a file with just the header."""
-        routes = [per] if per and self.counts.get("rows") != 0 else []
-        return self.csv(with_headings(rows, layout, *routes), name, partition_by=routes, **options)
+        routes = per if self.counts.get("rows") != 0 else ()
+        headed = with_headings(rows, layout, *routes)
+        return self.csv(headed, name, partition_by=routes, byte_order_mark=self.byte_order_mark, **options)
 
     def report(self, **counts: Any) -> None:
         """Log all counts and save them as ``report.json``."""

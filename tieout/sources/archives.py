@@ -1,19 +1,21 @@
 """Mailed ZIP archives of CSV snapshots.
 
-Spark cannot open a ZIP, so this is the one place where rows pass through Python. Each task opens the archives of
+Spark cannot open a ZIP, so these rows pass through Python. Each task opens the archives of
 its own partition and streams their records on in Arrow batches, so no member is ever held unpacked in memory.
 """
 
 import csv
 import io
+import lzma
 import sys
 import zipfile
 import zlib
 from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 from typing import IO
 
 import pyarrow as pa
@@ -31,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(headings)
 
 _BATCH_ROWS = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 Opener = Callable[[], IO[bytes]]
 
@@ -73,12 +75,15 @@ SNAPSHOT_FORMAT = MemberFormat(
 
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ZIP and CSV files under a folder as a table of archives. A file's feed is the folder that holds it."""
+    """Read the ZIP and CSV files under a folder as a table of archives. A file's feed is the folder that holds it.
+
+    A file that comes again under its old name, with another time or size, is a new archive.
+    """
     files = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{[zZ][iI][pP],[cC][sS][vV]}"
     )
     return files.select(
-        F.xxhash64("path").alias("archive_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
         F.regexp_extract("path", "([^/]*)/[^/]*$", 1).alias("feed"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("sent_at"),
@@ -125,6 +130,18 @@ def newest_deliveries(archives: DataFrame, min_bytes: int, member_format: Member
     )
 
 
+def member_lines(
+    archives: DataFrame, member_format: MemberFormat, member: str | None = None, preferred: str | None = None
+) -> DataFrame:
+    """The ``values`` of each line of the chosen CSV members, by ``position``; a header has none. Or else a ``fault``.
+
+    Chosen are all members that match the name or pattern ``member``. Without one, it is the first that matches
+    ``preferred``, or else the first of all.
+    """
+    read = partial(_chosen_lines, member_format=member_format, member=member, preferred=preferred)
+    return _per_archive(archives, read, "fault string, position long, values array<string>")
+
+
 def _per_archive(archives: DataFrame, read: Callable[[str, bytes], Iterable[tuple]], fields: str) -> DataFrame:
     """Describe each archive, and add the fields of every tuple that ``read`` makes of its file name and content."""
     described = archives.select("archive_id", "feed", "sent_at", "file_name", "content")
@@ -165,13 +182,32 @@ def _archive_rows(file_name: str, content: bytes, member_format: MemberFormat) -
             yield name, None, record_numbers[name], *(values[at] or None if at < len(values) else None for at in wanted)
 
 
+def _chosen_lines(
+    file_name: str, content: bytes, member_format: MemberFormat, member: str | None, preferred: str | None
+) -> Iterator[tuple]:
+    def matching(pattern: str | None) -> list[Opener]:
+        return [opener for name, opener in members if pattern and (name == pattern or fnmatchcase(name, pattern))]
+
+    try:
+        members, positions = _members(file_name, content, member_format), count()
+        chosen = matching(member) if member else (matching(preferred) or matching("*"))[:1]
+        if not chosen:
+            yield f"no CSV member {member or ''}".strip(), None, None
+        for lines in (_csv_records(opener, member_format) for opener in chosen):
+            header = next(lines, None)
+            yield None if header else "a member is empty", None, header
+            yield from ((None, next(positions), values) for values in lines)
+    except _DAMAGE as damage:
+        yield f"unreadable archive: {damage}", None, None
+
+
 def _first_member_size(file_name: str, content: bytes, member_format: MemberFormat) -> Iterator[tuple]:
     try:
         _, opener = _members(file_name, content, member_format)[0]
-        count = sum(1 for _ in islice(_csv_records(opener, member_format), 1, None))
+        size = sum(1 for _ in islice(_csv_records(opener, member_format), 1, None))
     except (IndexError, *_DAMAGE):
-        count = None
-    yield len(content), count
+        size = None
+    yield len(content), size
 
 
 def _members(file_name: str, content: bytes, member_format: MemberFormat) -> list[tuple[str, Opener]]:

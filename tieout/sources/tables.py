@@ -5,11 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import InputError
 from tieout.operators.schema import require_columns
-from tieout.storage import file_size
-
-# Spark does not cut a file into pieces smaller than the first; parsing text is worth a task for the second.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_PARSING_TASK_BYTES = 384 * 2**10
 
 # The columns that the agency's own tables always have. A creditor's export varies, and is checked by its own rules.
 _FIXED_COLUMNS = {
@@ -39,15 +34,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     except AnalysisException as error:
         raise InputError(f"cannot read the table {name} in {data_dir}: {error.getCondition()}") from error
     return require_columns(rows, _FIXED_COLUMNS.get(name, "").split(), name)
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows cost far more to parse than to move.
-
-    A single file that is too small for Spark to split among the cores is dealt out by its first column, the row id.
-    Any larger table, and any folder of files, is read as it lies, without a shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    size, cores = file_size(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
-    tasks = min(size // _PARSING_TASK_BYTES, cores)
-    return rows.repartition(tasks, rows[0]) if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows

@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +20,7 @@ from tieout.errors import ConfigError
 from tieout.functions.text import quoted
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORK_FOLDER = "spark.tieout.workFolder"
 
 
 class Stored(NamedTuple):
@@ -43,7 +44,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing else uses."""
-    return f"{shared_root(spark)}/tieout/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_WORK_FOLDER, "") or f"{shared_root(spark)}/tieout"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
@@ -68,14 +70,18 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every intermediate table and unnamed output that the session makes within it.
+
+    DataFrames that jobs return may read such tables, so write them out inside the block.
+    """
+    with scratch_folder(spark) as folder, _setting(spark, _WORK_FOLDER, folder):
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action in a block as it ends, not at some later garbage collection."""
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def measured(rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
@@ -113,11 +119,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """The size of a file in bytes; 0 for a folder."""
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a path names a folder."""
     filesystem, path = _locate(spark, location)
-    status = filesystem.getFileStatus(path)
-    return status.getLen() if status.isFile() else 0
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -155,6 +160,19 @@ def read_json(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -54,7 +54,8 @@ def stream_delivery_inclusion(
 ) -> DataFrame:
     """Run the inclusion on each delivery as it arrives, against the system and the lists as they stood at the start.
 
-    Each archive is judged on its own, as of the day it was sent. All archives of a batch share one plan.
+    Each archive is judged on its own, as of the day it was sent, and has import files of its own. All archives of
+    a batch share one plan.
     """
     output = Output(spark, output_dir, "delivery_inclusion")
     included = BatchLog(spark, f"{output.folder}/included", _INCLUDED_SCHEMA)
@@ -73,8 +74,8 @@ def stream_delivery_inclusion(
                 missing = materialize(_missing_titles(typed, held, blocked, sued, rules), scratch)
                 refused.write(faults(unpacked), batch_id)
                 output.csv(reason_first(typed.where("reasons IS NOT NULL"), "reasons"), f"rejected/batch={batch_id}")
-                files = instalment.inclusion_layout(missing, rules)
-                output.layout(files, layouts.INSTALMENT_INCLUSION, f"import/batch={batch_id}", per="route")
+                files = instalment.inclusion_layout(missing, rules, "archive_id").hint("rebalance", "archive_id")
+                output.layout(files, layouts.INSTALMENT_INCLUSION, f"import/batch={batch_id}", ["archive_id", "route"])
                 included.write(missing.withColumn("parcela", F.col("title_key")), batch_id, partition_by=["route"])
 
         run_stream(_arrivals(spark, data_dir, pace).writeStream.foreachBatch(reconcile), output.folder, pace)
