@@ -20,6 +20,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tieout.llm.arrays import from_binary, merge_spans, offsets_of, owners, run_heads, sums, to_binary
 from tieout.llm.frames import require_range, shuffle_partitions, uniform, unused_prefix, with_facts, with_fields
@@ -27,7 +28,7 @@ from tieout.llm.prefix_free import PLACE, Parse, Parser, condense, repeated_plac
 from tieout.llm.workers import Batches, map_batches, map_values, text_bytes
 from tieout.storage import materialize, short_lived_shuffles
 
-_BLOCK_FIELDS = "target long, phrases binary, places binary"
+_BLOCK_FIELDS = "target long, origin long, phrases binary, places binary"
 _RESULT_FIELDS = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 _PORTION_PHRASES = 2**18
@@ -100,9 +101,12 @@ def _repeated_spans(texts: DataFrame, parser: Parser, fan_out: int) -> DataFrame
         widths.insert(0, widths[0] * fan_out)
     tasks = max(min(shuffle_partitions(texts.sparkSession), parser.shards), math.ceil(parser.shards / 64))
 
+    # What a task sends where depends on the order of its input. Sorting fixes that order, so a task that is repeated
+    # after an executor is lost sends exactly what it sent before.
     def shuffled(blocks: DataFrame) -> DataFrame:
-        return blocks.repartition(tasks, "target").sortWithinPartitions("target")
+        return blocks.repartition(tasks, "target").sortWithinPartitions("target", "origin")
 
+    texts = texts.sortWithinPartitions("doc_id", "variant")
     blocks = shuffled(map_batches(texts, partial(_send, parser=parser, width=widths[0]), _BLOCK_FIELDS))
     for width in widths[1:]:
         blocks = shuffled(map_batches(blocks, partial(_relay, depth=parser.depth, width=width), _BLOCK_FIELDS))
@@ -154,8 +158,8 @@ def _portions(parts: Iterable[Parse]) -> Iterator[Parse]:
 def _deal(parts: Iterable[Parse], depth: int, width: int) -> Batches:
     """Pack phrases into one block per run of ``width`` shards. The blocks of a run take turns among as many targets."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for number, portion in enumerate(_portions(parts)):
-        turn = hash((TaskContext.get().partitionId(), number)) % width
+    for origin, portion in enumerate(_portions(parts), TaskContext.get().partitionId() << 32):
+        turn = xxh64_intdigest(origin.to_bytes(8)) % width
         portion = condense(portion, depth)
         portion = portion.take(np.argsort(portion.places["shard"] // width, kind="stable"))
         targets = portion.places["shard"].astype(np.int64) // width * width + turn
@@ -166,7 +170,8 @@ def _deal(parts: Iterable[Parse], depth: int, width: int) -> Batches:
         blocks = list(pairwise([*firsts, len(targets)]))
         phrases = [compressor.compress(data[offsets[start] : offsets[stop]]) for start, stop in blocks]
         places = [compressor.compress(planes[:, start:stop].tobytes()) for start, stop in blocks]
-        yield pa.record_batch({"target": targets[firsts], "phrases": phrases, "places": places})
+        origins = np.full(len(blocks), origin)
+        yield pa.record_batch({"target": targets[firsts], "origin": origins, "phrases": phrases, "places": places})
 
 
 def _received(batches: Batches) -> Iterator[Iterator[Parse]]:
