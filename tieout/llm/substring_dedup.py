@@ -32,6 +32,7 @@ _BLOCK_FIELDS = "target long, origin long, phrases binary, places binary"
 _RESULT_FIELDS = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 _PORTION_PHRASES = 2**18
+_SHARDS_PER_TASK = 16
 _SIGHTINGS_OF_HOT_TRIGGER = 64
 _MOST_HOT_TRIGGERS = 2**20
 
@@ -99,12 +100,13 @@ def _repeated_spans(texts: DataFrame, parser: Parser, fan_out: int) -> DataFrame
     widths = [1]
     while widths[0] * fan_out < parser.shards:
         widths.insert(0, widths[0] * fan_out)
-    tasks = max(min(shuffle_partitions(texts.sparkSession), parser.shards), math.ceil(parser.shards / 64))
+    tasks = max(min(shuffle_partitions(texts.sparkSession), parser.shards), parser.shards // _SHARDS_PER_TASK)
 
     # What a task sends where depends on the order of its input. Sorting fixes that order, so a task that is repeated
     # after an executor is lost sends exactly what it sent before.
     def shuffled(blocks: DataFrame) -> DataFrame:
-        return blocks.repartition(tasks, "target").sortWithinPartitions("target", "origin")
+        task = (F.col("target") % tasks).cast("int")
+        return blocks.repartitionById(tasks, task).sortWithinPartitions("target", "origin")
 
     texts = texts.sortWithinPartitions("doc_id", "variant")
     blocks = shuffled(map_batches(texts, partial(_send, parser=parser, width=widths[0]), _BLOCK_FIELDS))
