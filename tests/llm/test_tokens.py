@@ -27,6 +27,7 @@ from tests.llm.corpus import (
 from tieout.errors import ConfigError, InputError
 from tieout.llm import jobs, perfect_hash, tokenizing
 from tieout.llm.arrays import even_slices
+from tieout.llm.cli import run_command
 from tieout.llm.token_counts import count_tokens
 from tieout.llm.token_store import TokenStore, write_token_store
 from tieout.llm.tokenizing import TokenizerFile
@@ -138,3 +139,10 @@ def test_the_jobs_on_the_sample(spark):
     starts = accumulate((len(own) + 1 for own in ids.values()), initial=0)
     stored = [(key, at, len(ids[key]) + 1, zlib.crc32(np.array([*ids[key], 2], "<u4"))) for key, at in zip(ids, starts)]
     assert sorted(jobs.token_store_round_trip(spark, folder).collect()) == stored
+
+
+def test_the_command_line_leaves_the_store_and_its_report(spark, tmp_path):
+    folders = ["--data", str(sample_dir("sf0.001")), "--output", str(tmp_path)]
+    assert run_command({"store": jobs.token_store_round_trip}, ["store", *folders]) == 0
+    assert spark.read.parquet(str(tmp_path / "store/rows")).count() == len(sample_texts())
+    assert TokenStore.open(str(tmp_path / "token_store")).get(7).tolist() == [*library_ids(sample_texts()[7]), 2]

@@ -91,6 +91,20 @@ def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_documents(spark, data_dir), epochs=1.5, target_entropy=0.98, max_epochs=4)
 
 
+JOBS = (
+    suffix_array_dedup,
+    simhash_near_dedup,
+    mixture_packing,
+    exact_top_k_search,
+    language_identification,
+    token_store_round_trip,
+    cross_site_line_dedup,
+    adaptive_quality_rules,
+    token_counts,
+    temperature_mixing,
+)
+
+
 def packing_report(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2,048 tokens, and list the pieces with a checksum in place of their ids."""
     pieces = pack_documents(docs, PACKING_END_ID, window_tokens=2048)
