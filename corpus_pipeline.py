@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given. Nulls, repeated rows and repeated ids are treated as the stage's
+operator documents, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.llm.cli import run_command
 from tieout.llm.jobs import is_held_out, packing_report
 from tieout.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from tieout.llm.line_dedup import remove_boilerplate
@@ -79,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole row as ``document``, where no result of theirs can replace a column."""
     return docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    raise SystemExit(run_command({"run": run}))
