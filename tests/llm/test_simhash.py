@@ -70,6 +70,13 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns and all(untouched(row, "fingerprint", "rank") for row in found)
 
 
+def test_the_texts_are_shuffled_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents(spark, ["one", "two"])).explain()
+    # The other two exchanges choose the keepers and bring them to the texts.
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
 def test_an_empty_table(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 

@@ -49,14 +49,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Between rows with the same id, a hash of the text decides, and then the other columns as text.
     """
     members = _members(docs, shingle_words, radius, tile_rows)
-    first = F.min(F.struct(F.isnull("doc_id"), F.struct("doc_id", "text_hash").alias("key")))
-    key, rank = (unused_prefix(docs) + name for name in ("key", "rank"))
-    keepers = members.groupBy("root").agg(first["key"].alias(key))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    *key, rank = (unused_prefix(docs) + name for name in ("id", "text", "rank"))
+    keepers = members.groupBy("root").agg(first).select(F.xxhash64("first.doc_id"), "first.text_hash").toDF(*key)
 
+    # Hashes are never null, so the window and the join agree on their keys, and the texts are shuffled only once.
+    keyed = docs.withColumns(dict(zip(key, (F.xxhash64("doc_id"), F.xxhash64("text")))))
     others = [F.col(quoted(name)).cast("string") for name in docs.columns if name != "text"]
-    keyed = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in document_key().items())))
-    distinct = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
-    return distinct.where(F.col(rank) == 1).join(keepers, key, "left_semi").drop(key, rank)
+    distinct = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*others)))
+    return distinct.where(F.col(rank) == 1).join(keepers, key).drop(*key, rank)
 
 
 def fingerprint(spark: SparkSession, shingle_words: int = 3) -> Column:
