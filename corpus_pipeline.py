@@ -14,9 +14,12 @@ from tieout.llm.language_id import UNDETERMINED, fit_language_model, identify_la
 from tieout.llm.line_dedup import remove_boilerplate
 from tieout.llm.mixing import mix_sources
 from tieout.llm.simhash import drop_near_duplicates
+from tieout.operators.schema import computed_once
 from tieout.sources.tables import read_table
 from tieout.storage import materialize, scratch_folder, short_lived_shuffles
 
+_USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in which no one language has half of the words.
@@ -26,8 +29,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = fit_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = identify_languages(_wrapped(docs), model)
-    return labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select("document.*")
+    labelled = identify_languages(_shielded(docs), model)
+    return _restored(labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)), docs)
 
 
 def remove_cross_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +38,13 @@ def remove_cross_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     ``n_chars`` follows a text that changes. Null and empty texts pass as they are.
     """
-    cleaned = remove_boilerplate(_wrapped(docs), min_sites=5, keep_first=True)
-    is_unchanged, document = F.col("n_removed") == 0, F.col("document").withField("text", F.col("text"))
+    cleaned = remove_boilerplate(_shielded(docs), min_sites=5, keep_first=True)
+    is_unchanged = F.col("n_removed") == 0
+    kept = computed_once(cleaned, text=F.col("text")).where(is_unchanged | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        document = document.withField("n_chars", F.when(is_unchanged, F.col("document.n_chars")).otherwise(length))
-    kept = cleaned.where(is_unchanged | F.col("text").rlike(r"\S"))
-    return kept.select(document.alias("document")).select("document.*")
+        length = F.length("text").try_cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(length))
+    return _restored(kept, docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep nine tenths of the tokens, in the flattest mixture of sources that needs no document twice."""
-    return mix_sources(_wrapped(docs), epochs=0.9, target_entropy=1.0, max_epochs=1).select("document.*")
+    return _restored(mix_sources(_shielded(docs), epochs=0.9, target_entropy=1.0, max_epochs=1), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,9 +81,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(pack(spark, docs, sf_dir))
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole row as ``document``, where no result of theirs can replace a column."""
-    return docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """The documents with all further columns renamed, so that no operator's result can replace one."""
+    return docs.toDF(*(name if name in _USED_COLUMNS else f"further_{at}" for at, name in enumerate(docs.columns)))
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """What an operator made of the shielded documents, in their own columns."""
+    return result.select(_shielded(docs).columns).toDF(*docs.columns)
 
 
 if __name__ == "__main__":
