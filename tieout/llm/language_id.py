@@ -21,7 +21,7 @@ from tieout.llm.workers import map_values, split_at_spaces, text_bytes
 UNDETERMINED = "und"
 
 _PIECE_BYTES = 2**17
-_BYTES_TIMES_LANGUAGES = 7 * 2**19
+_BYTES_TIMES_LANGUAGES = 6 * 2**18
 
 
 class _Labelled(NamedTuple):

@@ -30,6 +30,7 @@ _PIECE_BYTES = 64 * 2**10
 _CONTEXT_BYTES = 64
 _CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 64
+_WORDS_PER_COPY = 2**15
 
 _LONE_SPACE = re.compile(rb"(?<=\S)[ \n](?=\S)")
 
@@ -143,7 +144,8 @@ class WordEncoder(Encoder):
         return self._ids_of(words), sums(self._counts[words], offsets)
 
     def _ids_of(self, words: np.ndarray) -> np.ndarray:
-        return self._ids[ranges(offsets_of(self._counts)[words], self._counts[words])]
+        starts, portions = offsets_of(self._counts), np.array_split(words, len(words) // _WORDS_PER_COPY + 1)
+        return np.concatenate([self._ids[ranges(starts[portion], self._counts[portion])] for portion in portions])
 
     def _look_up(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word among the remembered ones, and the offsets of each piece's words."""

@@ -1,10 +1,12 @@
 """Running Python on the executors, over Arrow batches of a bounded number of bytes."""
 
+import ctypes
 import io
 import re
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from pathlib import Path
 
@@ -33,15 +35,22 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """Turn each partition's batches into other batches."""
+
+    def compute(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from function(batches)
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(compute, schema)
 
 
 def map_values(spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, kind: str) -> Column:
     """A column of type ``kind`` that is computed, batch by batch, from another. No other column leaves the JVM."""
 
-    def compute(batch: pa.Array) -> pa.Array:
-        return function(batch.cast(pa.binary()) if pa.types.is_large_binary(batch.type) else batch)
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _returning_memory():
+            for batch in batches:
+                yield function(batch.cast(pa.binary()) if pa.types.is_large_binary(batch.type) else batch)
 
     prepare_workers(spark)
     # The mark keeps the optimizer from calling the function once for a filter and again for the result.
@@ -62,6 +71,22 @@ def split_at_spaces(text: bytes, size: int) -> Iterator[bytes]:
     yield text[start:]
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Give a task's memory back to the system when it ends. Its worker lives on, beside a heap that may yet grow."""
+    pool = pa.default_memory_pool()
+    # With one allocator for Arrow and NumPy, each can reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+        # Only the GNU C library has this call.
+        with suppress(AttributeError, OSError):
+            ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 @lru_cache(maxsize=1)
 def _ship_library(context: SparkContext) -> None:
     """Send the package to the executors once, unless it came in an archive, which Spark has sent already."""
