@@ -33,7 +33,8 @@ def spark(tmp_path_factory):
             f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby')}/derby.log"
         ),
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
