@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import bag, duck, frame, sample_dir
 from tests.llm.corpus import with_clashes
-from tieout.llm import jobs, jobs_sql
+from tieout.llm import jobs, jobs_sql, top_k
 from tieout.llm.top_k import exact_top_k, quantize
 
 VECTORS = "vec_id long, vector array<long>"
@@ -29,6 +29,15 @@ def test_many_tiles_and_a_vector_that_a_third_of_the_rows_share(spark, largest):
     assert bag(found) == bag(brute_force({at: own for at, own in vectors.items() if at % 4 == 0}, vectors, 7))
 
 
+def test_waves_bound_the_copies_of_a_candidate_and_lose_no_query(spark, monkeypatch):
+    heights, tiles = set(), top_k._tiles
+    monkeypatch.setattr(top_k, "_tiles", lambda rows, **layout: heights.add(layout["grid"][0]) or tiles(rows, **layout))
+    vectors = {at: [at % 5 - 2, at % 3] for at in range(60)}
+    rows = frame(spark, VECTORS, vectors.items())
+    assert bag(exact_top_k(rows, rows, k=3, block_rows=10, wave_queries=20)) == bag(brute_force(vectors, vectors, 3))
+    assert heights == {2}
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = {1: [1.0, -0.01], 2: [0.0, 0.0], 3: [0.5], 4: [], 5: [-1.0, 0.26, 3.0]}
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("inf")], [float("-inf")], [1e30, 1.0]]

@@ -4,10 +4,13 @@ Blocks of queries meet blocks of candidates in tiles, and each tile is scored wi
 never stored or sorted. Instead each pass counts them in 256 bins per query, the counts of all tiles are summed, and
 the next pass looks only inside the bin that holds the k-th score. Once bins are one wide, that score is known, and a
 last pass lets through just the rows that reach it.
+
+A shuffle carries a copy of every candidate for each block of queries. So the queries go in waves of a few blocks, and
+each wave's shuffles are freed before the next begins: the disk in use grows with the candidates, not with the pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import require_range, shuffle_partitions
+from tieout.llm.frames import require_range, shuffle_partitions, uniform
 from tieout.llm.workers import Batches, map_batches
-from tieout.storage import Stored, materialize, scratch_folder, store
+from tieout.storage import Stored, materialize, new_folder, read_stored, scratch_folder, short_lived_shuffles, store
 
 _BIN_BITS = 8
 _SCORES_AT_ONCE = 2**18
@@ -44,7 +47,9 @@ def quantize(embeddings: DataFrame, scale: float = 64.0) -> DataFrame:
     return embeddings.select("vec_id", F.when(is_finite, F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
 
 
-def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: int = 4096) -> DataFrame:
+def exact_top_k(
+    queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: int = 4096, wave_queries: int = 16_384
+) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, or all if there are fewer.
 
     Both sides have an integer ``vec_id`` and a ``vector`` of integers. Returns ``query_id``, ``rank`` (from 1),
@@ -52,26 +57,43 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, block_ro
 
     A row takes no part if its id, its vector or a component is null, or if its norm reaches 2**30, beyond which
     scores could overflow. Of rows that share an id, the least vector counts. Missing components count as 0.
+
+    A block has about ``block_rows`` vectors, and a wave about ``wave_queries`` queries. Neither changes the result.
     """
     require_range("k", k, 1)
     require_range("block_rows", block_rows, 1)
-    with scratch_folder(queries.sparkSession) as folder:
+    require_range("wave_queries", wave_queries, 1)
+    spark = queries.sparkSession
+    result = new_folder(spark, "table")
+    with scratch_folder(spark) as folder, short_lived_shuffles(spark):
         asked, offered = _usable(queries, f"{folder}/queries"), _usable(candidates, f"{folder}/candidates")
-        grid = [max(math.ceil(side.counts["rows"] / block_rows), 1) for side in (asked, offered)]
-        candidate_blocks = materialize(_blocks(offered.rows, grid[1]), folder)
+        waves = _parts(asked.counts["rows"], wave_queries)
+        grid = _parts(asked.counts["rows"] / waves, block_rows), _parts(offered.counts["rows"], block_rows)
+        tiles = partial(_tiles, candidate_blocks=materialize(_blocks(offered.rows, grid[1]), folder), grid=grid)
 
         # No score lies further from 0 than the product of the largest norms.
         bound = math.ceil(asked.counts["norm"] * offered.counts["norm"] * 1.001) + 1
-        narrowed = asked.rows.withColumn("floor", F.lit(-bound).cast("long"))
-        for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
-            count = partial(_histograms, k=k, shift=shift)
-            bins = map_batches(_tiles(narrowed, candidate_blocks, *grid), count, "vec_id long, floor long, n long")
-            narrowed = materialize(asked.rows.join(_kth_bins(bins, k), "vec_id"), folder)
+        for wave in range(waves):
+            with scratch_folder(spark) as steps:
+                found = _search(asked.rows.where(F.floor(uniform(0, "vec_id") * waves) == wave), tiles, k, bound, steps)
+                found.write.parquet(result, "append")
+    return read_stored(spark, result, found.schema)
+
+
+def _search(queries: DataFrame, tiles: Callable[[DataFrame], DataFrame], k: int, bound: int, folder: str) -> DataFrame:
+    """Narrow each query's k-th score down from within ``bound`` of 0, and rank the candidates that reach it."""
+    narrowed = queries.withColumn("floor", F.lit(-bound).cast("long"))
+    for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
+        bins = map_batches(tiles(narrowed), partial(_histograms, k=k, shift=shift), "vec_id long, floor long, n long")
+        narrowed = materialize(queries.join(_kth_bins(bins, k), "vec_id"), folder)
+
+    reached = map_batches(tiles(narrowed), partial(_reaching, k=k), "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return reached.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
 
-        fields = "query_id long, vec_id long, score long"
-        reached = map_batches(_tiles(narrowed, candidate_blocks, *grid), partial(_reaching, k=k), fields)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return materialize(reached.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+def _parts(count: float, size: int) -> int:
+    return max(math.ceil(count / size), 1)
 
 
 def _usable(rows: DataFrame, path: str) -> Stored:
@@ -91,8 +113,9 @@ def _blocks(rows: DataFrame, count: int) -> DataFrame:
     return rows.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("rows"))
 
 
-def _tiles(queries: DataFrame, candidate_blocks: DataFrame, height: int, width: int) -> DataFrame:
+def _tiles(queries: DataFrame, candidate_blocks: DataFrame, grid: tuple[int, int]) -> DataFrame:
     """One row of ``queries`` and ``candidates`` per cell of the grid of blocks."""
+    height, width = grid
 
     def numbers(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
