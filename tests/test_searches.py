@@ -32,13 +32,11 @@ def test_nearest_within_agrees_with_all_pairs(spark, max_days, max_cents):
         ]
         reached = [gaps for gaps in reached if gaps[0] <= max_days and gaps[1] <= max_cents]
         expected.append((number, len(reached), min(reached, default=None)))
-    found = nearest_within(
-        frame(spark, "id int, group string, day int, cents long", probes),
-        frame(spark, "choice int, group string, day int, cents long", candidates),
-        max_days,
-        max_cents,
-    )
-    assert bag(found.select("id", "candidates", "nearest")) == bag(expected)
+    asking = frame(spark, "id int, group string, day int, cents long", probes)
+    offered = frame(spark, "choice int, group string, day int, cents long", candidates)
+    for visits_at_once in (50_000, 3):
+        found = nearest_within(asking, offered, max_days, max_cents, visits_at_once)
+        assert bag(found.select("id", "candidates", "nearest")) == bag(expected)
 
 
 def edit_distance(left: str, right: str) -> int:

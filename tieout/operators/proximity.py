@@ -10,9 +10,12 @@ from tieout.storage import materialize
 
 _POINT = ["group", "day", "cents"]
 _CELL = ["group", "day", "band"]
+_AREA = ["group", "period", "band"]
 
 
-def nearest_within(probes: DataFrame, candidates: DataFrame, max_days: int, max_cents: int) -> DataFrame:
+def nearest_within(
+    probes: DataFrame, candidates: DataFrame, max_days: int, max_cents: int, visits_at_once: int = 50_000
+) -> DataFrame:
     """Add to each probe the number of ``candidates`` within both tolerances, and the ``nearest`` of them.
 
     Both sides have a ``group``, a ``day`` number and ``cents``; null matches nothing. Candidates also have a
@@ -21,7 +24,8 @@ def nearest_within(probes: DataFrame, candidates: DataFrame, max_days: int, max_
 
     Probes are never paired with candidates, because one debtor can hold a large part of a ledger. Candidates lie in
     cells of one day and one band of ``max_cents``. A probe visits the occupied cells within its reach, at most three
-    a day, and reads its count and its neighbours off each cell's running totals.
+    a day, and reads its count and its neighbours off each cell's running totals. A cell that may get more than
+    ``visits_at_once`` is copied into parts, which share its visits.
     """
     if max_days < 0 or max_cents < 1:
         raise ConfigError("the tolerances must be at least 0 days and 1 cent")
@@ -30,11 +34,9 @@ def nearest_within(probes: DataFrame, candidates: DataFrame, max_days: int, max_
         .groupBy(*_POINT)
         .agg(F.count("*").alias("copies"), F.min("choice").alias("choice"))
         .select(*_POINT, "copies", F.struct("cents", "choice").alias("point"))
-        .withColumn("band", _floor(F.col("cents"), max_cents))
     )
-    visits = _visits(probes.select(*_POINT).dropna().distinct(), points.select(*_CELL).distinct(), max_days, max_cents)
     found = (
-        _read_cells(points.unionByName(visits, allowMissingColumns=True))
+        _read_cells(_cells(probes.select(*_POINT).dropna().distinct(), points, max_days, max_cents, visits_at_once))
         .groupBy("group", F.col("probe_day").alias("day"), F.col("probe_cents").alias("cents"))
         .agg(F.sum("candidates").alias("candidates"), F.min("nearest").alias("nearest"))
     )
@@ -66,8 +68,11 @@ def _floor(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def _visits(probes: DataFrame, cells: DataFrame, max_days: int, max_cents: int) -> DataFrame:
-    """One row per probe and cell in reach. In the bands to either ``side``, ``cents`` is the edge of its reach."""
+def _cells(probes: DataFrame, points: DataFrame, max_days: int, max_cents: int, visits_at_once: int) -> DataFrame:
+    """The points of every ``part`` of a cell, and a visit by each probe in reach to one of the parts.
+
+    For a visit to the band on either ``side`` of the probe's own, ``cents`` is the edge of its reach.
+    """
     span = 2 * max_days + 1
     day = F.col("probe_day")
     periods = F.sequence(_floor(day - max_days, span), _floor(day + max_days, span), F.lit(span))
@@ -78,13 +83,20 @@ def _visits(probes: DataFrame, cells: DataFrame, max_days: int, max_cents: int)
         .withColumn("cents", F.col("probe_cents") + F.col("side") * max_cents)
         .withColumn("band", _floor(F.col("cents"), max_cents))
     )
-    occupied = cells.withColumn("period", _floor(F.col("day"), span))
-    return lookup(reaching, occupied, ["group", "period", "band"], "inner").where(F.abs(F.col("day") - day) <= max_days)
+    crowds = reaching.groupBy(*_AREA).agg(F.ceil(F.count("*") / visits_at_once).alias("parts"))
+    points = points.withColumns({"band": _floor(F.col("cents"), max_cents), "period": _floor(F.col("day"), span)})
+    points = materialize(lookup(points, crowds, _AREA, "inner"))
+
+    occupied = points.select(*_CELL, "period", "parts").distinct()
+    visits = lookup(reaching, occupied, _AREA, "inner").where(F.abs(F.col("day") - day) <= max_days)
+    visits = visits.withColumn("part", F.pmod(F.xxhash64(day, "probe_cents"), "parts"))
+    copies = points.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return copies.unionByName(visits, allowMissingColumns=True)
 
 
 def _read_cells(points_and_visits: DataFrame) -> DataFrame:
     """For each visit, the number of candidates that it reaches in the cell and the nearest of them."""
-    cell = Window.partitionBy(*_CELL)
+    cell = Window.partitionBy(*_CELL, "part")
     at_or_below, at_or_above = cell.orderBy("cents"), cell.orderBy(F.desc("cents"))
     side = F.col("side")
     reached = (
