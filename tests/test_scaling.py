@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import sample_dir
+from tests.helpers import bag, frame, sample_dir
 from tieout import storage
 from tieout.jobs import erp, instalment, notary
 from tieout.jobs.staging import Run
-from tieout.operators import dedup, joins
+from tieout.operators import dedup, joins, proximity
+from tieout.operators.validators import terms
 from tieout.plans.erp import ErpRules
 from tieout.plans.instalment import InstalmentRules
 from tieout.sinks.delimited import write_delimited
@@ -72,6 +73,30 @@ def test_a_hot_key_is_spread_over_tasks(skewed, name):
     assert rows_per_task.max() < ROWS / 12
 
 
+def test_the_visits_to_a_crowded_cell_are_spread_over_tasks(spark, skewed, monkeypatch):
+    read, read_cells = [], proximity._read_cells
+    monkeypatch.setattr(proximity, "_read_cells", lambda cells: read.append(read_cells(cells)) or read[0])
+    probes = skewed.selectExpr("k AS group", "0 AS day", "id AS cents")
+    offered = [("hot", 0, 7, "a"), ("hot", 0, 20, "b")]
+    candidates = frame(spark, "group string, day int, cents long, choice string", offered)
+    found = proximity.nearest_within(probes, candidates, 0, ROWS, visits_at_once=500)
+    expected = [(2, "a", 5), (2, "b", ROWS // 3 - 5), (0, None, 2 * ROWS // 3)]
+    assert bag(found.groupBy("candidates", "nearest.choice").count()) == bag(expected)
+    visits_per_task = read[0].select("nearest", F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert visits_per_task.sum() == ROWS / 3 and visits_per_task.max() < ROWS / 12
+
+
+def test_folding_once_per_value_lets_filters_reach_the_scan(spark, capsys):
+    names = ["Cobrança", "COBRANC\u0327A 2", "cobra", None, "Cobrança"]
+    titles = storage.materialize(frame(spark, "id long, campanha string", enumerate(names)))
+    validator = terms("campanha", "cobranca", mode="contains", compare="folded").once_per_value("campanha")
+    kept = validator.keep(titles).where("id < 4")
+    plan = plan_of(kept, capsys)
+    assert "LessThan(id,4)" in plan and "reflect" not in plan and "hashpartitioning" not in plan
+    assert bag(kept) == bag(enumerate(names[:2]))
+    assert validator.keep(titles.drop("campanha")).count() == len(names)
+
+
 def test_the_first_row_is_chosen_before_the_shuffle(skewed, capsys):
     plan = plan_of(dedup.first_per_key(skewed, ["k"], ["id"]), capsys)
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
@@ -102,6 +127,13 @@ def test_the_extract_filters_and_prunes_at_the_scan(spark, configure, capsys):
     assert "observacao" not in plan and "nome_razao_social" not in plan
 
 
+def test_titles_that_a_job_rules_out_are_shuffled_without_their_details(spark, scenario_dir):
+    titles = instalment.PAID.plan(Run(spark, "test", scenario_dir, rules=InstalmentRules())).source
+    ruled_out = [(key, None, None) for key in ("1-1", "1-2", "1-4", "2-1", "3-1", "4-1")]
+    found = titles.selectExpr("title_key", "document", "string(valor)")
+    assert bag(found) == bag([("1-3", "11122233301", "1000.50"), *ruled_out])
+
+
 def test_a_single_job_extracts_the_system_once(spark, scenario_dir, monkeypatch, capsys):
     plans, store = [], storage.store
     monkeypatch.setattr(storage, "store", lambda rows, *rest: plans.append(plan_of(rows, capsys)) or store(rows, *rest))

@@ -1,5 +1,6 @@
 """The instalment creditor's jobs, one by one and as a full run."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,6 +184,13 @@ def _valid(run: Run) -> DataFrame:
     return instalment.valid_titles(run.result(TYPED))
 
 
+def _valid_for(run: Run, statuses: Sequence[str]) -> DataFrame:
+    """The valid rows, for a stage that goes on only with those in the given statuses, if it names any."""
+    if run.is_finished(CLEAN) or run.is_kept(VALID):
+        return run.result(VALID)
+    return instalment.valid_titles(instalment.detailed_only_for(run.result(TYPED), statuses, run.rules))
+
+
 def _publish_clean(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
     outcomes = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("valid", "duplicate", "rejected")}
     rows = output.store(cleaned.selectExpr("*", "dup_count IS NOT NULL AS repeated"), ["outcome", "repeated"], outcomes)
@@ -197,7 +205,8 @@ def _write_audit(output: Output, copies: DataFrame) -> None:
 
 
 def _eligible(run: Run) -> Screened:
-    return instalment.screen_eligible(run.result(VALID), run.result(BLOCKLIST), run.run_date, run.rules)
+    titles = _valid_for(run, run.rules.open_statuses if "status" in run.rules.filters else ())
+    return instalment.screen_eligible(titles, run.result(BLOCKLIST), run.run_date, run.rules)
 
 
 def _inclusion(run: Run) -> DataFrame:
@@ -232,7 +241,8 @@ def _contacts(run: Run) -> DataFrame:
 
 
 def _paid(run: Run) -> Screened:
-    return instalment.screen_paid(run.result(VALID), system_titles(run), run.result(BLOCKLIST), run.rules)
+    titles = _valid_for(run, run.rules.settled_statuses)
+    return instalment.screen_paid(titles, system_titles(run), run.result(BLOCKLIST), run.rules)
 
 
 def _settlement(run: Run) -> DataFrame:

@@ -115,6 +115,10 @@ class Run:
         """Whether a stage's result and files are on hand."""
         return stage.name in self._finished
 
+    def is_kept(self, stage: Stage) -> bool:
+        """Whether this run has stored the rows of a stage that is computed from others."""
+        return not stage.reads_inputs and stage.name in self._results
+
     def counts(self, stage: Stage) -> dict[str, Any]:
         """What a stage has reported; nothing if it has not finished."""
         return self._finished.get(stage.name, {}).get("counts", {})

@@ -8,14 +8,16 @@ from itertools import pairwise, takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import ColumnOrName, is_true
-from tieout.operators.joins import flag_keys
+from tieout.functions.text import ColumnOrName, is_true, quoted
+from tieout.operators.joins import flag_keys, lookup
+from tieout.operators.schema import find_column
 from tieout.storage import materialize, measured, scratch_folder
 
 # The working column that a validator's ``prepare`` step may add for its test to read.
 HELPER = "_helper"
 
 _PASSED = "_passed_"
+_VERDICT = "_verdict"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,20 @@ class Validator:
         """The validator that passes the rows whose key is null or not among ``keys``, a single column."""
         return cls(name, lambda rows: ~F.col(HELPER), lambda rows: flag_keys(rows, key, **{HELPER: keys}))
 
+    def once_per_value(self, column: str) -> "Validator":
+        """The same test of a single column, made once per distinct value. It suits a costly test of few values.
+
+        The verdicts are stored, so Spark knows their size before it joins them, and the test stays out of the plan.
+        """
+
+        def with_verdicts(rows: DataFrame) -> DataFrame:
+            if not (name := find_column(rows, column)):
+                return self.flag(rows, _VERDICT).withColumnRenamed(_VERDICT, HELPER)
+            verdicts = self.flag(still_standing(rows).select(quoted(name)).distinct(), _VERDICT)
+            return lookup(rows, materialize(verdicts.withColumnRenamed(_VERDICT, HELPER)), [name])
+
+        return Validator(self.name, lambda rows: F.col(HELPER), with_verdicts)
+
     def flag(self, rows: DataFrame, flag: str, only_if: str | None = None) -> DataFrame:
         """Add a never-null flag that tells whether each row passes. Rows fail untested where ``only_if`` is false."""
         if self.prepare:

@@ -153,9 +153,10 @@ def screen_withdrawn(system: DataFrame, ledger: DataFrame, receipts: DataFrame,
     """Screen the system's titles for hand-back: open in one of the creditor's campaigns, but neither owed nor paid."""
     owed = terms("dsc_sit_venda", rules.open_statuses).keep(ledger)
     lists = {"is_owed": owed.select("title_key"), "is_paid": receipts.select("title_key")}
+    in_campaign = terms("campanha", rules.handback_campaign_terms, mode="contains", compare="folded", name="campaign")
     steps = [
         terms("status_titulo", OPEN, name="open"),
-        terms("campanha", rules.handback_campaign_terms, mode="contains", compare="folded", name="campaign"),
+        in_campaign.once_per_value("campanha"),
         Validator("not_owed", lambda rows: ~F.col("is_owed"), partial(flag_keys, key="title_key", **lists)),
         Validator.of("not_paid", ~F.col("is_paid")),
     ]

@@ -12,7 +12,7 @@ from tieout.errors import require_choice
 from tieout.functions.amounts import parse_amount, render_amount
 from tieout.functions.dates import ISO_FORMAT, age_days, parse_date, render_date
 from tieout.functions.keys import HYPHENATED_KEY, join_key
-from tieout.functions.text import digits, matches_pattern, tidy
+from tieout.functions.text import digits, matches_pattern, quoted, tidy
 from tieout.operators import contacts, layouts
 from tieout.operators.contacts import ContactRules
 from tieout.operators.dedup import all_copies, first_per_key, flag_repeats, repeated_keys
@@ -129,6 +129,19 @@ def valid_titles(typed: DataFrame, order: Sequence[str] = ("row_id",), per: Sequ
     return first_per_key(typed.where("reasons IS NULL"), [*per, "title_key"], order)
 
 
+def detailed_only_for(typed: DataFrame, statuses: Sequence[str], rules: InstalmentRules = RULES) -> DataFrame:
+    """Blank the details of rows with another status, or with a type that is not collected.
+
+    Such a row cannot be dropped yet, as it hides the later rows of its key and is counted. But it is then neither
+    parsed in full nor shuffled at its full width.
+    """
+    types = rules.collectable_types if "types" in rules.filters else ()
+    is_wanted = terms("status_titulo", statuses).passes(typed) & terms("tipo_parcela", types).passes(typed)
+    needed = ("row_id", "reasons", "title_key", "status_titulo", "tipo_parcela")
+    details = {name: F.when(F.col("_wanted"), F.col(quoted(name))) for name in typed.columns if name not in needed}
+    return typed.withColumn("_wanted", is_wanted).withColumns(details).drop("_wanted")
+
+
 def duplicate_audit(typed: DataFrame) -> DataFrame:
     """Every good row of each repeated key, with the size of its group."""
     return audit_columns(all_copies(typed.where("reasons IS NULL"), ["title_key"]))
@@ -261,9 +274,11 @@ def screen_uncollectable(
     flagged = partial(flag_keys, key="parcela", is_eligible=eligible.select("title_key"), is_settled=settled_keys)
     steps = [terms("status_titulo", rules.system_open_statuses, name="open")]
     if rules.handback_campaign_terms:
-        steps.append(terms("campanha", rules.handback_campaign_terms, (), "contains", "folded", "campaign"))
+        in_campaign = terms("campanha", rules.handback_campaign_terms, (), "contains", "folded", "campaign")
+        steps.append(in_campaign.once_per_value("campanha"))
     if rules.handback_excluded_statuses:
-        steps.append(terms("status_titulo", (), rules.handback_excluded_statuses, "exact", "folded", "status"))
+        not_excluded = terms("status_titulo", (), rules.handback_excluded_statuses, "exact", "folded", "status")
+        steps.append(not_excluded.once_per_value("status_titulo"))
     steps.append(Validator("not_eligible", lambda rows: ~F.col("is_eligible"), flagged))
     return screen(system, [*steps, Validator.of("not_settled", ~F.col("is_settled"))], selective=True)
 
