@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Parsing makes even a fraction of a megabyte worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
     # Outputs have a handful of routes, so a task can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Cleaning a wide row generates more code than the JVM will compile in one method; have Spark split it up.
