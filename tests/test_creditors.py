@@ -134,6 +134,20 @@ def test_payments_can_be_summed_per_title(spark, scenario_dir):
     assert bag(protests.select("numero_doc", "valor_recebido")) == bag([("20", "2501,50"), ("21", "")])
 
 
+def test_the_rules_say_how_often_an_erp_contact_is_listed(spark):
+    fields = "row_id long, cpf_cnpj string, nome_razao_social string, contrato string, telefone string"
+    missing = frame(spark, fields, [(1, ANA, "A", "10", "12"), (2, ANA, "B", "10", "1-2"), (3, ANA, "C", "20", "12")])
+
+    def names(rules: ErpRules):
+        usable = erp_plans.screen_contacts(missing, rules).survivors
+        return bag(erp_plans.contact_layout(usable, date(2025, 12, 31), rules).select("nome"))
+
+    assert names(ErpRules()) == bag(["A"])
+    assert names(ErpRules(contacts_once_per=("cpf_cnpj", "contrato"))) == bag(["A", "C"])
+    with pytest.raises(InputError, match="cidade"):
+        names(ErpRules(contacts_once_per=("cidade",)))
+
+
 def test_the_erp_system_key_can_join_columns(spark):
     extract = frame(spark, "numero_contrato string, parcela string", [("123", " 45"), ("123", "x")])
     rules = ErpRules(system_key_columns=("numero_contrato", "parcela"), system_required_values=())
