@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,8 +11,8 @@ from xxhash import xxh64_intdigest
 
 from tests.helpers import frame, sample_dir
 from tests.llm.corpus import documents, odd_rows, prose, sample_texts, untouched, with_clashes
-from tieout.llm import jobs
-from tieout.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
+from tieout.llm import jobs, simhash
+from tieout.llm.simhash import drop_near_duplicates, lane_masks, link_fingerprints, simhash_groups
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -38,8 +39,20 @@ def expected_rows(rows: list[tuple]) -> Counter:
     return Counter(zip((row[0] for row in rows), fingerprints, least_ids))
 
 
-@pytest.mark.parametrize("radius, tile_rows", [(3, 8192), (3, 16), (6, 400)])
-def test_tiles_and_lanes_lose_no_link(spark, tmp_path, radius, tile_rows):
+@pytest.mark.parametrize("count", [0, 10**4, 10**6, 10**9, 10**11, 10**13])
+def test_lanes_stay_small_and_cover_every_difference_at_any_size(count):
+    masks = [mask % 2**64 for mask in lane_masks(count, 3, 8192)]
+    assert len(masks) <= 35 and all(count / 2 ** mask.bit_count() <= 4 * 8192 for mask in masks)
+    for bits in combinations([1 << bit for bit in range(64)], 3):
+        assert any(not mask & sum(bits) for mask in masks)
+
+
+@pytest.mark.parametrize(
+    "radius, tile_rows, laid_out_for", [(3, 8192, None), (3, 16, None), (6, 400, None), (3, 8192, 10**11)]
+)
+def test_tiles_and_lanes_lose_no_link(spark, tmp_path, monkeypatch, radius, tile_rows, laid_out_for):
+    if laid_out_for:
+        monkeypatch.setattr(simhash, "lane_masks", lambda _, *others: lane_masks(laid_out_for, *others))
     draw, values = random.Random(radius), {0, 1, 2**63, 2**64 - 1}
     for _ in range(60):
         value = draw.getrandbits(64)

@@ -4,14 +4,16 @@ A tile holds distinct fingerprints that have the same number of set bits. Two fi
 bits as their population counts do, so only tiles whose counts lie within the radius are paired. A task compares a
 pair of tiles by exclusive-or and bit count, and reports a spanning forest of the links, never all of them.
 
-That alone is quadratic. So tiles are cut from lanes: fingerprints that agree in a few bits. There is one set of lanes
-more than the radius, each on bits of its own, and so any two linked fingerprints share a lane. Lanes get narrower as
-the corpus grows, which keeps the work per fingerprint level and loses no link.
+That alone is quadratic. So tiles are cut from lanes: fingerprints that agree in some fields of bits. Linked
+fingerprints differ in no more fields than the radius, and there is a set of lanes for every choice of the others, so
+no link is lost (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Lanes rest on more bits as the
+corpus grows, which keeps them near the size of a tile: at radius 3, four sets serve up to a billion fingerprints, and
+ten up to a few hundred billion.
 """
 
 import math
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +82,27 @@ def link_fingerprints(rows: DataFrame, radius: int, tile_rows: int, folder: str)
     require_range("tile_rows", tile_rows, 1)
     # Copies share a fingerprint, so a group of any size enters the comparison once.
     distinct, counts = store(rows.select("fingerprint").distinct(), f"{folder}/fingerprints")
-    tiles = materialize(_tiles(distinct, _lane_masks(counts["rows"], radius, tile_rows), tile_rows), folder)
+    tiles = materialize(_tiles(distinct, lane_masks(counts["rows"], radius, tile_rows), tile_rows), folder)
     links = map_batches(_tile_pairs(tiles, radius), partial(_link_tiles, radius=radius), "high long, low long")
     return contract_to_stars(materialize(links.distinct(), folder), folder).toDF("fingerprint", "root")
 
 
+def lane_masks(count: int, radius: int, tile_rows: int) -> list[int]:
+    """For each set of lanes, the bits that its fingerprints share: the layout with the least work for ``count``."""
+    wanted_bits = math.log2(max(count / tile_rows, 1))
+
+    def field_bits(shared: int) -> int:
+        return min(math.ceil(wanted_bits / shared), 64 // (radius + shared)) if shared else 0
+
+    def comparisons(shared: int) -> float:
+        return math.comb(radius + shared, shared) * max(count / 2 ** (shared * field_bits(shared)), tile_rows)
+
+    shared = min(range(64 - radius + 1), key=comparisons)
+    width = field_bits(shared)
+    fields = [(2**width - 1) << (at * width) for at in range(radius + shared)]
+    return np.array(list(map(sum, combinations(fields, shared))), np.uint64).view(np.int64).tolist()
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     votes, count, words = np.zeros(64, np.int64), 0, []
     for piece in split_at_spaces(text, _PIECE_BYTES):
@@ -108,16 +126,6 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -
         return materialize(lookup(rows, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint")))
 
 
-def _lane_masks(count: int, radius: int, tile_rows: int) -> list[int]:
-    """For each set of lanes, the bits that its fingerprints share. One lane holds all while more would save nothing."""
-    field_bits = 64 // (radius + 1)
-    bits = min(math.ceil(math.log2(max(count / tile_rows, 1))), field_bits)
-    if 2**bits <= radius + 1:
-        return [0]
-    masks = [(2**bits - 1) << (field * field_bits) for field in range(radius + 1)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
 def _tiles(distinct: DataFrame, masks: list[int], tile_rows: int) -> DataFrame:
     """The ``fingerprints`` of each lane and population count, in as many ``parts`` as keeps a tile near its size."""
     cell = ["mask", "lane", "population"]
