@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -29,7 +30,7 @@ from tieout.llm import jobs, perfect_hash, tokenizing
 from tieout.llm.arrays import even_slices
 from tieout.llm.cli import run_command
 from tieout.llm.token_counts import count_tokens
-from tieout.llm.token_store import TokenStore, write_token_store
+from tieout.llm.token_store import TokenStore, one_text_per_key, write_token_store
 from tieout.llm.tokenizing import TokenizerFile
 
 FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "the", "é", "à", "'s", "'", "1", ".", "<|endoftext|>"]
@@ -117,8 +118,21 @@ def test_the_store_gives_back_every_document_by_its_key(spark, tmp_path):
     assert sorted(key for (key,) in store.keys(spark).collect()) == list(expected)
 
 
+def test_a_key_with_a_third_of_the_rows_is_reduced_before_any_shuffle(spark, capsys):
+    docs = spark.range(1, 901, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text")
+    texts, count = one_text_per_key(docs)
+    texts.explain()
+    assert "Partial" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert count == texts.count() == 601 and texts.where("doc_id = 0").first().text == b"102"
+
+    one_text_per_key(docs.where("doc_id > 0"))[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_a_store_replaces_only_an_earlier_store(spark, tmp_path):
     write_token_store(frame(spark, "doc_id string, text string", [("a/b", "Hello")]), str(tmp_path / "store"), 2)
+    with pytest.raises(AnalysisException):
+        write_token_store(spark.range(1), str(tmp_path / "store"), 2)
     assert TokenStore.open(str(tmp_path / "store")).get("a/b").tolist() == [*library_ids("Hello"), 2]
     empty = write_token_store(documents(spark, []), str(tmp_path / "store"), 2)
     assert empty.get("a/b") is None and empty.fetch(empty.keys(spark)).collect() == []

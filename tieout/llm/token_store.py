@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -36,6 +36,7 @@ from tieout.llm.arrays import even_slices, offsets_of, run_heads, to_binary
 from tieout.llm.frames import require_range, shuffle_partitions
 from tieout.llm.tokenizing import TokenizerFile
 from tieout.llm.workers import BATCH_BYTES, Batches, map_batches, text_bytes
+from tieout.operators.dedup import first_per_key
 from tieout.storage import claim_folder, qualified, store, write_json
 
 SLOT_TYPE = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<u8")])
@@ -149,18 +150,18 @@ def write_token_store(
     least text is stored. An earlier store in the folder is replaced, and any other folder with files is refused.
     """
     require_range("end_id", end_id, 0, 2**32 - 1)
+    require_range("shard_documents", shard_documents, 1)
+    require_range("part_keys", part_keys, 1)
     spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
+    texts, count = one_text_per_key(docs)
     uri, id_type = qualified(spark, claim_folder(spark, folder)), tokenizer.id_type(end_id)
     write_json(spark, f"{folder}/manifest.json", None)
 
-    texts = docs.select("doc_id", text_bytes().alias("text")).dropna(subset=["doc_id"])
-    count = texts.count()
     shards = max(math.ceil(count / shard_documents), min(shuffle_partitions(spark), count), 1)
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    texts = texts.repartitionByRange(shards, "doc_id").withColumn("rank", rank).where("rank = 1")
+    texts = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     write = partial(_write_shard, uri=uri, tokenizer=tokenizer, end_id=end_id, id_type=id_type)
     places = f"{_key_field(docs)}, shard long, offset long, n_tokens long"
-    places = store(map_batches(texts.sortWithinPartitions("doc_id"), write, places), f"{folder}/documents").rows
+    places = store(map_batches(texts, write, places), f"{folder}/documents").rows
 
     index_parts = max(math.ceil(count / part_keys), 1)
     _write_index(places, uri, index_parts)
@@ -171,6 +172,17 @@ def write_token_store(
     return TokenStore(uri, **manifest)
 
 
+def one_text_per_key(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` but null with the least of its texts as bytes, and the number of these keys.
+
+    Shards are ranges of keys, so all rows of a key would meet in one task. Where keys repeat, which the ids alone
+    show, each task therefore first reduces its own rows to one per key.
+    """
+    texts = docs.select("doc_id", text_bytes().alias("text")).dropna(subset=["doc_id"])
+    rows, keys = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return (texts if rows == keys else first_per_key(texts, ["doc_id"], ["text"])), keys
+
+
 def _write_shard(batches: Batches, uri: str, tokenizer: TokenizerFile, end_id: int, id_type: str) -> Batches:
     """Write a partition's documents as one shard, and yield where each one lies."""
     if (first := next(batches, None)) is None:
