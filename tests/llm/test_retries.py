@@ -4,13 +4,16 @@ from functools import partial, wraps
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.helpers import bag, sample_dir, side_by_side
 from tieout.llm import jobs
+from tieout.llm.line_dedup import remove_boilerplate
+from tieout.sources.tables import read_table
 
-# The line dedup runs no Python that could be made to fail.
+# The line dedup runs no Python that could be made to fail, so its own test has its input fail instead.
 JOBS = {job.__name__: job for job in jobs.JOBS if job is not jobs.cross_site_line_dedup}
 
 
@@ -28,6 +31,19 @@ def failing_once(function, marks):
     return compute
 
 
+def failing_once_per_group(function, mark):
+    """The function over a group, but with a first attempt that leaves a mark and fails after its work."""
+
+    def compute(group):
+        result = function(group)
+        if TaskContext.get().attemptNumber() == 0:
+            mark.touch()
+            raise RuntimeError("this attempt is lost")
+        return result
+
+    return compute
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     marks = tmp_path_factory.mktemp("lost")
@@ -50,3 +66,18 @@ def test_a_repeated_task_changes_nothing(results, name):
     undisturbed, repeated, marks = results
     assert repeated[name].result() == undisturbed[name].result()
     assert undisturbed[name].result() and (marks / name).exists()
+
+
+def test_an_index_part_that_is_written_twice_finds_the_same_documents(spark, tmp_path, monkeypatch):
+    read_back = partial(jobs.token_store_round_trip, spark, str(sample_dir("sf0.001")))
+    undisturbed, apply = bag(read_back()), GroupedData.applyInArrow
+    failing = partial(failing_once_per_group, mark=tmp_path / "lost")
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda rows, function, kind: apply(rows, failing(function), kind))
+    assert bag(read_back()) == undisturbed and (tmp_path / "lost").exists()
+
+
+def test_lines_that_are_read_twice_count_once(spark, tmp_path):
+    spark.sparkContext.setLocalProperty("job", "lines")
+    docs = read_table(spark, str(sample_dir("sf0.001")), "documents")
+    unreliable = docs.mapInArrow(failing_once(lambda batches: batches, tmp_path), docs.schema)
+    assert bag(remove_boilerplate(unreliable)) == bag(remove_boilerplate(docs)) and (tmp_path / "lines").exists()
