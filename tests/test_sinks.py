@@ -70,6 +70,21 @@ def test_upserts_across_compaction_and_a_failed_write(spark, tmp_path):
     assert bag(table.read()) == bag((expected | {"b": None}).items())
 
 
+def test_folders_expire_once_no_recent_version_reads_them(spark, tmp_path):
+    table, row = KeyedTable(spark, str(tmp_path), "k string", ["k"], compact_after=1), frame(spark, "k string", ["a"])
+
+    def expired(earlier_snapshots):
+        return [folder.removeprefix(f"{tmp_path}/") for folder in table.expired_folders(earlier_snapshots)]
+
+    assert expired(0) == []
+    table.upsert(row)
+    assert (expired(1), expired(0)) == ([], ["changes/batch=0"])
+    table.upsert(row)
+    assert expired(1) == ["changes/batch=0"]
+    assert expired(0) == ["snapshots/batch=1", "changes/batch=0", "changes/batch=2"]
+    assert all("snapshots/batch=3/" in path for path in table.read().inputFiles())
+
+
 def test_precedence_outranks_arrival(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], [F.desc("v")])
     for value in (5, 3):

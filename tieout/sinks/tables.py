@@ -52,7 +52,7 @@ class KeyedTable:
     Changes are stored as they come and resolved on reading. After every ``compact_after`` upserts they are folded
     into a snapshot, which keeps reads cheap. Of two rows for a key, the first by ``precedence`` wins, and failing
     that the later one. So repeating an upsert changes nothing. Superseded folders are left for readers that still
-    use them; expiring them is up to the retention rules of the storage.
+    use them; ``expired_folders`` names those that the storage's clean-up may remove.
     """
 
     def __init__(
@@ -97,6 +97,13 @@ class KeyedTable:
         snapshot, changes = self._current()
         return max(snapshot + changes, default=-1) + 1
 
+    def expired_folders(self, earlier_snapshots: int = 1) -> list[str]:
+        """The folders that only a reader from before the last ``1 + earlier_snapshots`` snapshots could still need."""
+        kept = self._snapshots.batches()[-1 - earlier_snapshots :]
+        oldest = kept[0] if len(kept) > earlier_snapshots else 0
+        logs = (self._snapshots, self._changes)
+        return [f"{log.path}/batch={batch}" for log in logs for batch in log.batches() if batch < oldest]
+
     def _current(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.batches()[-1:]
