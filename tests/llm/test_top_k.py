@@ -6,8 +6,9 @@ import pytest
 
 from tests.helpers import bag, duck, frame, sample_dir
 from tests.llm.corpus import with_clashes
-from tieout.llm import jobs, jobs_sql, top_k
-from tieout.llm.top_k import exact_top_k, quantize
+from tieout.llm import jobs, jobs_sql, tiles
+from tieout.llm.tiles import quantize
+from tieout.llm.top_k import exact_top_k
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -30,8 +31,8 @@ def test_many_tiles_and_a_vector_that_a_third_of_the_rows_share(spark, largest):
 
 
 def test_waves_bound_the_copies_of_a_candidate_and_lose_no_query(spark, monkeypatch):
-    heights, tiles = set(), top_k._tiles
-    monkeypatch.setattr(top_k, "_tiles", lambda rows, **layout: heights.add(layout["grid"][0]) or tiles(rows, **layout))
+    heights, tiled = set(), tiles._tiles
+    monkeypatch.setattr(tiles, "_tiles", lambda rows, **layout: heights.add(layout["grid"][0]) or tiled(rows, **layout))
     vectors = {at: [at % 5 - 2, at % 3] for at in range(60)}
     rows = frame(spark, VECTORS, vectors.items())
     assert bag(exact_top_k(rows, rows, k=3, block_rows=10, wave_queries=20)) == bag(brute_force(vectors, vectors, 3))
@@ -40,7 +41,7 @@ def test_waves_bound_the_copies_of_a_candidate_and_lose_no_query(spark, monkeypa
 
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = {1: [1.0, -0.01], 2: [0.0, 0.0], 3: [0.5], 4: [], 5: [-1.0, 0.26, 3.0]}
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("inf")], [float("-inf")], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("inf")], [float("-inf")]]
     rows = [*usable.items(), *enumerate(unusable, 10), (None, [1.0]), (1, [1.0, -0.01]), (3, [0.75])]
     vectors = quantize(with_clashes(frame(spark, "vec_id long, embedding array<float>", rows), "vector"))
     vectors = with_clashes(vectors, "floor", "norm", "block")
@@ -48,6 +49,20 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert bag(exact_top_k(vectors, vectors)) == bag(brute_force(whole, whole, 20))
 
 
+def test_every_finite_vector_takes_part_however_large(spark):
+    rows = {0: [1.0, 0.5], 1: [-0.25, 1.0], 20: [2e7, 1.0], 21: [1.0, -(2.0**50)], 22: [0.0, 0.5, 2.0**100]}
+    vectors = quantize(frame(spark, "vec_id long, embedding array<float>", rows.items()))
+    whole = {at: [int(64 * component) for component in vector] for at, vector in rows.items()}
+    assert bag(exact_top_k(vectors, vectors)) == bag(brute_force(whole, whole, 20))
+
+
+def test_only_a_score_beyond_64_bits_that_is_asked_for_is_an_error(spark):
+    vectors = frame(spark, VECTORS, [(0, [2**40]), (1, [-(2**40)]), (2, [3])])
+    assert bag(exact_top_k(vectors.where("vec_id = 0"), vectors, k=1)) == bag([(0, 1, 2, 3 * 2**40)])
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        exact_top_k(vectors.where("vec_id = 0"), vectors, k=2)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])]])
 def test_nothing_to_find(spark, rows):
     vectors = frame(spark, VECTORS, rows)

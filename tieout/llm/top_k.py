@@ -1,35 +1,30 @@
 """Exact top-k search by inner product, by selection on histograms.
 
-Blocks of queries meet blocks of candidates in tiles, and each tile is scored with one matrix product. Scores are
+Queries meet all candidates in tiles (``tieout.llm.tiles``), and each tile is scored with one matrix product. Scores are
 never stored or sorted. Instead each pass counts them in 256 bins per query, the counts of all tiles are summed, and
 the next pass looks only inside the bin that holds the k-th score. Once bins are one wide, that score is known, and a
 last pass lets through just the rows that reach it.
-
-A shuffle carries a copy of every candidate for each block of queries. So the queries go in waves of a few blocks, and
-each wave's shuffles are freed before the next begins: the disk in use grows with the candidates, not with the pairs.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import require_range, shuffle_partitions, uniform
+from tieout.llm.frames import require_range
+from tieout.llm.residues import OVERFLOW, ResidueProducts
+from tieout.llm.tiles import NO_SCORE, Tiling, checked_score, each_tile, matrices, search_in_waves, usable_vectors
 from tieout.llm.workers import Batches, map_batches
-from tieout.storage import Stored, materialize, new_folder, read_stored, scratch_folder, short_lived_shuffles, store
+from tieout.operators.dedup import top_per_key
+from tieout.storage import materialize, scratch_folder, short_lived_shuffles
 
 _BIN_BITS = 8
 _SCORES_AT_ONCE = 2**18
 
-# Vectors shorter than this have scores, and differences of scores, that fit in 64 bits.
-_NORM_LIMIT = 2.0**30
-_NO_SCORE = -(2**62)
-
 
 class _Scores(NamedTuple):
     """Some queries against a block of candidates in ascending id order. ``floors`` bounds each k-th score below."""
@@ -40,47 +35,31 @@ class _Scores(NamedTuple):
     values: np.ndarray
 
 
-def quantize(embeddings: DataFrame, scale: float = 64.0) -> DataFrame:
-    """``vec_id`` and ``vector``: each component x of ``embedding`` as floor(scale * x); null unless all are finite."""
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    is_finite = F.forall(scaled, lambda component: F.abs(component) < float("inf"))
-    return embeddings.select("vec_id", F.when(is_finite, F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
-
-
 def exact_top_k(
     queries: DataFrame, candidates: DataFrame, k: int = 20, block_rows: int = 4096, wave_queries: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, or all if there are fewer.
 
-    Both sides have an integer ``vec_id`` and a ``vector`` of integers. Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score``. Ties go to the smaller id, and a query never finds the candidate with its own id.
+    Both sides have an integer ``vec_id`` and a ``vector`` of whole numbers; no other column is read. Returns
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id, and a query never finds the
+    candidate with its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm reaches 2**30, beyond which
-    scores could overflow. Of rows that share an id, the least vector counts. Missing components count as 0.
+    A row takes no part if its id, its vector or a component is null. Vectors may be of any size, but a score beyond 64
+    bits that belongs in the result is an error. Of rows that share an id, the least vector counts. Missing components
+    count as 0. An empty table on either side gives no rows.
 
     A block has about ``block_rows`` vectors, and a wave about ``wave_queries`` queries. Neither changes the result.
     """
     require_range("k", k, 1)
-    require_range("block_rows", block_rows, 1)
-    require_range("wave_queries", wave_queries, 1)
     spark = queries.sparkSession
-    result = new_folder(spark, "table")
     with scratch_folder(spark) as folder, short_lived_shuffles(spark):
-        asked, offered = _usable(queries, f"{folder}/queries"), _usable(candidates, f"{folder}/candidates")
-        waves = _parts(asked.counts["rows"], wave_queries)
-        grid = _parts(asked.counts["rows"] / waves, block_rows), _parts(offered.counts["rows"], block_rows)
-        tiles = partial(_tiles, candidate_blocks=materialize(_blocks(offered.rows, grid[1]), folder), grid=grid)
-
+        asked, offered = usable_vectors(queries, f"{folder}/queries"), usable_vectors(candidates, f"{folder}/all")
         # No score lies further from 0 than the product of the largest norms.
-        bound = math.ceil(asked.counts["norm"] * offered.counts["norm"] * 1.001) + 1
-        for wave in range(waves):
-            with scratch_folder(spark) as steps:
-                found = _search(asked.rows.where(F.floor(uniform(0, "vec_id") * waves) == wave), tiles, k, bound, steps)
-                found.write.parquet(result, "append")
-    return read_stored(spark, result, found.schema)
+        bound = int(min(OVERFLOW, asked.counts["norm"] * offered.counts["norm"] * 1.001 + 2))
+        return search_in_waves(asked, offered, partial(_search, k=k, bound=bound), block_rows, wave_queries)
 
 
-def _search(queries: DataFrame, tiles: Callable[[DataFrame], DataFrame], k: int, bound: int, folder: str) -> DataFrame:
+def _search(queries: DataFrame, tiles: Tiling, folder: str, k: int, bound: int) -> DataFrame:
     """Narrow each query's k-th score down from within ``bound`` of 0, and rank the candidates that reach it."""
     narrowed = queries.withColumn("floor", F.lit(-bound).cast("long"))
     for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
@@ -88,44 +67,8 @@ def _search(queries: DataFrame, tiles: Callable[[DataFrame], DataFrame], k: int,
         narrowed = materialize(queries.join(_kth_bins(bins, k), "vec_id"), folder)
 
     reached = map_batches(tiles(narrowed), partial(_reaching, k=k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return reached.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _parts(count: float, size: int) -> int:
-    return max(math.ceil(count / size), 1)
-
-
-def _usable(rows: DataFrame, path: str) -> Stored:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    vectors = vectors.where(F.isnotnull("vec_id") & (_norm() < _NORM_LIMIT))
-    vectors = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("norm", _norm())
-    stored = store(vectors, path, measures={"norm": "coalesce(max(norm), 0)"})
-    return stored._replace(rows=stored.rows.drop("norm"))
-
-
-def _norm() -> Column:
-    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2)))
-
-
-def _blocks(rows: DataFrame, count: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias("block")
-    return rows.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("rows"))
-
-
-def _tiles(queries: DataFrame, candidate_blocks: DataFrame, grid: tuple[int, int]) -> DataFrame:
-    """One row of ``queries`` and ``candidates`` per cell of the grid of blocks."""
-    height, width = grid
-
-    def numbers(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    down = _blocks(queries, height).select("block", numbers(width), "rows").toDF("row", "column", "queries")
-    across = candidate_blocks.select(numbers(height), "block", "rows").toDF("row", "column", "candidates")
-    # The rows are few and the work on them is large, so keep adaptive execution from merging the partitions.
-    tasks = shuffle_partitions(queries.sparkSession)
-    down, across = (side.repartition(tasks, "row", "column") for side in (down, across))
-    return down.hint("merge").join(across, ["row", "column"]).select("queries", "candidates")
+    ranked = top_per_key(reached, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", checked_score("score"))
 
 
 def _kth_bins(bins: DataFrame, k: int) -> DataFrame:
@@ -140,7 +83,9 @@ def _histograms(batches: Batches, k: int, shift: int) -> Batches:
     """Count scores in bins ``2 ** shift`` wide from each query's floor up. The last bin takes all higher scores."""
     width = 2**_BIN_BITS + 2
     for scores in _score_tiles(batches):
-        bins = np.clip((scores.values - scores.floors[:, None]) >> shift, -1, width - 2)
+        # A score's height above the floor may need all 64 bits, so it is read without a sign.
+        heights = (scores.values - scores.floors[:, None]).view(np.uint64) >> np.uint64(shift)
+        bins = np.where(scores.values < scores.floors[:, None], -1, np.minimum(heights, width - 2).view(np.int64))
         bins += 1 + width * np.arange(len(bins))[:, None]
         counts = np.bincount(bins.ravel(), minlength=width * len(bins)).reshape(-1, width)[:, 1:]
         # A bin with k scores above it in this tile alone cannot hold the k-th of all tiles, and need not be sent.
@@ -162,29 +107,20 @@ def _reaching(batches: Batches, k: int) -> Batches:
 
 
 def _score_tiles(batches: Batches) -> Iterator[_Scores]:
-    for batch in batches:
-        for queries, candidates in zip(batch["queries"], batch["candidates"]):
-            yield from _score_tile(queries.values, candidates.values)
-
-
-def _score_tile(queries: pa.StructArray, candidates: pa.StructArray) -> Iterator[_Scores]:
-    query_ids, floors = queries.field("vec_id").to_numpy(), queries.field("floor").to_numpy()
-    vec_ids = candidates.field("vec_id").to_numpy()
-    left, right = _matrix(queries.field("vector")), _matrix(candidates.field("vector"))
-    shared = min(left.shape[1], right.shape[1])
-    # Floating point is far faster, and exact as long as no partial sum passes 2**53.
-    largest_sum = shared * int(abs(left).max(initial=0)) * int(abs(right).max(initial=0))
-    left, right = (side[:, :shared].astype(np.float64 if largest_sum < 2**53 else np.int64) for side in (left, right))
-    step = max(_SCORES_AT_ONCE // len(vec_ids), 1)
-    for start in range(0, len(query_ids), step):
-        part = slice(start, start + step)
-        values = (left[part] @ right.T).astype(np.int64)
-        values[query_ids[part, None] == vec_ids] = _NO_SCORE
-        yield _Scores(query_ids[part], floors[part], vec_ids, values)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    for queries, candidates in each_tile(batches):
+        query_ids, floors = queries.field("vec_id").to_numpy(), queries.field("floor").to_numpy()
+        vec_ids, score = candidates.field("vec_id").to_numpy(), _scorer(*matrices(queries, candidates))
+        step = max(_SCORES_AT_ONCE // len(vec_ids), 1)
+        for start in range(0, len(query_ids), step):
+            part = slice(start, start + step)
+            values = score(part)
+            values[query_ids[part, None] == vec_ids] = NO_SCORE
+            yield _Scores(query_ids[part], floors[part], vec_ids, values)
+
+
+def _scorer(left: np.ndarray, right: np.ndarray) -> Callable[[slice], np.ndarray]:
+    """Scores some rows of the left matrix. One product of doubles is exact as long as no partial sum passes 2**53."""
+    if float(np.linalg.norm(left, axis=1).max()) * float(np.linalg.norm(right, axis=1).max()) >= 2**52:
+        return ResidueProducts(left, right).between
+    left, right = left.astype(np.float64), right.astype(np.float64)
+    return lambda rows: (left[rows] @ right.T).astype(np.int64)
