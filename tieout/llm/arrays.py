@@ -86,6 +86,14 @@ def numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, int]:
     return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values scrambled one to one, so that every bit depends on all others."""
+    for _ in range(2):
+        values = values * MULTIPLIER
+        values ^= values >> np.uint64(32)
+    return values
+
+
 class RollingHash:
     """Karp-Rabin hashes, modulo 2**64, of any stretch of an array of small unsigned integers."""
 

@@ -1,4 +1,4 @@
-"""Each operator with its production settings, as a job over the ``documents`` or ``embeddings`` of a folder of tables.
+"""Each operator with its production settings, as a job over a folder of tables.
 
 Where an operator returns bulky values, such as texts or token ids, its job reports their sizes and checksums.
 """
@@ -6,16 +6,21 @@ Where an operator returns bulky values, such as texts or token ids, its job repo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.llm.hard_negatives import mine_hard_negatives
+from tieout.llm.jaccard_join import jaccard_groups
 from tieout.llm.language_id import fit_language_model, identify_languages
 from tieout.llm.line_dedup import remove_boilerplate
 from tieout.llm.mixing import mix_sources
 from tieout.llm.packing import pack_documents
+from tieout.llm.partenum import PartEnum
+from tieout.llm.prefix_trie import Trie, build_trie, with_end_digests
 from tieout.llm.quality import judge_quality
 from tieout.llm.simhash import simhash_groups
 from tieout.llm.substring_dedup import remove_repeated_passages
+from tieout.llm.tiles import quantize
 from tieout.llm.token_counts import count_tokens
 from tieout.llm.token_store import TokenStore, write_token_store
-from tieout.llm.top_k import exact_top_k, quantize
+from tieout.llm.top_k import exact_top_k
 from tieout.sources.tables import read_table
 from tieout.storage import new_folder
 
@@ -91,6 +96,21 @@ def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_documents(spark, data_dir), epochs=1.5, target_entropy=0.98, max_epochs=4)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that are linked by a Jaccard similarity of 80 % or more between their 5-word shingles."""
+    return jaccard_groups(_documents(spark, data_dir), shingle_words=5, scheme=PartEnum(percent=80))
+
+
+def hard_negative_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every hundredth embedding five positives, and each of those five negatives that score almost as high."""
+    return hard_negatives_of(read_table(spark, data_dir, "embeddings"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trie of all conversations' opening turns, and report what sharing each prefix saves."""
+    return trie_report(build_trie(read_table(spark, data_dir, "conversations")))
+
+
 JOBS = (
     suffix_array_dedup,
     simhash_near_dedup,
@@ -102,9 +122,23 @@ JOBS = (
     adaptive_quality_rules,
     token_counts,
     temperature_mixing,
+    jaccard_join,
+    hard_negative_mining,
+    conversation_trie,
 )
 
 
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Mine labelled embeddings with every hundredth as an anchor, after rounding down to 256ths."""
+    vectors = quantize(embeddings, 256, "label")
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """One row per node of a trie, with a checksum in place of the conversations that end there."""
+    return with_end_digests(trie).drop("node", "exit")
+
+
 def packing_report(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2,048 tokens, and list the pieces with a checksum in place of their ids."""
     pieces = pack_documents(docs, PACKING_END_ID, window_tokens=2048)
