@@ -1,8 +1,12 @@
 """Token counts and the token store, against the tokenizers' own libraries on whole texts."""
 
+import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +72,37 @@ def test_long_texts_are_cut_where_no_token_changes(monkeypatch, name):
     assert len(list(TokenizerFile.read(tokenizer_file(name)).encoder().split(texts[-1].encode()))) > 100
 
 
+@pytest.mark.parametrize(
+    "fragments",
+    [
+        ["日本語の", "テキスト", "。\r\n"],
+        ["word", "\n\n", "  ", "\t"],
+        ["it's", "they'll", ",", "12", "_", "é", "<|endoftext|>"],
+        ["日本語の", "テキスト"],
+        *map(list, ["ACGT", "x", "0123456789", "=-", "\n ", "🙂."]),
+    ],
+)
+def test_texts_without_a_lone_space_are_cut_too(monkeypatch, fragments):
+    monkeypatch.setattr(tokenizing, "_PIECE_BYTES", 512)
+    text = "".join(random.Random(0).choices(fragments, k=10_000))
+    cuts = [cut for cut, _ in TokenizerFile.read(tokenizer_file()).encoder().split(text.encode())]
+    assert encode([text]) == [library_ids(text)]
+    assert np.diff([0, *cuts, len(text.encode())]).max() <= 3 * 512
+
+
+def test_a_text_of_fifty_megabytes_needs_under_half_a_gigabyte():
+    script = """
+import re, pyarrow as pa
+from tieout.llm import quality, tokenizing
+text = "".join(f"これは{at}番目の日本語のテキストです。\\r\\n\\r\\n" for at in range(90_000)).encode()
+texts, encoder = pa.array([text * 10]), tokenizing.TokenizerFile.read().encoder()
+assert len(encoder.encode(texts, 1, "<u2")[0]) > 10**7 and quality._count_batch(texts)[0]["n_words"].as_py() == 900_000
+print(re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1])
+"""
+    peak_kilobytes = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[2])
+    assert int(peak_kilobytes) < 500_000
+
+
 def test_batches_are_balanced_by_bytes():
     sizes = np.array([1] * 90 + [30] * 7 + [0] * 5)
     slices = even_slices(sizes, 120)

@@ -13,7 +13,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     Texts are encoded in batches of even size in bytes, long ones in pieces that are cut where no token can change,
     and only the lengths come back from Python. Every row is counted on its own, whatever its id; a null or empty
-    text has 0 bytes and 0 tokens.
+    text has 0 bytes and 0 tokens. A column that is named like a result is replaced. An empty table stays empty.
     """
     n_tokens = token_count(docs.sparkSession, tokenizer_path)
     return docs.withColumns({"n_bytes": F.octet_length(text_bytes()).cast("long"), "n_tokens": n_tokens})

@@ -148,6 +148,7 @@ def write_token_store(
     Shards and index parts hold about ``shard_documents`` and ``part_keys`` documents at most. A null or empty text
     is stored as the end id alone. A row without an id has no key and is left out; of rows that share an id, the
     least text is stored. An earlier store in the folder is replaced, and any other folder with files is refused.
+    Only ``doc_id`` and ``text`` are read, so other columns cannot clash. An empty table gives a store without keys.
     """
     require_range("end_id", end_id, 0, 2**32 - 1)
     require_range("shard_documents", shard_documents, 1)
@@ -278,6 +279,11 @@ def _open_output(uri: str, name: str) -> Iterator[pa.NativeFile]:
     filesystem, path = _resolve(uri, name)
     filesystem.create_dir(path.rpartition("/")[0])
     attempt = f"{path}.{uuid.uuid4().hex}.partial"
-    with filesystem.open_output_stream(attempt) as file:
-        yield file
+    file = filesystem.open_output_stream(attempt)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        filesystem.delete_file(attempt)
+        raise
     filesystem.move(attempt, path)

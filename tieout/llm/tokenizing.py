@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -28,11 +28,17 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _PIECE_BYTES = 64 * 2**10
 _CONTEXT_BYTES = 64
+_RUN_CONTEXT_BYTES = 2048
+_BORDERS_TRIED = 8
+_LONGEST_TOKEN = 128
+_BYTES_PER_CALL = 2**17
 _CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 64
-_WORDS_PER_COPY = 2**15
+_IDS_PER_COPY = 2**17
 
 _LONE_SPACE = re.compile(rb"(?<=\S)[ \n](?=\S)")
+# Where a word, a run of letters or a number ends.
+_BORDER = re.compile(r"(?<=\S)\s|(?<=[^\W\d_])[\W\d_]|(?<=\d)\D")
 
 
 @dataclass(frozen=True)
@@ -72,30 +78,40 @@ class Encoder:
         pieces, offsets = self._pieces(texts)
         return sums(np.concatenate([offsets[:0], *map(self._count, self._batches(pieces))]), offsets)
 
-    def encode(self, texts: pa.BinaryArray, end_id: int, id_type: str) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.BinaryArray, end_id: int, id_type: str | np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their offsets."""
         pieces, offsets = self._pieces(texts)
-        parts = [(np.zeros(0, np.uint32), offsets[:0]), *map(self._encode, self._batches(pieces))]
-        ids, counts = map(np.concatenate, zip(*parts))
-        offsets = offsets_of(counts)[offsets]
-        return np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def split(self, text: bytes) -> Iterator[bytes]:
-        """Cut a long text into pieces whose ids, one after the other, are those of the whole."""
+        ends_text = np.isin(np.arange(1, len(pieces) + 1), offsets)
+        content, counts = bytearray(), offsets[:0]
+        for ids, sizes in map(self._encode, self._batches(pieces)):
+            is_last = ends_text[len(counts) :][: len(sizes)]
+            content += np.insert(ids.astype(id_type), np.cumsum(sizes)[is_last], end_id).data
+            counts = np.r_[counts, sizes + is_last]
+        return np.frombuffer(content, id_type), offsets_of(counts)[offsets]
+
+    def split(self, text: bytes | memoryview) -> Iterator[tuple[int, int]]:
+        """Where to cut a long text, and where to go on after each cut, so that the pieces' ids are those of the whole.
+
+        A tokenizer that puts a space before every text can only be cut at a space. Others can be cut in any text.
+        """
         start, search = 0, _PIECE_BYTES
-        while space := _LONE_SPACE.search(text, search):
-            resume = self._safe_resumption(text, space.start())
-            if resume is None:
-                search = space.start() + _PIECE_BYTES // 64
-            else:
-                yield text[start : space.start()]
-                start, search = resume, resume + _PIECE_BYTES
-        yield text[start:]
+        while search + _PIECE_BYTES < len(text):
+            cuts = ((cut, self._safe_resumption(text, cut)) for cut in _borders(text, search))
+            found = next((both for both in cuts if both[1] is not None), None)
+            if not found and search <= start + 2 * _PIECE_BYTES:
+                found = self._cut_inside_run(text, start, search)
+            if found:
+                yield found
+                start = search = found[1]
+            search += _PIECE_BYTES
 
     def _count(self, pieces: pa.BinaryArray) -> np.ndarray:
         return self._encode(pieces)[1]
 
     def _encode(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        return _in_small_calls(self._ask_library, pieces)
+
+    def _ask_library(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._call(pieces.view(pa.string()).to_numpy(zero_copy_only=False).tolist())
         return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
 
@@ -104,21 +120,39 @@ class Encoder:
         return (pieces[part] for part in even_slices(pc.binary_length(pieces).to_numpy(), BATCH_BYTES * 5 // 4))
 
     def _pieces(self, texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
-        """The texts with the long ones cut up, and the offsets of each text's pieces."""
-        pieces = [list(self.split(text)) for text in _valid_utf8(texts)]
-        return pa.array(chain.from_iterable(pieces), pa.binary()), offsets_of(list(map(len, pieces)))
-
-    def _safe_resumption(self, text: bytes, cut: int) -> int | None:
-        """Where to go on after a cut before a space, so that the tokens around it stay the same; None if nowhere.
-
-        Some tokenizers need the space at the head of the next piece, and others put one there themselves.
+        """The texts with the long ones cut up, and the offsets of each text's pieces. Pieces share the texts' bytes."""
+        data, offsets = from_binary(_valid_utf8(texts))
+        long = np.flatnonzero(np.diff(offsets) > _PIECE_BYTES)
+        found = [(row, *both) for row in long for both in self.split(data[offsets[row] : offsets[row + 1]].data)]
+        rows, cuts, resumptions = np.array(found, np.int64).reshape(-1, 3).T
+        starts = np.insert(offsets, rows + 1, offsets[rows] + resumptions)
+        skipped = (offsets[rows] + cuts)[resumptions > cuts]
+        if len(skipped):
+            data, starts = np.delete(data, skipped), starts - np.searchsorted(skipped, starts)
+        return to_binary(data, starts), offsets_of(np.bincount(rows, minlength=len(texts)) + 1)
+
+    def _safe_resumption(self, text: bytes | memoryview, cut: int) -> int | None:
+        """Where to go on after a cut at a border, so that the tokens around it stay the same; None if nowhere.
+
+        Some tokenizers need a space at the head of the next piece, and others put one there themselves.
         """
         start, end = cut - _CONTEXT_BYTES, cut + _CONTEXT_BYTES
         parts = (text[start:end], text[start:cut], text[cut:end], text[cut + 1 : end])
-        whole, left, with_space, without_space = self._call([part.decode(errors="ignore") for part in parts])
-        if whole == left + with_space:
+        whole, left, right, without_space = self._call(list(map(_decoded, parts)))
+        if whole == left + right:
             return cut
-        return cut + 1 if whole == left + without_space else None
+        return cut + 1 if text[cut] == ord(" ") and whole == left + without_space else None
+
+    def _cut_inside_run(self, text: bytes | memoryview, start: int, search: int) -> tuple[int, int] | None:
+        """A cut between two tokens of an endless word. They depend on its start, so the piece is encoded whole."""
+        stretch, first = _decoded(text[start : search + _RUN_CONTEXT_BYTES]), len(_decoded(text[start:search]))
+        (whole,) = self._call([stretch])
+        for at in range(first, min(first + _LONGEST_TOKEN, len(stretch))):
+            (right,) = self._call([stretch[at:]])
+            if whole[len(whole) - len(right) :] == right and whole == self._call([stretch[:at]])[0] + right:
+                cut = start + len(stretch[:at].encode())
+                return cut, cut
+        return None
 
 
 class WordEncoder(Encoder):
@@ -144,19 +178,20 @@ class WordEncoder(Encoder):
         return self._ids_of(words), sums(self._counts[words], offsets)
 
     def _ids_of(self, words: np.ndarray) -> np.ndarray:
-        starts, portions = offsets_of(self._counts), np.array_split(words, len(words) // _WORDS_PER_COPY + 1)
-        return np.concatenate([self._ids[ranges(starts[portion], self._counts[portion])] for portion in portions])
+        starts, counts = offsets_of(self._counts)[words], self._counts[words]
+        portions = (self._ids[ranges(starts[part], counts[part])] for part in even_slices(counts, _IDS_PER_COPY))
+        return np.concatenate([self._ids[:0], *portions])
 
     def _look_up(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word among the remembered ones, and the offsets of each piece's words."""
-        if len(self._words) > _CACHED_WORDS or self._words.nbytes > 64 * _CACHED_WORDS:
+        if len(self._words) > _CACHED_WORDS or self._words.nbytes + self._ids.nbytes > 48 * _CACHED_WORDS:
             self._forget_rare_words()
         data, offsets = from_binary(pieces)
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts, known = np.flatnonzero(is_cut), len(self._words)
         encoded = pa.concat_arrays([self._words, to_binary(data, cuts)]).dictionary_encode()
-        ids, counts = self._encode_words(encoded.dictionary[known:])
+        ids, counts = _in_small_calls(self._encode_words, encoded.dictionary[known:])
         words = encoded.indices.to_numpy()[known:].astype(np.int64)
         uses = np.bincount(words, minlength=len(encoded.dictionary))
         uses[:known] += self._uses
@@ -169,7 +204,7 @@ class WordEncoder(Encoder):
         data, offsets = from_binary(words)
         apart = ~_word_ends(data)[offsets]
         apart[::_WORDS_PER_CALL] = True
-        ids, _ = super()._encode(to_binary(data, offsets[apart]))
+        ids, _ = self._ask_library(to_binary(data, offsets[apart]))
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _forget_rare_words(self) -> None:
@@ -223,12 +258,34 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _valid_utf8(texts: pa.BinaryArray) -> list[bytes]:
+def _in_small_calls(encode: Callable, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and counts of some texts, a few at a time: the library needs over a hundred bytes for each token."""
+    parts = (encode(texts[part]) for part in even_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL))
+    return tuple(map(np.concatenate, zip((np.zeros(0, np.uint32), np.zeros(0, np.int64)), *parts)))
+
+
+def _borders(text: bytes | memoryview, search: int) -> Iterator[int]:
+    """A few places soon after ``search`` where tokenizers tend to part words: a lone space, then the end of any run."""
+    if space := _LONE_SPACE.search(text, search, search + _PIECE_BYTES):
+        yield space.start()
+    while text[search] & 0xC0 == 0x80:
+        search += 1
+    stretch = _decoded(text[search : search + _PIECE_BYTES])
+    for border in islice(_BORDER.finditer(stretch), _BORDERS_TRIED):
+        yield search + len(stretch[: border.start()].encode())
+
+
+def _decoded(text: bytes | memoryview) -> str:
+    """The text without the characters that are cut off at either end."""
+    return str(text, "utf-8", "ignore")
+
+
+def _valid_utf8(texts: pa.BinaryArray) -> pa.BinaryArray:
     try:
         texts.cast(pa.string())
     except pa.ArrowInvalid:
-        return [text.decode(errors="replace").encode() for text in texts.to_pylist()]
-    return texts.to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.binary())
+    return texts
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
