@@ -1,15 +1,18 @@
 """Quality rules: the counts against plain Python, the sketches against exact quantiles, the fences by planted junk."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import bag, frame, sample_dir, sample_table
 from tests.llm.corpus import documents, odd_rows, prose, sample_texts, untouched, with_clashes
-from tieout.llm import jobs, quantiles
-from tieout.llm.quality import judge_quality, keep_good_documents
+from tieout.llm import jobs, quality, quantiles
+from tieout.llm.quality import fit_fences, judge_quality, keep_good_documents, sketch_signals
+from tieout.sources.tables import read_table
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -24,6 +27,44 @@ def plain_counts(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_verdicts(docs: list[dict]) -> dict[int, bool]:
+    """Whether each document is kept, by exact quantiles that are widened to the edges of their sketch buckets."""
+    growth, counted, peers = 1.01 / 0.99, [plain_counts(doc["doc_id"], doc["text"]) for doc in docs], defaultdict(list)
+    levels = [((doc["lang"], doc["source"]), (doc["lang"],), ()) for doc in docs]
+    for counts, groups in zip(counted, levels):
+        for group in () if counts[-1] else groups:
+            peers[group].append(counts[1:6])
+
+    def is_within(counts: tuple, group: tuple, signal: int, tail: float, least: int) -> bool:
+        values = [max(peer[signal], least) / peer[0] for peer in peers[group]]
+        found = np.quantile(values, [tail, 1 - tail], method="inverted_cdf")
+        lower, upper = (growth ** math.ceil(math.log(value) / math.log(growth)) for value in found)
+        lower = lower / growth if signal == 1 else 0
+        return lower - 3 * (upper - lower) <= counts[1 + signal] / counts[1] <= upper + 3 * (upper - lower)
+
+    verdicts, signals = {}, [(1, 0.25, 1), (2, 0.25, 1), (3, 0.1, 1), (4, 0.1, 6)]
+    for counts, groups in zip(counted, levels):
+        group = next(group for group in groups if len(peers[group]) >= 50 or not group)
+        verdicts[counts[0]] = not counts[-1] and all(is_within(counts, group, *signal) for signal in signals)
+    return verdicts
+
+
+def test_a_long_text_is_counted_in_pieces_with_the_same_result(monkeypatch):
+    repetitive = ["a b c a b c d", "x\nx\n x\n\n\r\nx", "#|" * 9]
+    texts = pa.array([row[1] or "" for row in odd_rows()] + repetitive, pa.binary())
+    whole = quality._count_batch(texts)
+    monkeypatch.setattr(quality, "_CHUNK_BYTES", 4)
+    assert quality._count_batch(texts) == whole
+
+
+def test_the_sketches_set_every_fence_and_so_every_verdict(spark):
+    judged = judge_quality(read_table(spark, str(sample_dir()), "documents"))
+    assert dict(judged.select("doc_id", "kept").collect()) == plain_verdicts(sample_table("documents").to_pylist())
+    groups = fit_fences(sketch_signals(judged)).collect()
+    for signal in quality.SIGNALS:
+        assert len({round(row.fences[signal].high - row.fences[signal].low, 9) for row in groups}) > 2
+
+
 def test_merged_sketches_equal_one_sketch_and_are_within_their_error(spark):
     values = [0.0] * 300 + np.random.default_rng(0).lognormal(0, 3, 1700).tolist()
     dealt = [(0, at % 7, value) for at, value in enumerate([*values, None])]

@@ -1,11 +1,12 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 What is normal differs: German has long words, and a forum on shell scripts has many symbols. So instead of fixed
-cutoffs, each signal's quartiles are sketched per language and source, and a document fails if it lies far outside
-them. Such fences move with the group, but unlike a percentile they reject nothing from a group that is all clean.
+cutoffs, each signal's usual range is sketched per language and source, and a document fails if it lies several such
+ranges outside. The fences move and widen with the group, but unlike a percentile they need not reject anything.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,11 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tieout.llm import quantiles
-from tieout.llm.arrays import even_slices, from_binary, numbered
+from tieout.llm.arrays import even_slices, from_binary, mixed, numbered, run_heads
 from tieout.llm.frames import unused_prefix, with_facts, with_fields
-from tieout.llm.workers import map_values, text_bytes
+from tieout.llm.workers import map_values, split_at_spaces, text_bytes
 from tieout.operators.joins import lookup
 from tieout.storage import materialize
 
@@ -26,32 +28,44 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 _SYMBOLS = b"#*$%&|<>"
 _GROUP = ["lang", "source"]
 _CHUNK_BYTES = 2**19
+_LINE_WITH_WORD = re.compile(rb"(?m)^[^\S\n]*\S[^\n]*")
+# ASCII white space, and the bytes that continue a character.
+_STARTS_NO_WORD_CHARACTER = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. Where nearly all documents agree, ``least_spread`` stands in for the quartile range."""
+    """A ratio of two counts. Its usual range in a group leaves out the share ``tail`` of the documents at either end.
+
+    Most texts have none of something rare, which shows only that its rate is under what their length could reveal. So
+    they are sketched as if they had ``least_count``, and such a signal's usual range starts at 0.
+    """
 
     count: str
     per: str
-    least_spread: float
+    tail: float = 0.25
+    least_count: int = 1
     can_be_too_low: bool = False
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
+    def value_or_least(self) -> Column:
+        return F.try_divide(F.greatest(self.count, F.lit(self.least_count)), self.per)
+
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.5, can_be_too_low=True),
-    "symbols": Signal("n_symbols", "n_words", 0.03),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.1),
+    "word_length": Signal("word_chars", "n_words", can_be_too_low=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    # Long lines that repeat show as repeated words. Counting lines per word finds the short ones, such as menus.
+    "duplicate_lines": Signal("n_dup_lines", "n_words", tail=0.1),
+    "repeated_words": Signal("n_repeat_words", "n_words", tail=0.1, least_count=6),
 }
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A fixed base rule, and fences that lie ``reach`` quartile ranges outside a group's quartiles.
+    """A fixed base rule, and fences that lie ``reach`` times a group's usual range outside that range.
 
     A language and source with under ``min_documents`` uses its language's fences, and a language with so few those
     of the whole corpus.
@@ -72,14 +86,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = RULES) -> DataFrame:
 
     Returns ``doc_id``, ``lang``, ``source`` and what ``with_counts`` and ``with_verdicts`` add. Every row is judged
     and counted on its own, whatever its id. A null or empty text has no words and fails the base rule. Null is a
-    language or source like any other, and a value exactly on a fence passes.
+    language or source like any other, and a value exactly on a fence passes. No other column is read, so none can
+    clash. An empty table gives no rows.
     """
     counted = materialize(with_counts(docs.select("doc_id", *_GROUP, "text"), rules).drop("text"))
     return with_verdicts(counted, fit_fences(sketch_signals(counted, rules), rules), rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = RULES) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their counts."""
+    """The rows that ``judge_quality`` keeps, with their counts in place of any columns of those names."""
     counted = materialize(with_counts(docs, rules).where("NOT base_failed"))
     judged = with_verdicts(counted, fit_fences(sketch_signals(counted, rules), rules), rules)
     return judged.where("kept").drop("base_failed", "failed_signals", "kept")
@@ -100,7 +115,8 @@ def with_counts(docs: DataFrame, rules: QualityRules = RULES) -> DataFrame:
 
 def sketch_signals(counted: DataFrame, rules: QualityRules = RULES) -> DataFrame:
     """A quantile sketch per ``lang``, ``source`` and ``signal``, of the documents that pass the base rule."""
-    values = F.create_map(*(part for name, signal in rules.signals.items() for part in (F.lit(name), signal.value())))
+    sketched = F.array(*(signal.value_or_least() for signal in rules.signals.values()))
+    values = F.map_from_arrays(F.lit(list(rules.signals)), sketched)
     signals = counted.where("NOT base_failed").select(*_GROUP, F.explode(values).alias("signal", "value"))
     return quantiles.sketch(signals, [*_GROUP, "signal"], "value")
 
@@ -111,21 +127,24 @@ def fit_fences(sketches: DataFrame, rules: QualityRules = RULES) -> DataFrame:
     ``sketches`` may be the union of those of several runs.
     """
     sketches = materialize(sketches)
+    tails = F.lit([float(signal.tail) for signal in rules.signals.values()])
+    tail = F.map_from_arrays(F.lit(list(rules.signals)), tails)[F.col("signal")]
 
-    def quartiles(groups: list[str], name: str) -> DataFrame:
+    def usual(groups: list[str], name: str) -> DataFrame:
         keys = [*groups, "signal"]
-        found = quantiles.quantiles(quantiles.merge(sketches, keys), keys, {"lower": 0.25, "upper": 0.75})
+        found = quantiles.quantiles(quantiles.merge(sketches, keys), keys, {"lower": tail, "upper": 1 - tail})
         is_enough = F.col("count") >= (rules.min_documents if groups else 0)
         return found.select(*keys, F.when(is_enough, F.struct("lower", "upper")).alias(name))
 
-    levels = lookup(quartiles(_GROUP, "own"), quartiles(["lang"], "language"), ["lang", "signal"])
-    levels = lookup(levels, quartiles([], "corpus"), ["signal"])
+    levels = lookup(usual(_GROUP, "own"), usual(["lang"], "language"), ["lang", "signal"])
+    levels = lookup(levels, usual([], "corpus"), ["signal"])
     chosen = F.coalesce("own", "language", "corpus")
-    least_spreads = F.map_from_arrays(
-        F.lit(list(rules.signals)), F.lit([float(signal.least_spread) for signal in rules.signals.values()])
-    )
-    reach = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], least_spreads[F.col("signal")])
-    fence = F.struct((chosen["lower"] - reach).alias("low"), (chosen["upper"] + reach).alias("high"))
+    is_two_sided = F.col("signal").isin([name for name, signal in rules.signals.items() if signal.can_be_too_low])
+    # The sketch's error is given to the documents, so that it never narrows a fence.
+    lower = F.when(is_two_sided, chosen["lower"] / (1 + quantiles.RELATIVE_ERROR)).otherwise(0.0)
+    upper = chosen["upper"] / (1 - quantiles.RELATIVE_ERROR)
+    reach = rules.reach * (upper - lower)
+    fence = F.struct((lower - reach).alias("low"), (upper + reach).alias("high"))
     fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
     return materialize(levels.groupBy(*_GROUP).agg(fences.alias("fences")))
 
@@ -145,11 +164,52 @@ def with_verdicts(counted: DataFrame, fences: DataFrame, rules: QualityRules = R
 
 
 def _count_batch(texts: pa.BinaryArray) -> pa.StructArray:
-    chunks = even_slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
-    counts = np.hstack([np.zeros((len(COUNTS), 0), np.int64), *(_count(texts[chunk]) for chunk in chunks)])
+    sizes, counts = pc.binary_length(texts).to_numpy(), np.zeros((len(COUNTS), len(texts)), np.int64)
+    short = np.flatnonzero(sizes <= _CHUNK_BYTES)
+    for chunk in even_slices(sizes[short], _CHUNK_BYTES):
+        counts[:, short[chunk]] = _count(texts.take(short[chunk]))
+    for row in np.flatnonzero(sizes > _CHUNK_BYTES):
+        counts[:, row] = _count_in_pieces(memoryview(texts[row].as_buffer()))
     return pa.StructArray.from_arrays(list(counts), COUNTS)
 
 
+def _count_in_pieces(text: memoryview) -> list[int]:
+    """The ``COUNTS`` of one long text, for which only a 64-bit hash of each line and each run of three is held."""
+    lines = (text[line.start() : line.end()] for line in _LINE_WITH_WORD.finditer(text))
+    lines = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64)
+    lines.sort()
+    n_lines, n_dup_lines = len(lines), np.count_nonzero(~run_heads(lines))
+    del lines
+
+    n_words = word_chars = n_symbols = 0
+    for piece in map(bytes, split_at_spaces(text, _CHUNK_BYTES)):
+        n_words += len(piece.split())
+        word_chars += len(piece.translate(None, _STARTS_NO_WORD_CHARACTER))
+        n_symbols += sum(map(piece.count, _SYMBOLS))
+
+    repeated = _repeated(_triple_hashes(text))
+    flags = [repeated.searchsorted(own, "right") > repeated.searchsorted(own) for own in _triple_hashes(text)]
+    return [n_words, word_chars, n_symbols, n_lines, n_dup_lines, _covered(np.concatenate(flags), n_words).sum()]
+
+
+def _triple_hashes(text: memoryview) -> Iterator[np.ndarray]:
+    words = np.zeros(0, np.uint64)
+    for piece in map(bytes, split_at_spaces(text, _CHUNK_BYTES)):
+        words = np.r_[words[-2:], np.fromiter(map(xxh3_64_intdigest, piece.split()), np.uint64)]
+        yield mixed(mixed(words[:-2]) + words[1:-1]) + words[2:]
+
+
+def _repeated(portions: Iterator[np.ndarray]) -> np.ndarray:
+    """The hashes that occur more than once, in order."""
+    content = bytearray()
+    for portion in portions:
+        content += portion.data
+    hashes = np.frombuffer(content, np.uint64)
+    hashes.sort()
+    is_first = run_heads(hashes)
+    return hashes[:-1][is_first[:-1] & ~is_first[1:]]
+
+
 def _count(texts: pa.BinaryArray) -> np.ndarray:
     """The ``COUNTS`` as rows, with a column per text."""
 
@@ -187,8 +247,12 @@ def _in_repeated_triple(words: np.ndarray) -> np.ndarray:
     """Texts share no word numbers, so a triple that reaches into the next text never repeats."""
     pairs, _ = numbered(words[:-2] * len(words) + words[1:-1])
     triples, _ = numbered(pairs * len(words) + words[2:])
-    is_repeated = np.bincount(triples)[triples] > 1
-    covered = np.zeros(len(words), bool)
+    return _covered(np.bincount(triples)[triples] > 1, len(words))
+
+
+def _covered(is_repeated: np.ndarray, n_words: int) -> np.ndarray:
+    """Which words lie in a triple that is flagged at its first word."""
+    covered = np.zeros(n_words, bool)
     for shift in range(3):
-        covered[shift : shift + len(triples)] |= is_repeated
+        covered[shift : shift + len(is_repeated)] |= is_repeated
     return covered

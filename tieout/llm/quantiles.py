@@ -8,7 +8,7 @@ a run or across runs. See Masson et al., "DDSketch" (2019).
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -27,7 +27,7 @@ def merge(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*groups, "bucket").agg(F.sum("count").alias("count"))
 
 
-def quantiles(sketches: DataFrame, groups: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def quantiles(sketches: DataFrame, groups: Sequence[str], levels: Mapping[str, float | Column]) -> DataFrame:
     """One row per group, with its ``count`` of values and one column for each named level from 0 to 1."""
     whole = Window.partitionBy(*groups)
     ranked = sketches.withColumn("rank", F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole))
