@@ -3,12 +3,14 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import sample_dir, sample_table
 from tests.llm.corpus import documents, odd_rows, prose, untouched, with_clashes
-from tieout.llm import crf, jobs
+from tieout.errors import ConfigError
+from tieout.llm import crf, jobs, language_id
 from tieout.llm.language_id import fit_language_model, identify_languages, with_language_spans
 
 # Two made-up languages. Both have the word "na".
@@ -65,6 +67,37 @@ def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(
     assert all(one.end < other.start for one, other in pairwise(mixed.lang_spans))
 
 
+@pytest.mark.parametrize("stretch_words, piece_bytes", [(1, 40), (3, 300), (256, 2**17)])
+def test_a_long_text_has_the_marginals_of_one_unbroken_chain(model, monkeypatch, stretch_words, piece_bytes):
+    runs = (f"{speech('ab'[at % 2] * 2, at % 5, at)} {'na ' * (at % 9)}{'1 ' * 400 * (at == 7)}" for at in range(150))
+    texts = ["na na", " ".join(runs), "", speech("bb", 300, 1) + " 0" * 300, "na"]
+    transitions, expected = np.exp(model.field.transitions), []
+    for text in filter(None, texts):
+        potentials = model.field._potentials(model.field._features(crf.split_words([text]))).T
+        forward, backward = [potentials[0]], [np.ones(2)]
+        for ahead, behind in zip(potentials[1:], potentials[:0:-1]):
+            forward.append(forward[-1] @ transitions * ahead / forward[-1].sum())
+            backward.append(transitions @ (behind * backward[-1]) / backward[-1].sum())
+        expected += [a * b / (a @ b) for a, b in zip(forward, backward[::-1])]
+
+    monkeypatch.setattr(crf, "STRETCH_WORDS", stretch_words)
+    monkeypatch.setattr(language_id, "_PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(language_id, "_BYTES_TIMES_LANGUAGES", 12 * piece_bytes)
+    found = np.hstack([words.probabilities for words in model._label(pa.array(texts, pa.binary()))])
+    assert np.allclose(found.T, expected, rtol=1e-9, atol=0)
+
+
+def test_other_scripts_and_gibberish_are_unfamiliar(spark, model):
+    texts = [speech("aa", 50, 999), "это совсем другой язык", "هذه لغة أخرى تماما", "qjvp dlqqh pvjd hhqpl"]
+    known, *others = (row.familiarity for row in identify_languages(documents(spark, texts), model).collect())
+    assert known > 0.95 and max(others) < 0.2
+
+
+def test_no_language_is_dropped_in_silence(spark):
+    with pytest.raises(ConfigError, match="over 1 languages"):
+        fit_language_model(documents(spark, training_rows()), max_languages=1)
+
+
 def test_odd_rows(spark, model):
     found = identify_languages(with_clashes(documents(spark, odd_rows()), "score"), model).collect()
     assert len(found) == len(odd_rows()) and all(map(untouched, found))

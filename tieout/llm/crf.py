@@ -13,16 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tieout.llm.arrays import MULTIPLIER, RollingHash, offsets_of, ranges, run_heads
+from tieout.llm.arrays import MULTIPLIER, RollingHash, offsets_of, ranges, run_heads, sums
 
 FEATURE_BITS = 18
 
-# A text is labelled in chains of this many words, all chains of a batch in step.
-CHAIN_WORDS = 256
+# A text is one chain. It is worked on in stretches of this many words, all stretches of a batch in step.
+STRETCH_WORDS = 256
 
 _GAP = 1
 _AFFIX_LENGTHS = (2, 3, 4)
 _LEXICON_MIN_COUNT = 5
+_FAMILIAR_MIN_COUNT = 3
 
 _MEAN_RUN_WORDS = 24
 _TRAINING_CHAIN_WORDS = 32
@@ -54,6 +55,27 @@ class _Features(NamedTuple):
     traits: np.ndarray
 
 
+class Beliefs(NamedTuple):
+    """What forward-backward finds: each word's ``marginals``, and the expected ``steps`` from each label to each other.
+
+    For each chain, ``forward`` is its message to a chain that would continue it, and ``backward`` to one before it.
+    """
+
+    marginals: np.ndarray
+    steps: np.ndarray
+    forward: np.ndarray
+    backward: np.ndarray
+
+
+class Labelling(NamedTuple):
+    """Per word, a column of ``probabilities`` and the share of its trigrams that are ``familiar``; and the messages."""
+
+    probabilities: np.ndarray
+    familiar: np.ndarray
+    forward: np.ndarray | float
+    backward: np.ndarray | float
+
+
 @dataclass
 class Crf:
     """The weights: per language and feature, and from one language to the next. The lexicon is sorted by hash."""
@@ -62,22 +84,43 @@ class Crf:
     transitions: np.ndarray
     lexicon_hashes: np.ndarray
     lexicon_entries: np.ndarray
-
-    def probabilities(self, words: Words) -> np.ndarray:
-        """Each word's probability for each language, as a row per language."""
-        if not len(words.starts):
-            return np.zeros((len(self.weights), 0))
-        places = np.arange(len(words.texts)) - offsets_of(np.bincount(words.texts))[words.texts]
-        heads = np.flatnonzero(places % CHAIN_WORDS == 0)
-        potentials = self._potentials(self._features(words))
-        return forward_backward(potentials, np.exp(self.transitions), np.diff(heads, append=len(places)))[0]
+    is_familiar: np.ndarray
+
+    def label(
+        self, words: Words, chains: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0
+    ) -> Labelling:
+        """Label some words. Neighbours with the same number in ``chains`` belong to one text.
+
+        ``before`` and ``after`` are the messages from any words of the first and last text that are not among these.
+        Stretches pass messages to their neighbours, and are worked on again until none changes. That gives the
+        marginals of the unbroken chain, and takes two passes unless a whole stretch leaves its language open.
+        """
+        if not len(chains):
+            return Labelling(np.zeros((len(self.weights), 0)), np.zeros(0), before, after)
+        features, transitions = self._features(words), np.exp(self.transitions)
+        potentials, places = self._potentials(features), np.arange(len(chains)) - np.searchsorted(chains, chains)
+        heads = np.flatnonzero(places % STRETCH_WORDS == 0)
+        lengths, sequels = np.diff(heads, append=len(places)), np.flatnonzero(places[heads] > 0)
+
+        marginals, stale = np.empty_like(potentials), np.arange(len(heads))
+        received, sent = np.ones((2, 2, len(self.weights), len(heads)))
+        received[0, :, 0], received[1, :, -1] = before, after
+        while len(stale):
+            own = ranges(heads[stale], lengths[stale])
+            beliefs = forward_backward(potentials.take(own, 1), transitions, lengths[stale], *received[:, :, stale])
+            marginals[:, own], sent[:, :, stale], used = beliefs.marginals, beliefs[2:], received.copy()
+            received[0][:, sequels], received[1][:, sequels - 1] = sent[0][:, sequels - 1], sent[1][:, sequels]
+            stale = np.flatnonzero((abs(received - used) > 1e-12 * used).any(axis=(0, 1)))
+
+        familiar = sums(self.is_familiar[features.grams[-1]], features.offsets) / np.diff(features.offsets)
+        return Labelling(marginals, familiar[features.distinct_of_word], sent[0, :, -1], sent[1, :, 0])
 
     def gradients(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How the log-likelihood of labelled words changes with the weights and the transitions."""
         features, positions = self._features(words), np.arange(len(labels))
         lengths = np.bincount(positions // _TRAINING_CHAIN_WORDS)
-        expected, expected_steps = forward_backward(self._potentials(features), np.exp(self.transitions), lengths)
-        surprise, transitions = -expected, -expected_steps
+        expected = forward_backward(self._potentials(features), np.exp(self.transitions), lengths)
+        surprise, transitions = -expected.marginals, -expected.steps
         surprise[labels, positions] += 1
         followers = positions[positions % _TRAINING_CHAIN_WORDS > 0]
         np.add.at(transitions, (labels[followers - 1], labels[followers]), 1)
@@ -90,11 +133,17 @@ class Crf:
             weights[language] = np.bincount(slots, amounts, 2**FEATURE_BITS)
         return weights, transitions
 
+    def note_trigrams(self, words: Words) -> None:
+        """Remember which character trigrams these words have more than by accident."""
+        features = self._features(words)
+        uses = np.repeat(np.bincount(features.distinct_of_word), np.diff(features.offsets))
+        self.is_familiar = np.bincount(features.grams[-1], uses, 2**FEATURE_BITS) >= _FAMILIAR_MIN_COUNT
+
     def _potentials(self, features: _Features) -> np.ndarray:
         scores = np.empty((len(self.weights), features.traits.shape[1]))
         for language, weights in enumerate(self.weights):
             by_grams = np.add.reduceat(weights.take(features.grams).sum(axis=0), features.offsets[:-1])
-            scores[language] = by_grams + weights.take(features.traits).sum(axis=0)
+            scores[language] = by_grams + weights.take(features.traits).sum(axis=0, dtype=np.float64)
         return np.exp(scores - scores.max(axis=0)).take(features.distinct_of_word, axis=1)
 
     def _features(self, words: Words) -> _Features:
@@ -142,33 +191,38 @@ def split_words(texts: Sequence[str]) -> Words:
 
 
 def forward_backward(
-    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's marginal probabilities, and the expected number of steps from each label to each other.
+    potentials: np.ndarray,
+    transitions: np.ndarray,
+    lengths: np.ndarray,
+    before: np.ndarray | float = 1.0,
+    after: np.ndarray | float = 1.0,
+) -> Beliefs:
+    """Run some chains in step, each with a column of messages from ``before`` and ``after`` it.
 
     ``potentials`` has a row per label and a column per word of the chains, which have the given ``lengths``.
     """
-    starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
-    still_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    order = np.argsort(-lengths, kind="stable")
+    starts, still_going = offsets_of(lengths)[order], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = [starts[:count] + place for place, count in enumerate(still_going)]
     emissions = [potentials.take(step, axis=1) for step in steps]
+    forward, backward = (np.broadcast_to(own, (len(potentials), len(order))).take(order, 1) for own in (before, after))
 
-    forward = []
+    filtered = []
     for emission in emissions:
-        belief = emission * (transitions.T @ forward[-1][:, : emission.shape[1]]) if forward else emission
-        forward.append(belief / belief.sum(axis=0))
+        belief = emission * forward[:, : emission.shape[1]]
+        filtered.append(belief / belief.sum(axis=0))
+        forward[:, : emission.shape[1]] = transitions.T @ filtered[-1]
 
     marginals, pairs, ahead = np.empty_like(potentials), np.zeros_like(transitions), potentials[:, :0]
-    for step, emission, belief in zip(steps[::-1], emissions[::-1], forward[::-1]):
-        going_on = ahead.shape[1]
-        backward = np.ones_like(belief)
-        backward[:, :going_on] = transitions @ ahead
-        belief = belief / (belief * backward).sum(axis=0)
-        marginals[:, step] = belief * backward
-        pairs += belief[:, :going_on] @ ahead.T
-        ahead = emission * backward
+    for step, emission, belief in zip(steps[::-1], emissions[::-1], filtered[::-1]):
+        later = backward[:, : len(step)]
+        belief = belief / (belief * later).sum(axis=0)
+        marginals[:, step] = belief * later
+        pairs += belief[:, : ahead.shape[1]] @ ahead.T
+        ahead = emission * later
         ahead /= ahead.sum(axis=0)
-    return marginals, pairs * transitions
+        later[:] = transitions @ ahead
+    return Beliefs(marginals, pairs * transitions, forward[:, order.argsort()], backward[:, order.argsort()])
 
 
 def train(texts: Sequence[str], labels: np.ndarray, label_count: int, epochs: int, seed: int) -> Crf:
@@ -180,9 +234,11 @@ def train(texts: Sequence[str], labels: np.ndarray, label_count: int, epochs: in
     words = split_words(texts)
     labels = labels[words.texts]
     weights = np.zeros((label_count, 2**FEATURE_BITS), np.float32)
-    model = Crf(weights, np.zeros((label_count, label_count)), *_lexicon(words, labels, label_count))
+    lexicon, is_familiar = _lexicon(words, labels, label_count), np.zeros(2**FEATURE_BITS, bool)
+    model = Crf(weights, np.zeros((label_count, label_count)), *lexicon, is_familiar)
     if not len(labels):
         return model
+    model.note_trigrams(words)
     parameters, random = (model.weights, model.transitions), np.random.default_rng(seed)
     squares = [np.ones_like(values) for values in parameters]
     steps_per_epoch = -(-len(labels) // _STEP_WORDS)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.errors import ConfigError
 from tieout.llm import crf
 from tieout.llm.arrays import even_slices, offsets_of, owners, run_heads
 from tieout.llm.frames import require_range, uniform, with_fields
@@ -25,12 +26,13 @@ _BYTES_TIMES_LANGUAGES = 6 * 2**18
 
 
 class _Labelled(NamedTuple):
-    """Words with their row in the batch, their place in its text in characters, and their probabilities."""
+    """Words with their row in the batch, their place in its text in characters, and what the model makes of them."""
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     probabilities: np.ndarray
+    familiar: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,15 @@ class LanguageModel:
     field: crf.Crf
 
     def predict(self, texts: pa.BinaryArray) -> pa.StructArray:
-        """Each text's ``lang_pred`` and ``score``."""
-        expected = np.zeros((1 + len(self.languages), len(texts)))
+        """Each text's ``lang_pred``, ``score`` and ``familiarity``."""
+        expected, familiar = np.zeros((1 + len(self.languages), len(texts))), np.zeros(len(texts))
         for words in self._label(texts):
             expected[1:] += [np.bincount(words.rows, row, len(texts)) for row in words.probabilities]
-        shares = np.round(expected / np.maximum(expected.sum(axis=0), 0.5), 6)
+            familiar += np.bincount(words.rows, words.familiar, len(texts))
+        shares, familiarity = (np.round(own / np.maximum(expected.sum(axis=0), 0.5), 6) for own in (expected, familiar))
         predicted = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=0))
-        return pa.StructArray.from_arrays([predicted, shares.max(axis=0)], ["lang_pred", "score"])
+        fields = {"lang_pred": predicted, "score": shares.max(axis=0), "familiarity": familiarity}
+        return pa.record_batch(fields).to_struct_array()
 
     def spans(self, texts: pa.BinaryArray) -> pa.ListArray:
         """Each text's runs of words in one language."""
@@ -58,18 +62,31 @@ class LanguageModel:
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), spans)
 
     def _label(self, texts: pa.BinaryArray) -> Iterator[_Labelled]:
-        """Label all words, in portions whose size shrinks with the number of languages."""
+        """Label all words, in portions whose size shrinks with the number of languages. Messages join them up."""
         if not self.languages:
             return
         cut = [list(split_at_spaces(text, _PIECE_BYTES)) for text in texts.to_pylist()]
         counts, pieces = list(map(len, cut)), [piece.decode(errors="replace") for parts in cut for piece in parts]
         rows, offsets = owners(counts), offsets_of(list(map(len, pieces)))
         piece_starts = offsets[:-1] - offsets[offsets_of(counts)[rows]]
-        for part in even_slices(np.diff(offsets), _BYTES_TIMES_LANGUAGES // max(len(self.languages), 4)):
+        parts = even_slices(np.diff(offsets), _BYTES_TIMES_LANGUAGES // max(len(self.languages), 4))
+
+        def label(part: slice, before: dict, after: dict) -> _Labelled:
+            """Label a portion. Each dictionary holds every text's latest message, and is brought up to date."""
             words = crf.split_words(pieces[part])
-            shift = (piece_starts[part] - words.text_starts[:-1])[words.texts]
-            probabilities = self.field.probabilities(words)
-            yield _Labelled(rows[part][words.texts], words.starts + shift, words.ends + shift, probabilities)
+            own, shift = rows[part][words.texts], (piece_starts[part] - words.text_starts[:-1])[words.texts]
+            first, last = own[[0, -1]] if len(own) else (None, None)
+            *found, before[last], after[first] = self.field.label(words, own, before.get(first, 1), after.get(last, 1))
+            return _Labelled(own, words.starts + shift, words.ends + shift, *found)
+
+        # Portions that continue a text are first worked through from the last to the first, for their messages.
+        before, after, messages = {}, {}, []
+        for part in reversed(parts):
+            messages.append(dict(after))
+            if piece_starts[part.start]:
+                label(part, {}, after)
+        for part in parts:
+            yield label(part, before, messages.pop())
 
 
 def fit_language_model(
@@ -82,15 +99,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are ignored, and equal rows count once.
 
-    The sample is bounded: at most ``max_documents``, shared equally among the ``max_languages`` most frequent
-    languages, and of each document one passage of ``passage_chars`` at a random place. It depends on the rows and
-    the seed only. A model that was fitted to nothing knows no language.
+    The sample is bounded: at most ``max_documents``, shared equally among all languages, and of each document one
+    passage of ``passage_chars`` at a random place. It depends on the rows and the seed only. More languages than
+    ``max_languages``, or than documents, are an error. A model that was fitted to nothing knows no language.
     """
     require_range("max_documents", max_documents, 1)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).withColumn("draw", uniform(seed, "text"))
     sizes = rows.groupBy("lang").agg(F.greatest(F.approx_count_distinct("draw"), F.lit(1)).alias("size"))
-    sizes = dict(sizes.orderBy(F.desc("size"), "lang").take(min(max_languages, max_documents)))
+    most = min(max_languages, max_documents)
+    sizes = dict(sizes.orderBy("lang").take(most + 1))
+    if len(sizes) > most:
+        raise ConfigError(f"the labels name over {most} languages; clean them, or raise the bounds on the sample")
     languages, quota = tuple(sorted(sizes)), max_documents // max(len(sizes), 1)
 
     # Thin each language out to a few times its quota first, so that ranking the rest is a small job.
@@ -109,11 +129,15 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language with the largest expected share of a text's words, and that share as ``score``.
 
-    Only ``text`` is read, and every row is labelled on its own. A text that is null or has no letter is ``und``
-    with the score 0, as is every text if the model knows no language. Ties go to the language that sorts first.
+    The shares add up to 1 even for a language that the model has never seen. ``familiarity`` tells such a text: it is
+    the mean share of a word's character trigrams that the model met in training.
+
+    Only ``text`` is read, and every row is labelled on its own, as one chain of any length. A text that is null or has
+    no letter is ``und`` with both figures 0, as is every text if the model knows no language. Ties go to the language
+    that sorts first. A column that is named like a result is replaced. An empty table stays empty.
     """
-    prediction = map_values(docs.sparkSession, model.predict, text_bytes(), "lang_pred string, score double")
-    return with_fields(docs, prediction)
+    fields = "lang_pred string, score double, familiarity double"
+    return with_fields(docs, map_values(docs.sparkSession, model.predict, text_bytes(), fields))
 
 
 def with_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
