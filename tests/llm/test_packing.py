@@ -1,17 +1,16 @@
-"""Packing: every id lands exactly once, and every window holds the mixture."""
+"""Packing: every id lands exactly once, and the windows follow the mixture."""
 
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from tests.helpers import bag, sample_dir
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, sample_texts, with_clashes
 from tieout.llm import jobs
-from tieout.llm.packing import Schedule, assemble_sequences, pack_documents
+from tieout.llm.packing import assemble_sequences, pack_documents
 
 
 def credits_window_by_window(tokens: list[int], weights: list[int], window: int):
@@ -36,29 +35,35 @@ def assert_gapless(pieces: list, window: int) -> None:
     assert set(full) == {window} and 0 < last <= window
 
 
-@settings(max_examples=150, deadline=None, database=None)
-@given(st.integers(0, 300), st.lists(st.tuples(st.integers(1, 900), st.integers(20, 200)), max_size=6))
-def test_no_deficit_reaches_a_token(shared_tokens, queues):
-    tokens, weights = map(list, zip((shared_tokens, 1), *queues))
-    schedule, numbers, before = Schedule(tokens, weights, 64), np.arange(len(tokens)), np.zeros(len(tokens))
-    for window, credit in enumerate(credits_window_by_window(tokens, weights, 64), 1):
-        served = schedule.served(numbers, np.full(len(tokens), window))
-        assert served.sum() == sum(credit) and (served >= before).all()
-        assert all(abs(owed - given) < 1 for owed, given in zip(credit, served.tolist()))
-        before = served
+def served_by_window(pieces: list, sources: list) -> np.ndarray:
+    """The tokens that each source has handed over after every window."""
+    held = np.zeros((max(piece.sequence_id for piece in pieces) + 1, len(sources)), int)
+    for piece in pieces:
+        held[piece.sequence_id, sources.index(piece.source)] += piece.length
+    return held.cumsum(axis=0)
+
+
+def test_deficits_stay_within_two_packets_while_queues_run_out(spark):
+    weights = {"a": 50, "b": 20, "c": 20, "d": 9, "e": 1}
+    rows = [(at, prose(1 + at * 7 % 60, at), "en", "aabcccde"[at % 8]) for at in range(320)]
+    served = served_by_window(pack_documents(documents(spark, rows), 1, 128, weights, quantum=16).collect(), [*weights])
+    credits = np.array(list(credits_window_by_window(served[-1].tolist(), list(weights.values()), 128)), float)
+    assert abs(served - credits).max() < 2 * 16
 
 
-def test_the_schedule_is_exact_for_trillions_of_tokens():
-    tokens = [10**9 + 7, 3 * 10**13 + 1, 10**13 + 3]
-    schedule, windows = Schedule(tokens, tokens, 2048), [1, 10**9 + 1, 19 * 10**9 + 3]
-    expected = [window * 2048 * sum(tokens[:2]) // sum(tokens) for window in windows]
-    assert schedule.served_before(np.full(3, 2), np.array(windows)).tolist() == expected
+def test_hundreds_of_small_sources_each_keep_their_weight(spark):
+    weights = {f"s{at}": 3 if at % 2 else 1 for at in range(200)}
+    docs = documents(spark, [(at, prose(25, at), "en", f"s{at % 200}") for at in range(4000)])
+    served = served_by_window(pack_documents(docs, 1, 256, weights, quantum=32).collect(), list(weights))
+    for windows in (100, 300):
+        assert abs(served[windows - 1] - np.array([*weights.values()]) * windows * 256 / 400).max() < 40
+    assert served[99, 1::2].sum() / served[99, ::2].sum() == pytest.approx(3, abs=0.15)
 
 
 def test_every_window_holds_the_weights_until_a_source_runs_out(spark):
     rows = [(at, prose(30 + at % 50, at), "en", ["web", "web", "books", None][at % 4]) for at in range(200)]
     docs, weights = documents(spark, [*rows, (999, prose(9, 0), "en", "unweighted")]), {"web": 2, "books": 5, None: 1}
-    packed = pack_documents(docs, 1, 256, weights)
+    packed = pack_documents(docs, 1, 256, weights, quantum=1)
     pieces = packed.collect()
     assert_gapless(pieces, 256)
     assert sum(piece.length for piece in pieces if piece.doc_id == 999) == len(library_ids(prose(9, 0))) + 1
@@ -73,7 +78,7 @@ def test_every_window_holds_the_weights_until_a_source_runs_out(spark):
     for window in range(last["books"] + 1, min(last["web"], last[None])):
         assert abs(held[window, "web"] - 256 * 2 / 3) < 2
 
-    assert bag(pack_documents(docs.repartition(5), 1, 256, weights)) == bag(pieces)
+    assert bag(pack_documents(docs.repartition(5), 1, 256, weights, quantum=1)) == bag(pieces)
 
 
 def test_odd_rows_come_back_out_of_the_sequences(spark):
@@ -108,4 +113,6 @@ def assert_report_covers(pieces: list, texts: dict[int, str]) -> None:
 
 
 def test_the_job_on_the_sample(spark):
-    assert_report_covers(jobs.mixture_packing(spark, str(sample_dir("sf0.001"))).collect(), sample_texts())
+    pieces = jobs.mixture_packing(spark, str(sample_dir("sf0.001"))).collect()
+    assert_report_covers(pieces, sample_texts())
+    assert sum(piece.length == piece.doc_tokens for piece in pieces) > 0.4 * len(sample_texts())

@@ -1,74 +1,32 @@
-"""Packing documents into training sequences that each hold the target mixture of sources.
+"""Packing documents into training sequences that follow a target mixture of sources.
 
-Every source is a queue of tokens, and the queues take turns to fill a window: deficit round-robin. In each window a
-queue is credited its share of the window. It hands over whole tokens, passes the fraction that it is still owed on
-to the next queue's turn, and carries its deficit into the next window. An empty queue's share goes to the others.
+Every source is a queue of packets, and a packet is a document or an even part of a long one. The queues take turns to
+fill a window: deficit round-robin. Each round shares a window's worth of credit among the queues that are not empty.
+A queue hands over the packets that its deficit has grown to, and carries the rest into the next round. So a small
+source skips some windows, but it is never more than one packet from its share, however many sources there are.
 
-The deficits after any number of windows follow from that number alone (``Schedule``). So each task picks them up
-exactly where the windows before its own would have left them, and no task waits for another.
+When a packet falls due follows from the tokens before it in its own queue. So all packets are placed by two running
+totals, deficits carry across partitions as they do across windows, and no task waits for another.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.llm.arrays import from_binary, offsets_of, owners, ranges, run_heads, to_binary
-from tieout.llm.frames import require_range, uniform, with_tokens_before
+from tieout.llm.arrays import even_slices, from_binary, offsets_of, owners, ranges, run_heads, to_binary
+from tieout.llm.frames import require_range, tokens_before, uniform, with_tokens_before
 from tieout.llm.tokenizing import TokenizerFile
 from tieout.llm.workers import Batches, map_batches, map_values, text_bytes
-from tieout.storage import new_folder, store
+from tieout.operators.joins import lookup
+from tieout.storage import materialize, scratch_folder
 
 _PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_WEIGHT_UNITS = 2**40
-
-
-class Schedule:
-    """How many tokens each queue has handed over after any number of windows.
-
-    ``tokens`` and ``weights`` are positive whole numbers per queue, but for the first queue's tokens, which may be
-    0. Every queue after the first must be owed at least one token per window. No deficit ever reaches one token.
-    """
-
-    def __init__(self, tokens: Sequence[int], weights: Sequence[int], window_tokens: int):
-        self._window_tokens, self._total = window_tokens, sum(tokens)
-        self.windows = math.ceil(Fraction(self._total, window_tokens))
-        # A phase lasts until the next queue runs empty. Row p of these tables sums, over the queues before each
-        # one, the tokens of those that are empty in phase p, and the weights of the others.
-        lifetimes = [Fraction(count, weight) for count, weight in zip(tokens, weights)]
-        is_empty, spent, shares, ends = np.zeros(len(tokens), bool), [], [], []
-        for queue in sorted(range(len(tokens)), key=lifetimes.__getitem__):
-            spent.append(offsets_of(np.where(is_empty, tokens, 0)))
-            shares.append(offsets_of(np.where(is_empty, 0, weights)))
-            ends.append(int(spent[-1][-1]) + math.ceil(lifetimes[queue] * int(shares[-1][-1])))
-            is_empty[queue] = True
-        self._spent, self._shares, self._phase_ends = np.array(spent), np.array(shares), np.array(ends[:-1], np.int64)
-
-    def served(self, queues: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The tokens that each queue has put into so many windows."""
-        return self.served_before(queues + 1, windows) - self.served_before(queues, windows)
-
-    def served_before(self, queues: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The tokens that all queues before each one have put into so many windows: their credit, rounded down."""
-        filled = np.minimum(windows * self._window_tokens, self._total)
-        phases = np.searchsorted(self._phase_ends, filled, side="right")
-        shared, share, whole = filled - self._spent[phases, -1], self._shares[phases, queues], self._shares[phases, -1]
-        # The product overflows, but its distance from a close estimate does not, and so corrects the estimate.
-        estimate = (shared * (share / whole)).astype(np.int64)
-        return self._spent[phases, queues] + estimate + (shared * share - estimate * whole) // whole
-
-    def window_of(self, queues: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The window that takes the token at each position of its queue."""
-        windows = np.zeros(len(queues), np.int64)
-        for bit in reversed(range(self.windows.bit_length())):
-            windows += (self.served(queues, windows + 2**bit) <= positions) * 2**bit
-        return windows
+_IDS_AT_ONCE = 2**20
 
 
 def pack_documents(
@@ -78,7 +36,7 @@ def pack_documents(
     weights: Mapping[str | None, float] | None = None,
     tokenizer_path: str | None = None,
     position: Column | None = None,
-    least_quantum: int = 16,
+    quantum: int | None = None,
 ) -> DataFrame:
     """Tokenize all documents, end each with ``end_id``, and cut them into pieces that fill windows without gaps.
 
@@ -87,18 +45,22 @@ def pack_documents(
     exactly one piece, and only the last sequence can be short.
 
     ``weights`` gives each source's target share; by default it is the source's share of all tokens, so that all
-    queues last to the end. Sources that are owed under ``least_quantum`` tokens per window, or have no weight, share
-    one queue, which bounds the number of queues. A queue is ordered by ``position``, a number spread evenly from 0
-    to 1; by default a hash of the document. The result does not depend on how the input is partitioned.
+    queues last to the end. Sources without a weight come after all others. A packet has at most ``quantum`` tokens,
+    by default half a window: less holds each single window closer to the mixture, and more keeps longer contexts
+    whole. A queue is ordered by ``position``, a number spread evenly from 0 to 1; by default a hash of the document.
+    The result does not depend on how the input is partitioned.
 
     Every row is packed on its own, also if its id is null or repeated. A null or empty text is the end id alone, and
-    null is a source like any other.
+    null is a source like any other. Other columns are read only by ``position``. An empty table gives no rows.
     """
+    quantum = -(-window_tokens // 2) if quantum is None else quantum
     require_range("end_id", end_id, 0, 2**32 - 1)
     require_range("window_tokens", window_tokens, 1)
-    require_range("least_quantum", least_quantum, 1)
+    require_range("quantum", quantum, 1)
+    for source, weight in (weights or {}).items():
+        require_range(f"the weight of {source}", weight, 0)
     spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
-    id_type = tokenizer.id_type(end_id)
+    id_type = np.dtype(tokenizer.id_type(end_id))
 
     def encode(texts: pa.BinaryArray) -> pa.BinaryArray:
         return to_binary(*tokenizer.encoder().encode(texts, end_id, id_type))
@@ -111,90 +73,93 @@ def pack_documents(
         tie.alias("tie"),
         map_values(spark, encode, text_bytes(), "binary").alias("ids"),
     )
-    n_tokens = (F.octet_length("ids") / np.dtype(id_type).itemsize).cast("long")
-    encoded = encoded.withColumns({"n_tokens": n_tokens, "row": F.monotonically_increasing_id()})
-    encoded, counts = store(encoded, new_folder(spark, "table"), measures={"tokens": "coalesce(sum(n_tokens), 0)"})
+    n_tokens = (F.octet_length("ids") / id_type.itemsize).cast("long")
+    encoded = materialize(encoded.withColumns({"n_tokens": n_tokens, "row": F.monotonically_increasing_id()}))
 
-    least_share = Fraction(least_quantum, window_tokens)
-    sources, tokens, shares = _queues(encoded, counts["tokens"], weights, least_share)
-    places = encoded.select("row", "position", "tie", "n_tokens", _queue_of(sources).alias("queue"))
-    places = with_tokens_before(places, ["queue"], ["tie", "row"]).select("row", "queue", "before")
-    queued = encoded.select("row", "doc_id", "source", "ids").join(places, "row")
-    cut = partial(_cut, schedule=Schedule(tokens, shares, window_tokens), id_type=np.dtype(id_type))
-    return map_batches(queued, cut, StructType([*queued.schema[1:3], *StructType.fromDDL(_PIECE_FIELDS)]))
+    with scratch_folder(spark) as folder:
+        packets = materialize(_packets(encoded.drop("doc_id", "ids"), weights, quantum), folder)
+        listed = F.sort_array(F.collect_list(F.struct("start", "n_tokens", "place"))).alias("packets")
+        places = materialize(_with_places(packets, window_tokens, folder).groupBy("row").agg(listed))
+    placed = encoded.select("row", "doc_id", "source", "ids").join(places, "row")
+    cut = partial(_cut, window_tokens=window_tokens, id_type=id_type)
+    return map_batches(placed, cut, StructType([*placed.schema[1:3], *StructType.fromDDL(_PIECE_FIELDS)]))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window_tokens: int = 2048) -> DataFrame:
-    """Join the pieces of each sequence: ``sequence_id``, ``n_tokens``, ``piece_offsets`` and the padded ``ids``."""
-    grouped = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    )
+    """Join the pieces into sequences to train on: ``sequence_id``, ``n_tokens`` and the padded ``ids``.
+
+    ``doc_ids``, ``starts`` and ``lengths`` list a sequence's pieces in order, for masking attention between documents.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("pieces")
+    # A sequence's pieces come from different tasks, so nothing would be gained by sorting them before the shuffle.
+    grouped = pieces.repartition("sequence_id").groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), listed)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, F.lit(4 * window_tokens), F.lit(pad_id.to_bytes(4, "little")))
-    return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
-
-
-def _queues(
-    encoded: DataFrame, total: int, weights: Mapping[str | None, float] | None, least_share: Fraction
-) -> tuple[list[str | None], list[int], list[int]]:
-    """The sources with a queue of their own; then the tokens and weights of the shared queue and of theirs."""
-    sizes = encoded.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    if weights is None:
-        sizes = dict(sizes.where(F.col("tokens") >= math.ceil(total * least_share)).collect())
-        units, all_units = sizes, total
+    padded = F.rpad(ids, F.lit(4 * window_tokens), F.lit(pad_id.to_bytes(4, "little"))).alias("ids")
+    lists = (F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "start", "length"))
+    return grouped.select("sequence_id", "n_tokens", *lists, padded)
+
+
+def _packets(docs: DataFrame, weights: Mapping[str | None, float] | None, quantum: int) -> DataFrame:
+    """Each packet, with the tokens ``before`` it in its queue and the credit per weight at which it is ``due``."""
+    queues = docs.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+    given = [(source, float(weight)) for source, weight in (weights or {}).items() if weight]
+    if given:
+        queues = lookup(queues, docs.sparkSession.createDataFrame(given, "source string, weight double"), ["source"])
     else:
-        for source, weight in weights.items():
-            require_range(f"the weight of {source}", weight, 0)
-        sizes = dict(sizes.where(_queue_of(list(weights)) > 0).collect())
-        scale = _WEIGHT_UNITS / (sum(weights[source] for source in sizes) or 1)
-        units = {source: round(weights[source] * scale) for source in sizes}
-        all_units = sum(units.values()) + 1
-    own = sorted((source for source in sizes if units[source] >= all_units * least_share), key=repr)
-    tokens, shares = [sizes[source] for source in own], [units[source] for source in own]
-    return own, [total - sum(tokens), *tokens], [max(all_units - sum(shares), 1), *shares]
+        queues = queues.withColumn("weight", F.col("tokens"))
+
+    queued = lookup(with_tokens_before(docs, ["source"], ["tie", "row"]), queues, ["source"])
+    parts = queued.withColumn("parts", F.ceil(F.col("n_tokens") / quantum))
+    parts = parts.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    start, end = F.expr("part * n_tokens div parts"), F.expr("(part + 1) * n_tokens div parts")
+    # Each queue may overdraw a share of a packet that is its own, so that many small ones do not all fall due at once.
+    due = (F.col("before") + start + uniform(1, "source") * (end - start)) / F.coalesce("weight", "tokens")
+    return parts.select(
+        "row",
+        "source",
+        start.alias("start"),
+        (end - start).alias("n_tokens"),
+        (F.col("before") + start).alias("before"),
+        F.isnull("weight").alias("is_unweighted"),
+        due.alias("due"),
+    )
 
 
-def _queue_of(sources: list[str | None]) -> Column:
-    """The place of a row's source in the list, from 1; 0 if it is not listed."""
-    listed = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    return F.coalesce(listed, F.lit(sources.index(None) + 1 if None in sources else 0))
+def _with_places(packets: DataFrame, window_tokens: int, folder: str) -> DataFrame:
+    """Add each packet's ``place`` among all tokens. A round takes a window of the packets due next, queue by queue."""
+    order = ["is_unweighted", "due", "source", "before"]
+    # The ranges come from a sample, so they are stored, to give every reader the same ones.
+    sliced = materialize(packets.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), folder)
+    slices = sliced.groupBy("slice").agg(F.sum("n_tokens").alias("n_tokens"))
+    slices = slices.select("slice", tokens_before([], ["slice"]).alias("earlier"))
+    served = sliced.withColumn("within", tokens_before(["slice"], order)).join(slices, "slice")
+    rounds = served.withColumn("round", F.expr(f"(earlier + within) div {window_tokens}"))
+    round_start = F.min(F.expr("earlier + within")).over(Window.partitionBy("round"))
+    return rounds.withColumn("place", round_start + tokens_before(["round"], ["source", "before"]))
 
 
-def _cut(batches: Batches, schedule: Schedule, id_type: np.dtype) -> Batches:
+def _cut(batches: Batches, window_tokens: int, id_type: np.dtype) -> Batches:
     for batch in batches:
         data, offsets = from_binary(batch["ids"].cast(pa.binary()))
-        queues, starts = batch["queue"].to_numpy(), batch["before"].to_numpy()
-        counts = np.diff(offsets) // id_type.itemsize
-        rows, windows = _windows_touched(schedule, queues, starts, counts)
-        queues, starts, counts = queues[rows], starts[rows], counts[rows]
-        turn_start = schedule.served(queues, windows)
-        begins = np.maximum(turn_start, starts)
-        lengths = np.minimum(schedule.served(queues, windows + 1), starts + counts) - begins
-        earlier_turns = schedule.served_before(queues, windows + 1) - schedule.served_before(queues, windows)
+        starts, lengths, places = (column.to_numpy() for column in batch["packets"].flatten().flatten())
+        rows = owners(batch["packets"].value_lengths().to_numpy())
+        # Packets of a document that follow each other are one run, which is cut only where a window ends.
+        runs = np.flatnonzero(run_heads(rows, places - starts))
+        ends, first_windows = places[runs] + np.add.reduceat(lengths, runs), places[runs] // window_tokens
+        spans = (ends - 1) // window_tokens - first_windows + 1
+        runs, ends, windows = np.repeat(runs, spans), np.repeat(ends, spans), ranges(first_windows, spans)
+        begins = np.maximum(places[runs], windows * window_tokens)
+        lengths = np.minimum(ends, (windows + 1) * window_tokens) - begins
         columns = {
-            "doc_id": batch["doc_id"].take(rows),
-            "source": batch["source"].take(rows),
-            "start": begins - starts,
+            "doc_id": batch["doc_id"].take(rows[runs]),
+            "source": batch["source"].take(rows[runs]),
+            "start": starts[runs] + begins - places[runs],
             "length": lengths,
-            "doc_tokens": counts,
+            "doc_tokens": np.diff(offsets)[rows[runs]] // id_type.itemsize,
             "sequence_id": windows,
-            "offset": earlier_turns + begins - turn_start,
-            "ids": to_binary(data.view(id_type).astype("<u4"), offsets_of(lengths)),
+            "offset": begins % window_tokens,
         }
-        yield pa.record_batch(columns).filter(lengths > 0)
-
-
-def _windows_touched(
-    schedule: Schedule, queues: np.ndarray, starts: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a document and a window that may hold part of it, in order; never more than the document has ids."""
-    first = schedule.window_of(queues, starts)
-    spread = schedule.window_of(queues, starts + counts - 1) - first + 1
-    pieces = np.minimum(spread, counts)
-    rows, steps = owners(pieces), ranges(np.zeros_like(pieces), pieces)
-    windows = first[rows] + steps
-    # The shared queue may be owed so little that it skips most windows. Then go by token instead.
-    sparse = (spread > counts)[rows]
-    windows[sparse] = schedule.window_of(queues[rows[sparse]], starts[rows[sparse]] + steps[sparse])
-    distinct = run_heads(rows, windows)
-    return rows[distinct], windows[distinct]
+        pieces, borders = pa.record_batch(columns), offsets_of(lengths)
+        for part in even_slices(lengths, _IDS_AT_ONCE):
+            ids = data.view(id_type)[borders[part.start] : borders[part.stop]].astype("<u4")
+            yield pieces[part].append_column("ids", to_binary(ids, offsets_of(lengths[part])))
