@@ -1,18 +1,22 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to padded training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All but
-the last return the columns that they were given. Nulls, repeated rows and repeated ids are treated as the stage's
-operator documents, and an empty table gives an empty result.
+the last return the columns that they were given, and none replaces a further column of any name. Nulls, repeated rows
+and repeated ids are treated as the stage's operator documents, and an empty table gives an empty result.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.jobs.staging import Run, Stage
 from tieout.llm.cli import run_command
-from tieout.llm.jobs import is_held_out, packing_report
-from tieout.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from tieout.llm.jobs import PACKING_END_ID, is_held_out
+from tieout.llm.language_id import fit_language_model, identify_languages
 from tieout.llm.line_dedup import remove_boilerplate
 from tieout.llm.mixing import mix_sources
+from tieout.llm.packing import assemble_sequences, pack_documents
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.operators.schema import computed_once
 from tieout.sources.tables import read_table
@@ -22,15 +26,15 @@ _USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no one language has half of the words.
+    """Keep the documents in which one language has half of the words, and half of the spelling is familiar.
 
-    If no document outside the held-out quarter has a language to learn from, only those without a letter go.
+    That drops texts without a letter, gibberish, and scripts that no labelled document has. If no document outside the
+    held-out quarter has a language to learn from, only those without a letter go.
     """
     model = fit_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = identify_languages(_shielded(docs), model)
-    return _restored(labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)), docs)
+    return _restored(identify_languages(_shielded(docs), model).where("score >= 0.5 AND familiarity >= 0.5"), docs)
 
 
 def remove_cross_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +62,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens that each hold the mixture; one row per piece."""
-    return packing_report(docs)
+    """Pack all documents into sequences of 2,048 ids that follow the mixture; one row per sequence, with its pieces."""
+    pieces = pack_documents(docs, PACKING_END_ID, window_tokens=2048)
+    return assemble_sequences(pieces, pad_id=PACKING_END_ID, window_tokens=2048)
 
 
 STAGES = [
@@ -71,16 +76,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, pack) = STAGES
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again for the next.
+
+    With an ``output_dir``, the results are kept there, and another run on the same documents goes on after the last
+    stage that was finished.
+    """
     with scratch_folder(spark) as folder, short_lived_shuffles(spark):
+        if output_dir:
+            staged, stages = Run(spark, "pipeline", sf_dir, output_dir, rules=[name for name, _ in STAGES]), []
+            for name, function in STAGES:
+                stages.append(_after(stages[-1] if stages else None, name, function))
+            staged.adopt(staged.reusable_stages())
+            return staged.execute(*stages)
+        docs = read_table(spark, sf_dir, "documents")
+        *filters, (_, pack) = STAGES
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), folder)
         return materialize(pack(spark, docs, sf_dir))
 
 
+def _after(previous: Stage | None, name: str, function: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Stage:
+    def plan(run: Run) -> DataFrame:
+        return function(run.spark, run.result(previous) if previous else run.table("documents"), run.data_dir)
+
+    return Stage(name, plan)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """The documents with all further columns renamed, so that no operator's result can replace one."""
     return docs.toDF(*(name if name in _USED_COLUMNS else f"further_{at}" for at, name in enumerate(docs.columns)))
