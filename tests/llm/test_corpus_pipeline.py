@@ -1,17 +1,17 @@
 """The pipeline: each stage's decisions take effect on what the stage before it kept."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import bag, side_by_side
-from tests.llm.corpus import documents, odd_rows, prose, untouched, with_clashes
-from tests.llm.test_packing import assert_gapless, assert_report_covers
+from tests.helpers import side_by_side
+from tests.llm.corpus import documents, library_ids, odd_rows, prose, untouched, with_clashes
 from tieout.storage import materialize
 
-CLASHES = ("document", "score", "lang_pred", "n_removed", "epoch", "position", "fingerprint")
+CLASHES = ("document", "score", "lang_pred", "familiarity", "n_removed", "epoch", "position", "fingerprint")
 BANNER = "tane rimo suke ladi"
 
 
@@ -19,9 +19,23 @@ def planted(spark):
     """Clean documents 0 to 119, a third of them from one source, and the cases that the stages must catch."""
     rows = [(at, f"{BANNER}\n{prose(300, at)}", "en", f"s{at % 3 and at % 8}") for at in range(120)]
     rows += [(200, "12 34 !!"), (201, None), (202, BANNER), (203, rows[5][1].upper().partition("\n")[2])]
+    rows += [(204, "это совсем другой язык", None), (205, "qjvx wfqqh zvjb hhqcz", None)]
     return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def read_back(sequences: list) -> dict[int, list[int]]:
+    """Each document's ids, from full sequences and a last one that is padded."""
+    pieces, ids_of = [], defaultdict(list)
+    for number, row in enumerate(sorted(sequences)):
+        *ids, padding = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths))
+        assert (row.sequence_id, row.n_tokens + len(padding)) == (number, 2048) and set(padding) <= {1}
+        assert not len(padding) or number == len(sequences) - 1
+        pieces += zip(row.starts, row.doc_ids, ids)
+    for _, doc_id, ids in sorted(pieces, key=lambda piece: piece[0]):
+        ids_of[doc_id] += ids.tolist()
+    return ids_of
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
@@ -45,7 +59,7 @@ def results(spark, tmp_path_factory):
 
 
 def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, results):
-    schemas, (identified, cleaned, distinct, mixed, pieces) = zip(*results["planted"].result())
+    schemas, (identified, cleaned, distinct, mixed, sequences) = zip(*results["planted"].result())
     assert all(schema == planted(spark).dtypes for schema in schemas[:-1])
     assert sorted(row.doc_id for row in identified) == [*range(120), 202, 203]
     assert sorted(row.doc_id for row in cleaned) == [*range(120), 203]
@@ -56,17 +70,40 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, results)
     lost = Counter(row.source for row in distinct) - Counter(row.source for row in mixed)
     assert len({row.doc_id for row in mixed}) == len(mixed) == pytest.approx(108, abs=3)
     assert lost["s0"] >= 0.8 * lost.total()
-    assert_report_covers(pieces, {row.doc_id: row.text for row in mixed})
+    assert read_back(sequences) == {row.doc_id: [*library_ids(row.text), 1] for row in mixed}
 
 
 def test_a_run_equals_its_stages(results):
-    assert bag(results["run"].result()) == bag(results["planted"].result()[-1][1])
+    assert sorted(results["run"].result()) == sorted(results["planted"].result()[-1][1])
+
+
+def test_a_run_goes_on_after_a_failed_stage_unless_the_documents_have_changed(spark, tmp_path, monkeypatch):
+    ran, failures = [], [RuntimeError("stopped")]
+
+    def stage(name: str):
+        def drop_first(spark, docs, sf_dir):
+            ran.append(name)
+            if name == "second" and failures:
+                raise failures.pop()
+            return docs.orderBy("doc_id").offset(1)
+
+        return name, drop_first
+
+    def run(texts: str) -> list[str]:
+        documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"), "overwrite")
+        return [row.text for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("abc")
+    assert run("abc") == ["c"] and ran == ["first", "second", "second"]
+    assert run("abd") == ["d"] and ran[3:] == ["first", "second"]
 
 
 def test_odd_rows_and_clashing_columns(results):
-    *filtered, (_, pieces) = results["odd"].result()
+    *filtered, (_, sequences) = results["odd"].result()
     assert all(rows and all(untouched(row, *CLASHES) for row in rows) for _, rows in filtered)
-    assert_gapless(pieces, 2048)
+    assert read_back(sequences).keys() == {row.doc_id for row in filtered[-1][1]}
 
 
 def test_an_empty_table(results):

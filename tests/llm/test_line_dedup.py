@@ -1,10 +1,10 @@
 """Boilerplate removal, by hand-made cases and against exact counts."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duck, sample_dir
+from tests.helpers import bag, duck, sample_dir, sample_table
 from tests.llm.corpus import documents, odd_rows, untouched, with_clashes
 from tieout.llm import jobs, jobs_sql
 from tieout.llm.line_dedup import remove_boilerplate
@@ -52,6 +52,22 @@ def test_odd_rows_and_a_text_of_very_many_lines(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
 
 
-def test_the_job_matches_its_sql(spark):
-    expected = duck(sample_dir()).sql(jobs_sql.TEXTS_WITHOUT_CROSS_SITE_LINES).fetchall()
-    assert bag(jobs.cross_site_line_dedup(spark, str(sample_dir()))) == bag(expected)
+def plain_removal(docs: list[dict], min_sites: int):
+    holders = defaultdict(list)
+    for doc in docs:
+        for line in doc["text"].split("\n"):
+            holders[line.strip()].append(doc)
+    spread = {line: found for line, found in holders.items() if len({doc["source"] for doc in found}) >= min_sites}
+    first = {line: min(doc["doc_id"] for doc in found) for line, found in spread.items() if line}
+    for doc in docs:
+        lines = doc["text"].split("\n")
+        kept = [line for line in lines if first.get(line.strip(), doc["doc_id"]) == doc["doc_id"]]
+        yield doc["doc_id"], doc["source"], "\n".join(kept), len(lines), len(lines) - len(kept)
+
+
+def test_the_job_matches_plain_python_and_its_sql_and_leaves_one_copy_of_every_line(spark):
+    found, docs = jobs.cross_site_line_dedup(spark, str(sample_dir())).collect(), sample_table("documents").to_pylist()
+    assert bag(found) == bag(plain_removal(docs, 5)) and any(row.n_removed for row in found)
+    assert bag(found) == bag(duck(sample_dir()).sql(jobs_sql.TEXTS_WITHOUT_CROSS_SITE_LINES).fetchall())
+    left = {line.strip() for row in found for line in row.text.split("\n")}
+    assert all(line.strip() in left for doc in docs for line in doc["text"].split("\n"))

@@ -1,14 +1,16 @@
 """Temperature mixing: the exponent meets its goal, and the draw meets the weights."""
 
 import math
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from tests.helpers import bag, sample_dir
-from tests.llm.corpus import documents, library_ids, odd_rows, sample_texts, untouched, with_clashes
+from tests.helpers import bag, sample_dir, sample_table
+from tests.llm.corpus import documents, library_ids, odd_rows, untouched, with_clashes
 from tieout.errors import ConfigError
 from tieout.llm import jobs
 from tieout.llm.mixing import find_exponent, mix_sources
@@ -16,6 +18,25 @@ from tieout.llm.mixing import find_exponent, mix_sources
 SIZES, ONCE = np.array([100.0, 1600.0]), np.ones(2)
 
 
+def uniform(*parts: bytes) -> float:
+    state = 42
+    for part in (struct.pack("<i", 0), *parts):
+        state = xxh64_intdigest(part, state)
+    return (state >> 11) / 2**53
+
+
+def plain_draw(source: str, docs: dict[tuple[bytes, bytes], int], budget: int):
+    """Walk through one permutation of a source's blocks after another, until the budget is spent."""
+    blocks, spent = {key: struct.pack("<q", int(uniform(*key) * math.ceil(len(docs) / 64))) for key in docs}, 0
+    for epoch in range(4):
+        number = struct.pack("<i", epoch)
+        for key in sorted(docs, key=lambda key: (uniform(source.encode(), number, blocks[key]), uniform(number, *key))):
+            if spent + docs[key] / 2 > budget:
+                return
+            yield *struct.unpack("<q", key[0]), epoch
+            spent += docs[key]
+
+
 def test_the_exponent_meets_the_entropy():
     # At one half, the weights are 1/5 and 4/5.
     entropy = -(0.2 * math.log2(0.2) + 0.8 * math.log2(0.8))
@@ -63,9 +84,21 @@ def test_an_empty_table_and_an_impossible_budget(spark):
         mix_sources(documents(spark, []), epochs=5, max_epochs=4)
 
 
-def test_the_job_on_the_sample(spark):
-    drawn = jobs.temperature_mixing(spark, str(sample_dir("sf0.001"))).collect()
-    sizes = [len(library_ids(text)) + 1 for text in sample_texts().values()]
-    for source, weight in {row.source: row.weight for row in drawn}.items():
-        tokens = sum(row.n_tokens for row in drawn if row.source == source)
-        assert tokens == pytest.approx(weight * 1.5 * sum(sizes), abs=max(sizes) / 2 + 1)
+def test_the_job_flattens_the_sample_and_draws_what_plain_python_draws(spark):
+    drawn, sources = jobs.temperature_mixing(spark, str(sample_dir())).collect(), defaultdict(dict)
+    for doc in sample_table("documents").to_pylist():
+        key = struct.pack("<q", doc["doc_id"]), struct.pack("<Q", xxh64_intdigest(doc["text"].encode(), 42))
+        sources[doc["source"]][key] = len(library_ids(doc["text"])) + 1
+    tokens = np.array([sum(docs.values()) for docs in sources.values()])
+
+    exponents = np.linspace(0, 1, 100_001)
+    mixtures = tokens ** exponents[:, None]
+    mixtures /= mixtures.sum(axis=1, keepdims=True)
+    entropies = -(mixtures * np.log(mixtures)).sum(axis=1)
+    best = abs(entropies - (0.75 * entropies[0] + 0.25 * entropies[-1])).argmin()
+    assert 0.1 < drawn[0].exponent == pytest.approx(exponents[best], abs=1e-4) and drawn[0].exponent < 0.9
+    assert {row.source: row.weight for row in drawn} == pytest.approx(dict(zip(sources, mixtures[best])), rel=1e-4)
+
+    budgets = np.round(1.5 * tokens.sum() * mixtures[best])
+    expected = [row for entry, budget in zip(sources.items(), budgets) for row in plain_draw(*entry, budget)]
+    assert bag((row.doc_id, row.epoch) for row in drawn) == bag(expected)

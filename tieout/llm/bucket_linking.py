@@ -65,7 +65,7 @@ def _with_reach(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame, step: int) -> DataFrame:
-    """The members of unsettled buckets that may have a partner there, with ``is_pivot`` and their bucket's ``slices``."""
+    """The members of unsettled buckets that may have a partner there, with ``is_pivot`` and ``slices``."""
     components = members.groupBy("signature", "component").agg(
         F.count("*").alias("members"),
         F.min("size").alias("least_size"),

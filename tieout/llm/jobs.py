@@ -49,8 +49,10 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens that each hold every source in its overall proportion."""
-    return packing_report(_documents(spark, data_dir))
+    """Pack all documents into sequences of 2,048 tokens that keep every source at its overall proportion."""
+    pieces = pack_documents(_documents(spark, data_dir), PACKING_END_ID, window_tokens=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
 def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +76,9 @@ def token_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def cross_site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the lines that five or more sources share, and return every document's remaining text."""
-    return remove_boilerplate(_documents(spark, data_dir).select("doc_id", "source", "text"), min_sites=5)
+    """Remove the lines that five or more sources share from all but their first document, and return every text."""
+    docs = _documents(spark, data_dir).select("doc_id", "source", "text")
+    return remove_boilerplate(docs, min_sites=5, keep_first=True)
 
 
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +95,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one and a half epochs, with weights flattened to 98 % of the highest entropy and at most four repeats."""
-    return mix_sources(_documents(spark, data_dir), epochs=1.5, target_entropy=0.98, max_epochs=4)
+    """Draw one and a half epochs, with weights that close three quarters of the gap to the highest entropy."""
+    return mix_sources(_documents(spark, data_dir), epochs=1.5, target_entropy=0.75, max_epochs=4, above_natural=True)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +142,6 @@ def trie_report(trie: Trie) -> DataFrame:
     return with_end_digests(trie).drop("node", "exit")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, and list the pieces with a checksum in place of their ids."""
-    pieces = pack_documents(docs, PACKING_END_ID, window_tokens=2048)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
-
-
 def is_held_out() -> Column:
     """Whether a document is in the quarter that no language model learns from. One without an id is not."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(2))

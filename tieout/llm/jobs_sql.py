@@ -22,12 +22,13 @@ WITH split AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM split)
 ), boilerplate AS (
-    SELECT content FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')
+    SELECT content, min(first_id) AS first_id
+    FROM (SELECT content, source, min(doc_id) AS first_id FROM lines WHERE content <> '' GROUP BY content, source)
     GROUP BY content HAVING count(*) >= 5
 ), rebuilt AS (
     SELECT doc_id, count(*) AS n_lines, count(boilerplate.content) AS n_removed,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (boilerplate.content IS NULL), '') AS text
-    FROM lines LEFT JOIN boilerplate ON lines.content = boilerplate.content
+    FROM lines LEFT JOIN boilerplate ON lines.content = boilerplate.content AND doc_id <> first_id
     GROUP BY doc_id
 )
 SELECT doc_id, source, rebuilt.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed

@@ -32,7 +32,8 @@ def remove_boilerplate(
     A sketch has ``2 ** precision`` registers at most; fewer only send more lines to the exact count.
 
     Every row comes back, also if its id is null or repeated. A null text stays null and has no lines, and a text
-    that loses all its lines becomes empty. Rows without a site count as one site together.
+    that loses all its lines becomes empty. Rows without a site count as one site together. A column that is named
+    like a result is replaced. An empty table stays empty.
     """
     require_range("min_sites", min_sites, 2)
     key, prefix = document_key(), unused_prefix(docs)

@@ -26,12 +26,14 @@ def mix_sources(
     tokens: Column | None = None,
     block_documents: int = 64,
     seed: int = 0,
+    above_natural: bool = False,
 ) -> DataFrame:
     """Draw a mixture with ``epochs`` times the corpus's tokens: one row per document and time that it is drawn.
 
     The weights are flattened until their entropy reaches ``target_entropy``, as a share of that of equal weights,
-    but never so far that a source is read more than ``max_epochs`` times. Each source meets its budget to within
-    half a document, and no document comes again before all of its source have come.
+    but never so far that a source is read more than ``max_epochs`` times. With ``above_natural``, the target is instead
+    a share of the way from the corpus's own entropy to that of equal weights, which flattens any uneven corpus. Each
+    source meets its budget to within half a document, and no document comes again before all of its source have come.
 
     Adds ``epoch`` (from 0), ``n_tokens``, the source's ``weight``, the ``exponent``, and ``position``, which runs
     from 0 to 1 in every source: sorting by it interleaves the sources in their proportions. The result depends on
@@ -39,7 +41,8 @@ def mix_sources(
 
     ``tokens`` counts a row's tokens, by default with the default tokenizer. One is added for the end of the
     document, so a null or empty text counts as one token. Null is a source like any other. Rows that are equal in
-    id, text and source are drawn together.
+    id, text and source are drawn together. A column that is named like a result is replaced. An empty table stays
+    empty.
     """
     require_range("epochs", epochs, 0, max_epochs)
     require_range("target_entropy", target_entropy, 0, 1)
@@ -51,14 +54,19 @@ def mix_sources(
         units = sized.groupBy(*key).agg(F.sum("size").alias("n_tokens"), F.max("size").alias("size"))
         units = materialize(units, folder)
         sources = units.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
-        sources = _with_budgets(materialize(sources, folder), epochs, target_entropy, max_epochs)
+        sources = _with_budgets(materialize(sources, folder), epochs, target_entropy, max_epochs, above_natural)
         draws = _draw(units, sources, block_documents, seed)
         draws = draws.select(*key, "epoch", F.col("size").alias("n_tokens"), "weight", "exponent", "position")
         return with_facts(docs, key, materialize(draws), "inner")
 
 
 def find_exponent(
-    sizes: np.ndarray, counts: np.ndarray, epochs: float, target_entropy: float, max_epochs: float
+    sizes: np.ndarray,
+    counts: np.ndarray,
+    epochs: float,
+    target_entropy: float,
+    max_epochs: float,
+    above_natural: bool = False,
 ) -> float:
     """The exponent for ``counts`` sources of each of these ``sizes`` in tokens. See ``mix_sources`` for the goals."""
     shares = sizes / (sizes @ counts)
@@ -66,9 +74,12 @@ def find_exponent(
     def weights(exponent: float) -> np.ndarray:
         return shares**exponent / (shares**exponent @ counts)
 
+    def entropy(exponent: float) -> float:
+        return -(weights(exponent) * np.log(weights(exponent))) @ counts
+
     def is_too_uneven(exponent: float) -> bool:
-        entropy = -(weights(exponent) * np.log(weights(exponent))) @ counts
-        return entropy < target_entropy * math.log(counts.sum())
+        base = entropy(1) if above_natural else 0
+        return entropy(exponent) < base + target_entropy * (math.log(counts.sum()) - base)
 
     def keeps_limit(exponent: float) -> bool:
         return (epochs * weights(exponent) / shares).max() <= max_epochs
@@ -85,11 +96,13 @@ def _least_exponent(holds: Callable[[float], bool]) -> float:
     return high
 
 
-def _with_budgets(sources: DataFrame, epochs: float, target_entropy: float, max_epochs: float) -> DataFrame:
+def _with_budgets(
+    sources: DataFrame, epochs: float, target_entropy: float, max_epochs: float, above_natural: bool
+) -> DataFrame:
     # Only the distinct sizes are collected. However many sources there are, n tokens allow under sqrt(2n) of those.
     histogram = sorted(sources.groupBy("tokens").count().collect())
     sizes, counts = np.array(histogram, float).reshape(-1, 2).T
-    exponent = find_exponent(sizes, counts, epochs, target_entropy, max_epochs)
+    exponent = find_exponent(sizes, counts, epochs, target_entropy, max_epochs, above_natural)
     weight = F.pow("tokens", exponent) / float(sizes**exponent @ counts or 1)
     budget = F.least(F.round(weight * float(epochs * (sizes @ counts))), F.col("tokens") * float(max_epochs))
     return sources.withColumns({"weight": weight, "exponent": F.lit(exponent), "budget": budget.cast("long")})

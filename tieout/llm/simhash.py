@@ -38,7 +38,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, til
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` (64 bits in a long) and ``component_id``, the least
     id of its group. Null and empty texts have the fingerprint 0 and are linked like any other. Rows with a null or
-    repeated id take part by their text; a group without any id has a null ``component_id``.
+    repeated id take part by their text; a group without any id has a null ``component_id``. Only ``doc_id`` and
+    ``text`` are read, so other columns cannot clash. An empty table gives no rows.
     """
     members = _members(docs, shingle_words, radius, tile_rows)
     least_ids = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -48,7 +49,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, til
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, tile_rows: int = 8192) -> DataFrame:
     """Keep exactly one row of each of the ``simhash_groups``: that with the least id, a null id coming last.
 
-    Between rows with the same id, a hash of the text decides, and then the other columns as text.
+    Between rows with the same id, a hash of the text decides, and then the other columns as text. All columns come
+    back as they were, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, radius, tile_rows)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")

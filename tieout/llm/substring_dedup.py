@@ -47,7 +47,8 @@ def remove_repeated_passages(
     becomes those bytes, less any character that a cut went through.
 
     Every row comes back. A null text stays null and has no bytes. Rows that share an id remove nothing from each
-    other, and a row without an id is neither earlier nor later than any.
+    other, and a row without an id is neither earlier nor later than any. A column that is named like a result is
+    replaced. An empty table stays empty.
 
     The other parameters shape the work, never the result. A shard sorts the suffixes of ``shard_bytes`` of text, and
     a task fills ``fan_out`` blocks at once. Longer triggers are hot less often, but make more and shorter phrases.
