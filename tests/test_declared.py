@@ -1,6 +1,7 @@
 """Declared runs: checking a configuration, the built-in parts, and a caller's own."""
 
 import json
+import os
 from copy import deepcopy
 from pathlib import Path
 
@@ -118,6 +119,27 @@ def test_a_folder_of_csv_files_keeps_its_first_row_per_key(spark, tmp_path):
     assert bag(result.raise_if_failed().outputs["client"].select("V")) == bag(f"first {at}" for at in range(50))
 
 
+def test_json_files_keep_their_first_record_per_key_and_a_cut_off_one_fails_the_run(spark, tmp_path):
+    for name in ("first", "second"):
+        records = [{"k" if at % 2 else "K ": at % 50, "v": f"{name} {at}"} for at in range(100)]
+        (tmp_path / f"{name}.json").write_text(json.dumps({"data": records}))
+    loader = {"type": "json", "path": "*.json", "records_at": "data"}
+    result = from_files(spark, tmp_path, loader, {"type": "deduplicate"})
+    assert bag(result.raise_if_failed().outputs["client"].select("V")) == bag(f"first {at}" for at in range(50))
+
+    # This file is cut short on purpose.
+    (tmp_path / "third.json").write_text('{"data": [{"k": 1')
+    assert "third.json: malformed" in str(from_files(spark, tmp_path, loader).errors["client"])
+
+
+def test_an_empty_newest_file_is_refused_and_not_replaced_by_an_older_one(spark, tmp_path):
+    for age, (name, content) in enumerate({"old.csv": "K\n1\n", "new.csv": ""}.items()):
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (1e9 + age, 1e9 + age))
+    assert "new.csv: empty" in str(from_files(spark, tmp_path, {"type": "csv", "path": "*.csv"}).errors["client"])
+    assert not (tmp_path / "files/outputs").exists()
+
+
 def own_run(spark, tmp_path, processor, **side):
     calls, registry = [], Registry()
     registry.register("loader", "numbers", lambda spark, count: frame(spark, "n int", range(count)))

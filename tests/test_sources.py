@@ -13,6 +13,8 @@ from tests.helpers import bag, frame, zipped
 from tieout.errors import ConfigError, InputError
 from tieout.sources import archives, files, notary_files, receipts
 from tieout.sources.database import read_database
+from tieout.sources.delivered import read_delivery
+from tieout.sources.intake import Delivery
 from tieout.sources.tables import read_table
 
 NOON = datetime(2025, 12, 31, 12)
@@ -213,7 +215,8 @@ def test_the_newest_csv_that_is_large_enough_is_read_as_text(spark, tmp_path):
 )
 def test_json_records(spark, tmp_path, content, path):
     (tmp_path / "page.json").write_text(content)
-    assert [row.asDict() for row in files.read_json_records(spark, str(tmp_path), path).collect()] == [{"ID": "7"}]
+    rows = read_delivery(spark, Delivery(str(tmp_path), records_at=path))
+    assert [row.asDict() for row in rows.collect()] == [{"row_id": 1, "ID": "7"}]
 
 
 def test_database_tables_and_queries_load_as_text(spark):

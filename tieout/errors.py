@@ -9,6 +9,10 @@ class InputError(ValueError):
     """An input lacks a table, column or value that the job cannot do without."""
 
 
+class DeliveryRefused(InputError):
+    """A delivery is absent, damaged or too small to be the whole of what it stands for."""
+
+
 class CheckFailed(RuntimeError):
     """A result contradicts the data that it was computed from."""
 

@@ -27,7 +27,7 @@ from tieout.operators.schema import (
 )
 from tieout.operators.screening import Screened, Validator, screen
 from tieout.operators.validators import has_term, terms
-from tieout.sources.delivered import Delivery
+from tieout.sources.intake import Delivery
 
 # The campaigns for recent protests, for old ones, and for debtors who are already in the special portfolio.
 RECENT_CAMPAIGN, OLD_CAMPAIGN, SPECIAL_CAMPAIGN = "Campanha 58", "Campanha 94", "Campanha 78"

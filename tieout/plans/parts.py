@@ -30,7 +30,8 @@ from tieout.operators.screening import Validator
 from tieout.plans import processors
 from tieout.sources import files
 from tieout.sources.database import read_database
-from tieout.sources.delivered import Delivery, read_delivery
+from tieout.sources.delivered import read_delivery
+from tieout.sources.intake import Delivery
 from tieout.sources.tables import read_table
 from tieout.storage import is_folder
 
@@ -54,11 +55,12 @@ def load_csv(
     path: str,
     separator: str = ";",
     encoding: str = "UTF-8",
-    multi_line: bool = True,
+    min_bytes: int = 0,
+    min_records: int = 1,
 ) -> DataFrame:
     """A folder of CSV files in the run's data folder, or the newest file that matches a pattern there."""
     location = _delivered(spark, data_dir, path)
-    delivery = Delivery(location, separator=separator, encoding=encoding, multi_line=multi_line)
+    delivery = Delivery(location, min_bytes, min_records, separator=separator, encoding=encoding)
     return upper_headings(read_delivery(spark, delivery, RECORD_NUMBER))
 
 
@@ -72,10 +74,13 @@ def load_zip(
     separator: str = ";",
     encoding: str = "UTF-8",
     password: str | None = None,
+    min_bytes: int = 0,
+    min_records: int = 1,
 ) -> DataFrame:
     """A folder of ZIP files or the newest that matches, as ``Delivery`` describes. Any ``columns`` must be there."""
     location = _delivered(spark, data_dir, path)
-    delivery = Delivery(location, member, preferred_member, separator, encoding, password=password)
+    choice = {"member": member, "preferred_member": preferred_member, "password": password}
+    delivery = Delivery(location, min_bytes, min_records, separator=separator, encoding=encoding, **choice)
     rows = read_delivery(spark, delivery, RECORD_NUMBER)
     if not columns:
         return upper_headings(rows)
@@ -84,9 +89,18 @@ def load_zip(
     return rows.select(RECORD_NUMBER, *map(quoted, names)).toDF(RECORD_NUMBER, *columns)
 
 
-def load_json(spark: SparkSession, data_dir: str, path: str, records_at: str | None = None) -> DataFrame:
-    """The records of the JSON files that match a pattern in the run's data folder."""
-    return files.read_json_records(spark, f"{data_dir}/{path}", records_at)
+def load_json(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    records_at: str | None = None,
+    encoding: str = "UTF-8",
+    min_bytes: int = 0,
+    min_records: int = 1,
+) -> DataFrame:
+    """The records of all JSON files that match a pattern in the run's data folder."""
+    delivery = Delivery(f"{data_dir}/{path}", min_bytes, min_records, encoding=encoding, records_at=records_at)
+    return upper_headings(read_delivery(spark, delivery, RECORD_NUMBER))
 
 
 def _delivered(spark: SparkSession, data_dir: str, path: str) -> str:

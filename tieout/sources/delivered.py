@@ -1,104 +1,54 @@
-"""A creditor's ledger as it is delivered: a CSV file, a ZIP of one, or a folder of such parts."""
+"""A creditor's ledger as it is delivered: a CSV, ZIP or JSON file, or a folder of such parts."""
 
-from dataclasses import dataclass, field
-from functools import reduce
-from urllib.parse import unquote
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.errors import InputError
-from tieout.functions.text import blank_to_null, quoted
-from tieout.operators.joins import lookup
-from tieout.sources import archives
-from tieout.sources.files import read_delimited
-from tieout.storage import glob, materialize
-
-_CSV_NAMES, _ZIP_NAMES = "*.{[cC][sS][vV],[tT][xX][tT]}{,.gz}", "*.[zZ][iI][pP]"
-
-# A piece is a file, or the part of a file that one task reads. Its records have consecutive positions.
-_PIECE = ["_file", "_block"]
+from tieout.errors import DeliveryRefused, InputError
+from tieout.sources.intake import IGNORED, Delivery, Intake, take_in
 
-
-@dataclass(frozen=True)
-class Delivery:
-    """Where a ledger's files are, and how to read them.
-
-    Of a ZIP, the first CSV member is read, or the ``preferred_member`` if it is there. A ``member``, which may be a
-    pattern for several, must be there. Switch ``multi_line`` off if no quoted value holds a line break: a large CSV
-    file is then read by many tasks.
-    """
-
-    path: str | None = None
-    member: str | None = None
-    preferred_member: str | None = None
-    separator: str = ";"
-    encoding: str = "UTF-8"
-    multi_line: bool = True
-    password: str | None = field(default=None, repr=False)
+_FAULTS_NAMED = 3
+_MOST_FIELDS = 10_000
 
 
 def read_delivery(spark: SparkSession, delivery: Delivery, number: str = "row_id") -> DataFrame:
     """All records as text under their headings, with a ``number`` that counts them by file name and then position.
 
-    The files are read at once. Having none, an unreadable one, or parts with different headings is an error.
+    The files are read at once, and refused together if there is none, if one is empty or damaged, if they differ in
+    their headings, or if they are under a floor. The headings of JSON files are their fields' names in upper case.
     """
-    kinds = {_CSV_NAMES: _csv_records, _ZIP_NAMES: _zip_records} if glob(spark, delivery.path) else {}
-    parts = [read(spark, delivery) for names, read in kinds.items() if not _files(spark, delivery, names).isEmpty()]
-    if not parts:
-        raise InputError(f"there is no CSV or ZIP file with content at {delivery.path}")
-    if len({frozenset(part.columns) for part in parts}) > 1:
-        raise InputError(f"the files at {delivery.path} differ in their headings")
-    records = reduce(DataFrame.unionByName, parts).drop(number)
-
-    pieces = records.groupBy(*_PIECE).agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
-    shifts = pieces.select(*_PIECE, (F.sum("_size").over(Window.orderBy(*_PIECE)) - F.col("_last")).alias("_shift"))
-    columns = [quoted(name) for name in records.columns if name not in (*_PIECE, "_position")]
-    return lookup(records, materialize(shifts), _PIECE).select(F.expr("_position + _shift").alias(number), *columns)
-
-
-def _files(spark: SparkSession, delivery: Delivery, names: str) -> DataFrame:
-    return spark.read.load(delivery.path, format="binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
-
-
-def _csv_records(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    options = {"sep": delivery.separator, "encoding": delivery.encoding, "multiLine": delivery.multi_line}
-    # Left to detect the line end, the parser would also rewrite CR and LF inside quoted values.
-    options |= {"lineSep": "\n"} if delivery.multi_line else {}
-    options |= {"pathGlobFilter": _CSV_NAMES, "recursiveFileLookup": True, "enforceSchema": False}
-    try:
-        rows = read_delimited(spark, delivery.path, **options)
-        *values, last = map(quoted, rows.columns)
-        place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-        records = rows.select(*place, *values, blank_to_null(F.regexp_replace(last, r"\r\z", "")))
-        return materialize(records.toDF(*_PIECE, "_position", *_names(rows.columns)))
-    except (Py4JJavaError, PySparkException, ValueError) as error:
-        raise InputError(f"the CSV files at {delivery.path} are unreadable or differ in their headings") from error
-
-
-def _zip_records(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    files = _files(spark, delivery, _ZIP_NAMES).selectExpr(
-        "0L AS archive_id", "_metadata.file_path AS feed", "modificationTime AS sent_at", "path AS file_name", "content"
-    )
-    encoding = "utf-8-sig" if delivery.encoding.upper() == "UTF-8" else delivery.encoding
-    dialect = archives.MemberFormat((), separator=delivery.separator, encoding=encoding, password=delivery.password)
-    lines = materialize(archives.member_lines(files, dialect, delivery.member, delivery.preferred_member))
-
-    openings = lines.where("position IS NULL").groupBy("fault", "values").agg(F.min("feed").alias("file"))
-    first, *others = openings.orderBy(F.desc_nulls_last("fault")).take(2)
-    if first.fault:
-        raise InputError(f"{unquote(first.file)}: {first.fault}")
-    if others:
-        raise InputError(f"the files at {delivery.path} differ in their headings")
-    values = (blank_to_null(F.get("values", at)) for at in range(len(first.values)))
-    records = lines.where("position IS NOT NULL").select("feed", F.lit(0).cast("long"), "position", *values)
-    return records.toDF(*_PIECE, "_position", *_names(first.values))
-
-
-def _names(headings: list[str]) -> list[str]:
-    """The trimmed headings. A blank or repeated one is told apart by its position."""
-    trimmed = [heading.strip() for heading in headings]
-    folded = [name.lower() for name in trimmed]
-    return [name if name and folded.index(name.lower()) == at else f"{name}_{at}" for at, name in enumerate(trimmed)]
+    intake = take_in(spark, delivery)
+    file = intake.manifest.where(F.col("verdict") != IGNORED).first()
+    if not file:
+        raise DeliveryRefused(f"there is no delivered file at {delivery.path}")
+    if not file.admitted:
+        raise DeliveryRefused(f"the delivery at {delivery.path} is refused as {file.refusal}: {_findings(intake)}")
+
+    records = intake.records
+    if file.kind == "json":
+        records = records.withColumn("names", F.transform(F.map_keys("fields"), lambda name: F.upper(F.trim(name))))
+        values = {name: F.get(F.map_values("fields"), _place(name)) for name in _field_names(records, delivery)}
+    else:
+        values = {name: F.col(f"_{at}") for at, name in enumerate(file.headings)}
+    named = (value.alias(name) for name, value in values.items() if name.lower() != number.lower())
+    return records.select(F.col("number").alias(number), *named)
+
+
+def _place(name: str):
+    return F.array_position("names", name).cast("int") - 1
+
+
+def _field_names(records: DataFrame, delivery: Delivery) -> list[str]:
+    names = records.select(F.explode("names")).distinct().take(_MOST_FIELDS + 1)
+    if len(names) > _MOST_FIELDS:
+        raise InputError(f"the records at {delivery.path} have over {_MOST_FIELDS} different fields, and are no table")
+    return sorted(name for (name,) in names)
+
+
+def _findings(intake: Intake) -> str:
+    """The first few faults in words, or else the size of the delivery."""
+    place = F.concat_ws(", ", "file", "member", F.concat(F.lit("record "), "record_no"))
+    faults = intake.faults.orderBy("file", "record_no").select(F.concat_ws(": ", place, "fault", "detail"))
+    if named := faults.take(_FAULTS_NAMED):
+        return "; ".join(fault for (fault,) in named)
+    files, size, records = intake.manifest.agg(F.count("*"), F.sum("bytes"), F.sum("records")).first()
+    return f"{files} files with {size} bytes and {records} records"

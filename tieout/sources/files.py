@@ -1,25 +1,26 @@
-"""Delivered files: delimited text, raw lines and JSON records. Every value is read as text, so leading zeros stay."""
+"""Delivered files: delimited text and raw lines. Every value is read as text, so leading zeros stay."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tieout.errors import InputError
 from tieout.functions.text import quoted
 from tieout.operators.schema import upper_headings
-from tieout.storage import materialize
+from tieout.storage import file_statuses, materialize
 
 # Files are ';' separated and have a header; a quote inside a quoted field is doubled.
 CSV_DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
 
 
-def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None, **options
+) -> DataFrame:
     """Read CSV files as text, under the declared columns or else under their headings.
 
-    Quoted fields may hold line breaks, which makes a file one task. Pass ``multiLine=False`` to have large files
-    without such fields split.
+    This is for files that can be trusted, and reads each in one task. ``tieout.sources.delivered`` checks and splits.
     """
     reader = spark.read.options(**(CSV_DIALECT | {"multiLine": True} | options))
     if columns:
@@ -27,22 +28,26 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     return reader.csv(path)
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str], folders: Sequence[str] = (), **options
+) -> DataFrame:
     """Read files that this library wrote, character for character. Null and empty values both come back empty.
 
     ``folders`` names the further columns by which the files were split.
     """
     # Left to detect the line end, the parser would also rewrite CR and LF inside quoted values.
-    return read_delimited(spark, path, [*columns, *folders], lineSep="\n").fillna("")
+    return read_delimited(spark, path, [*columns, *folders], lineSep="\n", **options).fillna("")
 
 
 def newest_file(spark: SparkSession, pattern: str, min_bytes: int = 0) -> str:
-    """The most recently modified file that matches a pattern and has at least the given size. No content is read."""
-    files = spark.read.format("binaryFile").load(pattern).where(F.col("length") >= min_bytes)
-    newest = files.agg(F.max(F.struct("modificationTime", "path"))["path"]).first()[0]
-    if newest is None:
+    """The most recently modified file that matches a pattern and has at least the given size. No content is read.
+
+    An empty file counts too, so that a failed upload is refused later and not replaced by the delivery before it.
+    """
+    files = ((file.modified, file.path) for file in file_statuses(spark, pattern) if file.size >= min_bytes)
+    if not (newest := max(files, default=None)):
         raise InputError(f"no file of at least {min_bytes} bytes matches {pattern}")
-    return newest
+    return newest[1]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,19 +65,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(ordered.select(F.monotonically_increasing_id().alias("line_id"), "*"))
 
 
-def read_json_records(spark: SparkSession, path: str, records_at: str | None = None) -> DataFrame:
-    """Read JSON files as text columns with upper-case headings.
-
-    ``records_at`` is a dotted path to a list of records or to one record; without it each file is that itself.
-    """
-    records = spark.read.json(path, multiLine=True, primitivesAsString=True)
-    if records_at:
-        found = records.select(F.col(records_at).alias("found")).dropna()
-        is_list = isinstance(found.schema["found"].dataType, ArrayType)
-        records = found.select(F.inline("found" if is_list else F.array("found")))
-    return as_text_table(records)
-
-
 def as_text_table(rows: DataFrame) -> DataFrame:
     """Every column as text, under its trimmed, upper-case heading."""
     as_text = rows.selectExpr(*(f"CAST({quoted(name)} AS STRING)" for name in rows.columns))

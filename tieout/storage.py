@@ -5,6 +5,7 @@ lost executor, and their true size lets Spark decide safely whether to broadcast
 """
 
 import json
+import posixpath
 import re
 import tempfile
 import uuid
@@ -12,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,14 @@ class Stored(NamedTuple):
     counts: dict[str, Any]
 
 
+class FileStatus(NamedTuple):
+    """A file, its size in bytes, and when it was modified, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -119,6 +129,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def file_statuses(spark: SparkSession, pattern: str) -> list[FileStatus]:
+    """The files that match a pattern, but for hidden ones."""
+    filesystem, path = _locate(spark, pattern)
+    found = (status for status in filesystem.globStatus(path) or () if status.isFile())
+    files = (FileStatus(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
+    return [file for file in files if not posixpath.basename(file.path).startswith(("_", "."))]
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether a path names a folder."""
     filesystem, path = _locate(spark, location)
@@ -131,6 +149,34 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A path with its file system and all its folders spelled out."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def list_files(spark: SparkSession, pattern: str) -> tuple[FileSystem | None, dict[str, FileInfo]]:
+    """Every file that matches a pattern or lies under a folder that does, and a file system that tasks can open it by.
+
+    Unlike Spark's own listing, this has empty and hidden files too. Names start below the folder that holds them all.
+    """
+    filesystem, folders, files = None, [], []
+    for match in glob(spark, pattern):
+        filesystem, path = FileSystem.from_uri(qualified(spark, match).replace("s3a://", "s3://", 1))
+        found = filesystem.get_file_info(path)
+        folders.append(posixpath.dirname(path) if found.is_file else path)
+        files += [found] if found.is_file else filesystem.get_file_info(FileSelector(path, recursive=True))
+    base = posixpath.commonpath(folders or [""])
+    return filesystem, dict(sorted((posixpath.relpath(file.path, base), file) for file in files if file.is_file))
+
+
+def split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """How many of some bytes to give a task, by the settings that Spark's own readers go by."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = -(-total_bytes // spark.sparkContext.defaultParallelism)
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core, 1))
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file."""
     filesystem, path = _locate(spark, location)
@@ -146,6 +192,15 @@ def write_json(spark: SparkSession, location: str, value: Any) -> None:
     write_bytes(spark, location, json.dumps(value, indent=2, default=str).encode())
 
 
+def publish_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Make a new JSON file appear all at once, by writing it under a hidden name first."""
+    hidden = f"{posixpath.dirname(location)}/_{uuid.uuid4().hex}"
+    write_json(spark, hidden, value)
+    filesystem, path = _locate(spark, location)
+    if filesystem.exists(path) or not filesystem.rename(_locate(spark, hidden)[1], path):
+        raise FileExistsError(f"another run has written {location}")
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read a small JSON file; None if it is absent or its writer was stopped halfway."""
     filesystem, path = _locate(spark, location)
