@@ -113,6 +113,19 @@ def report(folder: Path) -> dict:
     return json.loads((folder / "report.json").read_text())
 
 
+def steps_up_to_joins(rows: DataFrame) -> list[list[str]]:
+    """For each scan of a bucketed table in a plan, the names of the steps between it and the first join above it."""
+
+    def walk(node, above: list[str]):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan") and "tieout_" in name:
+            yield above
+        for at in range(children.size()):
+            yield from walk(children.apply(at), [] if name.endswith("Join") else [*above, name])
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().executedPlan(), []))
+
+
 def side_by_side(actions: Mapping[str, Callable]) -> dict[str, Future]:
     """Run independent jobs at once. On small data a job mostly waits, so this saves most of the time."""
     with ThreadPoolExecutor(6) as pool:

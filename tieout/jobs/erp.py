@@ -110,7 +110,7 @@ def ledger_titles(run: Run) -> DataFrame:
 
 def system_titles(run: Run) -> DataFrame:
     """The system's accepted titles."""
-    return publishing.accepted(run.result(SYSTEM_CLEAN), "accepted")
+    return publishing.standing_titles(run, SYSTEM_CLEAN, "accepted")
 
 
 def _with_extract(
@@ -177,6 +177,7 @@ CLEAN = Stage(
 SYSTEM_CLEAN = Stage(
     "system_clean", lambda run: erp.clean_system(run.result(ERP_TITLES), run.rules), _publish_cleaned, bucket="outcome"
 )
+STANDING_SYSTEM = publishing.standing(SYSTEM_CLEAN, "title_key")
 MISSING = Stage("missing", lambda run: erp.screen_missing(ledger_titles(run), system_titles(run), run.rules))
 INCLUSION = Stage(
     "inclusion",
@@ -209,7 +210,7 @@ CONTACTS = Stage(
 RECONCILIATION = Reconciliation(
     extraction=(ERP_TITLES, LITIGATION, AGREEMENTS, RECEIPTS),
     phases=(
-        (CLEAN, SYSTEM_CLEAN),
+        (CLEAN, STANDING_SYSTEM),
         (MISSING, DEPARTED, WITHDRAWN),
         (INCLUSION, SETTLEMENT, HANDBACK, USABLE_CONTACTS),
         (CONTACTS,),

@@ -1,12 +1,16 @@
 """The ways of publishing a stage that the creditors' jobs share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import quoted
 from tieout.jobs.staging import Run, Stage
 from tieout.operators import layouts
 from tieout.operators.rejects import reason_first
+from tieout.sinks.buckets import Buckets
 from tieout.sinks.output import Output
 from tieout.sources.files import read_export
 
@@ -19,9 +23,35 @@ def accepted(cleaned: DataFrame, condition: str) -> DataFrame:
     return cleaned.where("outcome = 'accepted'" if "outcome" in cleaned.columns else condition).drop("outcome")
 
 
+def standing(cleaning: Stage, key: str) -> Stage:
+    """The same cleaning stage, but keeping its accepted rows in buckets too, for the joins of a whole run to share."""
+
+    def publish(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
+        rows = cleaning.publish(run, output, cleaned)
+        buckets = Buckets.for_rows(run.spark, key, output.counts["accepted"])
+        buckets.write(rows.where("outcome = 'accepted'").drop("outcome"), f"{output.folder}/standing")
+        output.counts["buckets"] = buckets._asdict()
+        return rows
+
+    return replace(cleaning, publish=publish)
+
+
+def standing_titles(run: Run, cleaning: Stage, condition: str) -> DataFrame:
+    """The accepted rows of a cleaning stage, from its buckets if it has any."""
+    rows, layout = accepted(run.result(cleaning), condition), run.counts(cleaning).get("buckets")
+    return Buckets(**layout).read(run.spark, run.path(cleaning, "standing"), rows.schema) if layout else rows
+
+
 def written(run: Run, stage: Stage, layout: layouts.Layout, *folders: str) -> DataFrame:
     """A stage's import files as the collection system will read them, with the columns that name their folders."""
-    rows = read_export(run.spark, run.path(stage, "import"), list(layout.values()), folders)
+    return read_layout(run.spark, run.path(stage, "import"), layout, folders)
+
+
+def read_layout(
+    spark: SparkSession, path: str | list[str], layout: layouts.Layout, folders: Sequence[str], **options
+) -> DataFrame:
+    """Read import files under the library's names for their columns."""
+    rows = read_export(spark, path, list(layout.values()), folders, **options)
     return rows.select(*(F.col(quoted(heading)).alias(name) for name, heading in layout.items()), *folders)
 
 

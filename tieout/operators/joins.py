@@ -54,6 +54,17 @@ def flag_keys(rows: DataFrame, key: ColumnOrName, **lists: DataFrame) -> DataFra
     return lookup(_keyed(rows, key), listed, [_KEY]).drop(_KEY).withColumns({name: is_true(name) for name in lists})
 
 
+def flag_unique_keys(rows: DataFrame, key: str, **lists: DataFrame) -> DataFrame:
+    """Like ``flag_keys``, for rows that all differ in their key.
+
+    No key can be hot then, so these joins are on the plain key, and a side that is stored in buckets is not shuffled.
+    """
+    for name, keys in lists.items():
+        listed = rows.join(keys.toDF(_KEY).distinct(), F.col(quoted(key)) == F.col(_KEY), "left")
+        rows = listed.withColumn(name, F.isnotnull(_KEY)).drop(_KEY)
+    return rows
+
+
 def with_payments(rows: DataFrame, payments: DataFrame, key: str) -> DataFrame:
     """A left join that may fan out: one row per payment of a row's key, or one with nulls if it has none.
 

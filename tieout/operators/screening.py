@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import ColumnOrName, is_true, quoted
-from tieout.operators.joins import flag_keys, lookup
+from tieout.operators.joins import flag_keys, flag_unique_keys, lookup
 from tieout.operators.schema import find_column
 from tieout.storage import materialize, measured, scratch_folder
 
@@ -34,14 +34,15 @@ class Validator:
         return cls(name, lambda rows: condition)
 
     @classmethod
-    def present(cls, name: str, key: ColumnOrName, keys: DataFrame) -> "Validator":
-        """The validator that passes the rows whose key is among ``keys``, a single column."""
-        return cls(name, lambda rows: F.col(HELPER), lambda rows: flag_keys(rows, key, **{HELPER: keys}))
+    def present(cls, name: str, key: ColumnOrName, keys: DataFrame, unique: bool = False) -> "Validator":
+        """The validator that passes the rows whose key, which may be ``unique``, is among ``keys``, a single column."""
+        flag = flag_unique_keys if unique else flag_keys
+        return cls(name, lambda rows: F.col(HELPER), lambda rows: flag(rows, key, **{HELPER: keys}))
 
     @classmethod
-    def absent(cls, name: str, key: ColumnOrName, keys: DataFrame) -> "Validator":
+    def absent(cls, name: str, key: ColumnOrName, keys: DataFrame, unique: bool = False) -> "Validator":
         """The validator that passes the rows whose key is null or not among ``keys``, a single column."""
-        return cls(name, lambda rows: ~F.col(HELPER), lambda rows: flag_keys(rows, key, **{HELPER: keys}))
+        return cls(name, lambda rows: ~F.col(HELPER), cls.present(name, key, keys, unique).prepare)
 
     def once_per_value(self, column: str) -> "Validator":
         """The same test of a single column, made once per distinct value. It suits a costly test of few values.

@@ -15,13 +15,13 @@ from tieout.functions.text import digits, matches_pattern, quoted
 from tieout.operators import contacts, layouts
 from tieout.operators.contacts import ContactRules
 from tieout.operators.dedup import flag_repeats
-from tieout.operators.joins import flag_keys, with_payments
+from tieout.operators.joins import flag_keys, flag_unique_keys, with_payments
 from tieout.operators.routing import by_litigation, either
 from tieout.operators.schema import first_present, require_columns, tidy_columns
 from tieout.operators.screening import Screened, Validator, screen
 from tieout.operators.validators import terms
 from tieout.sources.collection_system import OPEN
-from tieout.sources.delivered import Delivery
+from tieout.sources.intake import Delivery
 
 WITH_RECEIPT, WITHOUT_RECEIPT = "com_recebimento", "sem_recebimento"
 
@@ -89,7 +89,7 @@ def screen_missing(ledger: DataFrame, system: DataFrame, rules: ErpRules = RULES
     """Screen accepted ledger rows for inclusion: of a payment type that is collected, and not in the system."""
     steps = [
         terms("tipo_pagto", exclude=rules.excluded_types, name="types"),
-        Validator.absent("not_in_system", "title_key", system.select("title_key")),
+        Validator.absent("not_in_system", "title_key", system.select("title_key"), unique=True),
     ]
     return screen(ledger, steps)
 
@@ -122,7 +122,7 @@ def screen_departed(system: DataFrame, ledger: DataFrame, agreements: DataFrame,
     steps = [
         terms("status_titulo", OPEN, name="open"),
         terms("campanha", rules.settlement_campaigns, name="campaign"),
-        Validator.absent("not_in_ledger", "title_key", ledger.select("title_key")),
+        Validator.absent("not_in_ledger", "title_key", ledger.select("title_key"), unique=True),
         Validator.absent("no_agreement", digits("cpfcnpj_cliente"), under_agreement),
     ]
     return screen(system, steps, selective=True)
@@ -157,7 +157,7 @@ def screen_withdrawn(system: DataFrame, ledger: DataFrame, receipts: DataFrame,
     steps = [
         terms("status_titulo", OPEN, name="open"),
         in_campaign.once_per_value("campanha"),
-        Validator("not_owed", lambda rows: ~F.col("is_owed"), partial(flag_keys, key="title_key", **lists)),
+        Validator("not_owed", lambda rows: ~F.col("is_owed"), partial(flag_unique_keys, key="title_key", **lists)),
         Validator.of("not_paid", ~F.col("is_paid")),
     ]
     return screen(system, steps, selective=True)

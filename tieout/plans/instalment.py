@@ -16,7 +16,7 @@ from tieout.functions.text import digits, matches_pattern, quoted, tidy
 from tieout.operators import contacts, layouts
 from tieout.operators.contacts import ContactRules
 from tieout.operators.dedup import all_copies, first_per_key, flag_repeats, repeated_keys
-from tieout.operators.joins import flag_keys, key_set, lookup, with_keys, without_keys
+from tieout.operators.joins import flag_keys, flag_unique_keys, key_set, lookup, with_keys
 from tieout.operators.rejects import all_reasons, first_reason
 from tieout.operators.routing import by_litigation
 from tieout.operators.schema import (
@@ -31,7 +31,7 @@ from tieout.operators.screening import Screened, Validator, screen, still_standi
 from tieout.operators.validators import terms
 from tieout.sources.archives import SNAPSHOT_FORMAT
 from tieout.sources.collection_system import HANDED_BACK, OPEN, SETTLED
-from tieout.sources.delivered import Delivery
+from tieout.sources.intake import Delivery
 
 FILTERS = ("status", "types", "ageing", "blocklist")
 
@@ -201,7 +201,8 @@ def screen_eligible(
 
 def missing_titles(eligible: DataFrame, system: DataFrame, sued: DataFrame | None) -> DataFrame:
     """The eligible titles that the system does not hold, open or settled, with their route."""
-    return by_litigation(without_keys(eligible, "title_key", system.select("parcela")), sued)
+    held = system.selectExpr("parcela AS _held")
+    return by_litigation(eligible.join(held, F.expr("title_key = _held"), "left_anti"), sued)
 
 
 def inclusion_layout(missing: DataFrame, rules: InstalmentRules = RULES, *kept: str) -> DataFrame:
@@ -245,7 +246,7 @@ def screen_paid(titles: DataFrame, system: DataFrame, blocked: DataFrame, rules:
     steps = [
         terms("status_titulo", rules.settled_statuses, name="status"),
         *(step for step in optional if step.name in rules.filters),
-        Validator.present("result", "title_key", open_keys),
+        Validator.present("result", "title_key", open_keys, unique=True),
     ]
     return screen(titles.selectExpr(*present_columns(titles, SETTLEMENT_COLUMNS)), steps, selective=True)
 
@@ -271,7 +272,8 @@ def screen_uncollectable(
     system: DataFrame, eligible: DataFrame, settled_keys: DataFrame, rules: InstalmentRules = RULES
 ) -> Screened:
     """Screen the system's titles for hand-back: open, but neither eligible any more nor being settled."""
-    flagged = partial(flag_keys, key="parcela", is_eligible=eligible.select("title_key"), is_settled=settled_keys)
+    lists = {"is_eligible": eligible.select("title_key"), "is_settled": settled_keys}
+    flagged = partial(flag_unique_keys, key="parcela", **lists)
     steps = [terms("status_titulo", rules.system_open_statuses, name="open")]
     if rules.handback_campaign_terms:
         in_campaign = terms("campanha", rules.handback_campaign_terms, (), "contains", "folded", "campaign")

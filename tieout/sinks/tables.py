@@ -46,6 +46,51 @@ class BatchLog:
         return rows.selectExpr(*map(quoted, numbered.names))
 
 
+class CompactingLog:
+    """An append-only table of batches, numbered from 0 without gaps, that stays quick to search as it grows.
+
+    Every ``fan_in`` batches are merged into one, every ``fan_in`` of those again, and so on. So the table is read from
+    a logarithmic number of folders, and each row is rewritten as often. Rows lie in folders by ``partition_by`` and in
+    the order of ``sort_by``, which lets a filter on either skip the rest. Writing a batch again repeats nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str],
+        fan_in: int = 8,
+    ):
+        self.partition_by = partition_by
+        self.fan_in = fan_in
+        self._order = [*partition_by, *sort_by]
+        self._single = BatchLog(spark, f"{path}/single", schema)
+        self._merged = BatchLog(spark, f"{path}/merged", schema)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store one batch, and return it as stored."""
+        self._single.write(rows.sortWithinPartitions(*self._order), batch, self.partition_by)
+        stored, first = self._single.read([batch]).drop("batch"), batch + 1 - self._span(batch + 1)
+        if first < batch:
+            merged = self.before(batch, first).union(stored).repartitionByRange(*self._order)
+            self._merged.write(merged.sortWithinPartitions(*self._order), batch, self.partition_by)
+        return stored
+
+    def before(self, end: int, first: int = 0) -> DataFrame:
+        """The rows of the batches from ``first`` up to, but without, ``end``."""
+        single, merged = [], []
+        while end > first:
+            (merged if self._span(end) > 1 else single).append(end - 1)
+            end -= self._span(end)
+        return self._single.read(single).union(self._merged.read(merged)).drop("batch")
+
+    def _span(self, batches: int) -> int:
+        """How many batches the last folder of so many holds."""
+        return 1 if batches % self.fan_in else self.fan_in * self._span(batches // self.fan_in)
+
+
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts that cost no more than the rows they change.
 
