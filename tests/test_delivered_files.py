@@ -12,7 +12,8 @@ from tieout import storage
 from tieout.errors import InputError
 from tieout.jobs.all_creditors import AgencyRules, reconcile_all_creditors
 from tieout.settings import with_changes
-from tieout.sources.delivered import Delivery, read_delivery
+from tieout.sources.delivered import read_delivery
+from tieout.sources.intake import Delivery
 
 AWKWARD = ["007", 'say "hi"', "a;b", "two\nlines", "cr\r\nlf", "São João", " padded ", "back\\slash", '"', "#", None]
 
@@ -36,7 +37,7 @@ def test_records_are_numbered_by_file_name_and_position(spark, tmp_path, line_en
 def test_a_large_plain_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     (tmp_path / "ledger.csv").write_bytes(as_csv(["n"], zip(range(1, 9000))))
-    rows = read_delivery(spark, Delivery(str(tmp_path / "ledger.csv"), multi_line=False))
+    rows = read_delivery(spark, Delivery(str(tmp_path / "ledger.csv")))
     assert bag(rows) == bag((at, str(at)) for at in range(1, 9000))
     assert len(rows.inputFiles()) > 10
 
@@ -55,6 +56,7 @@ def test_the_member_of_a_zip_can_be_chosen(spark, tmp_path, choice, expected):
     [
         {},
         {"a.csv": b""},
+        {"a.csv": b"k;v\n1;2\n", "b.csv": b""},
         {"a.csv": b"k;v\n1;2\n", "b.csv": b"v;k\n2;1\n"},
         {"a.zip": zipped({"a.csv": "k;v\n1;2\n"}), "b.zip": zipped({"a.csv": "k\n1\n"})},
         # This archive is cut short on purpose.
@@ -97,12 +99,17 @@ def test_all_creditors_are_reconciled_from_their_files(spark, tmp_path, delivere
     }
     keys = bag((*files, key) for files, keys in expected.items() for key in keys.split())
     assert bag(imported.select("credor", "stage", "title_key")) == keys
-    for path in tmp_path.glob("out/*/*/import/**/part-*"):
-        assert path.read_bytes().startswith(codecs.BOM_UTF8) != path.is_relative_to(tmp_path / "out/erp")
+    version = tmp_path / "out/releases/all_creditors/version=1"
+    paths = list(version.glob("*/*/import/**/part-*"))
+    assert paths and (version / "release.json").exists()
+    for path in paths:
+        assert path.read_bytes().startswith(codecs.BOM_UTF8) != path.is_relative_to(version / "erp")
 
 
-def test_one_bad_delivery_stops_all_before_any_file_is_written(spark, tmp_path, delivered):
-    (tmp_path / "notary.zip").write_bytes(zipped({"ledger.csv": "protocolo\n1\n"}))
-    with pytest.raises(InputError, match="dt_anuencia"):
+@pytest.mark.parametrize("content, reason", [("protocolo\n1\n", "dt_anuencia"), ('k\n"1\n', "record 1: malformed")])
+def test_one_bad_delivery_stops_all_before_any_file_is_written(spark, tmp_path, delivered, content, reason):
+    (tmp_path / "notary.zip").write_bytes(zipped({"ledger.csv": content}))
+    with pytest.raises(InputError, match=reason):
         reconcile_all_creditors(spark, delivered[0], str(tmp_path / "out"), rules=delivered[1])
-    assert not (tmp_path / "out").exists()
+    assert [path.name for path in tmp_path.glob("out/**/[!._]*") if path.is_file()] == ["1.json"]
+    assert reason in (tmp_path / "out/releases/all_creditors/attempts/1.json").read_text()

@@ -1,20 +1,26 @@
-"""The command line: run a creditor's reconciliation, a declared one or a single job, and compare runs."""
+"""The command line: check deliveries, run or release a reconciliation, run a single job, and compare runs."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.catalog import all_jobs
-from tieout.errors import ConfigError, require_choice
-from tieout.jobs import audits, erp, instalment, notary
+from tieout.errors import ConfigError, DeliveryRefused, InputError, require_choice
+from tieout.jobs import all_creditors, audits, erp, instalment, notary
+from tieout.jobs.gate import gate_deliveries
+from tieout.jobs.releasing import CREDITORS, release
 from tieout.plans.declared import check_config, run_declared
 from tieout.session import build_session
 from tieout.settings import load_config, with_changes
 from tieout.sinks.output import Output
+from tieout.sinks.releases import Releases
+from tieout.sources.intake import Delivery
 from tieout.storage import temporary_tables
 
 log = logging.getLogger("tieout")
@@ -27,7 +33,7 @@ FULL_RUNS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Returns the exit status: 0 if it ran through, 1 if a stage, step or audit failed."""
+    """Run a command. Returns the exit status: 0 if it ran through, 1 if it refused an input or failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -41,12 +47,37 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run_creditor(arguments: argparse.Namespace) -> None:
     part = {"stage": arguments.stage, "resume": arguments.resume, "skip_extraction": arguments.skip_extraction}
-    files = {"delivery": {"path": arguments.ledger}} if arguments.ledger else {}
     with temporary_tables(_session(arguments)):
-        summary = _call(FULL_RUNS[arguments.creditor], arguments, files, **part)
+        summary = _call(FULL_RUNS[arguments.creditor], arguments, _ledger(arguments), **part)
         summary.orderBy("stage", "bucket").show(100, truncate=False)
 
 
+def _release(arguments: argparse.Namespace) -> None:
+    spark, creditor = _session(arguments), CREDITORS[arguments.creditor]
+    releases, rules = Releases(spark, arguments.output, creditor.name), _rules(creditor.rules, arguments)
+    with temporary_tables(spark):
+        creditors = {creditor: with_changes(rules, _ledger(arguments))}
+        version = release(releases, creditors, arguments.data, arguments.run_date, arguments.resume)
+    log.info("the files in %s are now current", version.folder)
+
+
+def _list_current(arguments: argparse.Namespace) -> None:
+    if not (version := Releases(_session(arguments), arguments.output, arguments.name).current()):
+        raise InputError(f"nothing has been released for {arguments.name} in {arguments.output}")
+    for creditor, entry in version.manifest["creditors"].items():
+        for file in chain(*entry["files"].values()):
+            print(f"{file['rows']}\t{version.folder}/{creditor}/{file['path']}")
+
+
+def _gate(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    with temporary_tables(spark):
+        manifest = gate_deliveries(spark, arguments.data, arguments.output, _rules(Delivery(), arguments))
+    if not (refused := manifest.where("NOT admitted")).isEmpty():
+        refused.orderBy("file").show(truncate=False)
+        raise DeliveryRefused(f"some deliveries are refused; see {arguments.output}/gate")
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     jobs, spark = all_jobs(), _session(arguments)
     require_choice("job", arguments.name, jobs)
@@ -88,13 +119,20 @@ def _call(job: Callable[..., DataFrame], arguments: argparse.Namespace, changes:
     if arguments.rules or changes:
         if "rules" not in parameters:
             raise ConfigError(f"{job.__name__} has no rules to change")
-        rules = with_changes(parameters["rules"].default, load_config(arguments.rules) if arguments.rules else {})
-        options["rules"] = with_changes(rules, changes)
+        options["rules"] = with_changes(_rules(parameters["rules"].default, arguments), changes)
     common = {"output_dir": arguments.output, "run_date": arguments.run_date}
     options |= {name: value for name, value in common.items() if name in parameters}
     return job(_session(arguments), arguments.data, **options)
 
 
+def _rules(defaults: Any, arguments: argparse.Namespace) -> Any:
+    return with_changes(defaults, load_config(arguments.rules) if arguments.rules else {})
+
+
+def _ledger(arguments: argparse.Namespace) -> dict:
+    return {"delivery": {"path": arguments.ledger}} if arguments.ledger else {}
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 
@@ -108,19 +146,35 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--run-date", required=True, type=date.fromisoformat, help="the day ages are measured to")
     with_rules = argparse.ArgumentParser(add_help=False, parents=[running])
     with_rules.add_argument("--rules", help="a JSON or YAML file with changes to the creditor's rules")
+    with_ledger = argparse.ArgumentParser(add_help=False, parents=[with_rules])
+    with_ledger.add_argument("creditor", choices=FULL_RUNS)
+    with_ledger.add_argument("--ledger", help="the delivered file or folder of files, in place of the ledger's table")
 
     parser = argparse.ArgumentParser(prog="tieout", description="Reconcile a ledger with the collection system.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[with_rules], help="run a creditor's reconciliation")
-    run.add_argument("creditor", choices=FULL_RUNS)
-    run.add_argument("--ledger", help="the delivered CSV file, ZIP or folder of them, in place of the ledger's table")
+    run = commands.add_parser("run", parents=[with_ledger], help="run a creditor's reconciliation")
     part = run.add_mutually_exclusive_group()
     part.add_argument("--stage", help="run just this stage, on the results of the earlier ones")
     part.add_argument("--resume", action="store_true", help="go on after the last finished stage")
     run.add_argument("--skip-extraction", action="store_true", help="reuse the extracts of an earlier run")
     run.set_defaults(command=_run_creditor)
 
+    released = commands.add_parser("release", parents=[with_ledger], help="run, audit, and make the files current")
+    released.add_argument("--resume", action="store_true", help="keep the stages that earlier attempts have finished")
+    released.set_defaults(command=_release)
+
+    current = commands.add_parser("current", parents=[on_spark], help="list the import files that are current")
+    current.add_argument("name", choices=[*CREDITORS, all_creditors.NAME])
+    current.add_argument("--output", required=True, help="the folder under which the files were released")
+    current.set_defaults(command=_list_current)
+
+    gate = commands.add_parser("gate", parents=[on_spark], help="check delivered files; fail if any are refused")
+    gate.add_argument("--data", required=True, help="the folder of deliveries, each a file or a folder")
+    gate.add_argument("--output", required=True, help="the folder under which the findings are written")
+    gate.add_argument("--rules", help="a JSON or YAML file with the files' format and the floors")
+    gate.set_defaults(command=_gate)
+
     job = commands.add_parser("job", parents=[with_rules], help="run any one job and store its result")
     job.add_argument("name", help="a name from the list of jobs")
     job.set_defaults(command=_run_job)

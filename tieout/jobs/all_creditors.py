@@ -1,54 +1,19 @@
 """The day's work in one call: all three creditors, from their delivered files to the system's import files."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tieout.jobs import audits, erp, instalment, notary
-from tieout.jobs.extraction import ERP_TITLES, FEES, RECEIPTS
-from tieout.jobs.publishing import written
-from tieout.jobs.staging import Run, Stage
-from tieout.operators import layouts
-from tieout.operators.schema import find_column, require_columns, stack
+from tieout.jobs.releasing import ERP, INSTALMENT, NOTARY, release, released_titles
 from tieout.plans.erp import ErpRules
 from tieout.plans.instalment import InstalmentRules
-from tieout.plans.notary import LAYOUT_COLUMNS, PAID, NotaryRules
+from tieout.plans.notary import NotaryRules
 from tieout.settings import DEFAULT_RUN_DATE
-from tieout.sources.collection_system import ERP, INSTALMENT, NOTARY
+from tieout.sinks.releases import Releases
+from tieout.storage import new_folder
 
-_PHASES = {
-    INSTALMENT: (
-        (instalment.CLEAN, instalment.SYSTEM_CLEAN, instalment.BLOCKLIST, instalment.LITIGATION),
-        (instalment.ELIGIBLE, instalment.SETTLEMENT),
-        (instalment.INCLUSION, instalment.HANDBACK),
-    ),
-    ERP: (
-        (erp.CLEAN, ERP_TITLES, RECEIPTS, erp.LITIGATION),
-        (erp.SYSTEM_CLEAN,),
-        (erp.INCLUSION, erp.SETTLEMENT, erp.HANDBACK),
-    ),
-    NOTARY: ((notary.CLEAN, notary.SYSTEM_CLEAN, FEES), (notary.INCLUSION, notary.SETTLEMENT)),
-}
-
-# Each creditor's stages with import files: their layout, and the column by which the files are split, if any.
-_IMPORTS: Mapping[str, list[tuple[Stage, layouts.Layout, str | None]]] = {
-    INSTALMENT: [
-        (instalment.INCLUSION, layouts.INSTALMENT_INCLUSION, "route"),
-        (instalment.SETTLEMENT, layouts.SETTLEMENT, "route"),
-        (instalment.HANDBACK, layouts.HANDBACK, "route"),
-    ],
-    ERP: [
-        (erp.INCLUSION, layouts.ERP_INCLUSION, "route"),
-        (erp.SETTLEMENT, layouts.ERP_SETTLEMENT, "route"),
-        (erp.HANDBACK, layouts.HANDBACK, "route"),
-    ],
-    NOTARY: [(notary.INCLUSION, layouts.NOTARY_INCLUSION, "campanha"), (notary.SETTLEMENT, layouts.SETTLEMENT, None)],
-}
+NAME = "all_creditors"
 
 
 @dataclass(frozen=True)
@@ -66,42 +31,13 @@ def reconcile_all_creditors(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     rules: AgencyRules = AgencyRules(),
+    resume: bool = False,
 ) -> DataFrame:
-    """Write every creditor's inclusion, settlement and hand-back, and list the titles in those files.
+    """Release every creditor's inclusion, settlement and hand-back together, and list the titles in those files.
 
-    Each ledger comes from the ``delivery`` in its creditor's rules, if there is one. All ledgers are read and their
-    columns checked before any file is written. The instalment files are audited at the end, and a failed audit raises.
+    Each ledger comes from the ``delivery`` in its creditor's rules, if there is one. All ledgers are read and checked
+    before any file is written, and all files are audited before they replace the last good ones.
     """
-    runs = {
-        INSTALMENT: Run(spark, instalment.NAME, data_dir, output_dir, run_date, rules.instalment),
-        ERP: Run(spark, erp.NAME, data_dir, output_dir, run_date, rules.erp),
-        NOTARY: Run(spark, notary.NAME, data_dir, output_dir, run_date, rules.notary),
-    }
-
-    def plan_first_phase(creditor: str) -> None:
-        for stage in _PHASES[creditor][0]:
-            runs[creditor].result(stage)
-
-    _for_each_creditor(spark, plan_first_phase)
-    require_columns(runs[NOTARY].result(notary.TYPED), (*LAYOUT_COLUMNS, "data_extracao"), "the notary's base")
-    _for_each_creditor(spark, lambda creditor: runs[creditor].execute(*_PHASES[creditor]))
-    audits.require_importable(audits.audit_instalment_files(runs[INSTALMENT]))
-    return stack({creditor: _imported_titles(run, creditor) for creditor, run in runs.items()}, "credor")
-
-
-def _for_each_creditor(spark: SparkSession, step: Callable[[str], object]) -> None:
-    """Take a step for all creditors at once, and raise the first failure when all have ended."""
-    with ThreadPoolExecutor(len(_PHASES)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), creditor) for creditor in _PHASES]
-    for done in running:
-        done.result()
-
-
-def _imported_titles(run: Run, creditor: str) -> DataFrame:
-    def titles(stage: Stage, layout: layouts.Layout, folder: str | None) -> DataFrame:
-        rows = written(run, stage, layout, *filter(None, [folder]))
-        route = (F.col(folder) if folder else F.lit(PAID)).alias("route")
-        key = F.col(find_column(rows, "parcela", "numero_doc")).alias("title_key")
-        return rows.select(route, key, "cpfcnpj_cliente", "nome_razao_social", "vencimento", "valor")
-
-    return stack({files[0].name: titles(*files) for files in _IMPORTS[creditor]}, "stage")
+    releases = Releases(spark, output_dir or new_folder(spark, "output"), NAME)
+    creditors = {INSTALMENT: rules.instalment, ERP: rules.erp, NOTARY: rules.notary}
+    return released_titles(spark, release(releases, creditors, data_dir, run_date, resume))

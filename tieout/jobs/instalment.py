@@ -92,10 +92,11 @@ def instalment_handback(
 ) -> DataFrame:
     """Hand back the open titles that are no longer collectable, leaving out those that the settlement closes.
 
-    Those are read from the settlement's files in the output folder. If there are none yet, they are written first.
+    Those are read from the settlement's files in the output folder. If there are none that were made from the same
+    inputs and rules, they are written first.
     """
     run = Run(spark, NAME, data_dir, output_dir, run_date, rules)
-    written = run.earlier_stages(same_settings=False).get(SETTLEMENT.name)
+    written = run.reusable_stages(any_date=True).get(SETTLEMENT.name)
     run.keep(VALID, only=instalment.DECIDING_COLUMNS if written else instalment.SETTLEMENT_COLUMNS)
     run.keep(SYSTEM_CLEAN, only=("reason", "campanha", *instalment.SYSTEM_COLUMNS))
     if written:
@@ -169,7 +170,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def system_titles(run: Run) -> DataFrame:
     """The system's accepted titles."""
-    return publishing.accepted(run.result(SYSTEM_CLEAN), "reason IS NULL")
+    return publishing.standing_titles(run, SYSTEM_CLEAN, "reason IS NULL")
 
 
 def sued(run: Run) -> DataFrame:
@@ -297,6 +298,7 @@ SYSTEM_CLEAN = Stage(
     lambda run, output, rows: publishing.publish_cleaned(output, rows, "reason"),
     bucket="outcome",
 )
+STANDING_SYSTEM = publishing.standing(SYSTEM_CLEAN, "parcela")
 ELIGIBLE = Stage("eligible", _eligible)
 INCLUSION = Stage("inclusion", _inclusion, _publish_inclusion, bucket="route")
 CONTACTS = Stage(
@@ -313,7 +315,7 @@ HANDBACK = Stage("handback", _handback, _per_route_and_together(layouts.HANDBACK
 RECONCILIATION = Reconciliation(
     extraction=(EXTRACT, LITIGATION),
     phases=(
-        (BLOCKLIST, CLEAN, SYSTEM_CLEAN),
+        (BLOCKLIST, CLEAN, STANDING_SYSTEM),
         (ELIGIBLE, PAID),
         (INCLUSION, SETTLEMENT),
         (CONTACTS, UNCOLLECTABLE),

@@ -3,6 +3,10 @@
 Each stage has a folder with its result as a Parquet table (``rows``) next to the files that it publishes. ``run.json``
 lists the finished stages with their counts. A stage is listed only once all of its files are written.
 
+It also records the rules and a fingerprint of the content of each input that the stage was made from, directly or not.
+A later run takes over a stage only if those are still the same, so a table or delivery that was replaced under its old
+name is noticed. Only a run without an output folder, which no other can find, spares itself the fingerprints.
+
 Single jobs and full runs can share a folder. Running a stage again outdates the stages that were computed from it:
 they are struck from the list, and their import files get an ``_OUTDATED`` mark. All other stages stay finished.
 """
@@ -10,7 +14,7 @@ they are struck from the list, and their import files get an ``_OUTDATED`` mark.
 import hashlib
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +30,7 @@ from pyspark.sql.types import StructType
 from tieout import storage
 from tieout.errors import ConfigError, InputError, require_choice
 from tieout.functions.text import quoted
+from tieout.operators.quality import fingerprints
 from tieout.operators.schema import canonical_headings, present_columns, stack
 from tieout.operators.screening import Screened
 from tieout.settings import DEFAULT_RUN_DATE
@@ -35,6 +40,9 @@ from tieout.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# What marks an input among a stage's sources, and the input that delivered files are.
+_INPUT, _DELIVERY = "input:", "delivered_files"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -74,7 +82,9 @@ class Run:
         self.folder = f"{output_dir or storage.new_folder(spark, 'output')}/{name}"
         self.run_date = run_date
         self.rules = rules
-        self._settings = hashlib.sha256(repr((str(data_dir), run_date, rules)).encode()).hexdigest()
+        self._rules_hash = hashlib.sha256(repr(rules).encode()).hexdigest() if output_dir else None
+        self._fingerprints: dict[str, str] = {}
+        self._reading = threading.RLock()
         self._finished: dict[str, dict] = {}
         self._untouched: dict[str, dict] = {}
         self._sources: dict[str, set[str]] = {}
@@ -85,15 +95,21 @@ class Run:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        getattr(self._planning, "sources", set()).add(_INPUT + name)
+        with self._reading:
+            if name not in self._tables and name == _DELIVERY:
+                self._tables[name] = canonical_headings(read_delivery(self.spark, self.rules.delivery))
+            elif name not in self._tables:
+                self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
     def ledger(self, name: str) -> DataFrame:
         """The creditor's ledger: the delivered files if the rules name any, else the input table."""
-        if self.rules.delivery.path and name not in self._tables:
-            self._tables[name] = canonical_headings(read_delivery(self.spark, self.rules.delivery))
-        return self.table(name)
+        return self.table(_DELIVERY if self.rules.delivery.path else name)
+
+    def inputs(self) -> dict[str, str]:
+        """The fingerprint of each input that a finished stage was made from."""
+        return {name: found for entry in self._finished.values() for name, found in entry["inputs"].items()}
 
     def from_inputs(self) -> "Run":
         """A run on the same inputs that knows none of this run's results."""
@@ -136,7 +152,9 @@ class Run:
         storage.claim_folder(self.spark, self.folder)
         self._use(stage, storage.store(rows, f"{self.folder}/work/{stage.name}").rows)
 
-    def execute(self, *steps: Stage | Sequence[Stage]) -> DataFrame:
+    def execute(
+        self, *steps: Stage | Sequence[Stage], after_stage: Callable[["Run", Stage], None] | None = None
+    ) -> DataFrame:
         """Run the unfinished stages in order, stopping at a step that fails. Returns the rows of the last stage.
 
         A step is a stage or a phase of independent stages, which run at once so that a small one does not leave the
@@ -152,20 +170,48 @@ class Run:
         for phase in filter(None, pending):
             with ThreadPoolExecutor(len(phase)) as pool:
                 running = [pool.submit(inheritable_thread_target(self.spark)(self._produce), stage) for stage in phase]
+                self._current_fingerprints(list(self._tables) if self._rules_hash else ())
                 for stage, produced in zip(phase, running):
                     self._finish(stage, *produced.result())
+                    if after_stage:
+                        after_stage(self, stage)
         return self.result(phases[-1][-1])
 
-    def earlier_stages(self, same_settings: bool = True) -> dict[str, dict]:
-        """The stages that are finished in this folder; by default only those that ran with the same settings."""
-        stages = (storage.read_json(self.spark, f"{self.folder}/run.json") or {}).get("stages", {})
-        own = {name: entry for name, entry in stages.items() if entry.get("settings") == self._settings}
-        return own if same_settings else stages
+    def earlier_stages(self) -> dict[str, dict]:
+        """All stages that are finished in this folder, whatever they were made from."""
+        return (storage.read_json(self.spark, f"{self.folder}/run.json") or {}).get("stages", {})
+
+    def reusable_stages(self, any_date: bool = False) -> dict[str, dict]:
+        """The earlier stages that were made from the same input content, by the same rules and for the same date."""
+        return {
+            name: entry
+            for name, entry in self.earlier_stages().items()
+            if entry.get("rules", "") == self._rules_hash
+            and (any_date or entry["run_date"] == self.run_date.isoformat())
+            and entry["inputs"] == self._current_fingerprints(entry["inputs"])
+        }
 
     def adopt(self, stages: Mapping[str, dict]) -> None:
-        """Take over stages from ``earlier_stages`` as finished."""
+        """Take over earlier stages as finished, and their inputs as this run's own."""
         self._finished.update(stages)
-        self._sources.update({name: set(entry.get("sources", ())) for name, entry in stages.items()})
+        for name, entry in stages.items():
+            self._sources[name] = set(entry.get("sources", ()))
+            for source, found in entry.get("inputs", {}).items():
+                self._fingerprints[source] = found if self._fingerprints.get(source, found) == found else "several"
+
+    def discard(self, *stages: Stage) -> None:
+        """Strike stages whose files are not to be trusted from the list, and mark those files as outdated."""
+        for stage in stages:
+            self._finished.pop(stage.name, None)
+            self._results.pop(stage.name, None)
+        self._outdate({stage.name for stage in stages})
+
+    def _current_fingerprints(self, names: Iterable[str]) -> dict[str, str]:
+        """Inputs are hashed once, and all that the run has opened so far in the same pass."""
+        if unknown := {name: self.table(name) for name in names if name not in self._fingerprints}:
+            opened = {name: rows for name, rows in self._tables.copy().items() if name not in self._fingerprints}
+            self._fingerprints.update(fingerprints(opened | unknown))
+        return {name: self._fingerprints[name] for name in names}
 
     def _rows(self, stage: Stage) -> DataFrame:
         if stage.name in self._results:
@@ -193,7 +239,7 @@ class Run:
         getattr(self._planning, "sources", set()).update({stage.name, *self._sources.get(stage.name, ())})
 
     def _outdate(self, rerun: set[str]) -> None:
-        self._untouched = self.earlier_stages(same_settings=False)
+        self._untouched = self.earlier_stages()
         for name, entry in list(self._untouched.items()):
             if name not in self._finished and rerun & {name, *entry.get("sources", ())}:
                 del self._untouched[name]
@@ -219,10 +265,13 @@ class Run:
     def _finish(self, stage: Stage, rows: DataFrame, counts: dict[str, Any]) -> None:
         log.info("%s: %s", stage.name, counts)
         self._use(stage, rows)
+        sources = sorted(self._sources.get(stage.name, ()))
+        inputs = [name.removeprefix(_INPUT) for name in sources if name.startswith(_INPUT) and self._rules_hash]
         self._finished[stage.name] = {
             "run_date": self.run_date,
-            "settings": self._settings,
-            "sources": sorted(self._sources.get(stage.name, ())),
+            "rules": self._rules_hash,
+            "inputs": self._current_fingerprints(inputs),
+            "sources": sources,
             "counts": counts,
             "schema": rows.schema.toDDL(),
         }
@@ -253,8 +302,8 @@ class Reconciliation:
     ) -> DataFrame:
         """Run all stages, or a single ``stage`` on the results of those before it, and summarise what is on hand.
 
-        ``resume`` goes on after the last finished stage of a run with the same settings. ``skip_extraction`` reuses
-        the extracts of any earlier run. Running a stage outdates those that were computed from it.
+        ``resume`` goes on after the last finished stage of a run with the same inputs, rules and date.
+        ``skip_extraction`` reuses the extracts of any earlier run. Running a stage outdates those computed from it.
         """
         if stage and resume:
             raise ConfigError("either run a single stage or resume the whole run")
@@ -263,12 +312,12 @@ class Reconciliation:
         pending = {each.name: each for each in self.stages if not run.is_finished(each)}
         if stage:
             require_choice("stage", stage, pending)
-            earlier = run.earlier_stages()
+            earlier = run.reusable_stages()
             before = takewhile(lambda name: name != stage, pending)
             run.adopt({name: earlier[name] for name in before if name in earlier})
             run.execute(pending[stage])
         else:
-            earlier = run.earlier_stages() if resume else {}
+            earlier = run.reusable_stages() if resume else {}
             run.adopt({name: earlier[name] for name in takewhile(lambda name: name in earlier, pending)})
             run.execute(self.extraction, *self.phases)
         return self.summary(run)
@@ -282,7 +331,7 @@ class Reconciliation:
         return stack(buckets, "stage").groupBy("stage", "bucket").agg(F.count("*").alias("row_count"))
 
     def _reuse_extracts(self, run: Run) -> None:
-        extracts = run.earlier_stages(same_settings=False)
+        extracts = run.earlier_stages()
         if missing := [stage.name for stage in self.extraction if stage.name not in extracts]:
             raise InputError(f"there is no earlier extract to reuse for {', '.join(missing)}")
         run.adopt({stage.name: extracts[stage.name] for stage in self.extraction})

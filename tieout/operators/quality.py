@@ -1,14 +1,16 @@
 """Checks and comparisons of datasets by their keys."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import CheckFailed
-from tieout.functions.text import ColumnOrName
+from tieout.functions.text import ColumnOrName, quoted
 from tieout.operators.dedup import top_per_key
 from tieout.operators.joins import flag_keys, key_census
+from tieout.operators.schema import stack
 
 
 def enforce(sides: Mapping[str, DataFrame], violations: Mapping[str, str]) -> None:
@@ -133,3 +135,23 @@ def first_valid(value: Column, order_by: ColumnOrName) -> Column:
 def random_sample(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:
     """Draw rows with equal chances. The draw hashes a unique id, so it is the same in any input order."""
     return rows.orderBy(F.xxhash64(F.lit(seed), row_id), row_id).limit(size)
+
+
+def fingerprints(datasets: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each dataset, its row count and a hash of its columns and rows, whatever their order, files or folder.
+
+    It takes one pass over all of them, which shuffles a few numbers per task.
+    """
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so it is also told where they are.
+        names = list(map(quoted, rows.columns))
+        return rows.selectExpr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)}) AS hash")
+
+    if not datasets:
+        return {}
+    stacked = stack({name: hashed(rows) for name, rows in datasets.items()}, "dataset").groupBy("dataset")
+    # Equal rows cancel out in the exclusive-or, but not in the sum.
+    totals = dict(stacked.agg(F.expr("array(count(*), bit_xor(hash), sum(shiftright(hash, 40)))")).collect())
+    found = {name: (*totals.get(name, [0]), rows.dtypes) for name, rows in datasets.items()}
+    return {name: f"{own[0]}:{hashlib.sha256(repr(own).encode()).hexdigest()[:24]}" for name, own in found.items()}
