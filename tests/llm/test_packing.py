@@ -10,7 +10,9 @@ import pytest
 from tests.helpers import bag, sample_dir
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, sample_texts, with_clashes
 from tieout.llm import jobs
+from tieout.llm.encoded import encode_documents
 from tieout.llm.packing import assemble_sequences, pack_documents
+from tieout.storage import materialize
 
 
 def credits_window_by_window(tokens: list[int], weights: list[int], window: int):
@@ -98,6 +100,16 @@ def test_odd_rows_come_back_out_of_the_sequences(spark):
     assert found == Counter((doc_id, len(own), *entry) for doc_id, own in encoded for entry in enumerate(own))
 
 
+def test_noted_ids_are_reused_only_for_the_same_texts_and_end_id(spark):
+    docs = documents(spark, ["one", "two", (2, None), (2, None)])
+    first = encode_documents(docs, end_id=1)
+    some = materialize(first.noted_on(docs.where("doc_id > 0")))
+    again = encode_documents(some, end_id=1)
+    assert again.note == first.note and bag(again.sizes.select("doc_id", "n_tokens")) == bag([(1, 2), (2, 1), (2, 1)])
+    assert encode_documents(some, end_id=2).note != first.note
+    assert encode_documents(some.union(documents(spark, ["other"])), end_id=1).note != first.note
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), 1).collect() == []
 

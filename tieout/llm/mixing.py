@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.encoded import Encoded
 from tieout.llm.frames import document_key, require_range, tokens_before, uniform, with_facts, with_tokens_before
 from tieout.llm.token_counts import token_count
 from tieout.operators.joins import lookup
@@ -23,7 +24,7 @@ def mix_sources(
     epochs: float = 1.0,
     target_entropy: float = 1.0,
     max_epochs: float = 4.0,
-    tokens: Column | None = None,
+    tokens: Column | Encoded | None = None,
     block_documents: int = 64,
     seed: int = 0,
     above_natural: bool = False,
@@ -39,18 +40,21 @@ def mix_sources(
     from 0 to 1 in every source: sorting by it interleaves the sources in their proportions. The result depends on
     the rows and the seed only.
 
-    ``tokens`` counts a row's tokens, by default with the default tokenizer. One is added for the end of the
-    document, so a null or empty text counts as one token. Null is a source like any other. Rows that are equal in
-    id, text and source are drawn together. A column that is named like a result is replaced. An empty table stays
+    ``tokens`` counts a row's tokens, by default with the default tokenizer, or is these documents' encoding. The end of
+    a document counts too, so a null or empty text has one token. Null is a source like any other. Rows that are equal
+    in id, text and source are drawn together. A column that is named like a result is replaced. An empty table stays
     empty.
     """
     require_range("epochs", epochs, 0, max_epochs)
     require_range("target_entropy", target_entropy, 0, 1)
     require_range("block_documents", block_documents, 1)
     spark, key = docs.sparkSession, {"source": F.col("source"), **document_key()}
-    size = F.greatest(token_count(spark) if tokens is None else tokens.cast("long"), F.lit(0)) + 1
-    with scratch_folder(spark) as folder:
+    if isinstance(tokens, Encoded):
+        sized = tokens.sizes.withColumnRenamed("n_tokens", "size")
+    else:
+        size = F.greatest(token_count(spark) if tokens is None else tokens.cast("long"), F.lit(0)) + 1
         sized = docs.select(*(value.alias(name) for name, value in key.items()), size.alias("size"))
+    with scratch_folder(spark) as folder:
         units = sized.groupBy(*key).agg(F.sum("size").alias("n_tokens"), F.max("size").alias("size"))
         units = materialize(units, folder)
         sources = units.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))

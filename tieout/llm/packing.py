@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.llm.arrays import even_slices, from_binary, offsets_of, owners, ranges, run_heads, to_binary
+from tieout.llm.encoded import encode_documents
 from tieout.llm.frames import require_range, tokens_before, uniform, with_tokens_before
-from tieout.llm.tokenizing import TokenizerFile
-from tieout.llm.workers import Batches, map_batches, map_values, text_bytes
+from tieout.llm.workers import Batches, map_batches
 from tieout.operators.joins import lookup
 from tieout.storage import materialize, scratch_folder
 
@@ -59,29 +59,18 @@ def pack_documents(
     require_range("quantum", quantum, 1)
     for source, weight in (weights or {}).items():
         require_range(f"the weight of {source}", weight, 0)
-    spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
-    id_type = np.dtype(tokenizer.id_type(end_id))
-
-    def encode(texts: pa.BinaryArray) -> pa.BinaryArray:
-        return to_binary(*tokenizer.encoder().encode(texts, end_id, id_type))
-
-    tie = F.xxhash64("doc_id", "source", "text")
-    encoded = docs.select(
-        "doc_id",
-        F.col("source").cast("string"),
-        (uniform(0, tie) if position is None else position).alias("position"),
-        tie.alias("tie"),
-        map_values(spark, encode, text_bytes(), "binary").alias("ids"),
-    )
-    n_tokens = (F.octet_length("ids") / id_type.itemsize).cast("long")
-    encoded = materialize(encoded.withColumns({"n_tokens": n_tokens, "row": F.monotonically_increasing_id()}))
-
-    with scratch_folder(spark) as folder:
-        packets = materialize(_packets(encoded.drop("doc_id", "ids"), weights, quantum), folder)
+    encoded = encode_documents(docs, end_id, tokenizer_path, **({} if position is None else {"position": position}))
+    source = F.col("source").cast("string")
+    sizes = encoded.sizes.withColumns({"source": source, "tie": F.xxhash64("doc_id", "text_hash")})
+    if position is None:
+        sizes = sizes.withColumn("position", uniform(0, "tie"))
+
+    with scratch_folder(docs.sparkSession) as folder:
+        packets = materialize(_packets(sizes, weights, quantum), folder)
         listed = F.sort_array(F.collect_list(F.struct("start", "n_tokens", "place"))).alias("packets")
         places = materialize(_with_places(packets, window_tokens, folder).groupBy("row").agg(listed))
-    placed = encoded.select("row", "doc_id", "source", "ids").join(places, "row")
-    cut = partial(_cut, window_tokens=window_tokens, id_type=id_type)
+    placed = encoded.table.select("row", "doc_id", source, "ids").join(places, "row")
+    cut = partial(_cut, window_tokens=window_tokens, id_type=encoded.id_type)
     return map_batches(placed, cut, StructType([*placed.schema[1:3], *StructType.fromDDL(_PIECE_FIELDS)]))
 
 
