@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.jobs.staging import Run, Stage
 from tieout.llm.cli import run_command
+from tieout.llm.encoded import encode_documents
 from tieout.llm.jobs import PACKING_END_ID, is_held_out
 from tieout.llm.language_id import fit_language_model, identify_languages
 from tieout.llm.line_dedup import remove_boilerplate
@@ -57,8 +58,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep nine tenths of the tokens, in the flattest mixture of sources that needs no document twice."""
-    return _restored(mix_sources(_shielded(docs), epochs=0.9, target_entropy=1.0, max_epochs=1), docs)
+    """Keep nine tenths of the tokens, in the flattest mixture of sources that needs no document twice.
+
+    The ids that are counted here are kept for the packing, so the corpus is tokenized once.
+    """
+    encoded = encode_documents(docs, PACKING_END_ID)
+    mixed = mix_sources(_shielded(docs), epochs=0.9, target_entropy=1.0, max_epochs=1, tokens=encoded)
+    return encoded.noted_on(_restored(mixed, docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
