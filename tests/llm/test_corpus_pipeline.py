@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.helpers import side_by_side
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, untouched, with_clashes
+from tieout.llm.encoded import encode_documents
 from tieout.storage import materialize
 
 CLASHES = ("document", "score", "lang_pred", "familiarity", "n_removed", "epoch", "position", "fingerprint")
@@ -73,6 +74,12 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, results)
     assert read_back(sequences) == {row.doc_id: [*library_ids(row.text), 1] for row in mixed}
 
 
+def test_the_packing_finds_the_ids_that_the_mixing_counted(spark, tmp_path):
+    corpus_pipeline.mix_to_target_weights(spark, planted(spark), "").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    assert encode_documents(mixed, end_id=1).table.count() == planted(spark).count() > mixed.count()
+
+
 def test_a_run_equals_its_stages(results):
     assert sorted(results["run"].result()) == sorted(results["planted"].result()[-1][1])
 
