@@ -11,6 +11,7 @@ import pytest
 
 from tests import snapshots
 from tests.helpers import bag, duck, frame, report, sample_dir, sample_table, side_by_side, write_tables
+from tieout.analytics import linkage
 from tieout.analytics.linkage import learned_title_linkage
 from tieout.analytics.propensity import payment_propensity
 from tieout.analytics.segments import MEASURES, SegmentModel, debtor_segments
@@ -88,6 +89,7 @@ def results(spark, output, tmp_path_factory):
     return side_by_side(
         {
             "links": partial(run, learned_title_linkage, without_some_keys(data / "keys"), str(output)),
+            "all_links": partial(run, partial(learned_title_linkage, neighbours=None), str(data / "keys")),
             "scores": partial(run, payment_propensity, sample, str(output)),
             "other_scores": partial(run, payment_propensity, other_outcomes),
             "segments": partial(run, debtor_segments, sample, str(output)),
@@ -151,3 +153,24 @@ def test_no_gap_keeps_a_pair_from_being_scored(spark, results, output):
     scored = spark.read.parquet(str(output / "title_linkage/candidates")).where("movement_id = row_id")
     assert HARD_PAIRS.keys() <= {row.movement_id for row in scored.collect()}
     assert {900_001, 900_002, 900_003} <= linked
+
+
+def test_the_neighbours_lose_next_to_nothing_against_scoring_all_pairs(results):
+    truth = lost_keys().items()
+    near, exact = ({(row.movement_id, row.row_id) for row in results[name].result()} for name in ("links", "all_links"))
+    assert len(exact & truth) >= 0.95 * len(truth)
+    assert len(near & exact & truth) >= 0.99 * len(exact & truth)
+
+
+def test_a_thousand_titles_that_want_the_same_partners_link_in_few_searches(spark, tmp_path):
+    def candidates(held, stated, widening):
+        pairs = linkage._neighbouring_pairs(held, stated, 2 * widening, str(tmp_path))
+        return pairs.selectExpr("held_id", "stated_id", "detour", "1 - abs(held.day - stated.day) / 1e4 AS score")
+
+    # All of the system's titles fall due before the first of the ledger's.
+    profile = ("'1' AS document", "id AS day", "5 AS cents", *(f"'' AS {name}" for name in ("kind", "project", "key")))
+    unknown = ("string(NULL) AS name", "string(NULL) AS contract")
+    titles = spark.range(2000).selectExpr("if(id < 1000, 'held', 'stated') AS side", "id", *profile, *unknown)
+    links = linkage._link(titles, candidates, 0.5, str(tmp_path))[0].collect()
+    assert len({row.held_id for row in links}) == len({row.stated_id for row in links}) == len(links) == 1000
+    assert len(list(tmp_path.glob("scored/search=*"))) <= 3 and len(list(tmp_path.glob("links-*/free-*"))) <= 9

@@ -10,6 +10,7 @@ from tieout.analytics.scoring import chance, fit_and_save
 from tieout.functions.amounts import to_cents
 from tieout.functions.parties import match_name
 from tieout.functions.text import digits, tidy
+from tieout.operators.assignment import one_to_one
 from tieout.operators.dedup import first_per_key, number_within
 from tieout.operators.joins import flag_keys, key_set, lookup, with_keys, without_keys
 from tieout.operators.proximity import sorted_neighbours
@@ -42,6 +43,9 @@ _EXAMPLE_SHARE = 0.5
 # The shares of the examples whose partner is hidden in training, and that are held out to measure quality.
 _HIDDEN_SHARE, _HELD_OUT_SHARE = 0.3, 0.2
 
+# Among pairs of equal score, each copy of a title prefers its own neighbour, so that all pair off at once.
+_PREFERENCE = ("doubt", "detour", "draw")
+
 _FEATURES = (
     "coalesce(held.document = stated.document, false)",
     "coalesce(levenshtein(held.name, stated.name, 3) >= 0, false)",
@@ -62,7 +66,7 @@ def learned_title_linkage(
     data_dir: str,
     output_dir: str | None = None,
     min_score: float = 0.5,
-    neighbours: int = 2,
+    neighbours: int | None = 2,
     max_examples: int = 10_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -73,8 +77,9 @@ def learned_title_linkage(
     scores the leftovers, and its precision and recall on held-out examples are reported.
 
     Every leftover system title is scored against its ``neighbours`` on either side, by date and by amount, among the
-    ledger titles of its contract, document and name. No gap is too wide for that: the score alone decides. The scored
-    pairs are kept in ``candidates``, for review.
+    ledger titles of its contract, document and name. No gap is too wide for that: the score alone decides. With
+    ``neighbours=None`` it is scored against all those titles, which is exact, but grows with the square of a debtor's
+    titles. The scored pairs are kept in ``candidates``, for review.
     """
     output = Output(spark, output_dir, "title_linkage")
     features = [F.expr(feature) for feature in _FEATURES]
@@ -93,9 +98,8 @@ def learned_title_linkage(
         model = fit_and_save(examples.where("NOT is_held_out"), features, "is_true_pair", output.folder)
         score = chance(model, features)
 
-        def candidates(held: DataFrame, stated: DataFrame) -> DataFrame:
-            numbered = number_within(held, _PROFILE, ["id"], "copy", folder)
-            pairs = _neighbouring_pairs(numbered, stated, neighbours, folder)
+        def candidates(held: DataFrame, stated: DataFrame, widening: int) -> DataFrame:
+            pairs = _neighbouring_pairs(held, stated, neighbours and neighbours * widening, folder)
             return pairs.select("held_id", "stated_id", "stated.key", "detour", score.alias("score"))
 
         columns = ("held_id AS movement_id", "stated_id AS row_id", "key AS title_key", "score")
@@ -103,7 +107,7 @@ def learned_title_linkage(
         store(scored.selectExpr(*columns).distinct(), f"{output.folder}/candidates")
         links = output.store(links.selectExpr(*columns))
         held_out = examples.where("is_held_out").withColumn("score", score).where(F.col("score") >= min_score)
-        output.report(**_quality(sampled, _best(held_out, "held_id"), seed))
+        output.report(**_quality(sampled, first_per_key(_ranked(held_out), ["held_id"], _PREFERENCE), seed))
     return links
 
 
@@ -135,7 +139,7 @@ def _drawn(key: str, share: float, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5 < share
 
 
-def _examples(sampled: DataFrame, stated: DataFrame, neighbours: int, seed: int, folder: str) -> DataFrame:
+def _examples(sampled: DataFrame, stated: DataFrame, neighbours: int | None, seed: int, folder: str) -> DataFrame:
     """Search for the sampled titles' partners among the ledger's leftovers, as if their keys had been lost."""
     partners = with_keys(stated, "key", key_set(sampled, "key")).where(~_drawn("key", _HIDDEN_SHARE, seed))
     visible = partners.unionByName(stated.where("NOT is_matched"))
@@ -146,8 +150,11 @@ def _examples(sampled: DataFrame, stated: DataFrame, neighbours: int, seed: int,
     return _neighbouring_pairs(sampled.withColumn("copy", F.lit(1)), visible, neighbours, folder).withColumns(labels)
 
 
-def _neighbouring_pairs(held: DataFrame, stated: DataFrame, neighbours: int, folder: str) -> DataFrame:
-    """Pair each system title with its neighbours among the ledger titles, in each of the ``_ORDERS``."""
+def _neighbouring_pairs(held: DataFrame, stated: DataFrame, neighbours: int | None, folder: str) -> DataFrame:
+    """Pair each system title with its neighbours among the ledger titles, in each of the ``_ORDERS``.
+
+    A title may come with several ``copy`` numbers, to look in several places.
+    """
 
     def places(titles: DataFrame, *kept: str) -> DataFrame:
         orders = [
@@ -165,36 +172,38 @@ def _neighbouring_pairs(held: DataFrame, stated: DataFrame, neighbours: int, fol
     held = materialize(held, folder)
     pairs = sorted_neighbours(places(held, "copy"), places(stated), neighbours, folder)
     pairs = pairs.toDF("held_id", "stated_id", "detour")
-    return lookup(pairs.join(profiles(held, "held"), "held_id"), profiles(stated, "stated"), ["stated_id"], "inner")
+    pairs = pairs.join(profiles(held, "held").distinct(), "held_id")
+    return lookup(pairs, profiles(stated, "stated"), ["stated_id"], "inner")
 
 
-def _best(pairs: DataFrame, title: str) -> DataFrame:
-    """Each title's best pair. Among equals, each copy of a title prefers its own neighbour, so all pair off at once."""
-    return first_per_key(pairs, [title], [F.desc("score"), "detour", F.xxhash64("held_id", "stated_id")])
+def _ranked(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"doubt": -F.col("score"), "draw": F.xxhash64("held_id", "stated_id")})
 
 
 def _link(
-    leftovers: DataFrame, candidates: Callable[[DataFrame, DataFrame], DataFrame], min_score: float, folder: str
+    leftovers: DataFrame, candidates: Callable[[DataFrame, DataFrame, int], DataFrame], min_score: float, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The links, and all pairs that were scored.
 
     Each ledger title goes to its best claimant, and the others claim their next best candidate from the same stored
     table. Only titles that have lost all their good candidates to others search again, among those still free.
+    The n-th that wanted the same partner then also looks n places further, so a crowd spreads out in one search. Each
+    search looks twice as far as the last, so their number is at most the logarithm of the largest crowd.
     """
-    spark, (held, stated), rounds = leftovers.sparkSession, _sides(leftovers), count()
+    spark, (held, stated), links = leftovers.sparkSession, _sides(leftovers), None
+    probes = number_within(held, _PROFILE, ["id"], "copy", folder)
     for search in count():
-        scored = store(candidates(held, stated), f"{folder}/scored/search={search}").rows
-        good = free = scored.where(F.col("score") >= min_score)
-        while True:
-            granted = store(_best(_best(free, "held_id"), "stated_id"), f"{folder}/links/round={next(rounds)}").rows
-            for title in ("held_id", "stated_id"):
-                free = without_keys(free, title, granted.select(title))
-            if (free := materialize(free, folder)).isEmpty():
-                break
-        links = read_stored(spark, f"{folder}/links", scored.schema)
-        turned_away = without_keys(with_keys(held, "id", key_set(good, "held_id")), "id", links.select("held_id"))
-        if (held := materialize(turned_away, folder)).isEmpty():
+        scored = store(candidates(probes, stated, 2**search), f"{folder}/scored/search={search}").rows
+        good = _ranked(scored.where(F.col("score") >= min_score))
+        granted = one_to_one(good, "held_id", "stated_id", _PREFERENCE, f"{folder}/links-{search}")
+        links = granted if links is None else links.union(granted)
+
+        lost = first_per_key(without_keys(good, "held_id", granted.select("held_id")), ["held_id"], _PREFERENCE)
+        turned_away = materialize(held.join(lost.selectExpr("held_id AS id", "stated_id AS wanted"), "id"), folder)
+        if turned_away.isEmpty():
             return links, read_stored(spark, f"{folder}/scored", scored.schema)
+        probes = number_within(turned_away, ["wanted"], ["id"], "copy", folder)
+        probes = probes.withColumn("copy", F.explode(F.expr("array_distinct(array(1, copy))")))
         stated = without_keys(_sides(leftovers)[1], "id", links.select("stated_id"))
 
 

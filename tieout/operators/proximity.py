@@ -43,14 +43,20 @@ def nearest_within(
     return lookup(probes, found, _POINT).fillna({"candidates": 0})
 
 
-def sorted_neighbours(probes: DataFrame, candidates: DataFrame, reach: int, folder: str) -> DataFrame:
+def sorted_neighbours(probes: DataFrame, candidates: DataFrame, reach: int | None, folder: str) -> DataFrame:
     """Pair each ``probe`` with the ``candidate`` rows next to it in the order of its group, however far off they lie.
 
     Both sides have an ``id``, a ``group`` and a ``place`` that sorts. A probe meets the ``reach`` candidates on either
     side of it. Probes also have a ``copy`` number, and the n-th copy looks around the n-th candidate on either side
     instead of the first. So a mass of equal probes spreads over the candidates and is never paired with all of them.
     ``detour`` tells how many places a candidate is from where its probe looked.
+
+    Without a ``reach``, a probe meets every candidate of its group.
     """
+    if reach is None:
+        offered = candidates.selectExpr("id AS candidate", "group")
+        pairs = lookup(probes.selectExpr("id AS probe", "group"), offered, ["group"], "inner")
+        return pairs.selectExpr("probe", "candidate", "0L AS detour").distinct()
     both = probes.unionByName(with_keys(candidates, "group", key_set(probes, "group")), allowMissingColumns=True)
     both = both.withColumn("is_candidate", F.isnull("copy"))
     ranked = running_count(both, ["group"], ["place", "is_candidate", "id"], "is_candidate", "rank", folder)
