@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, steps_up_to_joins
 from tieout.operators import graph
+from tieout.operators.assignment import one_to_one
 from tieout.operators.graph import connected_groups, nearest_sources
 from tieout.operators.proximity import nearest_within, sorted_neighbours
 from tieout.operators.similarity import similar_names
@@ -126,6 +127,24 @@ def test_nearest_sources_agree_with_a_search_from_each(spark):
     assert (best["b3"], best["h"]) == ((3, "a"), (6, "a"))
 
 
+def test_a_hop_in_a_large_group_does_not_shuffle_its_ties(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ties = frame(spark, "member string, tie string", chain(list("abc"), "link"))
+    frontier = frame(spark, "member string, hops int, source string", [("a", 0, "a")])
+    reached = graph._next_hop(graph._bucketed(ties, 4, 2, str(tmp_path)), frontier, frontier, 1)
+    assert ["Exchange" in steps for steps in steps_up_to_joins(reached)] == [False, False]
+    assert bag(reached) == bag([("b", 1, "a")])
+
+
+def test_rivals_for_the_same_partners_pair_off_in_order_and_in_few_rounds(spark, tmp_path):
+    # Everyone in a crowd prefers the same partners. The second crowd is at first too large for one task.
+    crowds = [(a, b, a + b) for members in (range(12), range(100, 140)) for a in members for b in members]
+    pairs = frame(spark, "a int, b int, cost int", [*crowds, (50, 0, 1), (50, 50, 2), (51, 50, 3)])
+    chosen = one_to_one(pairs, "a", "b", ["cost", "a"], str(tmp_path), task_pairs=1200)
+    assert bag(chosen) == bag([(51, 50, 3), *(pair for pair in crowds if pair[0] == pair[1])])
+    assert len(list(tmp_path.glob("free-*"))) == 6
+
+
 def test_a_chain_of_a_thousand_links_takes_few_steps(spark, monkeypatch):
     members, steps, store = [f"m{number}" for number in random.Random(7).sample(range(9000), 1102)], [], graph.store
     ties = chain(members[:1001], "long") | chain(members[1001:], "short")

@@ -5,6 +5,8 @@ each other. Every step is stored in shared storage, so a lost executor costs one
 """
 
 from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -13,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.joins import lookup, without_keys
+from tieout.sinks.buckets import Buckets
 from tieout.storage import materialize, new_folder, read_stored, scratch_folder, store
 
+# Joins the ties with some rows on ``member`` or on ``tie``.
+_Meet = Callable[[DataFrame, str], DataFrame]
+
 
 def connected_groups(ties: DataFrame) -> DataFrame:
     """One row per ``member``, with its group's least member (``group_id``), ``group_size`` and ``group_ties``."""
@@ -60,17 +66,19 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, task_ties: int = 1_000_
     ``sources`` is a single column of distinct members, and ``ties`` should be a stored table. The search spreads from
     all sources at once, a hop per step, which soon settles the dense part of a network. After 4, 8, 16 ... hops, the
     rest is split into its connected groups. Those out of reach are dropped, and each with at most ``task_ties`` rows
-    is searched to its end by one task, however long its chains are. Only larger groups go on hop by hop.
+    is searched to its end by one task, however long its chains are. Only larger groups go on hop by hop. Their ties
+    are stored in buckets, so that those hops shuffle nothing but the frontier.
     """
     spark = ties.sparkSession
     folder = new_folder(spark, "distances")
     start = sources.toDF("member").selectExpr("member", "0 AS hops", "member AS source")
     stored = store(start, f"{folder}/step=0")
     frontier, behind, waiting, hops = stored.rows, stored.rows.limit(0), stored.counts["rows"], 0
+    meet = partial(_shuffled, ties)
     with scratch_folder(spark) as scratch:
         while waiting:
             hops += 1
-            stored = store(_next_hop(ties, frontier, behind, hops), f"{folder}/step={hops}")
+            stored = store(_next_hop(meet, frontier, behind, hops), f"{folder}/step={hops}")
             frontier, behind, waiting = stored.rows, frontier, stored.counts["rows"]
             if waiting and hops >= 4 and hops.bit_count() == 1:
                 settled = read_stored(spark, folder, start.schema).where(F.col("hops") < hops).select("member")
@@ -78,13 +86,29 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, task_ties: int = 1_000_
                 rest, is_small = materialize(rest, scratch), F.col("group_rows") <= task_ties
                 store(_search_each_group(rest.where(is_small), hops, start.schema), f"{folder}/step={hops}-onward")
                 ties = rest.where(~is_small).select("member", "tie")
-                waiting = not ties.isEmpty()
+                if waiting := ties.count():
+                    meet = _bucketed(ties, waiting, task_ties, f"{scratch}/buckets-{hops}")
     return read_stored(spark, folder, start.schema)
 
 
-def _next_hop(ties: DataFrame, frontier: DataFrame, behind: DataFrame, hops: int) -> DataFrame:
-    touched = lookup(ties, frontier, ["member"], "inner").groupBy("tie").agg(F.min("source").alias("source"))
-    reached = lookup(ties, touched, ["tie"], "inner").groupBy("member")
+def _shuffled(ties: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    return lookup(ties, rows, [key], "inner")
+
+
+def _bucketed(ties: DataFrame, size: int, task_ties: int, folder: str) -> _Meet:
+    """Store the ties by member and by tie. A key with a value too frequent for one task is shuffled instead."""
+    spark, stored = ties.sparkSession, {}
+    for key in ("member", "tie"):
+        if ties.groupBy(key).count().where(F.col("count") > task_ties).isEmpty():
+            buckets = Buckets.for_rows(spark, key, size)
+            buckets.write(ties, f"{folder}/{key}")
+            stored[key] = buckets.read(spark, f"{folder}/{key}", ties.schema)
+    return lambda rows, key: stored[key].join(rows, key) if key in stored else _shuffled(ties, rows, key)
+
+
+def _next_hop(meet: _Meet, frontier: DataFrame, behind: DataFrame, hops: int) -> DataFrame:
+    touched = meet(frontier, "member").groupBy("tie").agg(F.min("source").alias("source"))
+    reached = meet(touched, "tie").groupBy("member")
     reached = reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
     # Ties work both ways, so a neighbour that is not new was reached in one of the last two steps.
     return without_keys(reached, "member", frontier.union(behind).select("member"))
