@@ -13,6 +13,7 @@ from tests import snapshots
 from tests.helpers import TABLES, bag, column_of, duck, sample_dir, sample_table, side_by_side
 from tieout.errors import InputError
 from tieout.jobs import extraction_sql, instalment_sql
+from tieout.sinks.tables import CompactingLog
 from tieout.streaming import archives, notary, notary_sql, receipts, receipts_sql
 from tieout.streaming.runner import Pace, stream_table
 
@@ -141,3 +142,26 @@ def test_a_backlog_is_worked_off_in_limited_batches(spark, tmp_path):
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
     with pytest.raises(InputError):
         stream_table(spark, str(tmp_path), "receipt_pages")
+
+
+def test_a_batch_reads_no_history_that_it_cannot_match(spark, tmp_path):
+    def arrivals(kind: str, keys: int, period: int):
+        moment = f"timestamp_ntz'1970-01-01' + INTERVAL {180 * period} DAYS"
+        ids = ("id AS page_id", "1 AS record_no", "id AS movement_id", "string(id) AS title_key", "id % 1024 AS bucket")
+        times = (f"{moment} AS {name}" for name in ("criado_em", "fetched_at", "data_recebimento"))
+        rows = spark.range(keys, numPartitions=1)
+        return rows.selectExpr(f"'{kind}' AS kind", f"{period} AS period", *ids, *times, "1 AS valor_recebido")
+
+    def rows_read(node) -> int:
+        inner = {"AdaptiveSparkPlan": "executedPlan", "QueryStage": "plan"}
+        below = [getattr(node, step)() for name, step in inner.items() if node.nodeName().endswith(name)]
+        below += [node.children().apply(at) for at in range(node.children().size())]
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        return own + sum(map(rows_read, below))
+
+    log = CompactingLog(spark, str(tmp_path), arrivals("title", 0, 0).schema, ["kind", "period"], ["bucket"])
+    for batch, period in enumerate([90, 99, 105]):
+        log.write(arrivals("title", 300_000, period), batch)
+    matches = receipts.new_matches(log.write(arrivals("receipt", 3, 100), 3), log.before(3), 180)
+    assert sorted(row.movement_id for row in matches.collect()) == [0, 1, 2]
+    assert 0 < rows_read(matches._jdf.queryExecution().executedPlan()) < 30_000

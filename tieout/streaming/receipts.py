@@ -8,11 +8,13 @@ from tieout.functions.text import tidy
 from tieout.operators.joins import lookup
 from tieout.operators.schema import stack
 from tieout.sinks.output import Output
-from tieout.sinks.tables import BatchLog, KeyedTable
+from tieout.sinks.tables import BatchLog, CompactingLog, KeyedTable
 from tieout.sources.collection_system import ERP, of_creditor
 from tieout.sources.receipts import parse_pages, receipts
 from tieout.streaming.runner import Pace, run_stream, stream_table
 
+_KEY_BUCKETS = 1024
+
 _MATCH_SCHEMA = (
     "page_id long, record_no int, movement_id long, title_key string, days_to_receipt int, valor_recebido decimal(18,2)"
 )
@@ -47,40 +49,56 @@ def stream_receipt_matching(
     """Match each receipt with the titles of its key that were placed up to ``window_days`` before it was fetched.
 
     Either may arrive first. Both are appended to a table, once each, and every batch is joined with what is stored.
-    Unlike a join between streams, such a join is planned adaptively, so a hot key is split over many tasks.
+    Unlike a join between streams, such a join is planned adaptively, so a hot key is split over many tasks. The
+    table is laid out by period and key bucket, and a batch reads only those that its own rows can match in.
     """
     folder = Output(spark, output_dir, "receipt_matches").folder
     payments = receipts(parse_pages(stream_table(spark, data_dir, "receipt_pages", pace))).drop("honorario")
     titles = of_creditor(stream_table(spark, data_dir, "movements", pace), ERP)
     titles = titles.select("movement_id", "criado_em", tidy("parcela").alias("title_key")).dropna()
-    both = stack({"receipt": payments, "title": titles}, "kind")
-    arrived = BatchLog(spark, f"{folder}/arrived", both.schema)
+    sides = {
+        "receipt": payments.withColumn("period", _period("fetched_at", window_days)),
+        "title": titles.withColumn("period", _period("criado_em", window_days)),
+    }
+    both = stack(sides, "kind").withColumn("bucket", F.pmod(F.hash("title_key"), F.lit(_KEY_BUCKETS)))
+    arrived = CompactingLog(spark, f"{folder}/arrived", both.schema, ["kind", "period"], ["bucket"])
     matches = BatchLog(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        arrived.write(batch, batch_id, partition_by=["kind"])
-        stored, is_new = arrived.read(), F.col("batch") == batch_id
-        paid, placed = stored.where("kind = 'receipt'"), stored.where("kind = 'title'")
-        of_new_receipts = match_receipts(paid.where(is_new), placed, window_days)
-        of_new_titles = match_receipts(paid.where(~is_new), placed.where(is_new), window_days)
-        matches.write(of_new_receipts.union(of_new_titles), batch_id)
+        matches.write(new_matches(arrived.write(batch, batch_id), arrived.before(batch_id), window_days), batch_id)
 
     run_stream(both.writeStream.foreachBatch(match), folder, pace)
     return matches.read().drop("batch")
 
 
-def match_receipts(payments: DataFrame, titles: DataFrame, window_days: int) -> DataFrame:
-    """Join receipts and titles on key and period, so that a row is only compared with those of its own time."""
+def new_matches(new: DataFrame, stored: DataFrame, window_days: int) -> DataFrame:
+    """The matches with a ``new`` side. Both tables hold receipts and titles by ``kind``, ``period`` and ``bucket``."""
+    # At most one value per bucket and per period of the calendar is collected.
+    touched = dict(new.groupBy("kind").agg(F.struct(F.collect_set("period"), F.collect_set("bucket"))).collect())
+
+    def within_reach(kind: str, of: str, step: int) -> DataFrame:
+        periods, buckets = touched.get(of, ([], []))
+        is_near = F.col("period").isin([*periods, *(period + step for period in periods)])
+        return stored.where((F.col("kind") == kind) & is_near & F.col("bucket").isin(buckets))
+
+    paid, placed = new.where("kind = 'receipt'"), new.where("kind = 'title'")
+    of_new_receipts = match_receipts(paid, within_reach("title", "receipt", -1).union(placed), window_days)
+    return of_new_receipts.union(match_receipts(within_reach("receipt", "title", 1), placed, window_days))
 
-    def period(moment: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(moment)) / window_days)
 
-    periods = F.explode(F.array(period("criado_em"), period("criado_em") + 1)).alias("period")
+def match_receipts(payments: DataFrame, titles: DataFrame, window_days: int) -> DataFrame:
+    """Join receipts and titles on key and period, so that a row is only compared with those of its own time."""
+    placed = _period("criado_em", window_days)
+    periods = F.explode(F.array(placed, placed + 1)).alias("period")
     titles = titles.select("title_key", periods, "movement_id", "criado_em")
-    payments = payments.drop("movement_id", "criado_em").withColumn("period", period("fetched_at"))
+    payments = payments.drop("movement_id", "criado_em").withColumn("period", _period("fetched_at", window_days))
     return (
         lookup(payments, titles, ["title_key", "period"], "inner")
         .where(f"fetched_at >= criado_em AND fetched_at <= criado_em + INTERVAL {window_days} DAYS")
         .withColumn("days_to_receipt", F.datediff("data_recebimento", F.to_date("criado_em")))
         .select("page_id", "record_no", "movement_id", "title_key", "days_to_receipt", "valor_recebido")
     )
+
+
+def _period(moment: str, window_days: int) -> Column:
+    return F.floor(F.unix_date(F.to_date(moment)) / window_days)
