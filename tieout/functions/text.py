@@ -64,11 +64,13 @@ def drop_spaces(text: ColumnOrName) -> Column:
 def fold(text: ColumnOrName) -> Column:
     """The text in upper case and without accents, whether these are composed or decomposed.
 
-    Spark pushes no filter past this expression, so filter first, or fold distinct values and join them back.
+    Only values that are not plain ASCII are decomposed. Spark pushes no filter past this expression, so filter first,
+    or fold distinct values and join them back.
     """
     # Spark has no function for compatibility decomposition, but it ships ICU, which has a static method for it.
     decomposed = F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
-    return F.upper(F.regexp_replace(decomposed, r"\p{M}+", ""))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.upper(F.when(is_ascii, as_column(text)).otherwise(F.regexp_replace(decomposed, r"\p{M}+", "")))
 
 
 def digits(text: ColumnOrName) -> Column:
