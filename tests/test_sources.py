@@ -199,6 +199,18 @@ def test_lines_keep_their_order_when_a_file_is_read_in_pieces(spark, tmp_path, c
     assert len({line.line_id for line in lines}) == len(written)
 
 
+def test_an_empty_file_or_an_open_quote_in_a_folder_of_archives_is_reported(spark, tmp_path):
+    header = ";".join(archives.SNAPSHOT_FORMAT.columns)
+    # Both files are damaged on purpose.
+    (tmp_path / "empty.zip").touch()
+    (tmp_path / "open.zip").write_bytes(zipped({"a.csv": header + '\n"1;2\n3;4\n'}))
+    found = archives.unpack(archives.read_archive_folder(spark, str(tmp_path)))
+    expected = [("empty.zip", "unreadable archive"), ("open.zip", "malformed quoting")]
+    assert bag((row.file_name, row.fault.split(":")[0]) for row in found.collect()) == bag(expected)
+    with pytest.raises(InputError, match="empty.zip"):
+        files.read_lines(spark, str(tmp_path))
+
+
 def test_the_newest_csv_that_is_large_enough_is_read_as_text(spark, tmp_path):
     contents = {"z.csv": "id;note\r\n1;old old old\r\n", "m.csv": '﻿id;note\r\n007;"a\nb"\r\n', "a.csv": "id"}
     for age, (name, content) in enumerate(contents.items()):

@@ -144,8 +144,8 @@ def fingerprints(datasets: Mapping[str, DataFrame]) -> dict[str, str]:
     """
 
     def hashed(rows: DataFrame) -> DataFrame:
-        # The hash skips nulls, so it is also told where they are.
-        names = list(map(quoted, rows.columns))
+        # The hash skips nulls, so it is also told where they are. Nested values go in as text.
+        names = [f"string({quoted(name)})" if "<" in kind else quoted(name) for name, kind in rows.dtypes]
         return rows.selectExpr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)}) AS hash")
 
     if not datasets:

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions import headings
 from tieout.functions.text import is_true, quoted
+from tieout.storage import empty_files
 
 # Send this code along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,11 +77,15 @@ SNAPSHOT_FORMAT = MemberFormat(
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read the ZIP and CSV files under a folder as a table of archives. A file's feed is the folder that holds it.
 
-    A file that comes again under its old name, with another time or size, is a new archive.
+    A file that comes again under its old name, with another time or size, is a new archive. So is an empty one, which
+    Spark's reader leaves out.
     """
     files = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{[zZ][iI][pP],[cC][sS][vV]}"
     )
+    empty = [file for name, file in empty_files(spark, path).items() if name.lower().endswith((".zip", ".csv"))]
+    if empty:
+        files = files.union(spark.createDataFrame([(file.path, file.mtime, 0, b"") for file in empty], files.schema))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
         F.regexp_extract("path", "([^/]*)/[^/]*$", 1).alias("feed"),
@@ -154,9 +159,9 @@ def _archive_rows(file_name: str, content: bytes, member_format: MemberFormat) -
     if not members:
         yield None, "no CSV member", *nothing
     record_numbers: Counter[str] = Counter()
-    for name, opener, is_text in members:
-        if not is_text:
-            yield name, f"not {member_format.encoding} text", *nothing
+    for name, opener, fault in members:
+        if fault:
+            yield name, fault, *nothing
             continue
         lines = _csv_records(opener, member_format)
         positions = headings.heading_positions(next(lines, ()), member_format.synonyms)
@@ -189,20 +194,21 @@ def _members(file_name: str, content: bytes, member_format: MemberFormat) -> lis
     return [(entry.filename, partial(archive.open, entry)) for entry in entries]
 
 
-def _checked_members(file_name: str, content: bytes, member_format: MemberFormat) -> list[tuple[str, Opener, bool]]:
+def _checked_members(file_name: str, content: bytes, member_format: MemberFormat) -> list[tuple[str, Opener, str]]:
     """Read each member through once. Damage shows only at a member's end, and no record may be passed on before."""
     checked = []
     for name, opener in _members(file_name, content, member_format):
         try:
-            with io.TextIOWrapper(opener(), member_format.encoding) as text:
-                deque(text, maxlen=0)
-            checked.append((name, opener, True))
+            deque(_csv_records(opener, member_format, strict=True), maxlen=0)
+            checked.append((name, opener, ""))
         except UnicodeDecodeError:
-            checked.append((name, opener, False))
+            checked.append((name, opener, f"not {member_format.encoding} text"))
+        except csv.Error as error:
+            checked.append((name, opener, f"malformed quoting: {error}"))
     return checked
 
 
-def _csv_records(opener: Opener, member_format: MemberFormat) -> Iterator[list[str]]:
+def _csv_records(opener: Opener, member_format: MemberFormat, strict: bool = False) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
     with io.TextIOWrapper(opener(), member_format.encoding, newline="") as text:
-        yield from filter(None, csv.reader(text, delimiter=member_format.separator))
+        yield from filter(None, csv.reader(text, delimiter=member_format.separator, strict=strict))

@@ -1,6 +1,6 @@
 """A creditor's ledger as it is delivered: a CSV, ZIP or JSON file, or a folder of such parts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import DeliveryRefused, InputError
@@ -33,7 +33,7 @@ def read_delivery(spark: SparkSession, delivery: Delivery, number: str = "row_id
     return records.select(F.col("number").alias(number), *named)
 
 
-def _place(name: str):
+def _place(name: str) -> Column:
     return F.array_position("names", name).cast("int") - 1
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tieout.errors import InputError
+from tieout.errors import DeliveryRefused, InputError
 from tieout.functions.text import quoted
 from tieout.operators.schema import upper_headings
-from tieout.storage import file_statuses, materialize
+from tieout.storage import empty_files, file_statuses, materialize
 
 # Files are ';' separated and have a header; a quote inside a quoted field is doubled.
 CSV_DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"'}
@@ -53,8 +53,11 @@ def newest_file(spark: SparkSession, pattern: str, min_bytes: int = 0) -> str:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files as ``line_id``, ``file_name``, ``received_at`` and ``raw_line``.
 
-    ``line_id`` is unique and ascends within a file, also when a large file is read in several pieces.
+    ``line_id`` is unique and ascends within a file, also when a large file is read in several pieces. An empty file
+    is refused, as it would leave no trace among the lines.
     """
+    if empty := empty_files(spark, path):
+        raise DeliveryRefused(f"{min(empty)} at {path} is empty")
     lines = spark.read.text(path).select(
         F.col("_metadata.file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),

@@ -90,7 +90,9 @@ def take_in(spark: SparkSession, delivery: Delivery, grouping: Column | None = N
     block_bytes = split_bytes(spark, total_bytes)
     tasks = max(-(-total_bytes // block_bytes), min(counts["rows"], spark.sparkContext.defaultParallelism), 1)
     pieces = _pieces(texts.where("fault IS NULL"), scanner, block_bytes, tasks)
-    scanned = materialize(_scan(_dealt(pieces, block_bytes, tasks), scanner, counts["width"]))
+    # Small row groups let many tasks go on from what one task has unpacked.
+    row_groups = {"parquet.block.size": max(block_bytes // 2, 2**18)}
+    scanned = materialize(_scan(_dealt(pieces, block_bytes, tasks), scanner, counts["width"]), **row_groups)
 
     counted = materialize(_counted_pieces(texts, scanned, delivery))
     manifest = materialize(_manifest(files, counted, delivery))

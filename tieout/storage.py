@@ -115,11 +115,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, **options: Any) -> DataFrame:
     """Compute the rows once and cut their lineage, by way of a new table in ``folder`` or in shared storage."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -170,6 +170,12 @@ def list_files(spark: SparkSession, pattern: str) -> tuple[FileSystem | None, di
     return filesystem, dict(sorted((posixpath.relpath(file.path, base), file) for file in files if file.is_file))
 
 
+def empty_files(spark: SparkSession, pattern: str) -> dict[str, FileInfo]:
+    """Those of ``list_files`` that have no byte and are not hidden."""
+    listed = list_files(spark, pattern)[1].items()
+    return {name: file for name, file in listed if not file.size and not re.search(r"(^|/)[_.]", name)}
+
+
 def split_bytes(spark: SparkSession, total_bytes: int) -> int:
     """How many of some bytes to give a task, by the settings that Spark's own readers go by."""
     settings = spark._jsparkSession.sessionState().conf()
