@@ -9,6 +9,7 @@ import pytest
 from tests import snapshots
 from tests.helpers import bag, duck, frame, sample_dir, steps_up_to_joins, write_tables, zipped
 from tests.scenario import ANA, BRUNO, TABLES, movement
+from tieout import storage
 from tieout.jobs import erp, instalment, instalment_sql
 from tieout.jobs.backfill import StandingLedger, reconciliation_backfill
 from tieout.jobs.staging import Run
@@ -80,11 +81,11 @@ def test_months_carry_each_other_and_are_never_redone(spark, tmp_path, monkeypat
     data_dir, output = write_tables(tmp_path / "data", **tables), str(tmp_path / "o'ut put")
     assert reconciliation_backfill(spark, data_dir, output).collect() == []
 
-    # August is stopped after its actions are written, but before its ledger is.
+    # August is stopped when all its files are written, just before it would count.
     write_tables(tmp_path / "data", **tables, mail_archives=ARCHIVES[:-1])
-    carried = iter([standing.carried_forward])
+    only_once = iter([storage.publish_json])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(standing, "carried_forward", lambda *arguments: next(carried)(*arguments))
+        patch.setattr(storage, "publish_json", lambda *arguments: next(only_once)(*arguments))
         reconciliation_backfill(spark, data_dir, output)
     ledger = StandingLedger(spark, f"{output}/backfill")
     assert bag(ledger.actions()) == bag(expected[:3])
@@ -135,11 +136,9 @@ def test_a_monthly_run_never_shuffles_the_ledger(spark, tmp_path, configure):
     ledger = buckets.read(spark, str(tmp_path), rows.schema)
     assert bag(ledger) == bag(rows) and not spark.catalog.listTables(pattern="tieout_*")
 
-    titles = rows.selectExpr("parcela AS title_key", "'1' AS document", "'ITBI' AS tipo_parcela", *rows.columns[1:-1])
-    taken = standing.actions(ledger, titles, frame(spark, "document string", ["2"]), JULY, instalment.RULES)
-    carried = standing.carried_forward(ledger, titles, spark.createDataFrame([], taken.schema))
-    for scans in map(steps_up_to_joins, (taken, carried)):
-        assert scans and not any("Exchange" in steps for steps in scans)
+    titles = rows.selectExpr("parcela AS title_key", "'1' AS document", "'ITBI' AS tipo_parcela", *rows.columns[1:-2])
+    updated = standing.reconciled(ledger, titles, frame(spark, "document string", ["2"]), JULY, instalment.RULES)
+    assert ["Exchange" in steps for steps in steps_up_to_joins(updated)] == [False]
 
 
 def test_buckets_double_as_a_table_grows(spark):

@@ -3,6 +3,7 @@
 import logging
 import re
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,14 @@ class StandingLedger:
         """Start from the system's accepted titles."""
         with storage.scratch_folder(self.spark) as scratch:
             titles, counts = storage.store(standing.opening_ledger(system), f"{scratch}/titles")
-            self._store(titles, None, Buckets.for_rows(self.spark, standing.KEY, counts["rows"]))
+            buckets = Buckets.for_rows(self.spark, standing.KEY, counts["rows"])
+            self._finish(None, titles=buckets.write(titles, self._path("ledger", None)), buckets=buckets.count)
 
     def titles(self, run_date: date | None) -> DataFrame:
         """The ledger after a run; without a date, before all runs."""
         buckets = Buckets(standing.KEY, self._entry(run_date)["buckets"])
-        return buckets.read(self.spark, self._path("ledger", run_date), StructType.fromDDL(standing.LEDGER_SCHEMA))
+        rows = buckets.read(self.spark, self._path("ledger", run_date), StructType.fromDDL(standing.LEDGER_SCHEMA))
+        return rows.where("action IS DISTINCT FROM 'handed_back'")
 
     def actions(self) -> DataFrame:
         """What all finished runs have done."""
@@ -71,25 +74,22 @@ class StandingLedger:
             delivered = records(unpack(standing.newer_archives(sent, known))).union(standing.newest_snapshots(known))
         snapshots = standing.newest_snapshots(storage.store(delivered, self._path("snapshots", run_date)).rows)
 
+        present = Buckets(standing.KEY, entry["buckets"])
+        buckets = max(present, Buckets.for_rows(self.spark, standing.KEY, entry["titles"]))
         with storage.scratch_folder(self.spark) as scratch:
             titles = storage.materialize(standing.delivered_titles(snapshots, rules), scratch)
-            taken, counts = storage.store(
-                standing.actions(ledger, titles, blocked, run_date, rules),
-                self._path("actions", run_date),
-                measures={action: f"count_if(action = '{action}')" for action in _ACTIONS},
-            )
-            present = Buckets(standing.KEY, entry["buckets"])
-            needed = Buckets.for_rows(self.spark, standing.KEY, entry["titles"] + counts["included"])
-            updated = standing.carried_forward(ledger, titles, taken)
-            self._store(updated, run_date, max(present, needed), in_place=present >= needed, actions=counts)
-        log.info("%s: %s", run_date, counts)
-
-    def _store(
-        self, titles: DataFrame, run_date: date | None, buckets: Buckets, in_place: bool = False, **found: dict
-    ) -> None:
-        count = buckets.write(titles, self._path("ledger", run_date), in_place)
-        entry = {"titles": count, "buckets": buckets.count, **found}
+            updated = standing.reconciled(ledger, titles, blocked, run_date, rules)
+            size = buckets.write(updated, self._path("ledger", run_date), in_place=buckets == present)
+
+        stored = storage.read_stored(self.spark, self._path("ledger", run_date), updated.schema)
+        taken = stored.where("action IS NOT NULL").drop("status_titulo", "delivered")
+        measures = {action: f"count_if(action = '{action}')" for action in _ACTIONS}
+        counts = storage.store(taken, self._path("actions", run_date), measures=measures).counts
+        self._finish(run_date, titles=size - counts["handed_back"], buckets=buckets.count, actions=counts)
+
+    def _finish(self, run_date: date | None, **entry: Any) -> None:
         storage.publish_json(self.spark, f"{self._path('runs', run_date)}.json", entry)
+        log.info("%s: %s", run_date or "opening", entry)
 
     def _entry(self, run_date: date | None) -> dict | None:
         return storage.read_json(self.spark, f"{self._path('runs', run_date)}.json")

@@ -236,18 +236,20 @@ def debtor_contacts(
     return contacts.contact_layout(lookup(distinct, spellings, ["document"], "inner"), run_date, rules.contacts)
 
 
-def screen_paid(titles: DataFrame, system: DataFrame, blocked: DataFrame, rules: InstalmentRules = RULES) -> Screened:
-    """Screen valid titles for settlement: paid, of a collectable type, not blocked, and still open in the system."""
-    open_keys = terms("status_titulo", rules.system_open_statuses).keep(system).select("parcela")
+def paid_tests(blocked: DataFrame, rules: InstalmentRules = RULES) -> list[Validator]:
+    """The tests that a title is paid, of a collectable type, and not blocked."""
     optional = [
         terms("tipo_parcela", rules.collectable_types, name="types"),
         Validator.absent("blocklist", "document", blocked),
     ]
-    steps = [
-        terms("status_titulo", rules.settled_statuses, name="status"),
-        *(step for step in optional if step.name in rules.filters),
-        Validator.present("result", "title_key", open_keys, unique=True),
-    ]
+    is_paid = terms("status_titulo", rules.settled_statuses, name="status")
+    return [is_paid, *(step for step in optional if step.name in rules.filters)]
+
+
+def screen_paid(titles: DataFrame, system: DataFrame, blocked: DataFrame, rules: InstalmentRules = RULES) -> Screened:
+    """Screen valid titles for settlement: they pass the ``paid_tests``, and are still open in the system."""
+    open_keys = terms("status_titulo", rules.system_open_statuses).keep(system).select("parcela")
+    steps = [*paid_tests(blocked, rules), Validator.present("result", "title_key", open_keys, unique=True)]
     return screen(titles.selectExpr(*present_columns(titles, SETTLEMENT_COLUMNS)), steps, selective=True)
 
 

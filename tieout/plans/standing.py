@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import flag_unique_keys, lookup
-from tieout.operators.schema import stack
+from tieout.operators.joins import lookup
+from tieout.operators.screening import screen
+from tieout.operators.validators import terms
 from tieout.plans import instalment
 from tieout.plans.deliveries import RECORD_ORDER
 from tieout.plans.instalment import InstalmentRules
@@ -15,8 +16,8 @@ from tieout.sources.collection_system import OPEN, SETTLED
 
 KEY = "parcela"
 TITLE_SCHEMA = "parcela string, cpfcnpj_cliente string, vencimento date, valor decimal(18,2)"
-# ``delivered`` tells whether any delivery so far has held the title.
-LEDGER_SCHEMA = f"{TITLE_SCHEMA}, status_titulo string, delivered boolean"
+# ``delivered`` tells whether any delivery so far has held the title, and ``action`` what the last run did with it.
+LEDGER_SCHEMA = f"{TITLE_SCHEMA}, status_titulo string, delivered boolean, action string"
 
 _VALUES = ("cpfcnpj_cliente", "vencimento", "valor")
 _AGE = "struct(sent_at, archive_id)"
@@ -24,7 +25,7 @@ _AGE = "struct(sent_at, archive_id)"
 
 def opening_ledger(system: DataFrame) -> DataFrame:
     """The ledger before any run: the system's accepted titles."""
-    return system.select(KEY, *_VALUES, "status_titulo", F.lit(False).alias("delivered"))
+    return system.selectExpr(KEY, *_VALUES, "status_titulo", "false AS delivered", "string(NULL) AS action")
 
 
 def newer_archives(archives: DataFrame, records: DataFrame) -> DataFrame:
@@ -43,40 +44,35 @@ def delivered_titles(records: DataFrame, rules: InstalmentRules) -> DataFrame:
     return instalment.valid_titles(instalment.typed_rows(ledger, rules)).select(*instalment.DECIDING_COLUMNS, "valor")
 
 
-def actions(
+def reconciled(
     ledger: DataFrame, titles: DataFrame, blocked: DataFrame, run_date: date, rules: InstalmentRules
 ) -> DataFrame:
-    """The titles that a run includes, settles or hands back, with their values in the ledger and the ``action``.
+    """The ledger after a run, with the run's ``action`` on each title. Handed-back titles are still among the rows.
 
-    The feeds cover only some titles, so one that no delivery has ever held is not handed back.
+    One join makes all three differences, and every title of the ledger stays in the task that reads its bucket. The
+    feeds cover only some titles, so one that no delivery has ever held is not handed back.
     """
-    eligible = instalment.screen_eligible(titles, blocked, run_date, rules).survivors
-    paid = instalment.screen_paid(titles, ledger, blocked, rules).survivors.select(F.col("title_key").alias(KEY))
-    covered = _with_delivered(ledger, titles).where("delivered")
-    found = {
-        "included": instalment.missing_titles(eligible, ledger, sued=None).withColumnRenamed("title_key", KEY),
-        "settled": ledger.join(paid, KEY, "left_semi"),
-        "handed_back": instalment.screen_uncollectable(covered, eligible, paid, rules).survivors,
-    }
-    return stack({action: rows.select(KEY, *_VALUES) for action, rows in found.items()}, "action")
-
-
-def carried_forward(ledger: DataFrame, titles: DataFrame, taken: DataFrame) -> DataFrame:
-    """The ledger after the actions that a run has ``taken``. Every title stays in the task that reads its bucket."""
-    changes = taken.select(KEY, "action", F.struct(*_VALUES).alias("new"))
-    merged = _with_delivered(ledger, titles).join(changes, KEY, "full").where("action IS DISTINCT FROM 'handed_back'")
-    return merged.selectExpr(
-        KEY,
-        *(f"if(action = 'included', new.{name}, {name}) AS {name}" for name in _VALUES),
-        f"decode(action, 'included', '{OPEN}', 'settled', '{SETTLED}', status_titulo) AS status_titulo",
-        "coalesce(delivered, true) AS delivered",
+    judged = instalment.screen_eligible(titles, blocked, run_date, rules).verdicts
+    judged = screen(judged.withColumnRenamed("valid", "eligible"), instalment.paid_tests(blocked, rules)).verdicts
+    stated = F.struct("eligible", F.col("valid").alias("paid"), *_VALUES)
+    held = terms("status_titulo", rules.system_open_statuses).flag(ledger, "is_open")
+    action = """CASE WHEN is_open IS NULL THEN if(stated.eligible, 'included', NULL)
+        WHEN is_open AND stated.paid THEN 'settled'
+        WHEN is_open AND delivered AND stated.eligible IS NOT TRUE THEN 'handed_back' END"""
+    return (
+        held.join(judged.select("title_key", stated).toDF(KEY, "stated"), KEY, "full")
+        .withColumn("delivered", F.expr("delivered IS TRUE OR stated IS NOT NULL"))
+        .withColumn("action", F.expr(action))
+        .where("is_open IS NOT NULL OR action IS NOT NULL")
+        .selectExpr(
+            KEY,
+            *(f"if(action = 'included', stated.{name}, {name}) AS {name}" for name in _VALUES),
+            f"decode(action, 'included', '{OPEN}', 'settled', '{SETTLED}', status_titulo) AS status_titulo",
+            "delivered",
+            "action",
+        )
     )
 
 
 def _newest(records: DataFrame) -> DataFrame:
     return records.groupBy("feed").agg(F.expr(f"max({_AGE}) AS newest"))
-
-
-def _with_delivered(ledger: DataFrame, titles: DataFrame) -> DataFrame:
-    flagged = flag_unique_keys(ledger, KEY, is_valid=titles.select("title_key"))
-    return flagged.withColumn("delivered", F.expr("delivered OR is_valid")).drop("is_valid")
