@@ -140,7 +140,7 @@ def test_the_command_fails_if_a_delivery_is_refused(spark, tmp_path):
     assert cli.main(arguments) == 1
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks_in_order(spark, tmp_path, configure, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
     draw, values = random.Random(line_end), [*AWKWARD, '\n"', '";\n;"', "\n\n", 'looks;like\n"a";record\n']

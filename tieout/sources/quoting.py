@@ -7,7 +7,7 @@ stretch of lines does to that state can be worked out without knowing the state
 
 import numpy as np
 
-_QUOTE, _LINE_FEED = b'"\n'
+_QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 
 
 class Quoting:
@@ -38,9 +38,9 @@ class Quoting:
         return not self.ends_inside and bool(self._is_border(self._lasts[closes] + 1).all())
 
     def record_ends(self) -> np.ndarray:
-        """The position after each line feed that lies in no quoted value."""
-        feeds = np.flatnonzero(self._data == _LINE_FEED)
-        return feeds[~self._is_inside[np.searchsorted(self._firsts, feeds)]] + 1
+        """The position after each line feed or carriage return that lies in no quoted value."""
+        breaks = np.flatnonzero((self._data == _LINE_FEED) | (self._data == _RETURN))
+        return breaks[~self._is_inside[np.searchsorted(self._firsts, breaks)]] + 1
 
     def _is_border(self, positions: np.ndarray) -> np.ndarray:
         is_outside = (positions < 0) | (positions == len(self._data))

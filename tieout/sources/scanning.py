@@ -45,7 +45,7 @@ FAULTS = (
 )
 
 _CHUNK_BYTES = 4 * 2**20
-_HEADER_BYTES = 2**14
+_HEADER_BYTES = 2**18
 # An unclosed quote would otherwise make one record of all the rest of a file.
 _LONGEST_RECORD_BYTES = 64 * 2**20
 _QUOTED_CHARS = 200
@@ -184,12 +184,13 @@ class Scanner:
 
     def _whole_records(self, piece: dict, size: int) -> Iterator[bytes]:
         """A piece's bytes without any byte-order mark, cut only where a record ends."""
-        rest = b""
+        rest, searched = b"", 0
         for number, chunk in enumerate(self._chunks(piece, size)):
             rest += chunk if number or piece.get("start") else chunk.removeprefix(codecs.BOM_UTF8)
-            end = Quoting(rest, self.format.separator).record_ends().max(initial=0)
-            yield rest[:end]
-            rest = rest[end:]
+            if len(rest) >= 2 * searched:
+                end = Quoting(rest, self.format.separator).record_ends().max(initial=0)
+                yield rest[:end]
+                rest, searched = rest[end:], len(rest) - end
             if len(rest) > _LONGEST_RECORD_BYTES:
                 raise _Fault("malformed", f"a record does not end: {self._decoded(rest[:_QUOTED_CHARS], 'replace')}")
         if rest:
@@ -202,7 +203,7 @@ class Scanner:
             if table is None:
                 found = self._parse_carefully(records, len(schema))
                 rows = [damage or dict(zip(schema.names, (own or None for own in values))) for values, damage in found]
-                if rows and not records.endswith(b"\n") and "fault" not in rows[-1] and len(rows[-1]) < len(schema):
+                if rows and records[-1] not in b"\r\n" and "fault" not in rows[-1] and len(rows[-1]) < len(schema):
                     rows[-1] = {"fault": "malformed", "detail": "the text is cut off in its last record"}
                 table = pa.Table.from_pylist(rows, pa.schema([*schema, ("fault", pa.utf8()), ("detail", pa.utf8())]))
             yield table.slice(has_header)
