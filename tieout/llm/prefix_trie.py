@@ -49,7 +49,7 @@ def build_trie(
 ) -> Trie:
     """Make a node of every distinct sequence of opening turns, from the root at depth 0, which has no text.
 
-    ``turns`` has an integer ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``numbered_turns``.
+    ``turns`` has an integer ``conv_id``, ``turn``, ``role`` and ``text``, and is read in ``turn_order``.
     ``conversations`` may name further ids, which have no turns and end at the root. A node saves the ``tokens`` of its
     last turn, by default the code points of its text, once for each member but the first.
 
@@ -61,31 +61,29 @@ def build_trie(
     require_range("stretch_turns", stretch_turns, 1)
     spark = turns.sparkSession
     size = F.coalesce((F.length("text") if tokens is None else tokens).cast("long"), F.lit(0)).alias("tokens")
+    order = (value.alias(name) for name, value in turn_order().items())
+    described = turns.select(F.col("conv_id").cast("long"), size, *order).where("conv_id IS NOT NULL")
     with scratch_folder(spark) as folder, short_lived_shuffles(spark):
-        described = materialize(_described(turns, size).drop("text"), folder)
-        steps = materialize(_steps(described, conversations, stretch_turns, folder), folder)
-        nodes, counts = store(_nodes(steps), f"{folder}/nodes")
+        steps = materialize(_steps(described, stretch_turns, folder), folder)
+        whole = materialize(_whole_keys(steps, conversations))
+        nodes, counts = store(_nodes(steps, whole), f"{folder}/nodes")
 
         # The nodes that a conversation is the first to reach form a path, and so two runs of the tour.
         blocks = max(shuffle_partitions(spark), counts["rows"] // _BLOCK_NODES)
         nodes = nodes.withColumn("block", F.pmod(F.xxhash64("conv_id", "stretch"), F.lit(blocks)))
-        nodes = materialize(_with_relatives(nodes), folder)
+        nodes = materialize(_with_relatives(nodes, folder), folder)
         tour = prefix_sums(_arcs(nodes), ["position", "leaves", "saved"], folder)
         nodes = materialize(nodes.join(_subtrees(tour), "number"))
-
-        whole = steps.groupBy("conv_id").agg(F.struct(*(F.bit_xor(half).alias(half) for half in _HALVES)).alias("key"))
-        ends = materialize(lookup(whole, nodes.select("key", "node"), ["key"]).drop("key"))
+    ends = lookup(whole, nodes.select("key", "node"), ["key"]).drop("key")
     own = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children")
     return Trie(nodes.select("node", "exit", *own, "n_leaves", "saved_tokens"), ends)
 
 
-def numbered_turns(turns: DataFrame, folder: str | None = None) -> DataFrame:
-    """``conv_id``, ``role``, ``text`` and ``depth``, which counts a conversation's turns from 1.
-
-    Turns go by ``turn``, null first. Ties go by role, then by how the text opens, then by a hash of all of it.
-    """
-    numbered = number_within(_described(turns), ["conv_id"], _TURN_ORDER, "depth", folder)
-    return numbered.select("conv_id", "role", "text", "depth")
+def turn_order() -> dict[str, Column]:
+    """What orders a conversation: ``turn``, null first; then the role, how the text opens, and a hash of both."""
+    role, text = (null_to_blank(F.col(name).cast("string")) for name in ("role", "text"))
+    hashes = {half: F.xxhash64(F.lit(half), role, text) for half in _HALVES}
+    return {"turn": F.col("turn"), "role": role, "opening": F.substring(text, 1, _OPENING_CHARS), **hashes}
 
 
 def with_end_digests(trie: Trie) -> DataFrame:
@@ -101,26 +99,23 @@ def with_end_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _described(turns: DataFrame, *further: Column) -> DataFrame:
-    """The turns with all that orders and identifies them."""
-    role, text = (null_to_blank(F.col(name).cast("string")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, text, *further).where("conv_id IS NOT NULL")
-    hashes = {half: F.xxhash64(F.lit(half), "role", "text") for half in _HALVES}
-    return rows.withColumns(hashes | {"opening": F.substring("text", 1, _OPENING_CHARS)})
+def _steps(turns: DataFrame, stretch_turns: int, folder: str) -> DataFrame:
+    """What each turn adds to the key of its prefix."""
+    numbered = number_within(turns, ["conv_id"], list(turn_order()), "depth", folder)
+    halves = (F.xxhash64("depth", half).alias(half) for half in _HALVES)
+    return numbered.select("conv_id", "depth", "tokens", *halves, F.expr(f"depth div {stretch_turns} AS stretch"))
 
 
-def _steps(described: DataFrame, conversations: DataFrame | None, stretch_turns: int, folder: str) -> DataFrame:
-    """What each turn adds to the key of its prefix, after a step at depth 0 that adds nothing."""
-    numbered = number_within(described, ["conv_id"], _TURN_ORDER, "depth", folder)
-    steps = numbered.select("conv_id", "depth", "tokens", *(F.xxhash64("depth", half).alias(half) for half in _HALVES))
-    ids = described.select("conv_id")
+def _whole_keys(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each ``conv_id`` with the ``key`` of all its turns. That of no turns, the root's, is zero."""
     if conversations is not None:
-        ids = ids.union(conversations.select(F.col("conv_id").cast("long")).dropna())
-    starts = ids.distinct().withColumns({name: F.lit(0).cast("long") for name in steps.columns[1:]})
-    return steps.union(starts).withColumn("stretch", F.expr(f"depth div {stretch_turns}"))
+        ids = conversations.select(F.col("conv_id").cast("long")).dropna()
+        steps = steps.unionByName(ids, allowMissingColumns=True)
+    key = F.struct(*(F.coalesce(F.bit_xor(half), F.lit(0)).alias(half) for half in _HALVES))
+    return steps.groupBy("conv_id").agg(key.alias("key"))
 
 
-def _nodes(steps: DataFrame) -> DataFrame:
+def _nodes(steps: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row per distinct prefix, with its ``key``, that of its ``parent``, and an arbitrary unique ``number``."""
     earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = steps.groupBy("conv_id", "stretch").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
@@ -130,7 +125,8 @@ def _nodes(steps: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("conv_id", "stretch").orderBy("depth")
     key = F.struct(*(F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"carried_{half}")).alias(half) for half in _HALVES))
     parent = F.struct(*(F.col("key")[half].bitwiseXOR(F.col(half)).alias(half) for half in _HALVES))
-    visits = steps.withColumn("key", key).withColumn("parent", F.when(F.col("depth") > 0, parent))
+    at_root = conversations.selectExpr("conv_id", "struct(0L AS high, 0L AS low) AS key", "0 AS depth", "0 AS tokens")
+    visits = steps.withColumn("key", key).withColumn("parent", parent).unionByName(at_root, allowMissingColumns=True)
     return (
         visits.groupBy("key", "parent", "depth", "stretch")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("tokens").alias("tokens"))
@@ -138,23 +134,23 @@ def _nodes(steps: DataFrame) -> DataFrame:
     )
 
 
-def _with_relatives(nodes: DataFrame) -> DataFrame:
+def _with_relatives(nodes: DataFrame, folder: str) -> DataFrame:
     """Add each node's parent, ``elder`` sibling and ``last_child``. Siblings go by block, and then by ``conv_id``.
 
     A node's children are only ever gathered block by block, so even the root's are shared among all tasks.
     """
     broods = nodes.where("depth > 0").groupBy("parent", "block")
     broods = broods.agg(F.max_by("number", "conv_id").alias("last"), F.count("*").alias("children"))
-    families = broods.groupBy(F.col("parent").alias("key")).agg(
-        F.max_by("last", "block").alias("last_child"), F.sum("children").alias("n_children")
-    )
+    family = Window.partitionBy("parent").orderBy("block")
+    totals = {"n_children": F.sum("children").over(family), "is_last": F.lead("last").over(family).isNull()}
+    broods = materialize(broods.withColumns({"last_before": F.lag("last").over(family), **totals}), folder)
+    families = broods.where("is_last").selectExpr("parent AS key", "last AS last_child", "n_children")
     parents = nodes.selectExpr("key AS parent", "number AS parent_number", "conv_id AS parent_conv_id")
-    last_before = F.lag("last").over(Window.partitionBy("parent").orderBy("block")).alias("last_before")
-    broods = broods.select("parent", "block", last_before).join(parents, "parent")
+    broods = broods.select("parent", "block", "last_before").join(parents, "parent")
 
     elder = F.coalesce(F.lag("number").over(Window.partitionBy("parent", "block").orderBy("conv_id")), "last_before")
-    related = nodes.join(broods, ["parent", "block"], "left").withColumn("elder", elder)
-    return related.join(families, "key", "left").fillna({"n_children": 0}).drop("parent", "last_before", "stretch")
+    related = nodes.join(families, "key", "left").fillna({"n_children": 0}).join(broods, ["parent", "block"], "left")
+    return related.withColumn("elder", elder).drop("parent", "last_before", "stretch")
 
 
 def _arcs(nodes: DataFrame) -> DataFrame:
