@@ -86,6 +86,7 @@ def test_a_text_has_the_same_shingles_however_it_is_cut(monkeypatch):
 @pytest.mark.parametrize("size, scheme", [(5, PartEnum()), (2, PartEnum(60, 4, 2))])
 def test_families_around_the_threshold(spark, monkeypatch, size, scheme):
     monkeypatch.setattr(jaccard_join, "_SHARD_TEXT_BYTES", 2**15)
+    monkeypatch.setattr(jaccard_join, "_FAN_OUT", size)
     monkeypatch.setattr(bucket_linking, "_PIVOT_GROWTH", 8)
     monkeypatch.setattr(bucket_linking, "_SLICE_MEMBERS", 7)
     draw, texts = random.Random(size), []

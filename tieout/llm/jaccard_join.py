@@ -7,14 +7,15 @@
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import even_slices, offsets_of, ranges, run_heads
@@ -32,7 +33,9 @@ _TEXT_KEY = ["text_hash", "text_check"]
 _PORTION_BYTES = 2**19
 _SHARD_TEXT_BYTES = 2**23
 _BUFFERED_SIGNATURES = 2**20
+_FAN_OUT = 1024
 
+_BLOCK_FIELDS = "target long, entries binary"
 _PROFILE_FIELDS = (
     "set_id long, size long, shingles array<long>, "
     "buckets array<struct<signature: long, proven: long, is_own_band: boolean>>"
@@ -83,13 +86,27 @@ def _shared_signatures(texts: DataFrame, shingle_words: int, scheme: PartEnum, s
     """``set_id`` and ``signature``, for the signatures that occur more than once.
 
     A text has about one signature per word. As rows they would be several times the corpus, so they travel in blocks.
+    A task fills a bounded number of blocks at once. Where there are more shards, the blocks go by way of relays.
     """
+    tasks = max(min(shuffle_partitions(texts.sparkSession), 4 * shards), math.ceil(shards / 32))
+    widths = [1]
+    while widths[0] * _FAN_OUT < shards:
+        widths.insert(0, widths[0] * _FAN_OUT)
+
+    def gathered(blocks: DataFrame) -> GroupedData:
+        return blocks.repartition(tasks, "target").groupBy("target")
+
+    def relayed(blocks: DataFrame, width: int) -> DataFrame:
+        def relay(received: pa.Table) -> pa.Table:
+            return pa.table(_deal(_unpack(received), received["target"][0].as_py(), width))
+
+        return gathered(blocks).applyInArrow(relay, _BLOCK_FIELDS)
+
     # Sorting makes a task that is repeated after an executor is lost send exactly the blocks that it sent before.
     ordered = texts.sortWithinPartitions(*_TEXT_KEY).select("set_id", "text")
-    send = partial(_send, shingle_words=shingle_words, scheme=scheme, shards=shards)
-    blocks = map_batches(ordered, send, "shard long, entries binary")
-    tasks = max(min(shuffle_partitions(texts.sparkSession), 4 * shards), math.ceil(shards / 32))
-    return blocks.repartition(tasks, "shard").groupBy("shard").applyInArrow(_repeats, "set_id long, signature long")
+    send = partial(_send, shingle_words=shingle_words, scheme=scheme, shards=shards, width=widths[0])
+    blocks = reduce(relayed, widths[1:], map_batches(ordered, send, _BLOCK_FIELDS))
+    return gathered(blocks).applyInArrow(_repeats, "set_id long, signature long")
 
 
 def _portions(batches: Batches, shingle_words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -99,7 +116,7 @@ def _portions(batches: Batches, shingle_words: int) -> Iterator[tuple[pa.RecordB
             yield batch[part], *shingle_sets(batch["text"][part], shingle_words)
 
 
-def _send(batches: Batches, shingle_words: int, scheme: PartEnum, shards: int) -> Batches:
+def _send(batches: Batches, shingle_words: int, scheme: PartEnum, shards: int, width: int) -> Batches:
     def entries() -> Iterator[np.ndarray]:
         for rows, hashes, offsets in _portions(batches, shingle_words):
             signatures = scheme.signatures(hashes, offsets)
@@ -109,14 +126,19 @@ def _send(batches: Batches, shingle_words: int, scheme: PartEnum, shards: int) -
     for buffer in _buffers(entries()):
         # What repeats within the buffer needs no other evidence. It goes to some other shard, and only one entry
         # without a set to its own. So a signature that a third of the corpus holds is spread over all shards.
-        is_repeated = _is_repeated(buffer[1])
+        is_repeated, salt = _is_repeated(buffer[1]), zlib.crc32(buffer[:, 0].tobytes())
         witnesses = np.unique(buffer[1, is_repeated])
-        targets = np.r_[buffer[1] + is_repeated * buffer[0, 0], witnesses] % shards
-        buffer = np.hstack([buffer, [np.full_like(witnesses, -1), witnesses]])
-        order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
-        heads = np.flatnonzero(run_heads(targets[order]))
-        blocks = [_pack(buffer.take(block, axis=1)) for block in np.split(order, heads[1:])]
-        yield pa.record_batch({"shard": targets[order[heads]], "entries": blocks})
+        homes = np.r_[buffer[1] + is_repeated * salt, witnesses] % shards
+        yield _deal(np.vstack([np.hstack([buffer, [np.full_like(witnesses, -1), witnesses]]), homes]), salt, width)
+
+
+def _deal(entries: np.ndarray, salt: int, width: int) -> pa.RecordBatch:
+    """One block of set ids, signatures and shards for each run of ``width`` shards, addressed to one of that run."""
+    runs = entries[2] // width
+    order = np.argsort(runs.astype(np.min_scalar_type(runs.max())), kind="stable")
+    heads = np.flatnonzero(run_heads(runs[order]))
+    blocks = [_pack(entries.take(block, axis=1)) for block in np.split(order, heads[1:])]
+    return pa.record_batch({"target": runs[order[heads]] * width + salt % width, "entries": blocks})
 
 
 def _buffers(portions: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -132,7 +154,7 @@ def _buffers(portions: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _repeats(blocks: pa.Table) -> pa.Table:
-    set_ids, signatures = np.hstack([_unpack(block.as_buffer()) for block in blocks["entries"]])
+    set_ids, signatures, _ = _unpack(blocks)
     is_shared = _is_repeated(signatures) & (set_ids >= 0)
     return pa.table({"set_id": set_ids[is_shared], "signature": signatures[is_shared]})
 
@@ -144,13 +166,13 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(entries: np.ndarray) -> bytes:
-    """Two rows of longs, byte position by byte position, so that the bytes which set ids share compress to nothing."""
-    return zstandard.compress(entries.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes(), 1)
+    """Rows of longs, byte position by byte position, so that the bytes which neighbours share compress to nothing."""
+    return zstandard.compress(entries.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), 1)
 
 
-def _unpack(block: pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(2, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+def _unpack(blocks: pa.Table) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8) for block in blocks["entries"])
+    return np.hstack([own.reshape(3, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0] for own in planes])
 
 
 def _profile(batches: Batches, shingle_words: int, scheme: PartEnum) -> Batches:
