@@ -1,11 +1,12 @@
 """Prefix sums along linked lists that are spread over a cluster.
 
 Items are dealt into blocks, and a task ranks the runs of consecutive items that lie within its block. Only the last
-item of each run goes on to pointer jumping across the cluster, where every step doubles the stretch that an item has
+item of each run goes on to pointer jumping across the cluster, where every step quadruples the stretch that an item has
 summed. So a list of any shape takes a logarithmic number of joins, and those carry runs, not items.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.workers import prepare_workers
-from tieout.storage import materialize, store
+from tieout.storage import store
+
+_STRIDE = 4
+_TASK_RUNS = 2**17
 
 
 def prefix_sums(items: DataFrame, weights: Sequence[str], folder: str) -> DataFrame:
@@ -29,22 +33,24 @@ def prefix_sums(items: DataFrame, weights: Sequence[str], folder: str) -> DataFr
     columns = ["item", "previous", *weights]
     fields = ", ".join([*(f"{name} long" for name in columns), "ends_run boolean"])
     blocks = items.select("block", *(F.col(name).cast("long") for name in columns)).groupBy("block")
-    local = materialize(blocks.applyInArrow(lambda block: _rank_runs(block, weights), fields), folder)
+    ranked = blocks.applyInArrow(lambda block: _rank_runs(block, weights), fields)
+    local, counts = store(ranked, f"{folder}/ranked", measures={"runs": "count_if(ends_run)"})
 
-    runs = local.where("ends_run").select(columns)
+    runs, tasks = local.where("ends_run").select(columns), counts["runs"] // _TASK_RUNS + 1
     for step in count():
-        runs, counts = store(_jump(runs, runs, weights), f"{folder}/runs-{step % 2}", (), {"open": "count(previous)"})
+        runs, counts = store(runs.coalesce(tasks), f"{folder}/runs-{step % 2}", measures={"open": "count(previous)"})
         if not counts["open"]:
             return _jump(local.select(columns), runs, weights).drop("previous")
+        runs = reduce(partial(_jump, weights=weights), [runs] * _STRIDE)
 
 
 def _jump(items: DataFrame, targets: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Add to each item the sums of the target that it points at, and point it where that one points."""
-    pointing = items.where("previous IS NOT NULL").alias("own")
-    jumped = pointing.join(targets.alias("target"), F.expr("own.previous = target.item")).selectExpr(
-        "own.item", "target.previous", *(f"own.{name} + target.{name} AS {name}" for name in weights)
-    )
-    return items.where("previous IS NULL").union(jumped)
+    # An item that has reached its head joins by its own id, as null would be a hot key.
+    is_target = F.expr("nvl(own.previous, own.item) = target.item")
+    joined = items.alias("own").join(targets.alias("target"), is_target, "left")
+    sums = (f"own.{name} + nvl2(own.previous, target.{name}, 0) AS {name}" for name in weights)
+    return joined.selectExpr("own.item", "nvl2(own.previous, target.previous, NULL) AS previous", *sums)
 
 
 def _rank_runs(block: pa.Table, weights: Sequence[str]) -> pa.Table:

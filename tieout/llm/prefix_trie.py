@@ -71,7 +71,7 @@ def build_trie(
         # The nodes that a conversation is the first to reach form a path, and so two runs of the tour.
         blocks = max(shuffle_partitions(spark), counts["rows"] // _BLOCK_NODES)
         nodes = nodes.withColumn("block", F.pmod(F.xxhash64("conv_id", "stretch"), F.lit(blocks)))
-        nodes = materialize(_with_relatives(nodes, folder), folder)
+        nodes = materialize(_with_relatives(nodes), folder)
         tour = prefix_sums(_arcs(nodes), ["position", "leaves", "saved"], folder)
         nodes = materialize(nodes.join(_subtrees(tour), "number"))
     ends = lookup(whole, nodes.select("key", "node"), ["key"]).drop("key")
@@ -134,7 +134,7 @@ def _nodes(steps: DataFrame, conversations: DataFrame) -> DataFrame:
     )
 
 
-def _with_relatives(nodes: DataFrame, folder: str) -> DataFrame:
+def _with_relatives(nodes: DataFrame) -> DataFrame:
     """Add each node's parent, ``elder`` sibling and ``last_child``. Siblings go by block, and then by ``conv_id``.
 
     A node's children are only ever gathered block by block, so even the root's are shared among all tasks.
@@ -143,7 +143,7 @@ def _with_relatives(nodes: DataFrame, folder: str) -> DataFrame:
     broods = broods.agg(F.max_by("number", "conv_id").alias("last"), F.count("*").alias("children"))
     family = Window.partitionBy("parent").orderBy("block")
     totals = {"n_children": F.sum("children").over(family), "is_last": F.lead("last").over(family).isNull()}
-    broods = materialize(broods.withColumns({"last_before": F.lag("last").over(family), **totals}), folder)
+    broods = broods.withColumns({"last_before": F.lag("last").over(family), **totals})
     families = broods.where("is_last").selectExpr("parent AS key", "last AS last_child", "n_children")
     parents = nodes.selectExpr("key AS parent", "number AS parent_number", "conv_id AS parent_conv_id")
     broods = broods.select("parent", "block", "last_before").join(parents, "parent")
