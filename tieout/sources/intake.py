@@ -5,7 +5,7 @@ than a run that stops, and a delivery is admitted only as a whole. Spark's own r
 broken records, so the work starts from a listing instead:
 
 1. Each file is opened for its members and its header.
-2. A large CSV file is cut into blocks. Each is surveyed for its quotes, and a running parity over a file's blocks
+2. A large CSV file is cut into blocks. The quotes of each are traced, and a running parity over a file's blocks
    tells where the first record of each begins, even if quoted values hold line breaks.
 3. Every piece (a block, a member or a small file) is read by a task, into one table of records and faults.
 4. The pieces' counts give each record its number, each file its verdict and each delivery its admission.
@@ -132,12 +132,12 @@ def _pieces(texts: DataFrame, scanner: Scanner, block_bytes: int, tasks: int) ->
 
     blocks = texts.where(can_be_cut).withColumn("start", F.explode(F.expr(f"sequence(0, bytes - 1, {block_bytes})")))
     blocks = _dealt(blocks.withColumn("end", F.least(F.col("start") + block_bytes, "bytes")), block_bytes, tasks)
-    surveyed = _extended(blocks, scanner.survey, "record_starts array<long>, ends_inside array<boolean>")
+    traced = _extended(blocks, scanner.trace_quotes, "record_starts array<long>, ends_inside array<boolean>")
     # A block that ends alike however it begins sets the state. Each later one flips it or leaves it.
     in_file = Window.partitionBy("file_no").orderBy("start")
-    surveyed = surveyed.withColumn("era", F.count_if(F.expr("ends_inside[0] = ends_inside[1]")).over(in_file))
+    traced = traced.withColumn("era", F.count_if(F.expr("ends_inside[0] = ends_inside[1]")).over(in_file))
     parity = F.count_if(F.col("ends_inside")[0]).over(Window.partitionBy("file_no", "era").orderBy("start")) % 2
-    entered = surveyed.withColumn("parity", parity).withColumn("inside", F.lag("parity", 1, 0).over(in_file))
+    entered = traced.withColumn("parity", parity).withColumn("inside", F.lag("parity", 1, 0).over(in_file))
     aligned = entered.withColumn("start", F.expr("record_starts[int(inside)]")).where("start < bytes")
     ends = {"end": F.coalesce(F.lead("start").over(in_file), "bytes"), "has_header": F.row_number().over(in_file) == 1}
     return aligned.withColumns(ends).select(whole.columns).union(whole)

@@ -99,7 +99,7 @@ class Scanner:
             return [{"member_no": 0} | _described(error)]
         return texts if file["kind"] == "json" else [text | self._header(file | text) for text in texts]
 
-    def survey(self, block: dict) -> list[dict]:
+    def trace_quotes(self, block: dict) -> list[dict]:
         """Of the lines that begin from ``start`` to ``end``: where the first record starts, and if they end in quotes.
 
         Both are given twice, for lines that begin outside a quoted value and for lines that begin inside one.
