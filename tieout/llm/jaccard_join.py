@@ -4,12 +4,14 @@
 2. One shuffle of packed blocks finds the few signatures that occur twice or more. Those are counted.
 3. Most sets now prove to have no partner. Each of the others enters the buckets of its rarest signatures.
 4. ``tieout.llm.bucket_linking`` connects the sets within the buckets, checking every link against their shingles.
+   Where the links themselves are wanted, ``tieout.llm.link_listing`` lists them all instead.
 """
 
 import math
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import even_slices, offsets_of, ranges, run_heads
 from tieout.llm.bucket_linking import link_buckets
 from tieout.llm.frames import require_range, shuffle_partitions
+from tieout.llm.link_listing import list_links
 from tieout.llm.partenum import PartEnum
 from tieout.llm.shingles import shingle_sets
 from tieout.llm.workers import Batches, map_batches, text_bytes
@@ -42,6 +45,21 @@ _PROFILE_FIELDS = (
 )
 
 
+class Similarities(NamedTuple):
+    """The result of a join: ``links`` between distinct texts, and the ``members`` that have each text.
+
+    * ``members``: per input row, its ``doc_id``, ``text_id``, ``n_shingles``, the least id with the same text as
+      ``representative_id``, and ``n_links``, the number of other rows that it is similar to, its copies included.
+    * ``links``: per pair of texts, ``text_id`` and ``other_text_id``, their representatives ``doc_id`` and ``other_id``
+      with the smaller first, and the sizes ``n_common`` and ``n_union``.
+
+    A ``text_id`` is arbitrary, and tells texts apart even where document ids are null or repeated.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Group documents whose sets of shingles have the scheme's similarity or more, directly or by way of others.
 
@@ -54,25 +72,8 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = P
     or repeated id take part by their text; a group without any id has a null ``component_id``. Only ``doc_id`` and
     ``text`` are read, so other columns cannot clash. An empty table gives no rows.
     """
-    require_range("shingle_words", shingle_words, 1)
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", text_bytes().alias("text"))
-    texts = texts.withColumns({name: F.xxhash64(F.lit(seed), "text") for seed, name in enumerate(_TEXT_KEY)})
-    distinct = texts.drop("doc_id").dropDuplicates(_TEXT_KEY)
-    with scratch_folder(spark) as folder, short_lived_shuffles(spark):
-        rows = materialize(texts.select("doc_id", *_TEXT_KEY, F.octet_length("text").alias("bytes")), folder)
-        sets = rows.drop("doc_id").distinct().withColumn("set_id", F.monotonically_increasing_id())
-        sets, counts = store(sets, f"{folder}/sets", measures={"bytes": "coalesce(sum(bytes), 0)"})
-
-        shards = counts["bytes"] // _SHARD_TEXT_BYTES + 1
-        shared = materialize(_shared_signatures(distinct.join(sets, _TEXT_KEY), shingle_words, scheme, shards), folder)
-        counted = lookup(shared, shared.groupBy("signature").count(), ["signature"])
-        listed = counted.groupBy("set_id").agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
-        listed = materialize(sets.join(listed, "set_id", "left"), folder)
-
-        profile = partial(_profile, shingle_words=shingle_words, scheme=scheme)
-        informed = distinct.join(listed, _TEXT_KEY).select("set_id", "text", "shared")
-        profiles = materialize(map_batches(informed, profile, _PROFILE_FIELDS), folder)
+    with scratch_folder(docs.sparkSession) as folder, short_lived_shuffles(docs.sparkSession):
+        rows, sets, profiles = _bucketed(docs, shingle_words, scheme, folder)
         roots = link_buckets(profiles.where(F.size("buckets") > 0), scheme.percent, folder)
 
         placed = sets.join(profiles.select("set_id", "size"), "set_id").join(roots, "set_id", "left")
@@ -82,6 +83,54 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = P
     return grouped.selectExpr("doc_id", "size AS n_shingles", "if(size = 0, doc_id, least) AS component_id")
 
 
+def jaccard_links(docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = PartEnum()) -> Similarities:
+    """List every pair of distinct texts that have the scheme's similarity or more, and count each document's links.
+
+    Shingles, ties and odd rows are as for ``jaccard_groups``: a text without a word has no link, and an empty table
+    gives two empty ones. Copies are never paired, but near copies are, so the result grows with the square of a family
+    of those. ``jaccard_groups`` does without that.
+    """
+    with scratch_folder(docs.sparkSession) as folder, short_lived_shuffles(docs.sparkSession):
+        rows, sets, profiles = _bucketed(docs, shingle_words, scheme, folder)
+        copies = rows.groupBy(_TEXT_KEY).agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+        texts = materialize(sets.join(copies, _TEXT_KEY).join(profiles.select("set_id", "size"), "set_id"), folder)
+
+        links = materialize(list_links(profiles.where(F.size("buckets") > 0), scheme.percent, folder), folder)
+        ends = texts.select("set_id", F.struct("least", "set_id", "copies"))
+        for key, end in (("set_id", "one"), ("other_set_id", "other")):
+            links = lookup(links, ends.toDF(key, end), [key])
+        links = materialize(links.selectExpr("least(one, other) a", "greatest(one, other) b", "n_common", "n_union"))
+
+        directed = links.selectExpr("stack(2, a.set_id, b.copies, b.set_id, a.copies) AS (set_id, partners)")
+        counted = texts.join(directed.groupBy("set_id").agg(F.sum("partners").alias("partners")), "set_id", "left")
+        own = ("set_id AS text_id", "size AS n_shingles", "least AS representative_id")
+        n_links = "if(size = 0, 0, copies - 1 + nvl(partners, 0)) AS n_links"
+        members = materialize(lookup(rows.drop("bytes"), counted, _TEXT_KEY).selectExpr("doc_id", *own, n_links))
+    pair = ("a.set_id AS text_id", "b.set_id AS other_text_id", "a.least AS doc_id", "b.least AS other_id")
+    return Similarities(members, links.selectExpr(*pair, "n_common", "n_union"))
+
+
+def _bucketed(docs: DataFrame, shingle_words: int, scheme: PartEnum, folder: str) -> tuple[DataFrame, ...]:
+    """Three stored tables: each row with the key of its text, each text with its ``set_id``, and each set's profile."""
+    require_range("shingle_words", shingle_words, 1)
+    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = texts.withColumns({name: F.xxhash64(F.lit(seed), "text") for seed, name in enumerate(_TEXT_KEY)})
+    distinct = texts.drop("doc_id").dropDuplicates(_TEXT_KEY)
+    rows = materialize(texts.select("doc_id", *_TEXT_KEY, F.octet_length("text").alias("bytes")), folder)
+    sets = rows.drop("doc_id").distinct().withColumn("set_id", F.monotonically_increasing_id())
+    sets, counts = store(sets, f"{folder}/sets", measures={"bytes": "coalesce(sum(bytes), 0)"})
+
+    shards = counts["bytes"] // _SHARD_TEXT_BYTES + 1
+    shared = materialize(_shared_signatures(distinct.join(sets, _TEXT_KEY), shingle_words, scheme, shards), folder)
+    counted = lookup(shared, shared.groupBy("signature").count(), ["signature"])
+    listed = counted.groupBy("set_id").agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
+    listed = materialize(sets.join(listed, "set_id", "left"), folder)
+
+    profile = partial(_profile, shingle_words=shingle_words, scheme=scheme)
+    informed = distinct.join(listed, _TEXT_KEY).select("set_id", "text", "shared")
+    return rows, sets, materialize(map_batches(informed, profile, _PROFILE_FIELDS), folder)
+
+
 def _shared_signatures(texts: DataFrame, shingle_words: int, scheme: PartEnum, shards: int) -> DataFrame:
     """``set_id`` and ``signature``, for the signatures that occur more than once.
 
