@@ -11,7 +11,7 @@ from tests.helpers import bag, frame, sample_dir, sample_table
 from tests.llm.corpus import with_clashes
 from tieout.llm import jobs
 from tieout.llm.list_ranking import prefix_sums
-from tieout.llm.prefix_trie import build_trie
+from tieout.llm.prefix_trie import build_trie, with_last_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -94,8 +94,30 @@ def test_odd_rows(spark):
     assert bag(jobs.trie_report(trie)) == bag(brute_force(rows, turnless=(0,)))
 
 
+def test_the_nodes_with_their_turns_give_back_every_conversation(spark):
+    draw = random.Random(3)
+    rows = turns_of({at: draw.choices(["a", "bb", None, "é" * 40], k=draw.randint(1, 5)) for at in range(120)})
+    rows += [(200, None, None, "first"), (200, 1, "user", "same"), (200, 1, "user", "same"), (None, 0, "user", "a")]
+    turns = with_clashes(frame(spark, TURNS, draw.sample(rows, len(rows))), "parent", "depth", "opening")
+    trie = build_trie(turns, frame(spark, "conv_id long", [-1]))
+    nodes = with_last_turns(trie, turns).collect()
+    by_position = {row.node: row for row in nodes}
+
+    def path(node: int) -> list[tuple]:
+        own = by_position[node]
+        return [] if own.parent is None else [*path(own.parent), (own.role, own.text)]
+
+    expected = {-1: []}
+    for conv_id, _, role, text in rows[:-1]:
+        expected.setdefault(conv_id, []).append((role or "", text or ""))
+    assert {conv_id: path(node) for conv_id, node in trie.ends.collect()} == expected
+    stored, given = sum(len(row.text or "") for row in nodes), sum(len(row[3] or "") for row in rows[:-1])
+    assert len(nodes) == len(by_position) and given - stored == by_position[1].saved_tokens
+
+
 def test_an_empty_table(spark):
-    assert jobs.trie_report(build_trie(frame(spark, TURNS, []))).collect() == []
+    trie = build_trie(turns := frame(spark, TURNS, []))
+    assert jobs.trie_report(trie).collect() == with_last_turns(trie, turns).collect() == []
 
 
 def test_the_job_matches_brute_force(spark):

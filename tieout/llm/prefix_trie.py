@@ -86,6 +86,23 @@ def turn_order() -> dict[str, Column]:
     return {"turn": F.col("turn"), "role": role, "opening": F.substring(text, 1, _OPENING_CHARS), **hashes}
 
 
+def with_last_turns(trie: Trie, turns: DataFrame) -> DataFrame:
+    """The nodes with their ``parent`` node and the ``role`` and ``text`` of their last turn, all null for the root.
+
+    ``turns`` are those that the trie was built from. With the trie's ``ends``, the result holds every conversation,
+    but each shared turn only once. A null role or text comes back empty.
+    """
+    order = (value.alias(name) for name, value in turn_order().items())
+    described = turns.select(F.col("conv_id").cast("long"), *order, null_to_blank(F.expr("string(text)")).alias("text"))
+    described, identity = described.where("conv_id IS NOT NULL"), ["conv_id", "turn", *_HALVES]
+    numbered = number_within(described.drop("text"), ["conv_id"], _TURN_ORDER, "depth").select(*identity, "depth")
+    texts = described.select(*identity, "role", "text").dropDuplicates(identity)
+
+    parents = trie.nodes.selectExpr("conv_id AS parent_conv_id", "depth + 1 AS depth", "node AS parent")
+    nodes = lookup(trie.nodes, parents, ["parent_conv_id", "depth"]).join(numbered, ["conv_id", "depth"], "left")
+    return lookup(nodes, texts, identity).select(*trie.nodes.columns, "parent", "role", "text")
+
+
 def with_end_digests(trie: Trie) -> DataFrame:
     """The nodes with ``ends_sha256``: the SHA-256 of the ids that end there, ascending and joined by commas.
 
