@@ -57,10 +57,11 @@ def load_csv(
     encoding: str = "UTF-8",
     min_bytes: int = 0,
     min_records: int = 1,
+    control_file: str | None = None,
 ) -> DataFrame:
     """A folder of CSV files in the run's data folder, or the newest file that matches a pattern there."""
     location = _delivered(spark, data_dir, path)
-    delivery = Delivery(location, min_bytes, min_records, separator=separator, encoding=encoding)
+    delivery = Delivery(location, min_bytes, min_records, control_file, separator=separator, encoding=encoding)
     return upper_headings(read_delivery(spark, delivery, RECORD_NUMBER))
 
 
@@ -76,11 +77,12 @@ def load_zip(
     password: str | None = None,
     min_bytes: int = 0,
     min_records: int = 1,
+    control_file: str | None = None,
 ) -> DataFrame:
     """A folder of ZIP files or the newest that matches, as ``Delivery`` describes. Any ``columns`` must be there."""
     location = _delivered(spark, data_dir, path)
     choice = {"member": member, "preferred_member": preferred_member, "password": password}
-    delivery = Delivery(location, min_bytes, min_records, separator=separator, encoding=encoding, **choice)
+    delivery = Delivery(location, min_bytes, min_records, control_file, separator=separator, encoding=encoding, **choice)
     rows = read_delivery(spark, delivery, RECORD_NUMBER)
     if not columns:
         return upper_headings(rows)
@@ -97,9 +99,11 @@ def load_json(
     encoding: str = "UTF-8",
     min_bytes: int = 0,
     min_records: int = 1,
+    control_file: str | None = None,
 ) -> DataFrame:
     """The records of all JSON files that match a pattern in the run's data folder."""
-    delivery = Delivery(f"{data_dir}/{path}", min_bytes, min_records, encoding=encoding, records_at=records_at)
+    location = f"{data_dir}/{path}"
+    delivery = Delivery(location, min_bytes, min_records, control_file, encoding=encoding, records_at=records_at)
     return upper_headings(read_delivery(spark, delivery, RECORD_NUMBER))
 
 

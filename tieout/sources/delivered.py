@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import DeliveryRefused, InputError
+from tieout.sources.control import CONTROL
 from tieout.sources.intake import IGNORED, Delivery, Intake, take_in
 
 _FAULTS_NAMED = 3
@@ -14,10 +15,11 @@ def read_delivery(spark: SparkSession, delivery: Delivery, number: str = "row_id
     """All records as text under their headings, with a ``number`` that counts them by file name and then position.
 
     The files are read at once, and refused together if there is none, if one is empty or damaged, if they differ in
-    their headings, or if they are under a floor. The headings of JSON files are their fields' names in upper case.
+    their headings or from what their control file states, or if they are under a floor. The headings of JSON files are
+    their fields' names in upper case.
     """
     intake = take_in(spark, delivery)
-    file = intake.manifest.where(F.col("verdict") != IGNORED).first()
+    file = intake.manifest.where((F.col("verdict") != IGNORED) & ~F.col("kind").eqNullSafe(CONTROL)).first()
     if not file:
         raise DeliveryRefused(f"there is no delivered file at {delivery.path}")
     if not file.admitted:

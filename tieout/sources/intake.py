@@ -8,7 +8,8 @@ broken records, so the work starts from a listing instead:
 2. A large CSV file is cut into blocks. The quotes of each are traced, and a running parity over a file's blocks
    tells where the first record of each begins, even if quoted values hold line breaks.
 3. Every piece (a block, a member or a small file) is read by a task, into one table of records and faults.
-4. The pieces' counts give each record its number, each file its verdict and each delivery its admission.
+4. The pieces' counts give each record its number, each file its verdict and each delivery its admission. Where
+   the sender lists its files, those counts are held against the list (``tieout.sources.control``).
 """
 
 import re
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from tieout.errors import ConfigError
 from tieout.operators.joins import lookup
+from tieout.sources.control import CONTROL, DISCREPANCIES, statements, with_discrepancies
 from tieout.sources.scanning import FAULTS, FileFormat, Scanner, value_schema
 from tieout.storage import list_files, materialize, new_folder, split_bytes, store
 
@@ -37,6 +39,7 @@ _KINDS = {"csv": r"\.(csv|txt)(\.gz)?", "json": r"\.json(\.gz)?", "zip": r"\.zip
 _OPEN_COST = 2**14
 _BATCH_ROWS = 10_000
 
+_IS_PART = f"verdict = '{SOUND}' AND kind != '{CONTROL}'"
 _TEXT = ["file_no", "member_no"]
 _PIECE = [*_TEXT, "start"]
 
@@ -47,11 +50,13 @@ class Delivery(FileFormat):
 
     ``path`` is a file, a folder or a pattern. With ``min_records`` at 0, even a file with just a header is sound. Files
     and folders whose names match a pattern in ``ignored`` are listed, but neither read nor held against a delivery.
+    If a ``control_file`` is named, each delivery needs a file of that name, and must be exactly what it states.
     """
 
     path: str | None = None
     min_bytes: int = 0
     min_records: int = 1
+    control_file: str | None = None
     ignored: tuple[str, ...] = ("_*", ".*")
 
     def __post_init__(self):
@@ -63,7 +68,8 @@ class Intake(NamedTuple):
     """What was found in some delivered files.
 
     * ``manifest``: per file, its ``delivery``, name (``file``), ``kind``, ``bytes``, ``verdict``, ``records`` (0 unless
-      it is sound) and ``headings``, and whether its delivery is ``admitted`` or else its ``refusal``.
+      it is sound) and ``headings``, and whether its delivery is ``admitted`` or else its ``refusal``. A file that
+      is stated but has not arrived has a row too, without a kind.
     * ``faults``: each ``fault`` with its ``file``, ``member``, ``detail`` and, if it has one, ``record_no``.
     * ``records``: those of the admitted deliveries, with ``file``, ``member``, ``record_no`` in the file, ``number`` in
       the delivery, and either ``headings`` and the values ``_0``, ``_1`` and so on, or the JSON ``fields``.
@@ -85,7 +91,7 @@ def take_in(spark: SparkSession, delivery: Delivery, grouping: Column | None = N
     scanner = Scanner(filesystem, FileFormat(**{name: getattr(delivery, name) for name in vars(FileFormat())}))
 
     found = "member_no int, member string, headings array<string>, fault string, detail string"
-    texts = _extended(files.where(F.col("kind").isin(*_KINDS)), scanner.texts, found)
+    texts = _extended(files.where(F.col("kind").isin(*_KINDS, CONTROL)), scanner.texts, found)
     texts, counts = store(texts, new_folder(spark, "table"), measures={"width": "coalesce(max(size(headings)), 0)"})
     block_bytes = split_bytes(spark, total_bytes)
     tasks = max(-(-total_bytes // block_bytes), min(counts["rows"], spark.sparkContext.defaultParallelism), 1)
@@ -95,25 +101,36 @@ def take_in(spark: SparkSession, delivery: Delivery, grouping: Column | None = N
     scanned = materialize(_scan(_dealt(pieces, block_bytes, tasks), scanner, counts["width"]), **row_groups)
 
     counted = materialize(_counted_pieces(texts, scanned, delivery))
-    manifest = materialize(_manifest(files, counted, delivery))
-    admitted = lookup(counted, manifest.where("admitted").select("file_no"), ["file_no"], "left_semi")
+    values, judged = value_schema(counts["width"]).names, _verdicts(files, counted)
+    if delivery.control_file:
+        judged = _held_to_control(judged, texts, scanned, values)
+    manifest = materialize(_manifest(judged, delivery))
+    parts = manifest.where(f"admitted AND kind != '{CONTROL}'").select("file_no")
+    admitted = lookup(counted, parts, ["file_no"], "left_semi")
     about = ["delivery", "file", "member", F.expr("position + before_in_file AS record_no")]
     records = lookup(scanned.drop("fault", "detail"), materialize(admitted), _PIECE, "inner").select(
-        *about, F.expr("position + before AS number"), "headings", "fields", *value_schema(counts["width"]).names
+        *about, F.expr("position + before AS number"), "headings", "fields", *values
     )
 
     of_records = lookup(scanned.where("fault IS NOT NULL"), counted.drop("fault", "detail"), _PIECE)
     of_texts = counted.where("fault IS NOT NULL").withColumn("position", F.lit(None))
     faults = of_records.select(*about, "fault", "detail").union(of_texts.select(*about, "fault", "detail"))
-    of_files = manifest.where("verdict = 'unknown_kind'").selectExpr("delivery", "file", "verdict AS fault")
-    return Intake(manifest.drop("file_no"), faults.unionByName(of_files, allowMissingColumns=True), records)
+    of_files = manifest.where(F.col("verdict").isin("unknown_kind", *DISCREPANCIES))
+    of_files = of_files.selectExpr("delivery", "file", "verdict AS fault", "detail")
+    return Intake(manifest.drop("file_no", "detail"), faults.unionByName(of_files, allowMissingColumns=True), records)
 
 
 def _listing(spark: SparkSession, delivery: Delivery) -> tuple[FileSystem, DataFrame, int]:
     """The files in order of name, each with its ``offset`` in the work of reading all of them; and that work."""
 
+    def is_ignored(parts: list[str]) -> bool:
+        return any(fnmatchcase(part, pattern) for part in parts for pattern in delivery.ignored)
+
     def kind(name: str) -> str:
-        if any(fnmatchcase(part, pattern) for part in name.split("/") for pattern in delivery.ignored):
+        *folders, own = name.split("/")
+        if own == delivery.control_file and not is_ignored(folders):
+            return CONTROL
+        if is_ignored([*folders, own]):
             return IGNORED
         return next((kind for kind, ending in _KINDS.items() if re.search(f"(?i){ending}$", name)), "other")
 
@@ -186,7 +203,8 @@ def _counted_pieces(texts: DataFrame, scanned: DataFrame, delivery: Delivery) ->
     pieces = texts.join(counts, _TEXT, "left").fillna({"records": 0})
 
     def before(group: str) -> Column:
-        return F.sum("records").over(Window.partitionBy(group).orderBy(*_PIECE)) - F.col("records")
+        in_order = Window.partitionBy(group, F.col("kind") == CONTROL).orderBy(*_PIECE)
+        return F.sum("records").over(in_order) - F.col("records")
 
     fault = F.coalesce("fault", F.when(F.isnull("start") & F.lit(delivery.min_records > 0), "no_records"))
     placed = pieces.withColumns({"fault": fault, "before_in_file": before("file_no"), "before": before("delivery")})
@@ -197,7 +215,8 @@ def _rank(fault: str) -> Column:
     return F.array_position(F.lit(list(FAULTS)), F.col(fault)).cast("int")
 
 
-def _manifest(files: DataFrame, pieces: DataFrame, delivery: Delivery) -> DataFrame:
+def _verdicts(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each file with its ``verdict``, ``records`` and headings, as far as reading it can tell."""
     read = pieces.groupBy("file_no").agg(
         F.try_element_at(F.lit(list(FAULTS)), F.min("worst")).alias("fault"),
         F.sum("records").alias("records"),
@@ -206,14 +225,28 @@ def _manifest(files: DataFrame, pieces: DataFrame, delivery: Delivery) -> DataFr
     )
     verdict = f"CASE kind WHEN 'other' THEN 'unknown_kind' WHEN '{IGNORED}' THEN kind ELSE nvl(fault, '{SOUND}') END"
     judged = files.join(read, "file_no", "left").withColumn("verdict", F.expr(verdict))
-    judged = judged.withColumn("records", F.expr(f"if(verdict = '{SOUND}', records, 0)"))
-
-    refusal = f"""CASE WHEN bool_or(verdict NOT IN ('{SOUND}', '{IGNORED}')) THEN 'damaged_file'
-        WHEN bool_and(verdict = '{IGNORED}') THEN 'no_file'
-        WHEN min(headings) != max(other_headings) OR count(headings) > 0 AND bool_or(kind = 'json')
-            THEN 'mixed_headings'
-        WHEN sum(bytes) FILTER (WHERE verdict = '{SOUND}') < {delivery.min_bytes} THEN 'too_few_bytes'
-        WHEN sum(records) < {delivery.min_records} THEN 'too_few_records' END AS refusal"""
+    records = F.expr(f"if(verdict = '{SOUND}', records, 0)")
+    return judged.withColumns({"records": records, "detail": F.lit(None).cast("string")})
+
+
+def _held_to_control(judged: DataFrame, texts: DataFrame, scanned: DataFrame, values: list[str]) -> DataFrame:
+    """The same, with a discrepancy as the verdict of each undamaged file that is not what a control file states."""
+    entries = lookup(scanned.where("fault IS NULL"), texts.where(F.col("kind") == CONTROL), _TEXT, "inner")
+    entries = entries.select("delivery", "file", "headings", F.array(*values).cast("array<string>").alias("values"))
+    compared = with_discrepancies(judged, materialize(statements(entries)), F.expr(_IS_PART))
+    return compared.withColumn("verdict", F.expr(f"if(verdict IN {FAULTS}, verdict, nvl(discrepancy, verdict))"))
+
+
+def _manifest(judged: DataFrame, delivery: Delivery) -> DataFrame:
+    of_parts = f"FILTER (WHERE {_IS_PART})"
+    refusal = f"""CASE WHEN bool_or(verdict IN {FAULTS}) THEN 'damaged_file'
+        WHEN bool_or(verdict IN {DISCREPANCIES}) THEN 'not_as_stated'
+        WHEN count(*) {of_parts} = 0 THEN 'no_file'
+        WHEN {bool(delivery.control_file)} AND NOT bool_or(kind = '{CONTROL}' AND records > 0) THEN 'no_control_file'
+        WHEN min(headings) {of_parts} != max(other_headings) {of_parts}
+            OR count(headings) {of_parts} > 0 AND bool_or(kind = 'json') THEN 'mixed_headings'
+        WHEN sum(bytes) {of_parts} < {delivery.min_bytes} THEN 'too_few_bytes'
+        WHEN sum(records) {of_parts} < {delivery.min_records} THEN 'too_few_records' END AS refusal"""
     decided = lookup(judged, judged.groupBy("delivery").agg(F.expr(refusal)), ["delivery"])
-    described = ("file_no", "delivery", "file", "kind", "bytes", "verdict", "records", "headings")
+    described = ("file_no", "delivery", "file", "kind", "bytes", "verdict", "detail", "records", "headings")
     return decided.selectExpr(*described, "refusal IS NULL AS admitted", "refusal")
