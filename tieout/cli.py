@@ -1,4 +1,4 @@
-"""The command line: check deliveries, run or release a reconciliation, run a single job, and compare runs."""
+"""The command line: check deliveries, run, release or correct a reconciliation, run a single job, and compare runs."""
 
 import argparse
 import inspect
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.catalog import all_jobs
 from tieout.errors import ConfigError, DeliveryRefused, InputError, require_choice
 from tieout.jobs import all_creditors, audits, erp, instalment, notary
+from tieout.jobs.corrections import write_corrections
 from tieout.jobs.gate import gate_deliveries
-from tieout.jobs.releasing import CREDITORS, release
+from tieout.jobs.releasing import CREDITORS, Limits, release, restore, verify_release
 from tieout.plans.declared import check_config, run_declared
 from tieout.session import build_session
 from tieout.settings import load_config, with_changes
 from tieout.sinks.output import Output
-from tieout.sinks.releases import Releases
+from tieout.sinks.releases import Releases, Version
 from tieout.sources.intake import Delivery
 from tieout.storage import temporary_tables
 
@@ -55,20 +56,33 @@ def _run_creditor(arguments: argparse.Namespace) -> None:
 def _release(arguments: argparse.Namespace) -> None:
     spark, creditor = _session(arguments), CREDITORS[arguments.creditor]
     releases, rules = Releases(spark, arguments.output, creditor.name), _rules(creditor.rules, arguments)
+    limits = Limits(arguments.max_shrinkage, arguments.max_closed)
     with temporary_tables(spark):
         creditors = {creditor: with_changes(rules, _ledger(arguments))}
-        version = release(releases, creditors, arguments.data, arguments.run_date, arguments.resume)
+        version = release(releases, creditors, arguments.data, arguments.run_date, arguments.resume, limits=limits)
     log.info("the files in %s are now current", version.folder)
 
 
 def _list_current(arguments: argparse.Namespace) -> None:
-    if not (version := Releases(_session(arguments), arguments.output, arguments.name).current()):
-        raise InputError(f"nothing has been released for {arguments.name} in {arguments.output}")
+    version = _current(arguments)
+    if arguments.verify:
+        verify_release(_session(arguments), version)
     for creditor, entry in version.manifest["creditors"].items():
         for file in chain(*entry["files"].values()):
             print(f"{file['rows']}\t{version.folder}/{creditor}/{file['path']}")
 
 
+def _restore(arguments: argparse.Namespace) -> None:
+    log.info("the files in %s are current again", restore(_releases(arguments), arguments.version).folder)
+
+
+def _correct(arguments: argparse.Namespace) -> None:
+    imported, folder = _releases(arguments).version(arguments.imported), f"{arguments.output}/corrections"
+    corrections = write_corrections(_session(arguments), imported, _current(arguments), f"{folder}/{arguments.name}")
+    kinds = ["credor", "stage", "correction"]
+    corrections.groupBy(kinds).count().orderBy(kinds).show(100, truncate=False)
+
+
 def _gate(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     with temporary_tables(spark):
@@ -133,6 +147,16 @@ def _ledger(arguments: argparse.Namespace) -> dict:
     return {"delivery": {"path": arguments.ledger}} if arguments.ledger else {}
 
 
+def _releases(arguments: argparse.Namespace) -> Releases:
+    return Releases(_session(arguments), arguments.output, arguments.name)
+
+
+def _current(arguments: argparse.Namespace) -> Version:
+    if not (version := _releases(arguments).current()):
+        raise InputError(f"nothing has been released for {arguments.name} in {arguments.output}")
+    return version
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 
@@ -149,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     with_ledger = argparse.ArgumentParser(add_help=False, parents=[with_rules])
     with_ledger.add_argument("creditor", choices=FULL_RUNS)
     with_ledger.add_argument("--ledger", help="the delivered file or folder of files, in place of the ledger's table")
+    of_releases = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    of_releases.add_argument("name", choices=[*CREDITORS, all_creditors.NAME])
+    of_releases.add_argument("--output", required=True, help="the folder under which the files were released")
 
     parser = argparse.ArgumentParser(prog="tieout", description="Reconcile a ledger with the collection system.")
     commands = parser.add_subparsers(required=True)
@@ -162,13 +189,22 @@ def _parser() -> argparse.ArgumentParser:
 
     released = commands.add_parser("release", parents=[with_ledger], help="run, audit, and make the files current")
     released.add_argument("--resume", action="store_true", help="keep the stages that earlier attempts have finished")
-    released.set_defaults(command=_release)
+    released.add_argument("--max-shrinkage", type=float, help="the share of its records that the ledger may have lost")
+    released.add_argument("--max-closed", type=float, help="the share of the system's titles that may be closed")
+    released.set_defaults(command=_release, **vars(Limits()))
 
-    current = commands.add_parser("current", parents=[on_spark], help="list the import files that are current")
-    current.add_argument("name", choices=[*CREDITORS, all_creditors.NAME])
-    current.add_argument("--output", required=True, help="the folder under which the files were released")
+    current = commands.add_parser("current", parents=[of_releases], help="list the import files that are current")
+    current.add_argument("--verify", action="store_true", help="read them first, and fail if any has changed")
     current.set_defaults(command=_list_current)
 
+    restored = commands.add_parser("restore", parents=[of_releases], help="make an earlier version current again")
+    restored.add_argument("--version", required=True, type=int, help="the number of that version")
+    restored.set_defaults(command=_restore)
+
+    correct = commands.add_parser("correct", parents=[of_releases], help="write what to undo and to import instead")
+    correct.add_argument("--imported", required=True, type=int, help="the version that the system has imported")
+    correct.set_defaults(command=_correct)
+
     gate = commands.add_parser("gate", parents=[on_spark], help="check delivered files; fail if any are refused")
     gate.add_argument("--data", required=True, help="the folder of deliveries, each a file or a folder")
     gate.add_argument("--output", required=True, help="the folder under which the findings are written")

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs.releasing import ERP, INSTALMENT, NOTARY, release, released_titles
+from tieout.jobs.releasing import ERP, INSTALMENT, NOTARY, Limits, release, released_titles
 from tieout.plans.erp import ErpRules
 from tieout.plans.instalment import InstalmentRules
 from tieout.plans.notary import NotaryRules
@@ -32,6 +32,7 @@ def reconcile_all_creditors(
     run_date: date = DEFAULT_RUN_DATE,
     rules: AgencyRules = AgencyRules(),
     resume: bool = False,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Release every creditor's inclusion, settlement and hand-back together, and list the titles in those files.
 
@@ -40,4 +41,4 @@ def reconcile_all_creditors(
     """
     releases = Releases(spark, output_dir or new_folder(spark, "output"), NAME)
     creditors = {INSTALMENT: rules.instalment, ERP: rules.erp, NOTARY: rules.notary}
-    return released_titles(spark, release(releases, creditors, data_dir, run_date, resume))
+    return released_titles(spark, release(releases, creditors, data_dir, run_date, resume, limits=limits))
