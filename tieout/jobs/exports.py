@@ -12,10 +12,13 @@ from tieout.operators.routing import OVERFLOW, by_distinct_value, either, first_
 from tieout.operators.validators import Terms
 from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.delimited import write_dated_export
+from tieout.sinks.exports import current_export, release_export
 from tieout.sinks.output import Output
+from tieout.sinks.releases import Releases
 from tieout.sources.collection_system import LITIGATION_CAMPAIGN
 from tieout.sources.files import read_export
 from tieout.sources.tables import read_table
+from tieout.storage import new_folder
 
 # Routes in the order in which they are tried, each with its terms.
 CAMPAIGN_RULES = {"cobranca": ("COBRANCA", "COB"), "recuperacao": ("RECUPERACAO", "REC")}
@@ -84,14 +87,32 @@ def export_round_trip(
 
     The default dates rehearse a day's run, the next day's, and its rerun, which must leave just one export.
     """
-    routed = read_table(spark, data_dir, "movements").withColumns(
-        {
-            "route": either(F.col("campanha_cod") == LITIGATION_CAMPAIGN),
-            "vencimento": render_date("vencimento"),
-            "valor": render_amount("valor"),
-        }
-    )
-    folder = Output(spark, output_dir, "movements").folder
-    paths = [write_dated_export(routed.select("route", *_EXPORT_COLUMNS), folder, run_date) for run_date in run_dates]
-    exported = read_export(spark, paths[-1], _EXPORT_COLUMNS, folders=("run_date", "route"))
+    routed, folder = _titles_to_export(spark, data_dir), Output(spark, output_dir, "movements").folder
+    paths = [write_dated_export(routed, folder, run_date) for run_date in run_dates]
+    return _typed(read_export(spark, paths[-1], _EXPORT_COLUMNS, folders=("run_date", "route")))
+
+
+def audited_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    keep_earlier_runs: bool = False,
+) -> DataFrame:
+    """Export the system's titles as a new version, make that current once it is audited, and read what is current."""
+    releases = Releases(spark, output_dir or new_folder(spark, "output"), "movements")
+    release_export(releases, _titles_to_export(spark, data_dir), run_date, keep_earlier_runs)
+    return _typed(current_export(releases))
+
+
+def _titles_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    rendered = {
+        "route": either(F.col("campanha_cod") == LITIGATION_CAMPAIGN),
+        "vencimento": render_date("vencimento"),
+        "valor": render_amount("valor"),
+    }
+    return read_table(spark, data_dir, "movements").withColumns(rendered).select("route", *_EXPORT_COLUMNS)
+
+
+def _typed(exported: DataFrame) -> DataFrame:
     return exported.selectExpr("bigint(movement_id)", "date(run_date)", "route", *_EXPORT_COLUMNS[1:])

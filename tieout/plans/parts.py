@@ -81,8 +81,8 @@ def load_zip(
 ) -> DataFrame:
     """A folder of ZIP files or the newest that matches, as ``Delivery`` describes. Any ``columns`` must be there."""
     location = _delivered(spark, data_dir, path)
-    choice = {"member": member, "preferred_member": preferred_member, "password": password}
-    delivery = Delivery(location, min_bytes, min_records, control_file, separator=separator, encoding=encoding, **choice)
+    reading = {"member": member, "preferred_member": preferred_member, "password": password, "encoding": encoding}
+    delivery = Delivery(location, min_bytes, min_records, control_file, separator=separator, **reading)
     rows = read_delivery(spark, delivery, RECORD_NUMBER)
     if not columns:
         return upper_headings(rows)
