@@ -214,3 +214,27 @@ def test_an_archive_of_over_four_gigabytes_is_read_by_range_with_a_task_per_memb
     intake = take_in(spark, Delivery(str(tmp_path / "large.zip"), member="*"))
     assert bag(intake.records.select("number", "member", "_0")) == bag((at, f"{at}.csv", str(at)) for at in range(1, 5))
     assert intake.manifest.first().bytes > 2**32 and len(intake.records.inputFiles()) > 4
+
+
+@pytest.mark.parametrize("name", ["a.zip", "a.csv.gz"])
+def test_one_compressed_text_is_parsed_by_many_tasks_in_order(spark, tmp_path, configure, monkeypatch, name):
+    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    monkeypatch.setattr(scanning, "_CHUNK_BYTES", 500)
+    draw = random.Random(name)
+    records = [[str(draw.random()), draw.choice([*AWKWARD, '";\n;"'])] for _ in range(500)]
+    content = b"\n" * 600 + as_csv(["a", "b"], records).removeprefix(b"\xef\xbb\xbf")
+    packed = zipped({"a.csv": content}) if name == "a.zip" else gzip.compress(content)
+    rows = read_delivery(spark, Delivery(write_files(tmp_path, {name: packed})))
+    assert bag(rows) == bag((at, *record) for at, record in enumerate(records, 1))
+    assert len(rows.inputFiles()) > 8
+
+
+def test_faults_in_a_large_member_have_their_number_in_the_whole_member(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+    monkeypatch.setattr(scanning, "_CHUNK_BYTES", 20_000)
+    lines = [b"%d;%s" % (at, b"x" * 100) for at in range(1, 5001)]
+    lines[2499], lines[4999] = b"2500;a;b", b"5000;last"
+    archive = zipped({"a.csv": b"\n".join([b"k;v", *lines])}, zipfile.ZIP_STORED).replace(b"last", b"lost")
+    intake = take_in(spark, Delivery(write_files(tmp_path, {"a.zip": archive})))
+    assert bag(intake.faults.select("record_no", "fault")) == bag([(2500, "surplus_fields"), (None, "unreadable")])
+    assert intake.records.isEmpty()
