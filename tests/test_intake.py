@@ -17,10 +17,10 @@ from tests.test_delivered_files import AWKWARD, as_csv
 from tieout import cli
 from tieout.errors import ConfigError, DeliveryRefused
 from tieout.jobs.gate import gate_deliveries
-from tieout.sources import scanning
+from tieout.sources import quoting, scanning
 from tieout.sources.delivered import read_delivery
 from tieout.sources.intake import Delivery, take_in
-from tieout.sources.quoting import Quoting
+from tieout.sources.quoting import Quoting, ending
 from tieout.sources.scanning import FileFormat, Scanner
 
 SOUND = b"k;v\n1;a\n2;b\n"
@@ -238,3 +238,16 @@ def test_faults_in_a_large_member_have_their_number_in_the_whole_member(spark, t
     intake = take_in(spark, Delivery(write_files(tmp_path, {"a.zip": archive})))
     assert bag(intake.faults.select("record_no", "fault")) == bag([(2500, "surplus_fields"), (None, "unreadable")])
     assert intake.records.isEmpty()
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text('"";\n\ra', max_size=30), st.booleans(), st.integers(0, 12))
+def test_the_ending_found_from_the_last_lines_is_that_of_the_whole_text(text, inside, tail_bytes):
+    whole = Quoting(text.encode(), ";", inside)
+    assert ending(text.encode(), ";", inside, tail_bytes) == (whole.record_ends().max(initial=0), whole.ends_inside)
+
+
+def test_only_the_last_lines_of_a_fully_quoted_text_are_traced(monkeypatch):
+    traced, text = [], b'"1";"two\nlines"\n' * 50_000
+    monkeypatch.setattr(quoting, "Quoting", lambda part, *rest: traced.append(len(part)) or Quoting(part, *rest))
+    assert ending(text + b'"open\n', ";") == (len(text), True) and sum(traced) < len(text) / 10

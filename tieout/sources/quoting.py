@@ -8,6 +8,7 @@ stretch of lines does to that state can be worked out without knowing the state
 import numpy as np
 
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
+_TAIL_BYTES = 2**13
 
 
 class Quoting:
@@ -45,3 +46,20 @@ class Quoting:
     def _is_border(self, positions: np.ndarray) -> np.ndarray:
         is_outside = (positions < 0) | (positions == len(self._data))
         return is_outside | np.isin(self._data.take(positions, mode="clip"), self._borders)
+
+
+def ending(text: bytes, separator: str, inside: bool = False, tail_bytes: int = _TAIL_BYTES) -> tuple[int, bool]:
+    """Where the last whole record of a text ends, 0 if none does, and whether a value is still open at the end.
+
+    If the last lines give the same answer however they begin, the rest of the text is not looked at.
+    """
+
+    def found(start: int, state: bool) -> tuple[int, bool]:
+        quoting = Quoting(text[start:], separator, state)
+        return int((start + quoting.record_ends()).max(initial=0)), quoting.ends_inside
+
+    if start := text.rfind(b"\n", 0, max(len(text) - tail_bytes, 0)) + 1:
+        answer = found(start, False)
+        if answer[0] and answer == found(start, True):
+            return answer
+    return found(0, inside)

@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 from tieout.sources import quoting
-from tieout.sources.quoting import Quoting
+from tieout.sources.quoting import Quoting, ending
 
 # Send this code along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -114,10 +114,10 @@ class Scanner:
             starts, states = [file.tell() if file.tell() < block["end"] else None, None], [False, True]
             while (at := file.tell()) < block["end"] and (lines := file.read(min(_CHUNK_BYTES, block["end"] - at))):
                 lines += b"" if lines.endswith(b"\n") else file.readline(_LONGEST_RECORD_BYTES)
-                found = {state: Quoting(lines, self.format.separator, state) for state in set(states)}
-                if starts[1] is None and len(ends := found[states[1]].record_ends()):
+                if starts[1] is None and len(ends := Quoting(lines, self.format.separator, states[1]).record_ends()):
                     starts[1] = at + int(ends[0])
-                states = [found[state].ends_inside for state in states]
+                found = {state: ending(lines, self.format.separator, state)[1] for state in set(states)}
+                states = [found[state] for state in states]
         return [{"record_starts": starts, "ends_inside": states}]
 
     def unpacked(self, text: dict) -> Iterator[dict]:
@@ -208,7 +208,7 @@ class Scanner:
         for number, chunk in enumerate(self._chunks(piece, size)):
             rest += chunk if number or piece.get("start") else chunk.removeprefix(codecs.BOM_UTF8)
             if len(rest) >= 2 * searched:
-                end = Quoting(rest, self.format.separator).record_ends().max(initial=0)
+                end, _ = ending(rest, self.format.separator)
                 yield rest[:end]
                 rest, searched = rest[end:], len(rest) - end
             if len(rest) > _LONGEST_RECORD_BYTES:
