@@ -24,6 +24,7 @@ from tieout.settings import DEFAULT_RUN_DATE
 from tieout.sinks.output import Output
 from tieout.sinks.tables import KeyedTable
 from tieout.sources.collection_system import INSTALMENT, blocked_documents, sued_documents
+from tieout.storage import scratch_folder
 
 NAME = "instalment"
 
@@ -192,9 +193,14 @@ def _valid_for(run: Run, statuses: Sequence[str]) -> DataFrame:
     return instalment.valid_titles(instalment.detailed_only_for(run.result(TYPED), statuses, run.rules))
 
 
-def _publish_clean(run: Run, output: Output, cleaned: DataFrame) -> DataFrame:
+def _publish_clean(run: Run, output: Output, _: DataFrame) -> DataFrame:
+    """The stage's plan suits a reader of a few columns. To store them all, it is carried out in two parts."""
     outcomes = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("valid", "duplicate", "rejected")}
-    rows = output.store(cleaned.selectExpr("*", "dup_count IS NOT NULL AS repeated"), ["outcome", "repeated"], outcomes)
+    with scratch_folder(run.spark) as folder:
+        ledger = run.ledger("instalment_ledger")
+        doubtful, single = instalment.clean_ledger_apart(ledger, run.run_date, run.rules, folder)
+        flagged = doubtful.unionByName(single).selectExpr("*", "dup_count IS NOT NULL AS repeated")
+        rows = output.store(flagged, ["outcome", "repeated"], outcomes)
     rejected = rows.where("outcome = 'rejected'").drop("outcome", "repeated", "dup_count")
     output.csv(reason_first(rejected, "reasons"), "rejected")
     _write_audit(output, instalment.audit_columns(rows.where("repeated")))

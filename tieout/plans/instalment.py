@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.errors import require_choice
 from tieout.functions.amounts import parse_amount, render_amount
 from tieout.functions.dates import ISO_FORMAT, age_days, parse_date, render_date
-from tieout.functions.keys import HYPHENATED_KEY, join_key
+from tieout.functions.keys import HYPHENATED_KEY, join_key, plain_key
 from tieout.functions.text import digits, matches_pattern, quoted, tidy
 from tieout.operators import contacts, layouts
 from tieout.operators.contacts import ContactRules
@@ -28,10 +28,12 @@ from tieout.operators.schema import (
     with_blank_columns,
 )
 from tieout.operators.screening import Screened, Validator, screen, still_standing
+from tieout.operators.sieve import Sieve
 from tieout.operators.validators import terms
 from tieout.sources.archives import SNAPSHOT_FORMAT
 from tieout.sources.collection_system import HANDED_BACK, OPEN, SETTLED
 from tieout.sources.intake import Delivery
+from tieout.storage import materialize
 
 FILTERS = ("status", "types", "ageing", "blocklist")
 
@@ -41,6 +43,7 @@ BAD_DUE_DATE, NO_DOCUMENT = "VENCIMENTO_INVALIDO", "CPF/CNPJ nulo ou vazio"
 BLANK_KEY, MALFORMED_KEY, REPEATED_KEY = "CHAVE_VAZIA", "CHAVE_FORMATO_INVALIDO", "PARCELA_DUPLICADA"
 BLANK_TYPE = "TIPO_PARCELA_VAZIO"
 
+_KEY_COLUMNS = ("numero_contrato", "parcela")
 _OPTIONAL_COLUMNS = ("nome_razao_social", "tipo_parcela", "empreendimento", "cnpj_credor", "dt_baixa", "valor_recebido")
 SYSTEM_COLUMNS = (
     "parcela",
@@ -103,7 +106,7 @@ def typed_rows(ledger: DataFrame, rules: InstalmentRules = RULES) -> DataFrame:
         "valor_unreadable": F.when(F.isnull(amount), tidy("valor")),
         "document": digits("cpfcnpj_cliente"),
         "phone": contacts.first_phone(named, rules.contacts),
-        "title_key": join_key(["numero_contrato", "parcela"]),
+        "title_key": join_key(_KEY_COLUMNS),
         "reasons": all_reasons({BAD_DUE_DATE: F.isnull("_due"), NO_DOCUMENT: F.isnull("cpfcnpj_cliente")}, ";"),
     }
     return computed_once(rows, _due=parse_date("vencimento")).withColumns(typed).drop("_due")
@@ -124,6 +127,30 @@ def clean_ledger(typed: DataFrame, run_date: date) -> DataFrame:
     return lookup(typed, repeats, ["title_key"]).withColumns(judged).drop("first_id")
 
 
+def typed_apart(
+    ledger: DataFrame, rules: InstalmentRules = RULES, odd: str = "false", folder: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows whose key may be repeated or have an ``odd`` row, and the rest, of which neither is true.
+
+    All rows of a key are on the same side. Only hashes are shuffled, and the ledger is divided before it is typed.
+    """
+    sieve = Sieve.of_repeats(typed_rows(ledger, rules), F.xxhash64("title_key"), odd, folder)
+    named, hashed = canonical_headings(ledger, SNAPSHOT_FORMAT.synonyms), F.xxhash64(plain_key(_KEY_COLUMNS))
+    return typed_rows(sieve.caught(named, hashed), rules), typed_rows(sieve.rest(named, hashed), rules)
+
+
+def clean_ledger_apart(
+    ledger: DataFrame, run_date: date, rules: InstalmentRules, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``clean_ledger`` in two parts. Those of the second are valid and not repeated, and are not shuffled.
+
+    The first has the rejected and repeated rows, and a few others. Both read working tables in ``folder``.
+    """
+    doubtful, single = typed_apart(ledger, rules, "reasons IS NOT NULL", folder)
+    judged = {"dup_count": F.lit(None).cast("long"), "outcome": F.lit("valid"), "data_base": F.lit(run_date)}
+    return clean_ledger(materialize(doubtful, folder), run_date), single.withColumns(judged)
+
+
 def valid_titles(typed: DataFrame, order: Sequence[str] = ("row_id",), per: Sequence[str] = ()) -> DataFrame:
     """Just the valid rows, in one pass. ``per`` names the columns that tell separate deliveries apart."""
     return first_per_key(typed.where("reasons IS NULL"), [*per, "title_key"], order)
