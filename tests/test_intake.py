@@ -251,3 +251,11 @@ def test_only_the_last_lines_of_a_fully_quoted_text_are_traced(monkeypatch):
     traced, text = [], b'"1";"two\nlines"\n' * 50_000
     monkeypatch.setattr(quoting, "Quoting", lambda part, *rest: traced.append(len(part)) or Quoting(part, *rest))
     assert ending(text + b'"open\n', ";") == (len(text), True) and sum(traced) < len(text) / 10
+
+
+def test_compressed_parts_are_dealt_out_by_the_text_that_they_hold(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200k"})
+    content = b"k;v\n" + b"".join(b"%d;%d\n" % (at, at**3) for at in range(8000))
+    files = {f"{number}.zip": zipped({"a.csv": content}) for number in range(8)}
+    rows = read_delivery(spark, Delivery(write_files(tmp_path, files)))
+    assert rows.count() == 8 * 8000 and len(rows.inputFiles()) > 8

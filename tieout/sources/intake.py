@@ -14,6 +14,7 @@ broken records, so the work starts from a listing instead:
 """
 
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
@@ -140,8 +141,13 @@ def _listing(spark: SparkSession, delivery: Delivery) -> tuple[FileSystem, DataF
             return IGNORED
         return next((kind for kind, ending in _KINDS.items() if re.search(f"(?i){ending}$", name)), "other")
 
-    filesystem, listed = list_files(spark, delivery.path)
-    offsets = [0, *accumulate(file.size + _OPEN_COST for file in listed.values())]
+    def work(name: str, size: int) -> int:
+        is_packed = name.lower().endswith((".zip", ".gz"))
+        # Text beyond a block's worth is dealt out when it is unpacked.
+        return _OPEN_COST + max(size, min(size * _PACKING, largest_block) if is_packed else 0)
+
+    (filesystem, listed), largest_block = list_files(spark, delivery.path), split_bytes(spark, sys.maxsize)
+    offsets = [0, *accumulate(work(name, file.size) for name, file in listed.items())]
     schema = StructType.fromDDL("file_no long, file string, kind string, path string, bytes long, offset long")
     rows = ((at, name, kind(name), file.path, file.size, offsets[at]) for at, (name, file) in enumerate(listed.items()))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
