@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import scenario
 from tests.helpers import bag, write_tables
+from tieout import storage
 from tieout.jobs import instalment
 from tieout.jobs.staging import Run
 from tieout.operators import sieve
@@ -41,3 +42,17 @@ def test_cleaning_joins_only_the_rows_of_repeated_and_rejected_keys(run, monkeyp
     stored = run.execute(instalment.CLEAN).drop("repeated")
     assert stored.dtypes == expected.dtypes and bag(stored) == bag(expected) and joined[-1] == 8
     assert run.counts(instalment.CLEAN) == {"rows": 305, "valid": 300, "duplicate": 3, "rejected": 2}
+
+
+def test_the_bulk_of_a_cleaned_ledger_is_not_sorted_into_folders(run, monkeypatch):
+    written, store = [], storage.store
+
+    def noting(rows, path, partition_by=(), measures=None, **options):
+        stored = store(rows, path, partition_by, measures, **options)
+        written.append((bool(partition_by), stored.counts["rows"]))
+        return stored
+
+    monkeypatch.setattr(storage, "store", noting)
+    found = run.execute(instalment.CLEAN).groupBy("outcome", "repeated").count()
+    expected = [("valid", False, 298), ("valid", True, 2), ("duplicate", True, 3), ("rejected", False, 2)]
+    assert bag(found) == bag(expected) and written == [(True, 8), (False, 297)]

@@ -199,8 +199,8 @@ def _publish_clean(run: Run, output: Output, _: DataFrame) -> DataFrame:
     with scratch_folder(run.spark) as folder:
         ledger = run.ledger("instalment_ledger")
         doubtful, single = instalment.clean_ledger_apart(ledger, run.run_date, run.rules, folder)
-        flagged = doubtful.unionByName(single).selectExpr("*", "dup_count IS NOT NULL AS repeated")
-        rows = output.store(flagged, ["outcome", "repeated"], outcomes)
+        flagged = doubtful.selectExpr("*", "dup_count IS NOT NULL AS repeated")
+        rows = output.store_with_bulk(flagged, single, {"outcome": "valid", "repeated": "false"}, outcomes)
     rejected = rows.where("outcome = 'rejected'").drop("outcome", "repeated", "dup_count")
     output.csv(reason_first(rejected, "reasons"), "rejected")
     _write_audit(output, instalment.audit_columns(rows.where("repeated")))

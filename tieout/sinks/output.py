@@ -36,6 +36,20 @@ class Output:
         self.counts.update(stored.counts)
         return stored.rows
 
+    def store_with_bulk(
+        self, rows: DataFrame, bulk: DataFrame, place: Mapping[str, str], count: Mapping[str, str]
+    ) -> DataFrame:
+        """Store the rows in folders by the columns in ``place``, and the ``bulk`` in the folder of the values there.
+
+        Spark sorts what it writes into several folders, which the bulk is spared. The aggregates must add up.
+        """
+        path, folder = f"{self.folder}/rows", "/".join(f"{name}={value}" for name, value in place.items())
+        self.store(rows, list(place), count)
+        observed, observation = storage.measured(bulk, count)
+        added = storage.store(observed.drop(*place), f"{path}/{folder}", mode="append").counts | observation.get
+        self.counts.update({name: self.counts[name] + value for name, value in added.items()})
+        return storage.read_stored(self.spark, path, rows.schema)
+
     def store_apart(self, rows: DataFrame, accepted: str, count: Mapping[str, str] | None = None) -> DataFrame:
         """Store the result with an ``outcome`` of accepted or rejected by an SQL condition, each in its own folder."""
         judged = rows.selectExpr("*", f"if({accepted}, 'accepted', 'rejected') AS outcome")

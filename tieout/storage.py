@@ -102,11 +102,15 @@ def measured(rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, O
 
 
 def store(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), measures: Mapping[str, str] | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    measures: Mapping[str, str] | None = None,
+    mode: str = "overwrite",
 ) -> Stored:
     """Write the rows as Parquet and read them back. ``counts`` holds ``rows`` and the measures, from the same pass."""
     observed, observation = measured(rows, {"rows": "count(*)", **(measures or {})})
-    observed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    observed.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
     return Stored(read_stored(rows.sparkSession, path, rows.schema), observation.get)
 
 
