@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, evaluate, frame
 from tieout import storage
 from tieout.errors import ConfigError
-from tieout.sinks.delimited import folder_name, write_dated_export, write_delimited
+from tieout.sinks.delimited import folder_name, write_dated_export, write_delimited, write_many_delimited
 from tieout.sinks.tables import BatchLog, KeyedTable
 from tieout.sources.files import read_export
 
@@ -120,3 +120,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_many_small_files_hold_what_the_usual_writer_writes_and_replace_earlier_ones(spark, tmp_path):
+    draw, pieces = random.Random(3), ['"', ";", "\r", "\n", " ", "\\", "#", "0", "ã"]
+    texts = [None, *("".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(200))]
+    data = [(draw.choice([-1, 2, None]), *draw.choices(texts, k=2), draw.choice("xy")) for _ in range(500)]
+    rows, per = frame(spark, "n long, `a / b.` string, c string, route string", data).coalesce(1), ["n", "route"]
+
+    def files(name: str) -> dict:
+        return {path.parts[-3:-1]: path.read_bytes() for path in tmp_path.glob(f"o ut/{name}/*/*/part-*")}
+
+    write_delimited(rows, f"{tmp_path}/o ut", "usual", per, byte_order_mark=True)
+    for own in (rows.withColumn("route", F.lit("stale")), rows):
+        write_many_delimited(own, f"{tmp_path}/o ut", "many", per, byte_order_mark=True)
+    assert files("many") == files("usual") and len(list(tmp_path.glob("o ut/many/*/*/*"))) == 6
+    assert (tmp_path / "o ut/many/_SUCCESS").exists()

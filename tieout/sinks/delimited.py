@@ -1,17 +1,24 @@
 """';' separated files with a header, as the collection system imports them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.errors import ConfigError
 from tieout.functions.text import ColumnOrName, as_column, quoted
 from tieout.sources.files import CSV_DIALECT
-from tieout.storage import glob
+from tieout.storage import glob, qualified, write_bytes
 
 _VERBATIM = {"lineSep": "\n", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_delimited(
@@ -39,6 +46,47 @@ def write_delimited(
     return path
 
 
+def write_many_delimited(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str], byte_order_mark: bool = False
+) -> str:
+    """Like ``write_delimited``, for very many small folders that are named by numbers or plain words.
+
+    Spark's writer spends longer on opening and committing a small file than on filling it, and commits them one by one
+    on the driver. Here each task renames its own files into place, and ``_SUCCESS`` marks the dataset as complete. On a
+    file system that PyArrow cannot open, Spark's writer is used after all.
+    """
+    spark, headings = rows.sparkSession, [heading for heading in rows.columns if heading not in partition_by]
+    try:
+        filesystem, base = FileSystem.from_uri(qualified(spark, f"{folder}/{name}"))
+    except (pa.ArrowException, OSError):
+        return write_delimited(rows, folder, name, partition_by, byte_order_mark=byte_order_mark)
+
+    def line(values: Iterable[ColumnOrName]) -> Column:
+        return F.concat(F.to_csv(F.struct(*values), CSV_DIALECT | _VERBATIM), F.lit("\n")).cast("binary")
+
+    marked = ["\N{BYTE ORDER MARK}" * byte_order_mark + headings[0], *headings[1:]]
+    (header,) = spark.range(1, numPartitions=1).select(line(map(F.lit, marked))).first()
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, placed = TaskContext.get(), (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for place, own in groupby(placed, itemgetter(0)):
+            filesystem.create_dir(f"{base}/{place}")
+            hidden = f"{base}/{place}/.attempt-{task.taskAttemptId()}"
+            with filesystem.open_output_stream(hidden, buffer_size=2**16) as file:
+                file.write(header)
+                file.writelines(content for _, content in own)
+            filesystem.move(hidden, f"{base}/{place}/part-{task.partitionId():05d}.csv")
+        yield pa.record_batch({"done": [True]})
+
+    values = {key: F.coalesce(F.url_encode(F.col(key).cast("string")), F.lit(_NULL_FOLDER)) for key in partition_by}
+    places = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in values.items()))
+    lines = rows.select(places.alias("place"), line(map(quoted, headings)).alias("line")).sortWithinPartitions("place")
+    path = write_delimited(rows.limit(0), folder, name, partition_by, **_UNMARKED)
+    lines.mapInArrow(write, "done boolean").write.format("noop").mode("overwrite").save()
+    write_bytes(spark, f"{path}/_SUCCESS", b"")
+    return path
+
+
 def write_dated_export(routed: DataFrame, folder: str, run_date: date, keep_earlier_runs: bool = False) -> str:
     """Write compressed files per run date and route. Returns the export's path.
 

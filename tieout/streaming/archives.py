@@ -11,12 +11,14 @@ from tieout.operators.rejects import reason_first
 from tieout.plans import instalment
 from tieout.plans.deliveries import RECORD_ORDER, STATE_SCHEMA, stated_titles
 from tieout.plans.instalment import RULES, InstalmentRules
+from tieout.sinks.delimited import write_many_delimited
 from tieout.sinks.output import Output
 from tieout.sinks.tables import BatchLog, KeyedTable
 from tieout.sources.archives import faults, records, unpack
 from tieout.storage import materialize, scratch_folder
 from tieout.streaming.runner import Pace, run_stream, stream_table
 
+_FILES_PER = ("archive_id", "route")
 _FAULT_SCHEMA = "fault string, archive_id long, feed string, file_name string, member_name string"
 _INCLUDED_SCHEMA = (
     "archive_id long, parcela string, route string, cpfcnpj_cliente string, vencimento date, valor decimal(18,2)"
@@ -75,7 +77,8 @@ def stream_delivery_inclusion(
                 refused.write(faults(unpacked), batch_id)
                 output.csv(reason_first(typed.where("reasons IS NOT NULL"), "reasons"), f"rejected/batch={batch_id}")
                 files = instalment.inclusion_layout(missing, rules, "archive_id").hint("rebalance", "archive_id")
-                output.layout(files, layouts.INSTALMENT_INCLUSION, f"import/batch={batch_id}", ["archive_id", "route"])
+                files = layouts.with_headings(files, layouts.INSTALMENT_INCLUSION, *_FILES_PER)
+                write_many_delimited(files, output.folder, f"import/batch={batch_id}", _FILES_PER, byte_order_mark=True)
                 included.write(missing.withColumn("parcela", F.col("title_key")), batch_id, partition_by=["route"])
 
         run_stream(_arrivals(spark, data_dir, pace).writeStream.foreachBatch(reconcile), output.folder, pace)
