@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import scenario
 from tests.helpers import bag, write_tables
 from tieout import storage
+from tieout.analytics import linkage
 from tieout.jobs import instalment
 from tieout.jobs.staging import Run
 from tieout.operators import sieve
@@ -56,3 +57,11 @@ def test_the_bulk_of_a_cleaned_ledger_is_not_sorted_into_folders(run, monkeypatc
     found = run.execute(instalment.CLEAN).groupBy("outcome", "repeated").count()
     expected = [("valid", False, 298), ("valid", True, 2), ("duplicate", True, 3), ("rejected", False, 2)]
     assert bag(found) == bag(expected) and written == [(True, 8), (False, 297)]
+
+
+def test_the_titles_of_other_debtors_stay_out_of_a_search_for_neighbours(spark, tmp_path, monkeypatch):
+    shared = (f"string(id DIV 3) AS {name}" for name in ("document", "name", "contract", "kind", "project"))
+    stated = spark.range(900).selectExpr("id", "string(id) AS key", "id AS day", "id AS cents", *shared)
+    searched = sizes_given_to(monkeypatch, linkage, "sorted_neighbours", argument=1)
+    pairs = linkage._neighbouring_pairs(stated.where("id = 4").withColumn("copy", F.lit(1)), stated, 2, str(tmp_path))
+    assert bag(pairs.select("held_id", "stated.key")) == bag([(4, "3"), (4, "4"), (4, "5")]) and searched == [3 * 5]

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 
 from tieout.analytics.scoring import chance, fit_and_save
 from tieout.functions.amounts import to_cents
-from tieout.functions.parties import match_name
-from tieout.functions.text import digits, tidy
+from tieout.functions.parties import display_name
+from tieout.functions.text import digits, fold, tidy
 from tieout.operators.assignment import one_to_one
 from tieout.operators.dedup import first_per_key, number_within
-from tieout.operators.joins import flag_keys, key_set, lookup, with_keys, without_keys
+from tieout.operators.joins import flag_keys, flag_unique_keys, key_set, lookup, with_keys, without_keys
 from tieout.operators.proximity import sorted_neighbours
 from tieout.operators.schema import stack
+from tieout.operators.sieve import Sieve
 from tieout.operators.validators import comparable
 from tieout.plans import instalment
 from tieout.settings import DEFAULT_SEED
 from tieout.sinks.output import Output
 from tieout.sources.collection_system import INSTALMENT, of_creditor, with_debtor
 from tieout.sources.tables import read_table
-from tieout.storage import materialize, read_stored, scratch_folder, store
+from tieout.storage import Stored, materialize, read_stored, scratch_folder, store
 
 # What is known of a title apart from its key.
 _PROFILE = ("document", "name", "contract", "day", "cents", "kind", "project")
@@ -84,14 +85,8 @@ def learned_title_linkage(
     output = Output(spark, output_dir, "title_linkage")
     features = [F.expr(feature) for feature in _FEATURES]
     with scratch_folder(spark) as folder:
-        titles = store(_titles(spark, data_dir), f"{folder}/titles", ["side"]).rows
-        held, stated = _sides(titles)
-        flagged = flag_keys(titles, "key", is_held=held.select("key"), is_stated=stated.select("key"))
-        titles = flagged.selectExpr(*titles.columns, "is_held AND is_stated AS is_matched")
-        measures = {"matched": "count_if(is_matched AND side = 'held')"}
-        titles, counts = store(titles, f"{folder}/flagged", ["side", "is_matched"], measures)
-
-        share = min(_EXAMPLE_SHARE, max_examples / max(counts["matched"], 1))
+        titles, matched = _titles(spark, data_dir, folder)
+        share = min(_EXAMPLE_SHARE, max_examples / max(matched, 1))
         held, stated = _sides(titles)
         sampled = held.where(F.col("is_matched") & _drawn("id", share, seed))
         examples = materialize(_examples(sampled, stated, neighbours, seed, folder), folder)
@@ -111,23 +106,34 @@ def learned_title_linkage(
     return links
 
 
-def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The system's (``held``) and the ledger's (``stated``) titles, with their ``id``, ``key`` and profile."""
+def _titles(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, int]:
+    """The system's (``held``) and the ledger's (``stated``) titles, and how many of the former match by key.
+
+    Each has its ``id``, ``key`` and profile, and tells whether it ``is_matched``.
+    """
+
+    def with_comparable_debtor(rows: DataFrame) -> DataFrame:
+        # Folding names its text several times, so the name is put in shape in a step of its own.
+        shaped = rows.withColumn("nome_razao_social", display_name("nome_razao_social"))
+        debtor = {"cpfcnpj_cliente": digits("cpfcnpj_cliente"), "nome_razao_social": fold("nome_razao_social")}
+        return shaped.withColumns(debtor)
 
-    def profiled(rows: DataFrame, row_id: str, key: Column) -> DataFrame:
+    def stored(rows: DataFrame, row_id: str, side: str) -> Stored:
         contract = F.regexp_replace(comparable("numero_contrato"), "^0+(?=.)", "")
-        debtor = digits("cpfcnpj_cliente"), match_name("nome_razao_social")
         debt = F.unix_date("vencimento"), to_cents("valor"), comparable("tipo_parcela"), comparable("empreendimento")
-        return rows.select(row_id, key, *debtor, contract, *debt).toDF("id", "key", *_PROFILE)
+        rows = rows.select(row_id, "title_key", "cpfcnpj_cliente", "nome_razao_social", contract, *debt, "is_matched")
+        profiled = rows.toDF("id", "key", *_PROFILE, "is_matched")
+        return store(profiled, f"{folder}/{side}", ["is_matched"], {"matched": "count_if(is_matched)"})
 
     movements = of_creditor(read_table(spark, data_dir, "movements"), INSTALMENT)
-    held = with_debtor(movements, read_table(spark, data_dir, "persons"))
-    stated = instalment.valid_titles(instalment.typed_rows(read_table(spark, data_dir, "instalment_ledger")))
-    sides = {
-        "held": profiled(held, "movement_id", tidy("parcela")),
-        "stated": profiled(stated, "row_id", F.col("title_key")),
-    }
-    return stack(sides, "side")
+    movements, persons = movements.withColumn("title_key", tidy("parcela")), read_table(spark, data_dir, "persons")
+    valid = instalment.valid_titles(instalment.typed_rows(read_table(spark, data_dir, "instalment_ledger")))
+    # Valid titles already lie by their key, so this join does not move them again.
+    valid = flag_unique_keys(valid, "title_key", is_matched=movements.select("title_key"))
+    stated = stored(with_comparable_debtor(valid), "row_id", "stated").rows
+    movements = flag_keys(movements, "title_key", is_matched=stated.where("is_matched").select("key"))
+    held, counts = stored(with_debtor(movements, with_comparable_debtor(persons)), "movement_id", "held")
+    return stack({"held": held, "stated": stated}, "side"), counts["matched"]
 
 
 def _sides(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +159,8 @@ def _examples(sampled: DataFrame, stated: DataFrame, neighbours: int | None, see
 def _neighbouring_pairs(held: DataFrame, stated: DataFrame, neighbours: int | None, folder: str) -> DataFrame:
     """Pair each system title with its neighbours among the ledger titles, in each of the ``_ORDERS``.
 
-    A title may come with several ``copy`` numbers, to look in several places.
+    A title may come with several ``copy`` numbers, to look in several places. Most ledger titles share nothing with any
+    of them, and are set aside before the shuffles.
     """
 
     def places(titles: DataFrame, *kept: str) -> DataFrame:
@@ -170,10 +177,12 @@ def _neighbouring_pairs(held: DataFrame, stated: DataFrame, neighbours: int | No
         return titles.select(F.col("id").alias(f"{side}_id"), F.struct("key", *_PROFILE).alias(side))
 
     held = materialize(held, folder)
-    pairs = sorted_neighbours(places(held, "copy"), places(stated), neighbours, folder)
-    pairs = pairs.toDF("held_id", "stated_id", "detour")
+    probes, group = places(held, "copy"), F.col("group")
+    pairs = sorted_neighbours(probes, Sieve.of(probes, group).caught(places(stated), group), neighbours, folder)
+    pairs = materialize(pairs.toDF("held_id", "stated_id", "detour"), folder)
+    paired = Sieve.of(pairs, F.expr("xxhash64(bigint(stated_id))")).caught(stated, F.expr("xxhash64(bigint(id))"))
     pairs = pairs.join(profiles(held, "held").distinct(), "held_id")
-    return lookup(pairs, profiles(stated, "stated"), ["stated_id"], "inner")
+    return lookup(pairs, profiles(paired, "stated"), ["stated_id"], "inner")
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
