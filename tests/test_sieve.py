@@ -7,7 +7,7 @@ from tests import scenario
 from tests.helpers import bag, write_tables
 from tieout import storage
 from tieout.analytics import linkage
-from tieout.jobs import instalment
+from tieout.jobs import audits, instalment
 from tieout.jobs.staging import Run
 from tieout.operators import sieve
 from tieout.plans import instalment as plans
@@ -65,3 +65,9 @@ def test_the_titles_of_other_debtors_stay_out_of_a_search_for_neighbours(spark,
     searched = sizes_given_to(monkeypatch, linkage, "sorted_neighbours", argument=1)
     pairs = linkage._neighbouring_pairs(stated.where("id = 4").withColumn("copy", F.lit(1)), stated, 2, str(tmp_path))
     assert bag(pairs.select("held_id", "stated.key")) == bag([(4, "3"), (4, "4"), (4, "5")]) and searched == [3 * 5]
+
+
+def test_an_audit_sorts_only_the_rows_of_repeated_keys(run, monkeypatch):
+    ranked = sizes_given_to(monkeypatch, plans, "valid_titles")
+    checks = {row.check_name: row for row in audits.verify_outputs(run.spark, run.data_dir).collect()}
+    assert ranked == [7, 7] and checks["inclusion_not_in_ledger"][1:] == (300, 0, "", True)
