@@ -7,6 +7,7 @@ import random
 import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -259,3 +260,19 @@ def test_compressed_parts_are_dealt_out_by_the_text_that_they_hold(spark, tmp_pa
     files = {f"{number}.zip": zipped({"a.csv": content}) for number in range(8)}
     rows = read_delivery(spark, Delivery(write_files(tmp_path, files)))
     assert rows.count() == 8 * 8000 and len(rows.inputFiles()) > 8
+
+
+def test_the_records_of_small_files_are_passed_on_in_shared_batches():
+    found = [({"file_no": at}, pa.table({"_0": ["a", "b"]} if at % 2 else {"fault": ["empty"]})) for at in range(100)]
+    tables = list(scanning.gathered(found, ["file_no"], 60))
+    assert list(map(len, tables)) == [60, 60, 30]
+    expected = [{"_0": None, "fault": None} | piece | row for piece, table in found for row in table.to_pylist()]
+    assert [row for table in tables for row in table.to_pylist()] == expected
+
+
+def test_a_large_file_among_many_small_ones_is_joined_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.sources.intake._MANY_TEXTS", 3)
+    parts = {"a.csv": range(1, 3), "b.csv": range(3, 2000), "c.csv": range(2000, 2002)}
+    files = {name: b"k\n" + b"".join(b"%d\n" % at for at in numbers) for name, numbers in parts.items()}
+    rows = read_delivery(spark, Delivery(write_files(tmp_path, files)))
+    assert bag(rows) == bag((at, str(at)) for at in range(1, 2002))

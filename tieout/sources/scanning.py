@@ -14,12 +14,13 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 from typing import IO, Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.csv
 from pyarrow.fs import FileSystem
@@ -282,6 +283,27 @@ class Scanner:
         return pa.table({"fields": pa.array(fields, pa.map_(pa.string(), pa.string()))})
 
 
+def gathered(found: Iterable[tuple[dict, pa.Table]], about: Sequence[str], rows: int) -> Iterator[pa.Table]:
+    """Tables with some facts ``about`` their pieces. Small ones are merged until they have so many ``rows``."""
+
+    def merged() -> pa.Table:
+        pieces, tables = zip(*waiting)
+        table, lengths = pa.concat_tables(tables, promote_options="default").combine_chunks(), list(map(len, tables))
+        for name in about:
+            table = table.append_column(name, pa.array(np.repeat([piece[name] for piece in pieces], lengths)))
+        return table
+
+    waiting, count, size = [], 0, 0
+    for piece, table in found:
+        waiting.append((piece, table))
+        count, size = count + max(len(table), 1), size + table.get_total_buffer_size()
+        if count >= rows or size >= _CHUNK_BYTES:
+            yield merged()
+            waiting, count, size = [], 0, 0
+    if waiting:
+        yield merged()
+
+
 def value_schema(width: int) -> pa.Schema:
     """The columns that hold the values of CSV records with so many fields."""
     return pa.schema((f"_{at}", pa.string()) for at in range(width))
